@@ -4,6 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def row_count(weight: str | None = None) -> Column:
+    """The number of rows, where a row with a ``weight`` column stands for that many."""
+    return F.sum(weight) if weight else F.count("*")
+
+
 def varies(value: Column) -> Column:
     """Whether a group holds two different values. A computed variance can miss 0 through rounding."""
     return F.min(value) < F.max(value)

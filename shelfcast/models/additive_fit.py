@@ -19,9 +19,11 @@ INTERVAL_Z = 1.2815515655446004
 
 COMPONENTS = ("trend", "yearly", "margin", "bend")
 
-_NOISE_UPDATES = 3
-_ADMM_STEPS = 400
-_ADMM_PENALTY = 0.02
+_CURVE_STIFFNESS = 0.02
+_SMALLEST_NOISE = 1e-8
+
+# Solver steps in each turn. The early turns only have to place the noise estimate.
+_STEPS_PER_TURN = (30, 100, 1000)
 
 
 def fit_batch(y: np.ndarray, horizon: int) -> dict[str, np.ndarray]:
@@ -58,7 +60,7 @@ def _fit_scaled(y: np.ndarray, horizon: int) -> dict[str, np.ndarray]:
     free = np.hstack([line, season])
     solve_free = np.linalg.pinv(free[:n])
     remove_free = np.eye(n) - free[:n] @ solve_free
-    bends = _sparse_bends(_apply(remove_free, y), remove_free @ hinges[:n])
+    bends = _sparse_bends(y, hinges[:n], remove_free)
     bent = _apply(hinges, bends)
     weights = _apply(solve_free, y - bent[:, :n])
     trend, yearly = _apply(line, weights[:, :2]) + bent, _apply(season, weights[:, 2:])
@@ -78,29 +80,42 @@ def _harmonics(months: np.ndarray) -> np.ndarray:
     return np.hstack([np.cos(angles), np.sin(angles[:, :-1])])
 
 
-def _sparse_bends(y: np.ndarray, hinges: np.ndarray) -> np.ndarray:
+def _sparse_bends(y: np.ndarray, hinges: np.ndarray, remove_free: np.ndarray) -> np.ndarray:
     """The most probable bends: a lasso whose penalty is the noise variance over the prior's scale.
 
-    It is solved by ADMM while the noise estimate is refined. Where no hinge correlates with the series
-    by more than the penalty the answer is known to be 0, which spares most sparse series all iteration.
+    Bends and noise are estimated in turns. Where no hinge correlates with the series by more than the
+    penalty the answer is known to be 0, which spares most sparse series all iteration.
     """
-    pull = _apply(hinges.T, y)
-    result = np.zeros_like(pull)
-    active = np.abs(pull).max(axis=1) > (y**2).mean(axis=1) / BEND_PRIOR_SCALE + 1e-12
-    if not active.any():
-        return result
-    y, pull = y[active], pull[active]
-    smooth = np.linalg.inv(hinges.T @ hinges + _ADMM_PENALTY * np.eye(hinges.shape[1]))
-    bends, dual = np.zeros_like(pull), np.zeros_like(pull)
-    for _ in range(_NOISE_UPDATES):
-        noise = ((y - _apply(hinges, bends)) ** 2).mean(axis=1, keepdims=True)
-        threshold = noise / BEND_PRIOR_SCALE / _ADMM_PENALTY
-        for _ in range(_ADMM_STEPS):
-            proposal = _apply(smooth, pull + _ADMM_PENALTY * (bends - dual)) + dual
-            dual = proposal.clip(-threshold, threshold)
-            bends = proposal - dual
-    result[active] = bends
-    return result
+    y, hinges = _apply(remove_free, y), remove_free @ hinges
+    gram, pull = hinges.T @ hinges, _apply(hinges.T, y)
+    # The noise is first measured around a freely curving trend. Around a straight one a strong bend
+    # would pass for noise, and so raise the penalty that then rules it out.
+    remove_curve = remove_free - hinges @ np.linalg.solve(gram + _CURVE_STIFFNESS * np.eye(len(gram)), hinges.T)
+    noise = _mean_square(_apply(remove_curve, y)) * (remove_free**2).sum() / (remove_curve**2).sum()
+    for steps in _STEPS_PER_TURN:
+        bends, penalty = np.zeros_like(pull), noise / BEND_PRIOR_SCALE
+        active = (np.abs(pull) > penalty).any(axis=1)
+        if not active.any():
+            break
+        bends[active] = _lasso(gram, pull[active], penalty[active], steps)
+        noise[active] = _mean_square(y[active] - _apply(hinges, bends[active]))
+    return bends
+
+
+def _lasso(gram: np.ndarray, pull: np.ndarray, penalty: np.ndarray, steps: int) -> np.ndarray:
+    """Solve one lasso per row by ADMM. With the penalty as its step parameter the soft threshold is 1."""
+    spectrum, basis = np.linalg.eigh(gram)
+    solution, dual = np.zeros_like(pull), np.zeros_like(pull)
+    for _ in range(steps):
+        rotated = _apply(basis.T, pull + penalty * (solution - dual))
+        proposal = _apply(basis, rotated / (spectrum + penalty)) + dual
+        dual = proposal.clip(-1, 1)
+        solution = proposal - dual
+    return solution
+
+
+def _mean_square(residuals: np.ndarray) -> np.ndarray:
+    return (residuals**2).mean(axis=1, keepdims=True).clip(min=_SMALLEST_NOISE)
 
 
 def _apply(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:

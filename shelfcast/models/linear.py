@@ -47,11 +47,10 @@ def spread_by_step(monthly: DataFrame, shift: float = SHIFT) -> dict[int, float
     so the grid of parameters meets only the different ones.
     """
     values = monthly.select(BLOCK, *PAIR, (F.col("item_sold") + shift).alias("x")).where(F.col("x") > 0)
-    numbered = number_rows(values, [BLOCK, *PAIR])
     # Counting from the end leaves the first value alone, and so out, if their number is odd.
-    two = F.shiftright(numbered.count() - F.col("position"), 1)
+    numbered = number_rows(values, [f"-{key}" for key in (BLOCK, *PAIR)])
     twos = (
-        numbered.groupBy(two)
+        numbered.groupBy(F.shiftright(F.col("position") - 1, 1))
         .agg(F.min("x").alias("low"), F.max("x").alias("high"), F.count("*").alias("size"))
         .where(F.col("size") == 2)
         .groupBy("low", "high")

@@ -88,12 +88,16 @@ def add_sales_stats(histories: DataFrame) -> DataFrame:
     return add_history_stats(histories, "units", "total_num_sales").withColumn("no_sales", target - complete_months)
 
 
+def _count_prices(lines: DataFrame) -> int:
+    return distinct_values(lines, [PRICE]).count()
+
+
 def pair_price_stats(lines: DataFrame, months: Iterable[int]) -> DataFrame:
     """The five statistics of each pair's prices, every daily row weighing the same."""
     keys = [TARGET, *PAIR]
     counts = value_counts(_before_targets(lines.where("is_dated"), months), PRICE, keys, "n_rows")
     stats = (F.col(source).alias(f"price_{suffix}") for suffix, source in STATS.items())
-    return describe(counts, keys).select(*keys, *stats)
+    return describe(counts, keys, most_values=_count_prices(lines)).select(*keys, *stats)
 
 
 def item_price_stats(lines: DataFrame, months: Iterable[int]) -> DataFrame:
@@ -105,7 +109,8 @@ def item_price_stats(lines: DataFrame, months: Iterable[int]) -> DataFrame:
         .agg(F.sum("n_rows").alias("weight"), F.min(BLOCK).alias(BLOCK))
     )
     stats = (F.col(source).alias(f"price_{suffix}_all") for suffix, source in STATS.items())
-    return describe(counts, keys, [F.min(BLOCK).alias("first_month")]).select(*keys, *stats, "first_month")
+    described = describe(counts, keys, [F.min(BLOCK).alias("first_month")], _count_prices(lines))
+    return described.select(*keys, *stats, "first_month")
 
 
 def item_first_month(lines: DataFrame, months: Iterable[int]) -> DataFrame:

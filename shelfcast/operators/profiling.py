@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
-from itertools import product
+from itertools import combinations_with_replacement, product
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.domain import BLOCK, CATEGORY, ITEM, PAIR, SHOP
 from shelfcast.functions.numeric import or_zero
-from shelfcast.functions.statistics import pearson, sample_sd, varies
+from shelfcast.functions.statistics import pearson, row_count, sample_sd, varies
 from shelfcast.functions.text import quote_name
 from shelfcast.operators.cleaning import drop_extremes
 from shelfcast.operators.quantiles import describe, value_counts
@@ -81,9 +81,11 @@ def column_value_counts(df: DataFrame, columns: Sequence[str], weight: str | Non
 
 def summarize_counts(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, extremes, exact quartiles and mean of each column, from its ``column_value_counts``."""
-    summary = describe(materialize(counts, "value-counts"), ["column_name"]).drop("sd")
+    summary = describe(materialize(counts, "value-counts"), ["column_name"])
     names = small_frame(counts.sparkSession, [(name,) for name in columns], "column_name string")
-    return names.join(summary, "column_name", "left").fillna(0, ["n"])
+    return names.join(summary, "column_name", "left").select(
+        "column_name", or_zero("n").alias("n"), "minimum", "q1", "median", "mean", "q3", "maximum"
+    )
 
 
 def column_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -91,7 +93,7 @@ def column_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return summarize_counts(column_value_counts(df, columns), columns)
 
 
-def level_counts(df: DataFrame, factors: Sequence[str]) -> DataFrame:
+def level_counts(df: DataFrame, factors: Sequence[str], weight: str | None = None) -> DataFrame:
     """Rows per level of columns with few values, with codes from 1 in each column's natural order.
 
     Rows without a value are counted under the level ``NA``, which has no code.
@@ -105,8 +107,8 @@ def level_counts(df: DataFrame, factors: Sequence[str]) -> DataFrame:
         }
         for name in factors
     ]
-    combinations = df.groupBy(*factors).count().select("count", as_rows(cells))
-    counts = combinations.groupBy("factor", "level", "number").agg(F.sum("count").alias("n_rows"))
+    combinations = df.groupBy(*factors).agg(row_count(weight).alias("n_rows")).select("n_rows", as_rows(cells))
+    counts = combinations.groupBy("factor", "level", "number").agg(F.sum("n_rows").alias("n_rows"))
     order = Window.partitionBy("factor").orderBy(F.asc_nulls_last("number"), F.asc_nulls_last("level"))
     code = F.when(F.col("level").isNotNull(), F.row_number().over(order))
     return counts.select("factor", "level", code.alias("level_code"), "n_rows").fillna("NA", ["level"])
@@ -128,14 +130,27 @@ def entity_counts(sales: DataFrame) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's ``r`` for every two columns, over the ``n`` rows that have both, in a single pass."""
-    records = []
-    for col_a, col_b in product(columns, repeat=2):
-        # With the names in a fixed order, Spark computes the two mirrored cells only once.
-        first, second = map(F.col, sorted((col_a, col_b)))
-        a, b = F.when(second.isNotNull(), first), F.when(first.isNotNull(), second)
-        records.append({"col_a": col_a, "col_b": col_b, "n": F.count(a), "r": pearson(a, b)})
-    return df.agg(as_rows(records))
+    """Pearson's ``r`` for every two columns, over the ``n`` rows that have both, in a single pass.
+
+    Each cell is a group of its own, combined before the shuffle. One aggregation with the moments of
+    all cells side by side would be too large for the JVM to compile, and ten times slower.
+    """
+    places = list(enumerate(columns))
+    triangle = [{"low": i, "high": j} for (i, _), (j, _) in combinations_with_replacement(places, 2)]
+    values = df.select(F.array(*(F.col(name).cast("double") for name in columns)).alias("values"))
+    a, b = F.get("values", "low"), F.get("values", "high")
+    cells = (
+        values.select("values", as_rows(triangle))
+        .where(a.isNotNull() & b.isNotNull())
+        .groupBy("low", "high")
+        .agg(F.count("*").alias("n"), pearson(a, b).alias("r"))
+    )
+    names = small_frame(
+        df.sparkSession,
+        [(col_a, col_b, min(i, j), max(i, j)) for (i, col_a), (j, col_b) in product(places, repeat=2)],
+        "col_a string, col_b string, low int, high int",
+    )
+    return names.join(cells, ["low", "high"], "left").drop("low", "high").fillna(0, ["n"])
 
 
 def distribution_shape(df: DataFrame, columns: Sequence[str], stages: Mapping[str, Column]) -> DataFrame:

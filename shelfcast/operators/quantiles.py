@@ -5,16 +5,20 @@ per value, and the quartiles are read off the running total of those counts.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import or_zero
-from shelfcast.functions.statistics import varies
+from shelfcast.functions.statistics import row_count, varies
 from shelfcast.sources.workspace import freeze
 
 # With more different values than this, groups are cut into ranges and no task sorts a whole one.
-MAX_VALUES_PER_TASK = 2_000_000
+MAX_VALUES_PER_TASK = 2**18
+
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
 def value_counts(
@@ -22,29 +26,29 @@ def value_counts(
 ) -> DataFrame:
     """One row per group and non-null ``value``, with its ``weight``: the rows that it stands for."""
     value = F.col(value) if isinstance(value, str) else value
-    rows = F.sum(weight) if weight else F.count("*")
-    counts = df.groupBy(*keys, value.cast("double").alias("value")).agg(rows.alias("weight"))
+    counts = df.groupBy(*keys, value.cast("double").alias("value")).agg(row_count(weight).alias("weight"))
     return counts.where(F.col("value").isNotNull())
 
 
-def describe(counts: DataFrame, keys: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
+def describe(
+    counts: DataFrame, keys: Sequence[str] = (), extra: Sequence[Column] = (), most_values: int | None = None
+) -> DataFrame:
     """Summarise ``value_counts`` per group, with any ``extra`` aggregates. Keys must not be null.
 
-    Returns ``n``, ``minimum``, ``q1``, ``median``, ``mean``, ``q3``, ``maximum`` and the sample deviation
-    ``sd``. Quantile p is interpolated linearly at position 1 + (n - 1)p. ``counts`` is read twice.
+    Returns ``n``, ``minimum``, ``q1``, ``median``, ``q3``, ``maximum``, ``mean`` and the sample deviation
+    ``sd``. Quantile p is interpolated linearly at position 1 + (n - 1)p. ``most_values`` bounds the
+    different values in any one group; if it is not given, the rows of ``counts`` are counted.
     """
-    fits_one_task = counts.select("value").distinct().count() <= MAX_VALUES_PER_TASK
+    fits_one_task = (counts.count() if most_values is None else most_values) <= MAX_VALUES_PER_TASK
     ranked = _rank_whole_groups(counts, keys) if fits_one_task else _rank_in_ranges(counts, keys)
     value, n = F.col("value"), F.sum("weight")
     squares = F.sum(F.col("weight") * F.pow(value - F.col("centre"), 2))
     return ranked.groupBy(*keys).agg(
         or_zero(n).alias("n"),
         F.min(value).alias("minimum"),
-        _quantile(0.25).alias("q1"),
-        _quantile(0.5).alias("median"),
-        F.when(varies(value), F.max("centre")).otherwise(F.min(value)).alias("mean"),
-        _quantile(0.75).alias("q3"),
+        *(_quantile(p).alias(name) for name, p in QUARTILES.items()),
         F.max(value).alias("maximum"),
+        F.when(varies(value), F.max("centre")).otherwise(F.min(value)).alias("mean"),
         F.when(varies(value), F.sqrt(F.try_divide(squares, n - 1))).when(n > 1, 0.0).alias("sd"),
         *extra,
     )
@@ -71,8 +75,13 @@ def _rank_whole_groups(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _rank_in_ranges(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same as ``_rank_whole_groups``, with each group cut into ranges that count on from each other."""
-    ranges = freeze(counts.repartitionByRange(*keys, "value").withColumn("range_id", F.spark_partition_id()))
+    """Like ``_rank_whole_groups``, but each group is cut into sorted ranges that count on from each other.
+
+    Only a range with a quartile in it is ranked value by value. Any other lies wholly on one side of
+    each quartile, so the weight up to its end serves for all its values.
+    """
+    range_id = F.floor(F.monotonically_increasing_id() / MAX_VALUES_PER_TASK)
+    ranges = freeze(counts.orderBy(*keys, "value").withColumn("range_id", range_id))
     piece = [*keys, "range_id"]
     sums = ranges.groupBy(*piece).agg(
         F.sum("weight").alias("rows"), F.sum(F.col("value") * F.col("weight")).alias("amount")
@@ -80,15 +89,23 @@ def _rank_in_ranges(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     total = F.sum("rows").over(_whole(keys, "range_id"))
     offsets = sums.select(
         *piece,
+        "rows",
         (F.sum("rows").over(_running(keys, "range_id")) - F.col("rows")).alias("before"),
         total.alias("total"),
         (F.sum("amount").over(_whole(keys, "range_id")) / total).alias("centre"),
     )
-    up_to = F.col("before") + F.sum("weight").over(_running(piece, "value"))
-    return ranges.join(offsets, piece).withColumn("up_to", up_to)
+    placed = ranges.join(offsets, piece)
+    before, end = F.col("before"), F.col("before") + F.col("rows")
+    has_quartile = reduce(or_, (_position(p).between(before - 1, end) for p in QUARTILES.values()))
+    exact = placed.where(has_quartile).withColumn("up_to", before + F.sum("weight").over(_running(piece, "value")))
+    return exact.unionByName(placed.where(~has_quartile).withColumn("up_to", end))
+
+
+def _position(p: float) -> Column:
+    return (F.col("total") - 1) * p
 
 
 def _quantile(p: float) -> Column:
-    position = (F.col("total") - 1) * p
+    position = _position(p)
     below, above = (F.min(F.when(F.col("up_to") > edge(position), F.col("value"))) for edge in (F.floor, F.ceil))
     return below + (above - below) * F.max(position - F.floor(position))

@@ -19,6 +19,7 @@ from shelfcast.operators.columns import fill_by_prefix, project
 from shelfcast.operators.enrichment import attach_category, attach_dimensions
 from shelfcast.operators.panel import attach_history, monthly_totals, pair_histories, requested_pairs
 from shelfcast.plans.inputs import read_model_rows
+from shelfcast.session import run_together
 from shelfcast.sources.dataset import RetailData
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.workspace import materialize, small_frame
@@ -161,10 +162,14 @@ def feature_snapshot(
     data, out = RetailData(spark, data_dir), OutputFolder(spark, output_dir)
     dimensions = {"shops": data.shops, "items": data.items, "categories": data.categories}
     levels = out.table("indicator_levels")
-    if not levels.exists():
-        levels.overwrite(encoding.fit_levels(attach_dimensions(data.requests, **dimensions), ENCODED_COLUMNS))
-
-    lines = snapshot.feature_lines(data.sales, data.requests, target_month, variant)
+    fitted = encoding.fit_levels(attach_dimensions(data.requests, **dimensions), ENCODED_COLUMNS)
+    lines, _ = run_together(
+        spark,
+        [
+            lambda: snapshot.feature_lines(data.sales, data.requests, target_month, variant),
+            lambda: levels.initialize(fitted),
+        ],
+    )
     rows = snapshot.build_snapshot(lines, requested_pairs(data.requests), months=[target_month], **dimensions)
     table = out.table(f"snapshots_{variant}", TARGET)
     table.replace(encoding.one_hot(rows, encoding.list_levels(levels.read())), [target_month])

@@ -19,11 +19,6 @@ from shelfcast.sources.outputs import OutputFolder, Table
 from shelfcast.sources.workspace import materialize
 
 
-def _store_once(table: Table, rows: DataFrame) -> None:
-    if not table.exists():
-        table.overwrite(table.clustered(rows))
-
-
 def _not_yet_in(table: Table, rows: DataFrame, key: str) -> DataFrame:
     return rows.join(table.read(), key, "left_anti") if table.exists() else rows
 
@@ -45,7 +40,7 @@ def apply_sales_corrections(spark: SparkSession, data_dir: str, output_dir: str
         spark,
         [
             lambda: materialize(_not_yet_in(applied, winners, CORRECTION), "corrections"),
-            lambda: _store_once(history, uncorrected),
+            lambda: history.initialize(uncorrected),
             lambda: quarantine.append(_not_yet_in(quarantine, ignored, CORRECTION)),
         ],
     )
@@ -72,7 +67,7 @@ def refresh_monthly_totals(spark: SparkSession, data_dir: str, output_dir: str |
     run_together(
         spark,
         [
-            lambda: _store_once(totals, updates.monthly_rows(data.sales, "unchanged")),
+            lambda: totals.initialize(updates.monthly_rows(data.sales, "unchanged")),
             lambda: received.append(unseen.withColumn("batch", F.lit(batch)), batch),
         ],
     )
@@ -101,7 +96,7 @@ def refresh_stale_forecasts(
         return forecasts.select(REQUEST, *PAIR, F.col(column).alias(MONTH_UNITS))
 
     published = OutputFolder(spark, output_dir).table("published_forecasts", SHOP)
-    _store_once(published, published_form("old_forecast"))
+    published.initialize(published_form("old_forecast"))
     current = published_form("new_forecast")
     stale = current.join(published.read(), [REQUEST, MONTH_UNITS], "left_anti").select(*current.columns)
     published.upsert(materialize(stale, "stale-forecasts"), [REQUEST])

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.domain import BLOCK, CATEGORY, DATE, ITEM, MONTH_UNITS, PRICE, SHOP, UNITS
 from shelfcast.operators import profiling, reports
-from shelfcast.operators.cleaning import inside_extremes
-from shelfcast.operators.enrichment import attach_monthly_total, calendar_month_totals
+from shelfcast.operators.cleaning import inside_extremes, parse_dates
+from shelfcast.operators.enrichment import attach_category, attach_monthly_total, calendar_month_totals, calendar_parts
 from shelfcast.operators.quantiles import value_counts
 from shelfcast.plans.inputs import read_dated_sales, read_report_sales
 from shelfcast.sources.dataset import RetailData
@@ -34,7 +34,9 @@ def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the years, months and weekdays that occur, with their codes and numbers of rows."""
-    return profiling.level_counts(read_dated_sales(spark, data_dir), CALENDAR_FACTORS)
+    data = RetailData(spark, data_dir)
+    spellings = attach_category(data.sales, data.items).groupBy(DATE).count()
+    return profiling.level_counts(calendar_parts(parse_dates(spellings)), CALENDAR_FACTORS, weight="count")
 
 
 def distinct_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ all count, returns subtract and null units count 0.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcast.domain import BLOCK, MONTH_UNITS, PAIR, PRICE, UNITS
+from shelfcast.domain import BLOCK, DATE, MONTH_UNITS, PAIR, PRICE, UNITS
 from shelfcast.operators import profiling, reports
 from shelfcast.operators.cleaning import drop_extremes, parse_dates
 from shelfcast.operators.ordering import head_rows
@@ -57,7 +58,9 @@ def units_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.units_by_day(parse_dates(read_report_sales(spark, data_dir)))
+    """Sums are taken per spelling of a date first, so each spelling is parsed once and not on every row."""
+    spellings = read_report_sales(spark, data_dir).groupBy(DATE).agg(F.sum(UNITS).alias(UNITS))
+    return reports.units_by_day(parse_dates(spellings))
 
 
 def best_item_per_shop(spark: SparkSession, data_dir: str) -> DataFrame:

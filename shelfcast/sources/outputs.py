@@ -110,6 +110,10 @@ class Table(Output):
             self._commit(_Commit(), schema=schema.jsonValue())
         return self
 
+    def initialize(self, df: DataFrame) -> "Table":
+        """Start the table off with the given rows, unless it exists."""
+        return self if self.exists() else self.overwrite(self.clustered(df))
+
     def overwrite(self, df: DataFrame) -> "Table":
         """Replace all rows."""
         return self._write(df, keep=lambda folder: False)
@@ -166,6 +170,10 @@ class OutputFolder:
         self.spark = spark
         self.path = path.rstrip("/") if path else scratch_path(spark, "output")
 
+    def names(self) -> list[str]:
+        """Return the names of the completed outputs."""
+        return [name for name in files.list_names(self.spark, self.path) if self.output(name).exists()]
+
     def output(self, name: str) -> Output:
         """Return the model or export of that name."""
         return Output(self.spark, f"{self.path}/{name}")

@@ -3,15 +3,19 @@
 import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.sources import files
 from shelfcast.sources.schemas import SCHEMAS
 
 _ARROW_TYPES = {
@@ -28,6 +32,11 @@ def sample_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def sample_table(name: str, scale: str = "sf0.001") -> pa.Table:
+    """One of the sample tables."""
+    return pq.read_table(f"{sample_dir(scale)}/{name}.parquet")
+
+
 def add_rows(folder: Path | str, name: str, rows: Sequence[Sequence] | pa.Table) -> None:
     """Add one more file to an input table."""
     if not isinstance(rows, pa.Table):
@@ -54,9 +63,9 @@ def sale(block: int, shop: int, item: int, price: float | None, units: float | N
 def sql_result(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            source = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{source}'")
         return pa.table(connection.sql(statement))
 
 
@@ -90,6 +99,25 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, absolute: float = 1e
             assert left.equals(right), f"{field.name} differs"
 
 
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+    """Require a job's result to equal that of its SQL statement."""
+    assert_same_table(result.toArrow(), sql_result(statement, data_dir))
+
+
+@contextmanager
+def stopped_at(output: str, occurrence: int = 1) -> Iterator[None]:
+    """Make the job in the block fail when it has written an output's files but not yet committed them."""
+    create_text, commits = files.create_text, count(1)
+
+    def fail_or_create(spark: SparkSession, path: str, text: str) -> None:
+        if f"/{output}/_commits/" in path and next(commits) == occurrence:
+            raise RuntimeError("stopped by the test")
+        create_text(spark, path, text)
+
+    with patch.object(files, "create_text", fail_or_create), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
