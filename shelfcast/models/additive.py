@@ -4,16 +4,19 @@ Each series is one row with a packed history of ``y``. Spark spreads the rows ov
 task fits all series of equal length in an Arrow batch at once.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.domain import BLOCK, LAST_BLOCK, MONTH_UNITS
-from shelfcast.functions.history import MONTHS, array_sum, dense_values, first_block
+from shelfcast.domain import BLOCK, LAST_BLOCK, MONTH_UNITS, TARGET
+from shelfcast.functions.history import MONTHS, array_sum, dense_values, first_block, month_value
 from shelfcast.functions.numeric import as_forecast, or_zero
 from shelfcast.models import additive_fit
+from shelfcast.operators.features import for_targets
 from shelfcast.operators.series import future_frame
 
 # The arithmetic travels with the tasks, so executors need not have this package installed.
@@ -86,6 +89,23 @@ def forecast_next_month(histories: DataFrame, last: int = LAST_BLOCK) -> DataFra
     )
 
 
+def backtest(histories: DataFrame, months: Sequence[int]) -> DataFrame:
+    """Per series and target month, the forecast from the earlier months alone beside the actual ``y``.
+
+    ``last_month`` is the naive forecast. A series that starts in or after a target month has no row for it.
+    """
+    target = F.col(TARGET)
+    started = for_targets(histories, months).where(first_block() < target)
+    fitted = started.withColumn("fit", _fit(dense_values("y", first_block(), target - 1), 1, with_history=False))
+    return fitted.withColumns(_forecast_columns(0)).select(
+        *_keys(histories),
+        TARGET,
+        month_value("y", target).alias("y"),
+        month_value("y", target - 1).alias("last_month"),
+        *FORECAST_COLUMNS,
+    )
+
+
 def trend_changes(histories: DataFrame, last: int = LAST_BLOCK) -> DataFrame:
     """The months in which each series' fitted trend bends, with its level there and its slopes.
 

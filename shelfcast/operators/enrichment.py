@@ -1,17 +1,21 @@
 """Adding categories, names, calendar parts and monthly totals to sales rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.domain import CATEGORY, DATE, ITEM, MONTH_UNITS, PAIR, SHOP, UNITS
+from shelfcast.domain import CATEGORY, DATE, ITEM, MONTH_UNITS, PAIR, PRICE, SHOP, UNITS
 from shelfcast.functions.dates import weekday_name
 from shelfcast.functions.numeric import or_zero
-from shelfcast.operators.cleaning import drop_extremes, parse_dates
+from shelfcast.operators.cleaning import inside_extremes, parse_dates
+from shelfcast.operators.joins import lookup
+from shelfcast.operators.ordering import distinct_values
+
+CALENDAR_MONTH = [*PAIR, "year", "month"]
 
 
 def attach_category(sales: DataFrame, items: DataFrame, how: str = "inner") -> DataFrame:
     """Add each item's category. By default the sales of items outside the catalog are left out."""
-    return sales.join(items.select(ITEM, CATEGORY), ITEM, how).select(*sales.columns, CATEGORY)
+    return lookup(sales, items.select(ITEM, CATEGORY), [ITEM], how)
 
 
 def attach_dimensions(
@@ -23,7 +27,7 @@ def attach_dimensions(
     """Look up the columns of the given dimension tables; unknown ids get nulls and no row is lost."""
     for dimension, key in ((items, ITEM), (categories, CATEGORY), (shops, SHOP)):
         if dimension is not None:
-            df = df.join(dimension, key, "left")
+            df = lookup(df, dimension, [key])
     return df
 
 
@@ -42,7 +46,7 @@ def dated_sales(sales: DataFrame, items: DataFrame) -> DataFrame:
 
 def calendar_month_totals(dated: DataFrame) -> DataFrame:
     """Units and number of rows per pair and calendar month. A pair's undated rows form one month."""
-    return dated.groupBy(*PAIR, "year", "month").agg(
+    return dated.groupBy(*CALENDAR_MONTH).agg(
         F.sum(or_zero(UNITS)).alias(MONTH_UNITS), F.count("*").alias("n_rows")
     )
 
@@ -53,10 +57,7 @@ def attach_monthly_total(dated: DataFrame) -> DataFrame:
     A window would send a hot pair's month to one task. Here the totals are combined before the shuffle,
     and adaptive execution can split the join.
     """
-    daily, totals = dated.alias("daily"), calendar_month_totals(dated).alias("totals")
-    same_month = [F.col(f"daily.{key}") == F.col(f"totals.{key}") for key in PAIR]
-    same_month.append(F.expr("daily.year * 12 + daily.month <=> totals.year * 12 + totals.month"))
-    return daily.join(totals, same_month).select("daily.*", MONTH_UNITS)
+    return lookup(dated, calendar_month_totals(dated).drop("n_rows"), CALENDAR_MONTH, "inner")
 
 
 def enrich_sales(sales: DataFrame, items: DataFrame) -> DataFrame:
@@ -64,10 +65,15 @@ def enrich_sales(sales: DataFrame, items: DataFrame) -> DataFrame:
     return attach_monthly_total(dated_sales(sales, items))
 
 
+def has_ordinary_price(sales: DataFrame, items: DataFrame) -> Column:
+    """Whether a row's price lies strictly between the lowest and the highest of all catalog items."""
+    return inside_extremes(distinct_values(sales, [ITEM, PRICE]).join(items, ITEM, "left_semi"), PRICE)
+
+
 def report_sales(sales: DataFrame, items: DataFrame) -> DataFrame:
     """The rows that reports and series are made of.
 
     These are the sales of catalog items, with their category, that lie strictly between the extreme
     prices. Null units count 0, and dates stay text for those steps to parse that need them.
     """
-    return attach_category(sales, items).transform(drop_extremes).fillna(0, [UNITS])
+    return attach_category(sales, items).where(has_ordinary_price(sales, items)).fillna(0, [UNITS])

@@ -5,7 +5,7 @@ target months are computed together. The ``add_*`` functions work on packed hist
 lines, where only validly dated sales count as observations of a price or a launch.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +33,12 @@ LABEL = "total_num_sales_limited"
 STATS = {"min": "minimum", "mean": "mean", "median": "median", "max": "maximum", "sd": "sd"}
 
 
-def for_targets(df: DataFrame, months: Iterable[int]) -> DataFrame:
+def for_targets(df: DataFrame, months: Sequence[int]) -> DataFrame:
     """Repeat every row for each target month."""
     return df.withColumn(TARGET, F.explode(F.lit(list(months))))
 
 
-def _before_targets(df: DataFrame, months: Iterable[int]) -> DataFrame:
+def _before_targets(df: DataFrame, months: Sequence[int]) -> DataFrame:
     return for_targets(df, months).where(F.col(BLOCK) < F.col(TARGET))
 
 
@@ -88,19 +88,20 @@ def add_sales_stats(histories: DataFrame) -> DataFrame:
     return add_history_stats(histories, "units", "total_num_sales").withColumn("no_sales", target - complete_months)
 
 
-def _count_prices(lines: DataFrame) -> int:
+def count_prices(lines: DataFrame) -> int:
+    """The number of different prices, which tells the price statistics whether a group can be too large."""
     return distinct_values(lines, [PRICE]).count()
 
 
-def pair_price_stats(lines: DataFrame, months: Iterable[int]) -> DataFrame:
+def pair_price_stats(lines: DataFrame, months: Sequence[int], n_prices: int) -> DataFrame:
     """The five statistics of each pair's prices, every daily row weighing the same."""
     keys = [TARGET, *PAIR]
     counts = value_counts(_before_targets(lines.where("is_dated"), months), PRICE, keys, "n_rows")
     stats = (F.col(source).alias(f"price_{suffix}") for suffix, source in STATS.items())
-    return describe(counts, keys, most_values=_count_prices(lines)).select(*keys, *stats)
+    return describe(counts, keys, most_values=n_prices).select(*keys, *stats)
 
 
-def item_price_stats(lines: DataFrame, months: Iterable[int]) -> DataFrame:
+def item_price_stats(lines: DataFrame, months: Sequence[int], n_prices: int) -> DataFrame:
     """The five statistics of each item's prices over all its shops, and its ``first_month`` on sale."""
     keys = [TARGET, ITEM]
     counts = (
@@ -109,17 +110,17 @@ def item_price_stats(lines: DataFrame, months: Iterable[int]) -> DataFrame:
         .agg(F.sum("n_rows").alias("weight"), F.min(BLOCK).alias(BLOCK))
     )
     stats = (F.col(source).alias(f"price_{suffix}_all") for suffix, source in STATS.items())
-    described = describe(counts, keys, [F.min(BLOCK).alias("first_month")], _count_prices(lines))
+    described = describe(counts, keys, [F.min(BLOCK).alias("first_month")], n_prices)
     return described.select(*keys, *stats, "first_month")
 
 
-def item_first_month(lines: DataFrame, months: Iterable[int]) -> DataFrame:
+def item_first_month(lines: DataFrame, months: Sequence[int]) -> DataFrame:
     """Each item's ``first_month`` on sale alone, which needs no sort of its prices."""
     firsts = lines.where("is_dated").groupBy(ITEM).agg(F.min(BLOCK).alias(BLOCK))
     return _before_targets(firsts, months).withColumnRenamed(BLOCK, "first_month")
 
 
-def shop_revenue_stats(lines: DataFrame, pairs: DataFrame, months: Iterable[int]) -> DataFrame:
+def shop_revenue_stats(lines: DataFrame, pairs: DataFrame, months: Sequence[int]) -> DataFrame:
     """The five statistics of the monthly revenue of every shop among the pairs."""
     histories = attach_history(distinct_values(pairs, [SHOP]), monthly_totals(lines, [SHOP]), ["revenue"])
     return add_history_stats(for_targets(histories, months), "revenue", "total_sales").drop(MONTHS)
@@ -131,18 +132,18 @@ def pair_launches(lines: DataFrame) -> DataFrame:
     return monthly.groupBy(*PAIR).agg(F.min_by("units", BLOCK).alias("launch_units"), F.min(BLOCK).alias(BLOCK))
 
 
-def shop_assortment(lines: DataFrame, months: Iterable[int]) -> DataFrame:
+def shop_assortment(lines: DataFrame, months: Sequence[int]) -> DataFrame:
     """``num_item``: the different items that each shop has sold. Shops that sold none have no row."""
     firsts = lines.where("is_dated").groupBy(*PAIR).agg(F.min(BLOCK).alias(BLOCK))
     return _before_targets(firsts, months).groupBy(TARGET, SHOP).agg(F.count("*").alias("num_item"))
 
 
-def shop_features(lines: DataFrame, pairs: DataFrame, months: Iterable[int]) -> DataFrame:
+def shop_features(lines: DataFrame, pairs: DataFrame, months: Sequence[int]) -> DataFrame:
     """Revenue statistics and assortment of every shop among the pairs."""
     return shop_revenue_stats(lines, pairs, months).join(shop_assortment(lines, months), [TARGET, SHOP], "left")
 
 
-def launch_sales_max(lines: DataFrame, items: DataFrame, months: Iterable[int]) -> DataFrame:
+def launch_sales_max(lines: DataFrame, items: DataFrame, months: Sequence[int]) -> DataFrame:
     """Per shop and category, the most units that a pair sold in its own first month, and how many launched."""
     launches = attach_category(pair_launches(lines), items, "left")
     return (
@@ -162,7 +163,7 @@ def backfill_histories(lines: DataFrame, pairs: DataFrame, last_target: int) ->
     return histories.join(items.select(ITEM, floors.alias("item_price_floors")), ITEM, "left")
 
 
-def backfill_features(histories: DataFrame, months: Iterable[int]) -> DataFrame:
+def backfill_features(histories: DataFrame, months: Sequence[int]) -> DataFrame:
     """Label, unit statistics and price bounds of every pair for many target months, without a shuffle."""
     target = F.col(TARGET)
     return add_history_stats(for_targets(histories, months), "units", "total_num_sales").select(

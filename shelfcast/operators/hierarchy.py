@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.domain import ITEM, PAIR, SHOP
+from shelfcast.functions.numeric import or_zero
+from shelfcast.functions.statistics import rmse
+from shelfcast.operators.joins import lookup
 from shelfcast.operators.panel import QUARTER
 from shelfcast.sources.workspace import materialize
 
@@ -74,11 +77,38 @@ def reconcile(nodes: DataFrame) -> DataFrame:
     levels = [
         chain.withColumn("forecast", shops.agg(F.sum(shop_forecast)).scalar()),
         shops.withColumn("forecast", shop_forecast),
-        pairs.join(shops.select(SHOP, "step"), SHOP).withColumn("forecast", base + F.col("step")),
+        lookup(pairs, shops.select(SHOP, "step"), [SHOP]).withColumn("forecast", base + F.col("step")),
     ]
     return _stack([level.select(*nodes.columns, "forecast") for level in levels])
 
 
+def compare_methods(quarter: DataFrame) -> DataFrame:
+    """The error at each level of three ways to make the ``median_forecasts`` add up.
+
+    ``bottom_up`` sums the pairs' forecasts, ``top_down`` shares out the chain's by the pairs' units in the
+    quarter, and ``reconciled`` adjusts all levels. ``quarter`` is read several times, so pass a stored table.
+    """
+    nodes = materialize(median_forecasts(quarter), "base-forecasts")
+    is_pair = F.col("level") == len(PAIR)
+    chain = nodes.where(F.col("level") == 0).select("base_forecast").scalar()
+    shared = top_down(quarter.withColumnRenamed("recent_mean", "units"), chain).where(is_pair)
+    pairs = (
+        reconcile(nodes)
+        .where(is_pair)
+        .withColumnsRenamed({"base_forecast": "bottom_up", "forecast": "reconciled"})
+        .join(shared.select(*PAIR, or_zero("forecast").alias("top_down")), PAIR)
+        .join(quarter, PAIR)
+    )
+    methods = ["bottom_up", "top_down", "reconciled"]
+    error = F.col("units_0") - F.col("forecast")
+    return (
+        hierarchy_rollup(pairs, PAIR, ["units_0", *methods])
+        .unpivot(["level", "units_0"], methods, "method", "forecast")
+        .groupBy("level", "method")
+        .agg(F.count("*").alias("n_nodes"), F.avg(error).alias("bias"), rmse(error).alias("rmse"))
+    )
+
+
 def scale_to_margins(pairs: DataFrame, passes: int = SCALING_PASSES) -> DataFrame:
     """Scale each pair's ``base_forecast`` in turns toward its item's and its shop's summed ``target``.
 
@@ -95,8 +125,8 @@ def scale_to_margins(pairs: DataFrame, passes: int = SCALING_PASSES) -> DataFram
 
     scaled = pairs.withColumn("factor", F.lit(1.0))
     for _ in range(passes):
-        by_item = pairs.join(factors(scaled, ITEM), ITEM)
+        by_item = lookup(pairs, factors(scaled, ITEM), [ITEM])
         shop_factors = materialize(factors(by_item, SHOP), "shop-factors")
-        scaled = pairs.join(shop_factors, SHOP)
-    both = by_item.join(shop_factors.withColumnRenamed("factor", "shop_factor"), SHOP)
+        scaled = lookup(pairs, shop_factors, [SHOP])
+    both = lookup(by_item, shop_factors.withColumnRenamed("factor", "shop_factor"), [SHOP])
     return both.select(*PAIR, base, (base * F.col("factor") * F.col("shop_factor")).alias("forecast"))

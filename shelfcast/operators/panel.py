@@ -13,6 +13,7 @@ from shelfcast.domain import BLOCK, CATEGORY, DATE, FORECAST_BLOCK, PAIR, PRICE,
 from shelfcast.functions.history import MONTHS, month_value
 from shelfcast.operators.cleaning import Variant, clean_sales, slice_blocks
 from shelfcast.operators.enrichment import attach_dimensions
+from shelfcast.operators.joins import lookup
 from shelfcast.operators.ordering import distinct_values
 from shelfcast.sources.workspace import materialize
 
@@ -30,12 +31,12 @@ def requested_only(df: DataFrame, requests: DataFrame) -> DataFrame:
     Apply it after an aggregation, which makes a hot pair harmless. Spark moves it in front of the
     aggregation by itself when the requests are small enough to broadcast.
     """
-    return df.join(requests.select(*PAIR), PAIR, "left_semi")
+    return df.join(requested_pairs(requests), PAIR, "left_semi")
 
 
 def attach_request_id(df: DataFrame, requests: DataFrame) -> DataFrame:
     """Turn one row per pair into one row per request."""
-    return requests.select(REQUEST, *PAIR).join(df, PAIR, "left").select(REQUEST, *df.columns)
+    return lookup(requests.select(REQUEST, *PAIR), df, PAIR)
 
 
 def block_range(spark: SparkSession, first: int = 0, last: int = FORECAST_BLOCK) -> DataFrame:
@@ -137,7 +138,7 @@ def densify_sales(
     """
     sales = slice_blocks(sales, 0, last)
     pairs = materialize(requests.groupBy(*PAIR).agg(F.min(REQUEST).alias(REQUEST)), "pairs")
-    sold = sales.join(pairs, PAIR).withColumns({BLOCK: F.array(BLOCK), "is_placeholder": F.lit(False)})
+    sold = lookup(sales, pairs, PAIR, "inner").withColumns({BLOCK: F.array(BLOCK), "is_placeholder": F.lit(False)})
 
     active = sales.groupBy(*PAIR).agg(F.collect_set(BLOCK).alias(BLOCK))
     empty_blocks = F.array_except(F.sequence(F.lit(0), F.lit(last)), F.coalesce(BLOCK, F.array()))

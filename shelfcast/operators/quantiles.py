@@ -96,16 +96,17 @@ def _rank_in_ranges(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     placed = ranges.join(offsets, piece)
     before, end = F.col("before"), F.col("before") + F.col("rows")
-    has_quartile = reduce(or_, (_position(p).between(before - 1, end) for p in QUARTILES.values()))
+    has_quartile = reduce(or_, (F.expr(_position(p)).between(before - 1, end) for p in QUARTILES.values()))
     exact = placed.where(has_quartile).withColumn("up_to", before + F.sum("weight").over(_running(piece, "value")))
     return exact.unionByName(placed.where(~has_quartile).withColumn("up_to", end))
 
 
-def _position(p: float) -> Column:
-    return (F.col("total") - 1) * p
+def _position(p: float) -> str:
+    """SQL for the place of a quantile among a group's sorted rows, counted from 0."""
+    return f"((total - 1) * {p}D)"
 
 
 def _quantile(p: float) -> Column:
     position = _position(p)
-    below, above = (F.min(F.when(F.col("up_to") > edge(position), F.col("value"))) for edge in (F.floor, F.ceil))
-    return below + (above - below) * F.max(position - F.floor(position))
+    below, above = (f"min(if(up_to > {edge}({position}), value, NULL))" for edge in ("floor", "ceil"))
+    return F.expr(f"{below} + ({above} - {below}) * max({position} - floor({position}))")

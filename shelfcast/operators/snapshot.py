@@ -13,6 +13,7 @@ from shelfcast.operators.cleaning import Variant, slice_blocks
 from shelfcast.operators.columns import fill_by_prefix
 from shelfcast.operators.enrichment import attach_dimensions
 from shelfcast.operators.features import LABEL, LAG_DEPTH, STATS
+from shelfcast.operators.joins import lookup
 from shelfcast.operators.panel import attach_history, combine_lines, monthly_totals, requested_only, sales_lines
 from shelfcast.sources.workspace import materialize
 
@@ -52,12 +53,14 @@ SNAPSHOT_COLUMNS = [
 ZERO_FILLED_PREFIXES = ("last_", "price_", "diff_")
 
 
-def feature_lines(
-    sales: DataFrame, requests: DataFrame, last: int, variant: Variant = Variant.FILTERED
-) -> DataFrame:
-    """The stored lines of the requested pairs up to block ``last``: the one pass over the daily sales."""
-    lines = combine_lines(sales_lines(slice_blocks(sales, 0, last), variant))
-    return materialize(requested_only(lines, requests), "lines")
+def requested_lines(sales: DataFrame, requests: DataFrame, last: int, variant: Variant = Variant.FILTERED) -> DataFrame:
+    """From raw sales, the combined lines of the requested pairs in blocks 0 to ``last``."""
+    return requested_only(combine_lines(sales_lines(slice_blocks(sales, 0, last), variant)), requests)
+
+
+def feature_lines(sales: DataFrame, requests: DataFrame, last: int, variant: Variant = Variant.FILTERED) -> DataFrame:
+    """``requested_lines``, stored so that several families share one pass over the daily sales."""
+    return materialize(requested_lines(sales, requests, last, variant), "lines")
 
 
 def impute_prices(df: DataFrame) -> DataFrame:
@@ -93,11 +96,7 @@ def add_sales_trends(df: DataFrame) -> DataFrame:
 
 def attach_launch_sales(df: DataFrame, launches: DataFrame) -> DataFrame:
     """Look up ``launch_sales_max`` by target month, shop and category, where null matches null."""
-    lookup = launches.select(
-        F.struct(TARGET, SHOP, CATEGORY).alias("launch_key"), "past_total_num_sales_max"
-    )
-    keyed = df.withColumn("launch_key", F.struct(TARGET, SHOP, CATEGORY))
-    return keyed.join(lookup, "launch_key", "left").drop("launch_key")
+    return lookup(df, launches.drop("n_pairs"), [TARGET, SHOP, CATEGORY])
 
 
 def apply_cold_start(df: DataFrame) -> DataFrame:
@@ -111,18 +110,19 @@ def apply_cold_start(df: DataFrame) -> DataFrame:
 def assemble_features(lines: DataFrame, pairs: DataFrame, items: DataFrame, months: Sequence[int]) -> DataFrame:
     """Join the families at pair, item and shop grain onto one row per pair and target month."""
     histories = attach_history(pairs, monthly_totals(lines), ["units", "max_price", "mean_price", "units_missing"])
+    n_prices = features.count_prices(lines)
     # Catalog and item prices meet first, so that the wide rows are exchanged by item once at most.
     by_item = features.for_targets(items, months).join(
-        features.item_price_stats(lines, months), [TARGET, ITEM], "full"
+        features.item_price_stats(lines, months, n_prices), [TARGET, ITEM], "full"
     )
     return (
         features.for_targets(histories, months)
         .transform(features.add_target_label)
         .transform(features.add_lags)
         .transform(features.add_sales_stats)
-        .join(features.pair_price_stats(lines, months), [TARGET, *PAIR], "left")
-        .join(by_item, [TARGET, ITEM], "left")
-        .join(features.shop_features(lines, pairs, months), [TARGET, SHOP], "left")
+        .join(features.pair_price_stats(lines, months, n_prices), [TARGET, *PAIR], "left")
+        .transform(lookup, by_item, [TARGET, ITEM])
+        .transform(lookup, features.shop_features(lines, pairs, months), [TARGET, SHOP])
         .transform(attach_launch_sales, features.launch_sales_max(lines, items, months))
     )
 

@@ -17,6 +17,7 @@ from shelfcast.operators import encoding, features, snapshot
 from shelfcast.operators.cleaning import Variant
 from shelfcast.operators.columns import fill_by_prefix, project
 from shelfcast.operators.enrichment import attach_category, attach_dimensions
+from shelfcast.operators.joins import lookup
 from shelfcast.operators.panel import attach_history, monthly_totals, pair_histories, requested_pairs
 from shelfcast.plans.inputs import read_model_rows
 from shelfcast.session import run_together
@@ -64,14 +65,16 @@ def pair_sales_stats(spark: SparkSession, data_dir: str, *, target_month: int =
 
 def pair_price_stats(spark: SparkSession, data_dir: str, *, target_month: int = LAST_BLOCK) -> DataFrame:
     """Describe the prices at which each requested pair has sold; pairs that never sold have no row."""
-    lines = _read_earlier_lines(RetailData(spark, data_dir), target_month)
-    return features.pair_price_stats(lines, [target_month]).drop(TARGET)
+    data = RetailData(spark, data_dir)
+    lines = snapshot.requested_lines(data.sales, data.requests, target_month - 1)
+    return features.pair_price_stats(lines, [target_month], features.count_prices(data.sales)).drop(TARGET)
 
 
 def item_price_stats(spark: SparkSession, data_dir: str, *, target_month: int = LAST_BLOCK) -> DataFrame:
     """Describe each item's prices across its requested shops, and give its first month on sale."""
-    lines = _read_earlier_lines(RetailData(spark, data_dir), target_month)
-    return features.item_price_stats(lines, [target_month]).drop(TARGET)
+    data = RetailData(spark, data_dir)
+    lines = snapshot.requested_lines(data.sales, data.requests, target_month - 1)
+    return features.item_price_stats(lines, [target_month], features.count_prices(data.sales)).drop(TARGET)
 
 
 def shop_history_stats(spark: SparkSession, data_dir: str, *, target_month: int = LAST_BLOCK) -> DataFrame:
@@ -83,17 +86,19 @@ def shop_history_stats(spark: SparkSession, data_dir: str, *, target_month: int
 def launch_sales_max(spark: SparkSession, data_dir: str, *, target_month: int = LAST_BLOCK) -> DataFrame:
     """Find the best first month of any item per shop and category, as a starting value for new items."""
     data = RetailData(spark, data_dir)
-    return features.launch_sales_max(_read_earlier_lines(data, target_month), data.items, [target_month]).drop(TARGET)
+    lines = snapshot.requested_lines(data.sales, data.requests, target_month - 1)
+    return features.launch_sales_max(lines, data.items, [target_month]).drop(TARGET)
 
 
 def imputed_price_features(spark: SparkSession, data_dir: str, *, target_month: int = LAST_BLOCK) -> DataFrame:
     """Fill each requested pair's price features from its own or its item's history, and add price trends."""
     data = RetailData(spark, data_dir)
     lines = _read_earlier_lines(data, target_month)
+    n_prices = features.count_prices(lines)
     return (
         features.add_lags(_histories_of(data, lines, ["units", "max_price"], target_month))
-        .join(features.pair_price_stats(lines, [target_month]), [TARGET, *PAIR], "left")
-        .join(features.item_price_stats(lines, [target_month]), [TARGET, ITEM], "left")
+        .join(features.pair_price_stats(lines, [target_month], n_prices), [TARGET, *PAIR], "left")
+        .transform(lookup, features.item_price_stats(lines, [target_month], n_prices), [TARGET, ITEM])
         .transform(snapshot.impute_prices)
         .transform(snapshot.add_price_trends)
         .transform(project, [*PAIR, *(f"price_{stat}" for stat in features.STATS), "last_price*", "diff_price*"])
@@ -107,7 +112,7 @@ def item_age_features(spark: SparkSession, data_dir: str, *, target_month: int =
     lines = _read_earlier_lines(data, target_month)
     return (
         features.add_sales_stats(_histories_of(data, lines, ["units", "units_missing"], target_month))
-        .join(features.item_first_month(lines, [target_month]), [TARGET, ITEM], "left")
+        .transform(lookup, features.item_first_month(lines, [target_month]), [TARGET, ITEM])
         .transform(snapshot.add_item_age)
         .select(*PAIR, "first_month", "duration", "no_sales", "is_release_month")
     )
@@ -121,7 +126,7 @@ def sales_trend_features(spark: SparkSession, data_dir: str, *, target_month: in
         _histories_of(data, lines, ["units", "max_price", "units_missing"], target_month)
         .transform(features.add_lags)
         .transform(features.add_sales_stats)
-        .join(features.item_first_month(lines, [target_month]), [TARGET, ITEM], "left")
+        .transform(lookup, features.item_first_month(lines, [target_month]), [TARGET, ITEM])
         .transform(attach_category, data.items, "left")
         .transform(snapshot.attach_launch_sales, features.launch_sales_max(lines, data.items, [target_month]))
         .transform(snapshot.add_item_age)

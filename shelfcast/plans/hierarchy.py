@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.domain import BLOCK, FORECAST_BLOCK, PAIR, UNITS
+from shelfcast.domain import BLOCK, FORECAST_BLOCK, LAST_BLOCK, PAIR, UNITS
 from shelfcast.models import additive
 from shelfcast.operators import hierarchy, series
 from shelfcast.operators.cleaning import slice_blocks
@@ -48,6 +48,12 @@ def hierarchy_reconciled_forecast(
     return hierarchy.reconcile(materialize(nodes, "base-forecasts"))
 
 
+def hierarchy_method_backtest(spark: SparkSession, data_dir: str, *, target_month: int = LAST_BLOCK) -> DataFrame:
+    """Measure bottom-up, top-down and reconciled forecasts of the held-out month at every level."""
+    data = RetailData(spark, data_dir)
+    return hierarchy.compare_methods(materialize(last_quarter(data.sales, data.requests, target_month), "quarter"))
+
+
 def crossed_forecast_reconciliation(
     spark: SparkSession, data_dir: str, *, target_month: int = FORECAST_BLOCK
 ) -> DataFrame:

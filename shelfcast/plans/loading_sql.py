@@ -10,7 +10,7 @@ split AS (
     SELECT *, [regexp_replace(trim(x, ' '), '(?s)^"(.*)"$', '\1') FOR x IN string_split(record, ',')] AS f
     FROM records WHERE trim(record, ' ') <> ''),
 dated AS (SELECT *, {DAY} AS sale_day FROM (SELECT *, f[1] AS sale_date FROM split)),
-judged AS (
+checked AS (
     SELECT *, coalesce(
         len(f) = 6 AND sale_day IS NOT NULL
         AND regexp_full_match(f[2], '[0-9]+') AND try_cast(f[2] AS INT) IS NOT NULL
@@ -26,7 +26,7 @@ SELECT line_id, file_name, accepted,
        CASE WHEN accepted THEN try_cast(f[4] AS BIGINT) END AS item_id,
        CASE WHEN accepted THEN try_cast(f[5] AS DOUBLE) END AS item_price,
        CASE WHEN accepted THEN try_cast(f[6] AS DOUBLE) END AS item_cnt_day
-FROM judged
+FROM checked
 """
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
@@ -39,7 +39,7 @@ split AS (
 fields AS (
     SELECT *, [replace(regexp_replace(x, '(?s)^"(.*)"$', '\1'), '""', '"') FOR x IN [raw.a, raw.b, raw.c]] AS f
     FROM split),
-judged AS (
+checked AS (
     SELECT *, coalesce(
         regexp_full_match(f[2], '[0-9]+') AND try_cast(f[2] AS BIGINT) IS NOT NULL
         AND (f[3] = '' OR regexp_full_match(f[3], '[0-9]+') AND try_cast(f[3] AS BIGINT) IS NOT NULL),
@@ -49,7 +49,7 @@ SELECT line_id, file_name, accepted,
        CASE WHEN accepted THEN nullif(f[1], '') END AS item_name,
        CASE WHEN accepted THEN try_cast(f[2] AS BIGINT) END AS item_id,
        CASE WHEN accepted THEN try_cast(f[3] AS BIGINT) END AS item_category_id
-FROM judged
+FROM checked
 """
 
 CSV_SCHEMA_INFERENCE = r"""

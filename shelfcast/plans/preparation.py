@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.domain import BLOCK, CATEGORY, DATE, FORECAST_BLOCK, PAIR, PRICE, UNITS
 from shelfcast.operators import cleaning, panel
-from shelfcast.operators.enrichment import attach_category, enrich_sales
+from shelfcast.operators.enrichment import attach_category, enrich_sales, has_ordinary_price
 from shelfcast.operators.evaluation import variant_impact
 from shelfcast.operators.ordering import number_rows
 from shelfcast.sources.dataset import RetailData
@@ -21,7 +21,7 @@ def enrich_daily_sales(spark: SparkSession, data_dir: str, output_dir: str | Non
 def trim_extreme_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sales of catalog items, less those without a price or at the overall lowest or highest."""
     data = RetailData(spark, data_dir)
-    return cleaning.drop_extremes(attach_category(data.sales, data.items)).drop(CATEGORY)
+    return attach_category(data.sales, data.items).where(has_ordinary_price(data.sales, data.items)).drop(CATEGORY)
 
 
 def clean_model_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,8 +5,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.domain import BLOCK, CATEGORY, DATE, ITEM, MONTH_UNITS, PRICE, SHOP, UNITS
 from shelfcast.operators import profiling, reports
-from shelfcast.operators.cleaning import inside_extremes, parse_dates
-from shelfcast.operators.enrichment import attach_category, attach_monthly_total, calendar_month_totals, calendar_parts
+from shelfcast.operators.cleaning import parse_dates
+from shelfcast.operators.enrichment import (
+    attach_category,
+    calendar_month_totals,
+    calendar_parts,
+    enrich_sales,
+    has_ordinary_price,
+)
 from shelfcast.operators.quantiles import value_counts
 from shelfcast.plans.inputs import read_dated_sales, read_report_sales
 from shelfcast.sources.dataset import RetailData
@@ -46,8 +52,8 @@ def distinct_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate ids, price, block and monthly units. The totals are taken before prices are trimmed."""
-    dated = read_dated_sales(spark, data_dir)
-    trimmed = attach_monthly_total(dated).where(inside_extremes(dated, PRICE))
+    data = RetailData(spark, data_dir)
+    trimmed = enrich_sales(data.sales, data.items).where(has_ordinary_price(data.sales, data.items))
     return profiling.correlation_matrix(trimmed, CORRELATED_COLUMNS)
 
 
@@ -64,9 +70,9 @@ def monthly_units_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distribution_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how skewed and peaked prices and monthly units are, before and after trimming."""
-    dated = read_dated_sales(spark, data_dir)
-    stages = {"all": F.lit(True), "trimmed": inside_extremes(dated, PRICE)}
-    return profiling.distribution_shape(attach_monthly_total(dated), [PRICE, MONTH_UNITS], stages)
+    data = RetailData(spark, data_dir)
+    stages = {"all": F.lit(True), "trimmed": has_ordinary_price(data.sales, data.items)}
+    return profiling.distribution_shape(enrich_sales(data.sales, data.items), [PRICE, MONTH_UNITS], stages)
 
 
 def series_sparsity_census(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,11 @@ The series are made of the same rows as the sales reports.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcast.domain import BLOCK, CATEGORY, FORECAST_BLOCK, MONTH_UNITS, PAIR, SHOP
+from shelfcast.domain import BLOCK, CATEGORY, FORECAST_BLOCK, LAST_BLOCK, MONTH_UNITS, PAIR, SHOP, TARGET
 from shelfcast.functions.history import first_block, last_block
+from shelfcast.functions.statistics import rmse
 from shelfcast.models import additive
 from shelfcast.operators import series
 from shelfcast.operators.hierarchy import hierarchy_rollup
@@ -30,6 +32,26 @@ def shop_series_forecast(spark: SparkSession, data_dir: str, *, target_month: in
     return additive.forecast_series(histories, first_block(), target_month - 1)
 
 
+def shop_forecast_backtest(
+    spark: SparkSession, data_dir: str, *, target_month: int = LAST_BLOCK, months: int = 12
+) -> DataFrame:
+    """Replay the shops' additive forecast in each of the last months, to see how far it can be trusted.
+
+    Per month: the number of shops, the bias, the RMSE beside that of repeating the month before, and the
+    share of shops whose units fell inside the 80% interval.
+    """
+    histories = series.series_histories(read_report_sales(spark, data_dir), [SHOP], target_month)
+    replayed = additive.backtest(histories, range(target_month - months + 1, target_month + 1))
+    y = F.col("y")
+    return replayed.groupBy(TARGET).agg(
+        F.count("*").alias("n_shops"),
+        F.avg(y - F.col("yhat")).alias("bias"),
+        rmse(y - F.col("yhat")).alias("rmse"),
+        rmse(y - F.col("last_month")).alias("last_month_rmse"),
+        F.avg(y.between(F.col("yhat_lower"), F.col("yhat_upper")).cast("int")).alias("coverage"),
+    )
+
+
 def shop_trend_changes(spark: SparkSession, data_dir: str, *, target_month: int = FORECAST_BLOCK) -> DataFrame:
     """List the months in which each shop's fitted trend bends, with the slopes before and after."""
     histories = series.series_histories(read_report_sales(spark, data_dir), [SHOP], target_month - 1)

@@ -1,10 +1,15 @@
 """Headed UTF-8 CSV files in which quotes are doubled inside quoted fields."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from shelfcast.domain import MONTH_UNITS, REQUEST
 from shelfcast.sources.outputs import Output
+from shelfcast.sources.workspace import materialize
 
 DIALECT = {
     "header": True,
@@ -17,7 +22,7 @@ DIALECT = {
 SUBMISSION_SCHEMA = "ID bigint, item_cnt_month double"
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
     """Read a CSV file or folder, inferring the types unless a schema is declared.
 
     Reading fails on a malformed record and on any file whose header differs from the schema.
@@ -38,6 +43,45 @@ def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
     return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 
 
+@dataclass(frozen=True)
+class CsvLayout:
+    """How a table is delivered: its file or folder, and its header if that is not the table's own.
+
+    ``header`` maps the file's column names, in the file's order, to those of the table.
+    """
+
+    file_name: str
+    header: Mapping[str, str] | None = None
+
+    def read(self, spark: SparkSession, folder: str, schema: str) -> DataFrame:
+        """Read the delivery as a table with the given schema."""
+        declared = StructType.fromDDL(schema)
+        header = self.header or {name: name for name in declared.names}
+        delivered = StructType([StructField(name, declared[column].dataType) for name, column in header.items()])
+        return read_csv(spark, f"{folder}/{self.file_name}", delivered).toDF(*header.values()).select(declared.names)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as one row per line: ``line_id``, ``file_name``, ``line_no`` from 1 and ``line_text``.
+
+    A large file is read in pieces, each of which counts on from the pieces before it. The id is a hash
+    of file name and line number, so a line keeps it from one read to the next.
+    """
+    text = spark.read.text(path, lineSep="\n").select(
+        "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("serial"), "value"
+    )
+    lines, piece = materialize(text, "text-lines"), ["file_name", "file_block_start"]
+    earlier_lines = F.sum("size").over(Window.partitionBy("file_name").orderBy("file_block_start")) - F.col("size")
+    shifts = (
+        lines.groupBy(*piece)
+        .agg(F.count("*").alias("size"), F.min("serial").alias("first_serial"))
+        .select(*piece, (earlier_lines + 1 - F.col("first_serial")).alias("shift"))
+    )
+    numbered = lines.join(shifts, piece).withColumn("line_no", (F.col("serial") + F.col("shift")).cast("int"))
+    line_id = F.xxhash64("file_name", "line_no")
+    return numbered.select(line_id.alias("line_id"), "file_name", "line_no", F.col("value").alias("line_text"))
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write CSV files into a new folder, quoting only where needed.
 

@@ -6,9 +6,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources import files
+from shelfcast.sources.csv_files import read_lines
 from shelfcast.sources.outputs import Table
 from shelfcast.sources.schemas import SCHEMAS
 
+# A backlog is worked off in steps of this many files, so a stop costs at most one step.
+DEFAULT_FILES_PER_BATCH = 1000
+
 
 @dataclass(frozen=True)
 class RetailData:
@@ -27,14 +31,18 @@ class RetailData:
             return self.spark.read.schema(SCHEMAS[name]).parquet(parquet)
         return Table(self.spark, f"{self.path}/{name}").read()
 
+    def lines(self, name: str) -> DataFrame:
+        """Read raw lines from the text files in the folder ``<name>``, or else from the table ``<name>_lines``."""
+        folder = f"{self.path}/{name}"
+        return read_lines(self.spark, folder) if files.exists(self.spark, folder) else self.table(f"{name}_lines")
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read ``<name>.parquet`` as a stream with its declared schema; new files in it are new rows."""
         parquet = f"{self.path}/{name}.parquet"
         if not files.exists(self.spark, parquet):
             raise FileNotFoundError(parquet)
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        batch_size = files_per_batch or DEFAULT_FILES_PER_BATCH
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", batch_size)
         # A plain path would have to be a folder, while a pattern may also match a single file.
         return reader.parquet(f"{self.path}/{{{name}.parquet}}")
 

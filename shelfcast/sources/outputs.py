@@ -44,6 +44,12 @@ class Output:
         """Return the folders that hold the current content."""
         return [f"{self.path}/{folder}" for folder in self._current().folders]
 
+    def unused_folders(self) -> list[str]:
+        """Return the superseded and abandoned writes, which may be cleared away while no job is using them."""
+        current = {folder.partition("/")[0] for folder in self._current().folders}
+        names = files.list_names(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in names if name.startswith("write=") and name not in current]
+
     def publish(self, write: Callable[[str], None]) -> str:
         """Have ``write`` fill a new folder, make that the current content and return its path."""
         base = self._current()

@@ -13,11 +13,16 @@ NODE = ["level", *PAIR]
 
 
 @pytest.fixture(scope="module")
-def quarter(sample):
-    panel = sql_frame(f"FROM ({preparation_sql.DENSE_MONTHLY_PANEL}) WHERE date_block_num IN (31, 32, 33)", sample)
+def units(sample):
+    panel = sql_frame(preparation_sql.DENSE_MONTHLY_PANEL, sample)
     return panel.pivot(index=PAIR, columns="date_block_num", values="units").sort_index()
 
 
+@pytest.fixture(scope="module")
+def quarter(units):
+    return units[[31, 32, 33]]
+
+
 def summing_matrix(pairs):
     shops = pairs.index.get_level_values("shop_id").to_numpy()
     return np.vstack([np.ones(len(shops)), np.unique(shops)[:, None] == shops, np.eye(len(shops))])
@@ -56,6 +61,21 @@ def test_reconciliation_is_the_least_squares_projection(spark, sample, quarter):
     np.testing.assert_allclose(found.forecast, sums @ np.linalg.solve(sums.T @ sums, sums.T @ base), atol=1e-9)
 
 
+def test_the_methods_are_measured_at_every_level_on_the_held_out_month(spark, sample, units):
+    sums, earlier = summing_matrix(units), units[[30, 31, 32]].to_numpy()
+    base, weights = np.median(sums @ earlier, axis=1), earlier.sum(axis=1).clip(min=0)
+    pair_forecasts = {
+        "bottom_up": base[-len(units) :],
+        "top_down": base[0] * weights / weights.sum(),
+        "reconciled": np.linalg.solve(sums.T @ sums, sums.T @ base),
+    }
+    rows = hierarchy.hierarchy_method_backtest(spark, sample).collect()
+    assert len(rows) == 9
+    for row in rows:
+        errors = np.split(sums @ (units[33].to_numpy() - pair_forecasts[row.method]), [1, -len(units)])[row.level]
+        assert row[2:] == pytest.approx((len(errors), errors.mean(), np.sqrt(np.mean(errors**2))))
+
+
 def test_crossed_reconciliation_is_ten_passes_of_proportional_fitting(spark, sample, quarter):
     base = expected = (quarter.sum(axis=1) / 3).clip(lower=0.01)
     for key in ["item_id", "shop_id"] * 10:

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from shelfcast.plans import loading, loading_sql, reports
-from shelfcast.sources.csv_files import read_csv, write_csv
+from shelfcast.sources.csv_files import CsvLayout, read_csv, read_lines, write_csv
 from shelfcast.sources.dataset import RetailData
 from shelfcast.sources.schemas import SCHEMAS
 from shelfcast.sources.workspace import small_frame
@@ -75,6 +75,25 @@ def test_faulty_input_stops_the_load(spark, tmp_path, out, changes, message):
         loading.load_retail_dataset(spark, write_files(tmp_path, **changes), out.path)
 
 
+def test_a_delivery_may_have_its_own_file_name_and_header(spark, tmp_path, out):
+    (tmp_path / "wanted.csv").write_text("Article,ID,shop.no\n30,10,20\n")
+    layout = CsvLayout("wanted.csv", {"Article": "item_id", "ID": "request_id", "shop.no": "shop_id"})
+    folder = write_files(tmp_path, forecast_requests=None)
+    loading.load_retail_dataset(spark, folder, out.path, layouts={"forecast_requests": layout})
+    assert rows_of(RetailData(spark, out.path).requests) == [(10, 20, 30)]
+
+
+def test_raw_files_become_numbered_lines_however_they_are_split(spark, tmp_path):
+    texts = {"a.csv": ["header", *(f"1.1.2013,0,1,{item},2.5,1\r" for item in range(500))], "b.csv": ["header", ""]}
+    (tmp_path / "sales_csv").mkdir()
+    for name, lines in texts.items():
+        (tmp_path / "sales_csv" / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        found = rows_of(read_lines(spark, f"{tmp_path}/sales_csv").drop("line_id"))
+    assert found == [(name, number, line) for name, lines in texts.items() for number, line in enumerate(lines, 1)]
+    assert loading.ingest_sales_files(spark, str(tmp_path)).where("accepted").count() == 500
+
+
 def test_text_survives_a_round_trip_but_empty_text_becomes_null(spark, tmp_path):
     schema = "name string, id int"
     write_csv(small_frame(spark, [(name, i) for i, name in enumerate([*NAMES, ""])], schema), f"{tmp_path}/t")

@@ -21,6 +21,8 @@ def test_a_stopped_write_is_invisible_and_a_rerun_does_not_double(spark, out):
         table.overwrite(frame(spark, (1, 1, "new")))
     assert rows_of(table.read()) == [(1, 1, "old")]
     assert rows_of(table.overwrite(frame(spark, (1, 1, "new"))).read()) == [(1, 1, "new")]
+    assert len(table.unused_folders()) == 2
+    assert set(table.unused_folders()).isdisjoint(table.folders())
 
 
 def test_a_failing_task_leaves_no_table(spark, out):

@@ -98,6 +98,21 @@ def test_each_shop_is_fitted_alone_from_its_first_month(spark, sample, monthly):
         assert_is_forecast_of(rows, units_by_block(monthly[monthly.shop_id == shop]))
 
 
+def test_the_backtest_forecasts_each_month_from_earlier_ones(spark, sample, monthly):
+    shops = [units_by_block(rows) for _, rows in monthly.groupby("shop_id")]
+    rows = series.shop_forecast_backtest(spark, sample).orderBy("target_month").collect()
+    assert [row.target_month for row in rows] == list(range(22, 34))
+    for row in rows:
+        held_out = row.target_month - 34
+        started = [values for values in shops if len(values) > -held_out]
+        fits = [fit_one(values[:held_out]) for values in started]
+        actual, previous = (np.array([values[held_out - lag] for values in started]) for lag in (0, 1))
+        errors = actual - [fit["trend"][-1] + fit["yearly"][-1] for fit in fits]
+        covered = np.abs(errors) <= [fit["margin"][-1] for fit in fits]
+        rmse, naive_rmse = (np.sqrt(np.mean(misses**2)) for misses in (errors, actual - previous))
+        assert row[1:] == pytest.approx((len(started), errors.mean(), rmse, naive_rmse, covered.mean()))
+
+
 def test_every_requested_pair_is_forecast_and_the_sums_are_written(spark, sample, monthly, out):
     found = series.pair_series_forecast(spark, sample, out.path).toPandas()
     histories = {pair: units_by_block(rows) for pair, rows in monthly.groupby(["shop_id", "item_id"])}
