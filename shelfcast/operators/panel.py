@@ -17,6 +17,9 @@ from shelfcast.operators.joins import lookup
 from shelfcast.operators.ordering import distinct_values
 from shelfcast.sources.workspace import materialize
 
+# A hash table of this many pairs of ids takes about 150 MB.
+MAX_BROADCAST_REQUESTS = 2_000_000
+
 QUARTER = ["units_1", "units_2", "units_3"]
 
 
@@ -28,10 +31,13 @@ def requested_pairs(requests: DataFrame) -> DataFrame:
 def requested_only(df: DataFrame, requests: DataFrame) -> DataFrame:
     """Keep the rows of requested pairs.
 
-    Apply it after an aggregation, which makes a hot pair harmless. Spark moves it in front of the
-    aggregation by itself when the requests are small enough to broadcast.
+    Apply it after an aggregation. Few enough requests are broadcast in a semi join, which Spark moves in
+    front of the aggregation. Otherwise an inner join, which it leaves in place, shuffles only the
+    aggregated rows, so a hot pair does no harm.
     """
-    return df.join(requested_pairs(requests), PAIR, "left_semi")
+    if requests.count() <= MAX_BROADCAST_REQUESTS:
+        return df.join(F.broadcast(requests.select(*PAIR)), PAIR, "left_semi")
+    return df.join(requested_pairs(requests), PAIR)
 
 
 def attach_request_id(df: DataFrame, requests: DataFrame) -> DataFrame:

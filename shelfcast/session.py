@@ -12,8 +12,7 @@ T = TypeVar("T")
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins carry no broadcast hints. Adaptive execution broadcasts a side once it has measured it as
-    # small, and otherwise splits the partitions of hot keys.
+    # Adaptive execution broadcasts a side once it has measured it as small, and otherwise splits hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from shelfcast.operators import panel, quantiles
 from shelfcast.operators.enrichment import enrich_sales, report_sales
 from shelfcast.operators.reports import monthly_pair_sales
-from shelfcast.plans import baselines, features, hierarchy, profiles, reports, series
+from shelfcast.operators.snapshot import requested_lines
+from shelfcast.plans import baselines, features, features_sql, hierarchy, profiles, reports, series
 from shelfcast.sources.dataset import RetailData
-from tests.support import add_rows, make_dataset, rows_of, sale, settings
+from tests.support import add_rows, assert_matches_sql, make_dataset, rows_of, sale, settings
 
 # No table counts as small, and a few kilobytes count as a hot partition.
 AS_IF_HUGE = {
@@ -60,12 +62,27 @@ def test_joins_split_a_hot_key_when_nothing_can_be_broadcast(spark, hot_pair, bu
     ],
     ids=lambda job: job.__name__,
 )
-def test_no_cross_join_forced_broadcast_or_row_wise_python(spark, sample, job):
+def test_no_cross_join_unchecked_broadcast_or_row_wise_python(spark, sample, monkeypatch, job):
+    monkeypatch.setattr(panel, "MAX_BROADCAST_REQUESTS", 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(job(spark, sample))
     assert not re.search("CartesianProduct|Broadcast|BatchEvalPython", plan)
 
 
+def test_too_many_requests_meet_the_sales_only_after_these_are_aggregated(spark, sample, monkeypatch):
+    monkeypatch.setattr(panel, "MAX_BROADCAST_REQUESTS", 0)
+    data = RetailData(spark, sample)
+    plan = plan_of(requested_lines(data.sales, data.requests, 33))
+    assert plan.index("Join") < plan.index("partial_sum")
+
+
+def test_the_snapshot_is_the_same_on_the_paths_for_huge_inputs(spark, sample, monkeypatch):
+    monkeypatch.setattr(panel, "MAX_BROADCAST_REQUESTS", 0)
+    monkeypatch.setattr(quantiles, "MAX_VALUES_PER_TASK", 16)
+    with settings(spark, AS_IF_HUGE):
+        assert_matches_sql(features.feature_snapshot(spark, sample), features_sql.FEATURE_SNAPSHOT, sample)
+
+
 def test_lags_read_only_the_months_and_columns_they_need(spark, sample):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = plan_of(features.lag_features(spark, sample))
