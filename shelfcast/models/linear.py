@@ -132,7 +132,7 @@ class LinearModel:
     def summary(self, monthly: DataFrame) -> DataFrame:
         """One row on the fit: exact residual quartiles, residual standard error, R squared and F."""
         residual = F.col("item_sold_transformed") - F.col("fitted")
-        residuals = describe(materialize(value_counts(self.fitted_values(monthly), residual), "residuals"))
+        residuals = describe(value_counts(self.fitted_values(monthly), residual), most_values=self.n)
         unexplained = _ratio(self.residual_squares, self.total_squares)
         adjusted = _ratio(self.residual_variance, _ratio(self.total_squares, self.n - 1))
         explained_variance = _ratio(self.total_squares - self.residual_squares, len(self.estimates) - 1)

@@ -228,7 +228,8 @@ def feature_history_backfill(
     """Backfill features and labels for every target month from the first with five lags up to the given one.
 
     Writes ``feature_history``, divided by target month, in instalments. Months that are already there
-    are left alone, so a stopped run resumes and a later target month only adds to the table.
+    are left alone, so a stopped run resumes and a later target month only adds to the table. A month
+    that is built before its sales are in therefore keeps its label of 0.
     """
     data = RetailData(spark, data_dir)
     table = OutputFolder(spark, output_dir).table("feature_history", TARGET)

@@ -41,8 +41,11 @@ class RetailData:
         parquet = f"{self.path}/{name}.parquet"
         if not files.exists(self.spark, parquet):
             raise FileNotFoundError(parquet)
-        batch_size = files_per_batch or DEFAULT_FILES_PER_BATCH
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", batch_size)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(
+            maxFilesPerTrigger=files_per_batch or DEFAULT_FILES_PER_BATCH,
+            # By default Spark skips a new file whose time stamp is a week older than the newest.
+            maxFileAge="36500d",
+        )
         # A plain path would have to be a folder, while a pattern may also match a single file.
         return reader.parquet(f"{self.path}/{{{name}.parquet}}")
 
