@@ -14,8 +14,15 @@ _SECONDS_PER_DAY = 86400
 
 
 def parse_day(text: Column) -> Column:
-    """Read text such as ``5.1.2013`` or `` 05.01.2013`` as a date; anything else becomes null."""
-    return F.when(text.rlike(_DAY_MONTH_YEAR), F.try_to_date(F.trim(text), "d.M.yyyy"))
+    """Read text such as ``5.1.2013`` or `` 05.01.2013`` as a date; anything else becomes null.
+
+    The parts are put in ISO order and cast. That is faster than a format pattern, and depends on neither
+    the session's time zone nor its parser policy.
+    """
+    trimmed = F.trim(text)
+    day, year = F.substring_index(trimmed, ".", 1), F.substring_index(trimmed, ".", -1)
+    month = F.substring_index(F.substring_index(trimmed, ".", 2), ".", -1)
+    return F.when(text.rlike(_DAY_MONTH_YEAR), F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 def weekday_name(day: Column) -> Column:

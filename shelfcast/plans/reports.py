@@ -7,7 +7,7 @@ all count, returns subtract and null units count 0.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.domain import BLOCK, DATE, MONTH_UNITS, PAIR, PRICE, UNITS
+from shelfcast.domain import BLOCK, CATEGORY, DATE, MONTH_UNITS, PAIR, PRICE, UNITS
 from shelfcast.operators import profiling, reports
 from shelfcast.operators.cleaning import drop_extremes, parse_dates
 from shelfcast.operators.ordering import head_rows
@@ -15,6 +15,7 @@ from shelfcast.operators.quantiles import value_counts
 from shelfcast.plans.inputs import read_report_sales
 from shelfcast.plans.preparation import enrich_daily_sales
 from shelfcast.plans.profiles import CALENDAR_FACTORS, CORRELATED_COLUMNS, DAILY_MEASURES
+from shelfcast.session import run_together
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.workspace import materialize
 
@@ -82,14 +83,21 @@ def exploratory_sales_report(spark: SparkSession, data_dir: str, output_dir: str
     """Run the whole exploration, write every profile and report, and return the top five of six findings.
 
     The raw sales are enriched once. Shape, summaries and densities describe all rows; counts,
-    correlations and reports describe those that remain after the extreme prices are removed.
+    correlations and reports describe those that remain after the extreme prices are removed. Most
+    reports are taken from the totals per day or per pair.
     """
     out = OutputFolder(spark, output_dir)
     enriched = enrich_daily_sales(spark, data_dir, out.path)
     trimmed = drop_extremes(enriched).fillna(0, [UNITS])
-    days = materialize(reports.units_by_day(trimmed), "days")
+    days, pairs = run_together(
+        spark,
+        [
+            lambda: materialize(reports.units_by_day(trimmed), "days"),
+            lambda: materialize(trimmed.groupBy(*PAIR, CATEGORY).agg(F.sum(UNITS).alias(UNITS)), "pairs"),
+        ],
+    )
     stored = out.save_all(
-        missing_cells=lambda: profiling.missing_cells(enriched),
+        shape_and_missing_cells=lambda: profiling.missing_cells(enriched),
         column_summary=lambda: profiling.column_summary(enriched, [*DAILY_MEASURES, MONTH_UNITS]),
         calendar_levels=lambda: profiling.level_counts(enriched, CALENDAR_FACTORS),
         price_density=lambda: profiling.density_before_and_after_trimming(enriched, PRICE),
@@ -98,11 +106,11 @@ def exploratory_sales_report(spark: SparkSession, data_dir: str, output_dir: str
         ),
         entity_counts=lambda: profiling.entity_counts(trimmed),
         correlations=lambda: profiling.correlation_matrix(trimmed, CORRELATED_COLUMNS),
-        units_by_shop=reports.units_by_shop(trimmed),
-        assortment_by_shop=reports.assortment_by_shop(trimmed),
+        units_by_shop=reports.units_by_shop(pairs),
+        assortment_by_shop=reports.assortment_by_shop(pairs),
         revenue_by_category=reports.revenue_by_category(trimmed),
-        best_item_per_shop=reports.best_item_per_shop(trimmed),
-        best_category_per_shop=reports.best_category_per_shop(trimmed),
+        best_item_per_shop=reports.best_item_per_shop(pairs),
+        best_category_per_shop=reports.best_category_per_shop(pairs),
         units_by_month_day=reports.units_by_month_day(days),
         units_by_year_month=reports.units_by_year_month(days),
         units_by_weekday=reports.units_by_weekday(days),

@@ -150,6 +150,9 @@ class Table(Output):
 
     def _write(self, df: DataFrame, keep: Callable[[str], bool], batch: int | None = None) -> "Table":
         base = self._current()
+        kept = list(filter(keep, base.folders))
+        if kept and (changed := _columns(df.schema) ^ _columns(StructType.fromJson(base.schema))):
+            raise ValueError(f"The rows do not fit the table at {self.path}; they differ in {sorted(changed)}")
         folder = self._new_folder(base)
         df.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
         written = [folder]
@@ -158,13 +161,17 @@ class Table(Output):
             written = [f"{folder}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
         self._commit(
             base,
-            folders=[*filter(keep, base.folders), *written],
+            folders=kept + written,
             schema=df.schema.jsonValue(),
             batch=base.batch if batch is None else batch,
         )
         return self
 
 
+def _columns(schema: StructType) -> set[str]:
+    return {column.simpleString() for column in schema}
+
+
 def _partition_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 

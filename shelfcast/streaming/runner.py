@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = Lock()
+
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
@@ -45,7 +48,7 @@ def catch_up(stream: DataFrame, table: Table, apply_batch: Callable[[DataFrame,
             batch.unpersist()
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(apply_cached).trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    with _starting, _state_on_disk(stream.sparkSession):
         query = writer.option("checkpointLocation", f"{table.path}/_progress").start()
     query.awaitTermination()
 

@@ -11,9 +11,9 @@ from shelfcast.sources.workspace import small_frame
 from tests.support import sample_dir, settings, sql_frame
 
 
-@pytest.fixture(scope="module")
-def data():
-    return sample_dir("sf0.01")
+@pytest.fixture(scope="module", params=["odd rows", "larger sample"])
+def data(request, sample):
+    return sample if request.param == "odd rows" else sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +71,7 @@ def test_assortment_per_month_to_date_and_over_any_range(spark, data, sales, out
     assert {row[:2]: row.n_rows for row in rows} == sales.groupby(["shop_id", "date_block_num"]).size().to_dict()
     for shop, block, _, month_items, items_to_date in rows:
         assert month_items == about_the_items(shop, block, block)
-        assert items_to_date == about_the_items(shop, 0, block)
+        assert items_to_date == about_the_items(shop, -math.inf, block)
     for shop, n_items in sketches.assortment_between(out.table("assortment_sketches").read(), 10, 20).collect():
         assert n_items == about_the_items(shop, 10, 20)
 

@@ -13,7 +13,7 @@ from shelfcast.functions.statistics import pearson, r_squared, rmse, sample_sd
 from shelfcast.operators import cleaning, columns
 from shelfcast.sources.workspace import small_frame
 from tests.odd_rows import DATES
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 
 def evaluate(spark, expression, values, data_type="double"):
@@ -21,8 +21,10 @@ def evaluate(spark, expression, values, data_type="double"):
     return [row[0] for row in frame.select(expression(F.col("x"))).collect()]
 
 
-def test_only_real_day_first_dates_are_parsed(spark):
-    parsed = dict(zip(DATES, evaluate(spark, dates.parse_day, DATES, "string"), strict=True))
+@pytest.mark.parametrize("policy", ["CORRECTED", "LEGACY", "EXCEPTION"])
+def test_only_real_day_first_dates_are_parsed(spark, policy):
+    with settings(spark, {"spark.sql.legacy.timeParserPolicy": policy}):
+        parsed = dict(zip(DATES, evaluate(spark, dates.parse_day, DATES, "string"), strict=True))
     assert {text: day for text, day in parsed.items() if day} == {
         "5.1.2013": date(2013, 1, 5),
         " 05.01.2013  ": date(2013, 1, 5),

@@ -57,6 +57,12 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, out):
     assert table.read([-1]).inputFiles() == untouched
 
 
+def test_rows_with_other_columns_cannot_join_a_table(spark, out):
+    table = out.table("t", "part").overwrite(frame(spark, (1, 1, "a")))
+    with pytest.raises(ValueError, match="extra:int"):
+        table.replace(frame(spark, (2, 2, "b")).withColumn("extra", F.lit(1)), [2])
+
+
 def test_a_partition_can_be_replaced_by_nothing(spark, out):
     table = out.table("t", "part").overwrite(frame(spark, (1, 1, "a"))).replace(frame(spark), [1])
     assert table.partitions() == set()

@@ -9,7 +9,7 @@ from tests.support import assert_matches_sql, make_dataset, sale, stopped_at
 def test_the_exploration_writes_every_profile_and_report(spark, sample, out):
     reports.exploratory_sales_report(spark, sample, out.path)
     statements = {
-        "missing_cells": profiles_sql.MISSING_CELL_PROFILE,
+        "shape_and_missing_cells": profiles_sql.MISSING_CELL_PROFILE,
         "column_summary": profiles_sql.COLUMN_SUMMARY,
         "calendar_levels": profiles_sql.CALENDAR_LEVEL_COUNTS,
         "price_density": profiles_sql.PRICE_DENSITY,

@@ -2,11 +2,12 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shelfcast.cli import list_jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_table, sql_result
 
 JOBS = list_jobs()
 
@@ -16,9 +17,18 @@ def statement_of(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
+@pytest.fixture(scope="module")
+def results(spark, sample, request):
+    """The selected jobs run side by side, since on so little data each mostly waits for its plans."""
+    selected = [test.callspec.params["name"] for test in request.session.items if "results" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda job: job(spark, sample).toArrow(), JOBS[name]) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
-def test_sample_with_odd_rows(spark, sample, name):
-    assert_matches_sql(JOBS[name](spark, sample), statement_of(name), sample)
+def test_sample_with_odd_rows(results, sample, name):
+    assert_same_table(results[name].result(), sql_result(statement_of(name), sample))
 
 
 @pytest.mark.parametrize(
