@@ -90,9 +90,8 @@ def _best_per_shop(sales: DataFrame, subject: str, measure: str) -> DataFrame:
 
 def assortment_sales_correlation(sales: DataFrame) -> DataFrame:
     """How the shops' numbers of items go with their units, per block and (block null) overall."""
-    points = (
-        sales.groupingSets([[SHOP, BLOCK], [SHOP]], SHOP, BLOCK)
-        .agg(F.count_distinct(ITEM).alias("n_items"), F.sum(UNITS).alias("units"))
+    points = sales.groupingSets([[SHOP, BLOCK], [SHOP]], SHOP, BLOCK).agg(
+        F.count_distinct(ITEM).alias("n_items"), F.sum(UNITS).alias("units")
     )
     return points.groupBy(BLOCK).agg(
         F.count("*").alias("n_shops"), pearson(F.col("n_items"), F.col("units")).alias("r")

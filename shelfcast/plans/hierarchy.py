@@ -34,9 +34,12 @@ def hierarchy_top_down_forecast(
     """Share the chain's additive forecast out to shops and pairs by their past units."""
     last = target_month - 1
     sales = slice_blocks(read_report_sales(spark, data_dir), 0, last)
-    chain = additive.forecast_series(series.series_histories(sales, last=last), 0, last)
-    pair_units = sales.groupBy(*PAIR).agg(F.sum(UNITS).alias("units"))
-    return hierarchy.top_down(pair_units, chain.agg(F.max_by("yhat", "ds")).scalar())
+    # One pass gives the chain's months and, in the rows without a block, the pairs' totals.
+    both = sales.groupingSets([[BLOCK], PAIR], BLOCK, *PAIR).agg(F.sum(UNITS).alias(UNITS))
+    totals = materialize(both, "totals")
+    chain = additive.forecast_series(series.series_histories(totals, last=last), 0, last)
+    pair_units = totals.where(F.isnull(BLOCK)).withColumnRenamed(UNITS, "units")
+    return hierarchy.top_down(pair_units, F.lit(chain.where(F.isnull("y")).first().yhat))
 
 
 def hierarchy_reconciled_forecast(

@@ -47,7 +47,7 @@ PAIRS += [(1, item) for item in (NEW_ITEM, UNKNOWN_ITEM, UNDATED_ITEM, FLAT_ITEM
 
 # Deliberately corrupted CSV lines, among a few that only look so.
 SALES_LINES = [
-    "﻿date,date_block_num,shop_id,item_id,item_price,item_cnt_day",
+    "\ufeffdate,date_block_num,shop_id,item_id,item_price,item_cnt_day",
     '" 5.1.2013 ",0,"1" , 007,-1,NA\r',
     '05.01.2013,0,1,7,"",""',
     "05.01.2013,0,1,7,1.5,1\r\r",

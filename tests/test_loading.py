@@ -24,7 +24,7 @@ NAMES = [
     "windows\r\nbreak",
     "lone\rreturn",
     "\n",
-    "é 🎁",
+    "e\u0301 🎁",
     "NA",
     "null",
     "x" * 50_000,
@@ -101,7 +101,7 @@ def test_text_survives_a_round_trip_but_empty_text_becomes_null(spark, tmp_path)
 
 
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
-    (tmp_path / "t.csv").write_bytes('﻿name,id,price\r\n"Город ТЦ ""А"", 5",1,2.5\r\n'.encode())
+    (tmp_path / "t.csv").write_bytes('\ufeffname,id,price\r\n"Город ТЦ ""А"", 5",1,2.5\r\n'.encode())
     table = read_csv(spark, f"{tmp_path}/t.csv")
     assert table.dtypes == [("name", "string"), ("id", "int"), ("price", "double")]
     assert rows_of(table) == [('Город ТЦ "А", 5', 1, 2.5)]
