@@ -5,7 +5,7 @@ setting out, and then gets a temporary folder.
 """
 
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 from uuid import uuid4
 
@@ -43,14 +43,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{session_folder(spark)}/{label}-{uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute a DataFrame once, as a scratch Parquet table, for several later steps to read.
 
-    Unlike a cache this survives lost executors, and it tells the planner the true size.
+    Unlike a cache this survives lost executors, and it tells the planner the true size. ``options``
+    go to the Parquet writer.
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
