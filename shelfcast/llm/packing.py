@@ -79,8 +79,8 @@ def place_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings(
     capacity = min(settings.size_classes, settings.window)
     size = F.ceil(F.col("length") * capacity / settings.window).alias("size")
     order = F.xxhash64("doc_id", "start").alias("order")
-    rows = pieces.select(F.struct("*").alias("row"), size, order, F.monotonically_increasing_id().alias("serial"))
-    rows = store(rows, "pieces")
+    serial = F.monotonically_increasing_id().alias("serial")
+    rows = store(pieces.select(F.struct("*").alias("row"), "length", size, order, serial), "pieces")
 
     histogram = np.zeros(capacity + 1, np.int64)
     for size_class, count in rows.groupBy(F.when(F.col("size").between(1, capacity), F.col("size"))).count().collect():
@@ -89,13 +89,14 @@ def place_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings(
         histogram[size_class] = count
     firsts, sequences = _runs(histogram, settings.depth).T
 
-    numbered = number_rows(rows, ["size", "order", "serial"], "number")
+    # The places are worked out on the lengths alone, so that the token ids are moved only once.
+    numbered = number_rows(rows.drop("row"), ["size", "order", "serial"], "number")
     sequence = F.col("number") + F.get(F.lit(sequences - firsts), interval_of("number", firsts))
     longest_first = Window.partitionBy("sequence").orderBy(F.desc("number"))
-    offset = F.sum("row.length").over(longest_first) - F.col("row.length")
-    placed = numbered.withColumn("sequence", sequence).withColumn("offset", offset)
+    offset = F.sum("length").over(longest_first) - F.col("length")
+    places = numbered.withColumn("sequence", sequence).select("serial", "sequence", offset.alias("offset"))
     row = F.col("row").withField("sequence_id", F.col("sequence")).withField("offset", F.col("offset"))
-    return placed.select(row.alias("row")).select("row.*")
+    return rows.join(places, "serial").select(row.alias("row")).select("row.*")
 
 
 def build_sequences(placed: DataFrame, settings: PackingSettings = PackingSettings()) -> DataFrame:
