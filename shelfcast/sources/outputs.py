@@ -2,17 +2,20 @@
 
 Spark's own overwrite mode deletes the old files before the new ones are safe, so a stop at the wrong
 moment loses a table, and a merge cannot read the table that it writes. Here every write goes to a new
-``write=...`` folder, and a small file in ``_commits`` then names the folders that are current. A write
-that stopped halfway is never named, and nothing is ever deleted.
+folder in ``_data``, and a small file in ``_commits`` then names the folders that are current. A write
+that stopped halfway is never named, and nothing is ever deleted. A plain read of the whole output would mix
+old writes with new, so it is made to fail: readers skip ``_data`` and find only a note that is not Parquet.
 """
 
 import json
+import math
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.text import quote_name
@@ -20,6 +23,11 @@ from shelfcast.session import run_together
 from shelfcast.sources import files
 from shelfcast.sources.workspace import scratch_path, small_frame
 
+MIN_BUCKETS = 8
+ROWS_PER_BUCKET = 1_000_000
+
+_NOTE = "The current content is in those folders of _data that the last file in _commits lists.\n"
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -34,7 +42,8 @@ class Output:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
+        self._data = f"{self.path}/_data"
 
     def exists(self) -> bool:
         """Tell whether any write has been completed."""
@@ -42,21 +51,20 @@ class Output:
 
     def folders(self) -> list[str]:
         """Return the folders that hold the current content."""
-        return [f"{self.path}/{folder}" for folder in self._current().folders]
+        return [f"{self._data}/{folder}" for folder in self._current().folders]
 
     def unused_folders(self) -> list[str]:
         """Return the superseded and abandoned writes, which may be cleared away while no job is using them."""
         current = {folder.partition("/")[0] for folder in self._current().folders}
-        names = files.list_names(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if name.startswith("write=") and name not in current]
+        return [f"{self._data}/{name}" for name in files.list_names(self.spark, self._data) if name not in current]
 
     def publish(self, write: Callable[[str], None]) -> str:
         """Have ``write`` fill a new folder, make that the current content and return its path."""
         base = self._current()
         folder = self._new_folder(base)
-        write(f"{self.path}/{folder}")
+        write(f"{self._data}/{folder}")
         self._commit(base, folders=[folder])
-        return f"{self.path}/{folder}"
+        return f"{self._data}/{folder}"
 
     def _current(self) -> _Commit:
         log = f"{self.path}/_commits"
@@ -66,6 +74,8 @@ class Output:
         return _Commit(**json.loads(files.read_text(self.spark, f"{log}/{names[-1]}")))
 
     def _commit(self, base: _Commit, **changes) -> None:
+        if not base.number and not files.exists(self.spark, note := f"{self.path}/HOW_TO_READ.txt"):
+            files.create_text(self.spark, note, _NOTE)
         commit = replace(base, number=base.number + 1, **changes)
         path = f"{self.path}/_commits/{commit.number:08d}.json"
         files.create_text(self.spark, path, json.dumps(asdict(commit)))
@@ -90,6 +100,13 @@ class Table(Output):
         """Return the partition values that the given rows fall into."""
         return {row[0] for row in df.select(self.partition_by).distinct().collect()}
 
+    def bucket_of(self, keys: Sequence[str], expected_rows: Callable[[], int]) -> Column:
+        """A partition value from a hash of the keys. The first call fixes the number of buckets for good."""
+        path = f"{self.path}/_buckets"
+        if not files.exists(self.spark, path):
+            files.create_text(self.spark, path, str(max(MIN_BUCKETS, math.ceil(expected_rows() / ROWS_PER_BUCKET))))
+        return F.pmod(F.hash(*keys), F.lit(int(files.read_text(self.spark, path))))
+
     def last_batch(self) -> int:
         """Return the latest batch number that a write has recorded, or -1."""
         return self._current().batch
@@ -101,13 +118,13 @@ class Table(Output):
             raise FileNotFoundError(f"No table has been written at {self.path}")
         schema = StructType.fromJson(commit.schema)
         paths = [
-            f"{self.path}/{folder}"
+            f"{self._data}/{folder}"
             for folder in commit.folders
             if partitions is None or _partition_of(folder) in partitions
         ]
         if not paths:
             return small_frame(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        rows = self.spark.read.schema(schema).option("basePath", self._data).parquet(*paths)
         return rows.selectExpr(*map(quote_name, schema.names))
 
     def create(self, schema: StructType) -> "Table":
@@ -154,10 +171,10 @@ class Table(Output):
         if kept and (changed := _columns(df.schema) ^ _columns(StructType.fromJson(base.schema))):
             raise ValueError(f"The rows do not fit the table at {self.path}; they differ in {sorted(changed)}")
         folder = self._new_folder(base)
-        df.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
+        df.write.parquet(f"{self._data}/{folder}", partitionBy=self.partition_by)
         written = [folder]
         if self.partition_by:
-            names = files.list_names(self.spark, f"{self.path}/{folder}")
+            names = files.list_names(self.spark, f"{self._data}/{folder}")
             written = [f"{folder}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
         self._commit(
             base,

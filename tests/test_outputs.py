@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +26,16 @@ def test_a_stopped_write_is_invisible_and_a_rerun_does_not_double(spark, out):
     assert set(table.unused_folders()).isdisjoint(table.folders())
 
 
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_a_plain_read_fails_rather_than_mixing_two_runs(spark, out, partition_by):
+    for _ in range(2):
+        stored = out.save("t", frame(spark, (1, 1, "a")), partition_by)
+    with pytest.raises(Exception, match="HOW_TO_READ"):
+        spark.read.schema(stored.schema).parquet(f"{out.path}/t").collect()
+    with pytest.raises(Exception, match="HOW_TO_READ"):
+        pq.read_table(f"{out.path}/t")
+
+
 def test_a_failing_task_leaves_no_table(spark, out):
     with pytest.raises(Exception, match="broken row"):
         out.save("t", spark.range(100).where(F.when(F.col("id") == 99, F.raise_error("broken row")).otherwise(True)))
