@@ -1,7 +1,7 @@
 """The arithmetic of the additive model, for a batch of equally long monthly series.
 
 It follows Taylor and Letham, "Forecasting at scale" (2018): a linear trend that may bend at fixed
-points, with a Laplace prior on the bends, plus a Fourier series for the year.
+points, with a Laplace prior on the bends, plus a Fourier series for the year, with a normal prior.
 """
 
 import numpy as np
@@ -22,8 +22,10 @@ COMPONENTS = ("trend", "yearly", "margin", "bend")
 _CURVE_STIFFNESS = 0.02
 _SMALLEST_NOISE = 1e-8
 
-# Solver steps in each turn. The early turns only have to place the noise estimate.
-_STEPS_PER_TURN = (30, 100, 1000)
+# The solver's tolerance in each turn. The early turns only have to place the noise estimate.
+_TOLERANCES = (1e-3, 1e-4, 1e-8)
+_STEPS_PER_CHECK = 10
+_MAX_CHECKS = 1000
 
 
 def fit_batch(y: np.ndarray, horizon: int) -> dict[str, np.ndarray]:
@@ -56,17 +58,22 @@ def _fit_scaled(y: np.ndarray, horizon: int) -> dict[str, np.ndarray]:
     line = np.column_stack([np.ones(len(months)), months / (n - 1)])
     season = _harmonics(months) if n >= MIN_MONTHS_FOR_SEASON else np.empty((len(months), 0))
 
-    # Line and season carry no penalty, so they are projected out and the bends are found on their own.
+    # The bends are found first and on their own, with line and season projected out.
     free = np.hstack([line, season])
     solve_free = np.linalg.pinv(free[:n])
     remove_free = np.eye(n) - free[:n] @ solve_free
     bends = _sparse_bends(y, hinges[:n], remove_free)
     bent = _apply(hinges, bends)
-    weights = _apply(solve_free, y - bent[:, :n])
-    trend, yearly = _apply(line, weights[:, :2]) + bent, _apply(season, weights[:, 2:])
+    unbent = y - bent[:, :n]
+    squared_error = (_apply(remove_free, unbent) ** 2).sum(axis=1)
+    variance = squared_error / np.maximum(n - free.shape[1] - np.count_nonzero(bends, axis=1), 1)
+
+    solve_line = np.linalg.pinv(line[:n])
+    remove_line = np.eye(n) - line[:n] @ solve_line
+    slack = (_apply(remove_line, y) ** 2).sum(axis=1) - squared_error
+    yearly = _apply(season, _shrink(_apply(solve_free[2:], unbent), remove_line @ season[:n], variance, slack))
+    trend = _apply(line, _apply(solve_line, unbent - yearly[:, :n])) + bent
 
-    degrees = np.maximum(n - free.shape[1] - np.count_nonzero(bends, axis=1), 1)
-    variance = ((y - trend[:, :n] - yearly[:, :n]) ** 2).sum(axis=1) / degrees
     leverage = ((free @ solve_free) ** 2).sum(axis=1)
     bend = np.zeros_like(trend)
     bend[:, knots] = bends / (n - 1)
@@ -80,6 +87,21 @@ def _harmonics(months: np.ndarray) -> np.ndarray:
     return np.hstack([np.cos(angles), np.sin(angles[:, :-1])])
 
 
+def _shrink(weights: np.ndarray, columns: np.ndarray, variance: np.ndarray, slack: np.ndarray) -> np.ndarray:
+    """Turn least-squares weights into ridge estimates, under a prior as wide as the weights themselves are.
+
+    A clear season is thus kept and a noisy one damped. Weights stay as they are where shrinking them would
+    add more than ``slack`` to the squared error, and so make the fit worse than a straight line.
+    """
+    if not columns.shape[1]:
+        return weights
+    spectrum, basis = np.linalg.eigh(columns.T @ columns)
+    ridge = variance[:, None] / _mean_square(weights)
+    removed = _apply(basis.T, weights) * ridge / (spectrum + ridge)
+    affordable = (spectrum * removed**2).sum(axis=1) <= slack
+    return weights - _apply(basis, removed) * affordable[:, None]
+
+
 def _sparse_bends(y: np.ndarray, hinges: np.ndarray, remove_free: np.ndarray) -> np.ndarray:
     """The most probable bends: a lasso whose penalty is the noise variance over the prior's scale.
 
@@ -92,26 +114,40 @@ def _sparse_bends(y: np.ndarray, hinges: np.ndarray, remove_free: np.ndarray) ->
     # would pass for noise, and so raise the penalty that then rules it out.
     remove_curve = remove_free - hinges @ np.linalg.solve(gram + _CURVE_STIFFNESS * np.eye(len(gram)), hinges.T)
     noise = _mean_square(_apply(remove_curve, y)) * (remove_free**2).sum() / (remove_curve**2).sum()
-    for steps in _STEPS_PER_TURN:
+    for tolerance in _TOLERANCES:
         bends, penalty = np.zeros_like(pull), noise / BEND_PRIOR_SCALE
         active = (np.abs(pull) > penalty).any(axis=1)
         if not active.any():
             break
-        bends[active] = _lasso(gram, pull[active], penalty[active], steps)
+        bends[active] = _lasso(gram, pull[active], penalty[active], tolerance)
         noise[active] = _mean_square(y[active] - _apply(hinges, bends[active]))
     return bends
 
 
-def _lasso(gram: np.ndarray, pull: np.ndarray, penalty: np.ndarray, steps: int) -> np.ndarray:
-    """Solve one lasso per row by ADMM. With the penalty as its step parameter the soft threshold is 1."""
+def _lasso(gram: np.ndarray, pull: np.ndarray, penalty: np.ndarray, tolerance: float) -> np.ndarray:
+    """Solve one lasso per row by ADMM. With the penalty as its step parameter the soft threshold is 1.
+
+    A row is done once neither its solution nor its dual moves by more than the tolerance in a step. One that
+    never gets there keeps its last solution only if that is better than no bends at all.
+    """
     spectrum, basis = np.linalg.eigh(gram)
-    solution, dual = np.zeros_like(pull), np.zeros_like(pull)
-    for _ in range(steps):
-        rotated = _apply(basis.T, pull + penalty * (solution - dual))
-        proposal = _apply(basis, rotated / (spectrum + penalty)) + dual
-        dual = proposal.clip(-1, 1)
-        solution = proposal - dual
-    return solution
+    solutions, duals, rows = np.zeros_like(pull), np.zeros_like(pull), np.arange(len(pull))
+    for _ in range(_MAX_CHECKS):
+        solution, dual, own_pull, own_penalty = solutions[rows], duals[rows], pull[rows], penalty[rows]
+        for _ in range(_STEPS_PER_CHECK):
+            before = solution + dual
+            rotated = _apply(basis.T, own_pull + own_penalty * (solution - dual))
+            proposal = _apply(basis, rotated / (spectrum + own_penalty)) + dual
+            dual = proposal.clip(-1, 1)
+            solution = proposal - dual
+        solutions[rows], duals[rows] = solution, dual
+        rows = rows[np.abs(proposal - before).max(axis=1) > tolerance]
+        if not len(rows):
+            return solutions
+    last = solutions[rows]
+    cost = (last * (_apply(gram, last) / 2 - pull[rows]) + penalty[rows] * np.abs(last)).sum(axis=1)
+    solutions[rows[cost > 0]] = 0
+    return solutions
 
 
 def _mean_square(residuals: np.ndarray) -> np.ndarray:

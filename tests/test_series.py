@@ -43,6 +43,23 @@ def test_a_planted_bend_is_found_in_noise():
     np.testing.assert_allclose(np.diff(fit["trend"], 2), fit["bend"][1:-1], atol=1e-9)
 
 
+def test_a_season_is_damped_where_it_is_only_noise(monkeypatch):
+    y = 100 + np.random.default_rng(3).normal(0, 10, (500, 30))
+    damped = fit_batch(y, 1)["yearly"]
+    monkeypatch.setattr(additive_fit, "_shrink", lambda weights, *_: weights)
+    assert damped.std() < 0.7 * fit_batch(y, 1)["yearly"].std()
+
+
+def test_the_lasso_runs_until_it_is_optimal():
+    draw = np.random.default_rng(4)
+    hinges = np.maximum(MONTHS[:, None] - np.arange(1, 26), 0) / 34
+    gram, pull, penalty = hinges.T @ hinges, draw.normal(size=(50, 35)) @ hinges, draw.uniform(0.01, 1, (50, 1))
+    bends = additive_fit._lasso(gram, pull, penalty, 1e-8)
+    slopes = (pull - bends @ gram) / penalty
+    assert np.abs(slopes).max() < 1 + 1e-4
+    np.testing.assert_allclose(slopes[bends != 0], np.sign(bends[bends != 0]), atol=1e-4)
+
+
 @pytest.mark.parametrize(("values", "forecast"), [([], 0), ([7], 7), ([1, 4], 2.5), ([3] * 34, 3), ([0] * 30, 0)])
 def test_short_and_constant_series_forecast_their_mean(values, forecast):
     fit = fit_one(values)
