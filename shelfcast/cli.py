@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -40,14 +41,14 @@ JOB_MODULES = (
     sales,
     forecasts,
 )
-JOB_OPTIONS = ("target_month", "single_file", "files_per_batch")
+JOB_OPTIONS = ("target_month", "single_file", "files_per_batch", "layout", "model", "enriched", "panel")
 
 
-def list_jobs() -> dict[str, Callable[..., DataFrame]]:
+def list_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The jobs by name: those public functions of the job modules that start from a session."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -59,7 +60,7 @@ def _build_parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.Argumen
     summaries = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="shelfcast",
-        description="Retail sales analytics and demand forecasting on Apache Spark.",
+        description="Run a job on Apache Spark.",
         epilog="jobs:\n" + "\n".join(summaries).replace("``", ""),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
@@ -69,13 +70,17 @@ def _build_parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.Argumen
     parser.add_argument("--target-month", type=int, help="block to forecast, evaluate or build features for")
     parser.add_argument("--single-file", action="store_true", default=None, help="write one CSV file")
     parser.add_argument("--files-per-batch", type=int, help="input files in each micro-batch of a stream")
+    parser.add_argument("--layout", help="JSON file with the file and column names of a delivery")
+    parser.add_argument("--model", help="location of a saved model, to use instead of training one")
+    parser.add_argument("--enriched", help="location of stored enriched sales, to read instead of the raw ones")
+    parser.add_argument("--panel", help="location of a stored monthly panel, to read instead of the raw sales")
     parser.add_argument("--show", type=int, default=20, help="number of result rows to print")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, print its first rows, and say where the outputs are."""
-    jobs = list_jobs()
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    """Run one job of the modules, print its first rows, and say where the outputs are."""
+    jobs = list_jobs(modules)
     parser = _build_parser(jobs)
     args = parser.parse_args(arguments)
     accepted = inspect.signature(jobs[args.job]).parameters

@@ -25,6 +25,11 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(_DAY_MONTH_YEAR), F.concat_ws("-", year, month, day).try_cast("date"))
 
 
+def format_day(day: Column) -> Column:
+    """Write a date as the text that ``parse_day`` reads."""
+    return F.array_join(F.reverse(F.split(day.cast("string"), "-")), ".")
+
+
 def weekday_name(day: Column) -> Column:
     """The full English name of a date's weekday, whatever the locale."""
     return F.get(F.lit(list(WEEKDAYS)), F.weekday(day))

@@ -1,17 +1,23 @@
 """Adding categories, names, calendar parts and monthly totals to sales rows."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.domain import CATEGORY, DATE, ITEM, MONTH_UNITS, PAIR, PRICE, SHOP, UNITS
 from shelfcast.functions.dates import weekday_name
 from shelfcast.functions.numeric import or_zero
-from shelfcast.operators.cleaning import inside_extremes, parse_dates
+from shelfcast.operators.cleaning import parse_dates
 from shelfcast.operators.joins import lookup
-from shelfcast.operators.ordering import distinct_values
 
+CALENDAR_PARTS = ["year", "month", "day", "weekday"]
 CALENDAR_MONTH = [*PAIR, "year", "month"]
 
+# Up to this many items that sell but are not in the catalog are filtered out by id. Beyond it a join does that.
+MAX_LISTED_ITEMS = 10_000
+
 
 def attach_category(sales: DataFrame, items: DataFrame, how: str = "inner") -> DataFrame:
     """Add each item's category. By default the sales of items outside the catalog are left out."""
@@ -39,41 +45,90 @@ def calendar_parts(df: DataFrame, column: str = DATE) -> DataFrame:
     )
 
 
-def dated_sales(sales: DataFrame, items: DataFrame) -> DataFrame:
-    """The sales of catalog items, with category, parsed date and calendar parts."""
-    return attach_category(sales, items).transform(parse_dates).transform(calendar_parts)
+def dated_sales(sales: DataFrame) -> DataFrame:
+    """Sales with their date parsed and its calendar parts."""
+    return calendar_parts(parse_dates(sales))
 
 
-def calendar_month_totals(dated: DataFrame) -> DataFrame:
-    """Units and number of rows per pair and calendar month. A pair's undated rows form one month."""
-    return dated.groupBy(*CALENDAR_MONTH).agg(
-        F.sum(or_zero(UNITS)).alias(MONTH_UNITS), F.count("*").alias("n_rows")
-    )
-
-
-def attach_monthly_total(dated: DataFrame) -> DataFrame:
-    """Put the pair's units in the calendar month on each of its daily rows.
-
-    A window would send a hot pair's month to one task. Here the totals are combined before the shuffle,
-    and adaptive execution can split the join.
-    """
-    return lookup(dated, calendar_month_totals(dated).drop("n_rows"), CALENDAR_MONTH, "inner")
+def calendar_month_totals(sales: DataFrame, items: DataFrame) -> DataFrame:
+    """Units, rows and category per pair and calendar month, for catalog items. Undated rows form one month."""
+    measures = F.sum(or_zero(UNITS)).alias(MONTH_UNITS), F.count("*").alias("n_rows")
+    return attach_category(dated_sales(sales).groupBy(*CALENDAR_MONTH).agg(*measures), items)
 
 
 def enrich_sales(sales: DataFrame, items: DataFrame) -> DataFrame:
-    """The twelve-column analysis table: daily sales with category, calendar parts and monthly units."""
-    return attach_monthly_total(dated_sales(sales, items))
+    """The twelve-column analysis table: sales of catalog items with category, calendar parts and monthly units.
 
+    A window would send a hot pair's month to one task. Here the totals are combined before the shuffle and
+    bring the category with them, so the daily rows take part in one join, which adaptive execution can split.
+    """
+    enriched = lookup(dated_sales(sales), calendar_month_totals(sales, items), CALENDAR_MONTH, "inner")
+    return enriched.select(*sales.columns, CATEGORY, *CALENDAR_PARTS, MONTH_UNITS)
 
-def has_ordinary_price(sales: DataFrame, items: DataFrame) -> Column:
-    """Whether a row's price lies strictly between the lowest and the highest of all catalog items."""
-    return inside_extremes(distinct_values(sales, [ITEM, PRICE]).join(items, ITEM, "left_semi"), PRICE)
 
+def report_measures(sales: DataFrame) -> DataFrame:
+    """Give single sales the measures of ``report_sales``."""
+    units, price = or_zero(UNITS), F.col(PRICE)
+    return sales.withColumns(
+        {UNITS: units, "net_revenue": units * price, "max_price": price, "n_rows": F.lit(1).cast("bigint")}
+    )
 
-def report_sales(sales: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows that reports and series are made of.
 
-    These are the sales of catalog items, with their category, that lie strictly between the extreme
-    prices. Null units count 0, and dates stay text for those steps to parse that need them.
+def item_totals(sales: DataFrame, items: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Combine sales by item and the other keys, and only then join the catalog for the category."""
+    grain = [ITEM, *(key for key in keys if key not in (ITEM, CATEGORY))]
+    sums = [F.sum(name).alias(name) for name in (UNITS, "net_revenue", "n_rows")]
+    totals = report_measures(sales).groupBy(*grain).agg(*sums, F.max("max_price").alias("max_price"))
+    return attach_category(totals, items)
+
+
+@dataclass(frozen=True)
+class CatalogMatch:
+    """What one pass over the sales tells: the extreme prices of catalog items, and the other items if they are few."""
+
+    items: DataFrame
+    lowest: float | None
+    highest: float | None
+    unknown_items: list[int] | None
+
+    @classmethod
+    def of(cls, sales: DataFrame, items: DataFrame) -> "CatalogMatch":
+        """Reduce the sales to a row per item and hold those against the catalog."""
+        extremes = F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
+        sold = sales.groupBy(ITEM).agg(F.min(PRICE).alias("lowest"), F.max(PRICE).alias("highest"))
+        matched = sold.join(items.select(ITEM, F.lit(True).alias("found")), ITEM, "left")
+        # The catalog items form one group, which sorts first, and every other item forms its own.
+        groups = matched.groupBy(F.when(F.isnull("found"), F.col(ITEM)).alias("unknown")).agg(*extremes)
+        prices = {row.unknown: row[1:] for row in groups.orderBy("unknown").take(MAX_LISTED_ITEMS + 2)}
+        lowest, highest = prices.pop(None, (None, None))
+        return cls(items, lowest, highest, list(prices) if len(prices) <= MAX_LISTED_ITEMS else None)
+
+    @property
+    def has_ordinary_price(self) -> Column:
+        """Whether a row's price lies strictly between the two extremes."""
+        return (F.col(PRICE) > F.lit(self.lowest)) & (F.col(PRICE) < F.lit(self.highest))
+
+    def known_only(self, sales: DataFrame) -> DataFrame:
+        """Keep the rows of catalog items."""
+        if self.unknown_items is None:
+            return lookup(sales, self.items.select(ITEM), [ITEM], "inner")
+        listed = ", ".join(f"{item}L" for item in self.unknown_items)
+        return sales.where(f"{ITEM} NOT IN ({listed})") if listed else sales
+
+    def measures_by(self, sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The keys and ``report_measures`` of catalog items. Daily rows are filtered or combined, never joined."""
+        if CATEGORY in keys or self.unknown_items is None:
+            return item_totals(sales, self.items, keys)
+        return report_measures(self.known_only(sales))
+
+
+def report_sales(sales: DataFrame, items: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sales that reports and series are made of: those of catalog items strictly between the extreme prices.
+
+    ``keys`` are the columns that the report groups by, which may include the category and the date as text.
+    A row may stand for several sales. It has their units, with null as 0, their ``net_revenue``, in which
+    returns subtract, their ``max_price`` and their number ``n_rows``.
     """
-    return attach_category(sales, items).where(has_ordinary_price(sales, items)).fillna(0, [UNITS])
+    match = CatalogMatch.of(sales, items)
+    rows = match.measures_by(sales.where(match.has_ordinary_price), keys)
+    return rows.select(*keys, UNITS, "net_revenue", "max_price", "n_rows")

@@ -7,7 +7,7 @@ lines, where only validly dated sales count as observations of a price or a laun
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.domain import BLOCK, CATEGORY, ITEM, PAIR, PRICE, SHOP, TARGET
@@ -21,6 +21,7 @@ from shelfcast.functions.history import (
     values_before,
 )
 from shelfcast.functions.numeric import as_label, or_zero
+from shelfcast.functions.statistics import row_count
 from shelfcast.operators.enrichment import attach_category
 from shelfcast.operators.ordering import distinct_values
 from shelfcast.operators.panel import attach_history, monthly_totals, pack_months
@@ -88,13 +89,18 @@ def add_sales_stats(histories: DataFrame) -> DataFrame:
     return add_history_stats(histories, "units", "total_num_sales").withColumn("no_sales", target - complete_months)
 
 
-def count_prices(lines: DataFrame) -> int:
-    """The number of different prices, which tells the price statistics whether a group can be too large."""
-    return distinct_values(lines, [PRICE]).count()
+def most_lines(lines: DataFrame, weight: str | None = None) -> tuple[int, int]:
+    """The most lines that one pair and that one item has, which bound their numbers of different prices."""
+    pairs = lines.groupBy(*PAIR).agg(row_count(weight).alias("n"))
+    items = pairs.groupBy(ITEM).agg(F.max("n").alias("of_pair"), F.sum("n").alias("of_item"))
+    return tuple(items.agg(or_zero(F.max("of_pair")), or_zero(F.max("of_item"))).first())
 
 
 def pair_price_stats(lines: DataFrame, months: Sequence[int], n_prices: int) -> DataFrame:
-    """The five statistics of each pair's prices, every daily row weighing the same."""
+    """The five statistics of each pair's prices, every daily row weighing the same.
+
+    ``n_prices`` bounds the different prices of one pair, and so tells whether a pair fits a task.
+    """
     keys = [TARGET, *PAIR]
     counts = value_counts(_before_targets(lines.where("is_dated"), months), PRICE, keys, "n_rows")
     stats = (F.col(source).alias(f"price_{suffix}") for suffix, source in STATS.items())
@@ -126,28 +132,36 @@ def shop_revenue_stats(lines: DataFrame, pairs: DataFrame, months: Sequence[int]
     return add_history_stats(for_targets(histories, months), "revenue", "total_sales").drop(MONTHS)
 
 
+def _launch() -> list[Column]:
+    """Aggregates of a pair's ``monthly_totals``: its first block with a dated sale, and its dated units there."""
+    dated_block = F.when(F.isnotnull("dated_units"), F.col(BLOCK))
+    return [F.min_by("dated_units", dated_block).alias("launch_units"), F.min(dated_block).alias(BLOCK)]
+
+
 def pair_launches(lines: DataFrame) -> DataFrame:
-    """Each pair's first block with a dated sale, and its ``launch_units`` there."""
-    monthly = monthly_totals(lines.where("is_dated"))
-    return monthly.groupBy(*PAIR).agg(F.min_by("units", BLOCK).alias("launch_units"), F.min(BLOCK).alias(BLOCK))
+    """Each pair's first block with a dated sale and its ``launch_units`` there, or nulls if it has none."""
+    return monthly_totals(lines).groupBy(*PAIR).agg(*_launch())
+
+
+def pair_summaries(lines: DataFrame, pairs: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """From one aggregation, every pair's packed history, its ``pair_launches`` and its ``n_lines``."""
+    return attach_history(pairs, monthly_totals(lines), measures, *_launch(), F.sum("n_lines").alias("n_lines"))
 
 
-def shop_assortment(lines: DataFrame, months: Sequence[int]) -> DataFrame:
+def shop_assortment(launches: DataFrame, months: Sequence[int]) -> DataFrame:
     """``num_item``: the different items that each shop has sold. Shops that sold none have no row."""
-    firsts = lines.where("is_dated").groupBy(*PAIR).agg(F.min(BLOCK).alias(BLOCK))
-    return _before_targets(firsts, months).groupBy(TARGET, SHOP).agg(F.count("*").alias("num_item"))
+    return _before_targets(launches, months).groupBy(TARGET, SHOP).agg(F.count("*").alias("num_item"))
 
 
-def shop_features(lines: DataFrame, pairs: DataFrame, months: Sequence[int]) -> DataFrame:
+def shop_features(lines: DataFrame, launches: DataFrame, pairs: DataFrame, months: Sequence[int]) -> DataFrame:
     """Revenue statistics and assortment of every shop among the pairs."""
-    return shop_revenue_stats(lines, pairs, months).join(shop_assortment(lines, months), [TARGET, SHOP], "left")
+    return shop_revenue_stats(lines, pairs, months).join(shop_assortment(launches, months), [TARGET, SHOP], "left")
 
 
-def launch_sales_max(lines: DataFrame, items: DataFrame, months: Sequence[int]) -> DataFrame:
+def launch_sales_max(launches: DataFrame, items: DataFrame, months: Sequence[int]) -> DataFrame:
     """Per shop and category, the most units that a pair sold in its own first month, and how many launched."""
-    launches = attach_category(pair_launches(lines), items, "left")
     return (
-        _before_targets(launches, months)
+        _before_targets(attach_category(launches, items, "left"), months)
         .groupBy(TARGET, SHOP, CATEGORY)
         .agg(F.max("launch_units").alias("past_total_num_sales_max"), F.count("*").alias("n_pairs"))
     )

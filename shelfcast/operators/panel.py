@@ -87,19 +87,21 @@ def monthly_totals(lines: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
         (F.sum(F.col(PRICE) * F.col("n_rows")) / F.sum("n_rows")).alias("mean_price"),
         F.min(dated_price).alias("min_dated_price"),
         F.max(dated_price).alias("max_dated_price"),
+        F.sum(F.when(F.col("is_dated"), F.col("units"))).alias("dated_units"),
+        F.count("*").alias("n_lines"),
     )
 
 
-def pack_months(monthly: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Gather one row per key and block into one packed history per key, as long as the calendar at most."""
+def pack_months(monthly: DataFrame, keys: Sequence[str], measures: Sequence[str], *extra: Column) -> DataFrame:
+    """Gather one row per key and block into one packed history per key, with any ``extra`` aggregates."""
     entry = F.struct(BLOCK, F.struct(BLOCK, *measures))
-    return monthly.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias(MONTHS))
+    return monthly.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias(MONTHS), *extra)
 
 
-def attach_history(subjects: DataFrame, monthly: DataFrame, measures: Sequence[str]) -> DataFrame:
+def attach_history(subjects: DataFrame, monthly: DataFrame, measures: Sequence[str], *extra: Column) -> DataFrame:
     """Give each row of a table of keys its packed history, which is empty if it has no months."""
     keys = subjects.columns
-    packed = subjects.join(pack_months(monthly, keys, measures), keys, "left")
+    packed = subjects.join(pack_months(monthly, keys, measures, *extra), keys, "left")
     return packed.withColumn(MONTHS, F.coalesce(MONTHS, F.create_map()))
 
 

@@ -59,12 +59,25 @@ def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, shapes)
 
 
-def missing_cells(df: DataFrame) -> DataFrame:
+def _is_missing(name: str, data_type: str) -> Column:
+    column = F.col(quote_name(name))
+    return column.isNull() | F.isnan(column) if data_type == "double" else column.isNull()
+
+
+def missing_patterns(df: DataFrame, key: str) -> DataFrame:
+    """Let one row stand for the ``n_rows`` of a key that lack the same cells, which is all ``missing_cells`` needs."""
+    others = [(name, data_type) for name, data_type in df.dtypes if name != key]
+    examples = [F.max(name).alias(name) for name, _ in others]
+    patterns = df.groupBy(key, *(_is_missing(*column) for column in others))
+    return patterns.agg(*examples, F.count("*").alias("n_rows")).select(*df.columns, "n_rows")
+
+
+def missing_cells(df: DataFrame, weight: str | None = None) -> DataFrame:
     """Per column: place, type, row count and missing cells, with the table's total. NaN is missing too."""
-    records = []
-    for column, record in _column_records(df):
-        missing = column.isNull() | F.isnan(column) if record["data_type"] == "double" else column.isNull()
-        records.append(record | {"n_rows": F.count("*"), "n_missing": F.count_if(missing)})
+    rows, records = F.col(weight) if weight else F.lit(1), []
+    for _, record in _column_records(df.drop(weight) if weight else df):
+        missing = F.when(_is_missing(record["column_name"], record["data_type"]), rows)
+        records.append(record | {"n_rows": or_zero(F.sum(rows)), "n_missing": or_zero(F.sum(missing))})
     total = reduce(add, (record["n_missing"] for record in records))
     return df.agg(as_rows(records), total.alias("total_missing"))
 
@@ -115,9 +128,9 @@ def level_counts(df: DataFrame, factors: Sequence[str], weight: str | None = Non
 
 
 def entity_counts(sales: DataFrame) -> DataFrame:
-    """Exact numbers of rows, shops, items, categories, pairs and pair-months in categorised sales."""
+    """Exact numbers of rows, shops, items, categories, pairs and pair-months in ``report_sales``."""
     pairs = sales.groupBy(*PAIR, CATEGORY).agg(
-        F.count("*").alias("n_rows"), F.count_distinct(BLOCK).alias("n_months")
+        F.sum("n_rows").alias("n_rows"), F.count_distinct(BLOCK).alias("n_months")
     )
     return pairs.agg(
         or_zero(F.sum("n_rows")).alias("n_rows"),
@@ -153,6 +166,26 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return names.join(cells, ["low", "high"], "left").drop("low", "high").fillna(0, ["n"])
 
 
+def variance_by_factor(df: DataFrame, column: str, factors: Sequence[str]) -> DataFrame:
+    """For each factor, the sum of squares of a column between its levels, and that sum's share of the total.
+
+    Null is a level too. The column must have no nulls. All factors are measured in one pass.
+    """
+    levels = F.posexplode(F.array(*(F.col(name).cast("string") for name in factors))).alias("slot", "level")
+    y, n = F.col("y"), F.col("n")
+    cells = df.select(F.col(column).alias("y"), levels).groupBy("slot", "level")
+    moments = F.count("*").alias("n"), F.avg(y).alias("mean"), F.var_pop(y).alias("variance")
+    cells = materialize(cells.agg(*moments, F.min(y).alias("low"), F.max(y).alias("high")), "levels")
+
+    overall = cells.agg(F.sum(n * F.col("mean")) / F.sum(n)).first()[0]
+    between = F.sum(n * (F.col("mean") - F.lit(overall)) ** 2)
+    share = F.when(F.min("low") < F.max("high"), between / (between + F.sum(n * F.col("variance"))))
+    sums = {"n_levels": F.count("*"), "n_rows": F.sum(n), "between_ss": between}
+    found = cells.groupBy("slot").agg(*(v.alias(name) for name, v in sums.items()), share.alias("explained_share"))
+    names = small_frame(df.sparkSession, enumerate(factors), "slot int, factor string")
+    return names.join(found, "slot", "left").drop("slot").fillna(0, list(sums))
+
+
 def distribution_shape(df: DataFrame, columns: Sequence[str], stages: Mapping[str, Column]) -> DataFrame:
     """Mean, deviation, skewness and excess kurtosis of columns, over the rows that each stage selects."""
     flagged = df.select(*columns, *(keep.alias(f"in_{stage}") for stage, keep in stages.items()))
@@ -206,9 +239,9 @@ def density_curve(counts: DataFrame, points: int = DENSITY_POINTS) -> DataFrame:
     )
 
 
-def density_before_and_after_trimming(df: DataFrame, column: str) -> DataFrame:
+def density_before_and_after_trimming(df: DataFrame, column: str, weight: str | None = None) -> DataFrame:
     """A column's ``density_curve`` over ``all`` its values and, as stage ``trimmed``, without the extremes."""
-    counts = materialize(value_counts(df, column), "value-counts")
+    counts = materialize(value_counts(df, column, weight=weight), "value-counts")
     stages = {"all": counts, "trimmed": drop_extremes(counts, "value")}
     curves = run_together(df.sparkSession, [partial(density_curve, values) for values in stages.values()])
     named = [curve.select(F.lit(stage).alias("stage"), "*") for stage, curve in zip(stages, curves, strict=True)]

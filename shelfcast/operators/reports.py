@@ -1,26 +1,21 @@
-"""Sales reports. All take categorised sales without null units, as ``report_sales`` gives them."""
+"""Sales reports. All take sales as ``report_sales`` gives them, with the keys that they group by."""
 
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.domain import BLOCK, CATEGORY, DATE, ITEM, PAIR, PRICE, SHOP, UNITS
+from shelfcast.domain import BLOCK, CATEGORY, DATE, ITEM, PAIR, SHOP, UNITS
 from shelfcast.functions.statistics import pearson
-from shelfcast.operators.enrichment import calendar_parts
+from shelfcast.operators.enrichment import attach_category, calendar_parts
 from shelfcast.operators.ordering import distinct_values, leaderboard, leaders, rank_by
 
 
-def net_revenue() -> Column:
-    """The sum of units times price with their signs, so that a return lowers it."""
-    return F.sum(F.col(UNITS) * F.col(PRICE))
-
-
 def monthly_pair_sales(sales: DataFrame) -> DataFrame:
     """Units, highest price and number of rows per block and pair, for the months that have rows."""
     return sales.groupBy(BLOCK, *PAIR).agg(
-        F.sum(UNITS).alias("item_sold"), F.max(PRICE).alias("max_price"), F.count("*").alias("n_rows")
+        F.sum(UNITS).alias("item_sold"), F.max("max_price").alias("max_price"), F.sum("n_rows").alias("n_rows")
     )
 
 
@@ -43,7 +38,7 @@ def assortment_by_shop(sales: DataFrame) -> DataFrame:
 
 def revenue_by_category(sales: DataFrame) -> DataFrame:
     """Each category's revenue net of returns, and its rank by that amount in whole cents."""
-    totals = sales.groupBy(CATEGORY).agg(net_revenue().alias("total_sold"))
+    totals = sales.groupBy(CATEGORY).agg(F.sum("net_revenue").alias("total_sold"))
     return totals.withColumn("revenue_rank", rank_by(F.round("total_sold", 2)))
 
 
@@ -119,6 +114,30 @@ def sparsity_census(sales: DataFrame, requests: DataFrame) -> DataFrame:
     return census.withColumn("pair_share", F.col("n_pairs") / F.sum("n_pairs").over(Window.partitionBy()))
 
 
+def life_cycle(panel: DataFrame, items: DataFrame) -> DataFrame:
+    """From the dense monthly panel, the sales of each category's items by their ``age`` in months since launch.
+
+    Items that never sold have no launch, and those that sold in block 0 no known one. ``launch_ratio`` sets
+    the units against those that the same items had at age 0.
+    """
+    selling = F.col("n_rows") > 0
+    months = panel.groupBy(ITEM, BLOCK).agg(
+        F.count("*").alias("n_pairs"), F.count_if(selling).alias("n_selling"), F.sum("units").alias("units")
+    )
+    # An item has one row a month by now, so its window is small.
+    launch = F.min(F.when(F.col("n_selling") > 0, F.struct(BLOCK, "units"))).over(Window.partitionBy(ITEM))
+    aged = months.withColumn("launch", launch).withColumn("age", F.col(BLOCK) - F.col("launch")[BLOCK])
+    launched = attach_category(aged.where((F.col("launch")[BLOCK] > 0) & (F.col("age") >= 0)), items, "left")
+    n_pairs, launch_units = F.sum("n_pairs"), F.sum("launch.units")
+    return launched.groupBy(CATEGORY, "age").agg(
+        F.count("*").alias("n_items"),
+        n_pairs.alias("n_pairs"),
+        (F.sum("units") / n_pairs).alias("mean_units"),
+        (F.sum("n_selling") / n_pairs).alias("selling_share"),
+        F.when(launch_units > 0, F.sum("units") / launch_units).alias("launch_ratio"),
+    )
+
+
 def headlines(reports: Mapping[str, DataFrame], k: int = 5) -> DataFrame:
     """The top ``k`` of six findings, from the shop, category and best-seller reports under their names."""
     findings = {

@@ -1,4 +1,4 @@
-"""Monthly series of units. The sales are categorised and free of null units, as from ``report_sales``."""
+"""Monthly series of units. The sales are those of ``report_sales``, with the block among their keys."""
 
 from collections.abc import Sequence
 
@@ -9,7 +9,6 @@ from shelfcast.domain import BLOCK, CATEGORY, ITEM, LAST_BLOCK, PAIR, SHOP, UNIT
 from shelfcast.functions.dates import block_start, month_of_block
 from shelfcast.operators.cleaning import slice_blocks
 from shelfcast.operators.panel import attach_history, pack_months, requested_only, requested_pairs, unpack_months
-from shelfcast.operators.reports import net_revenue
 
 
 def monthly_series(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -72,7 +71,7 @@ def shop_category_series(sales: DataFrame) -> DataFrame:
 
     def with_subtotal(keys: list[str], grain: str, subtotal: str) -> DataFrame:
         cells = sales.groupBy(*keys, CATEGORY).agg(
-            F.sum(UNITS).alias("units"), net_revenue().alias("revenue"), F.count_distinct(ITEM).alias("n_items")
+            F.sum(UNITS).alias("units"), F.sum("net_revenue").alias("revenue"), F.count_distinct(ITEM).alias("n_items")
         )
         return cells.groupingSets([[*keys, CATEGORY], keys], *keys, CATEGORY).agg(
             F.when(F.grouping(CATEGORY) == 0, grain).otherwise(subtotal).alias("grain"),

@@ -1,14 +1,13 @@
 """Estimates from small summaries that combine, for where the exact answer needs a large shuffle."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.domain import BLOCK, ITEM, PAIR, PRICE, SHOP, UNITS
 from shelfcast.operators.cleaning import slice_blocks
-from shelfcast.sources.workspace import materialize
+from shelfcast.operators.joins import lookup
 
 TAIL_QUANTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75, "p99": 0.99}
 
@@ -67,40 +66,12 @@ def assortment_to_date(sketches: DataFrame) -> DataFrame:
     )
 
 
-def heavy_sellers(
-    sales: DataFrame, share: float = 0.01, error: float = 0.002, chunk_rows: int = 1_000_000
-) -> DataFrame:
+def heavy_sellers(sales: DataFrame, share: float = 0.01) -> DataFrame:
     """The items that hold at least ``share`` of their shop's positive units.
 
-    Each chunk of rows passes on only the items that hold ``error`` of a shop's units in that chunk: at
-    most 1 / error rows per shop, however many items there are. An item's estimate thus falls short by
-    less than ``error`` of the shop's units, and items down to ``share - error`` may be reported too.
+    The partial sums of each task are already a summary that combines, and they cost less than a sketch
+    outside the JVM would. So this answer is exact.
     """
-
-    def summarise(chunk: pd.DataFrame) -> pd.DataFrame:
-        totals = chunk.groupby(PAIR, as_index=False, sort=False)[UNITS].sum()
-        shop_units = totals.groupby(SHOP)[UNITS].transform("sum")
-        # The light items are merged into one row per shop, so the shop's total stays exact.
-        totals["is_heavy"] = totals[UNITS] >= error * shop_units
-        totals[ITEM] = totals[ITEM].where(totals["is_heavy"], 0)
-        return totals.groupby([*PAIR, "is_heavy"], as_index=False, sort=False)[UNITS].sum()
-
-    def summarise_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending: list[pd.DataFrame] = []
-        for batch in batches:
-            pending.append(batch)
-            if sum(map(len, pending)) >= chunk_rows:
-                yield summarise(pd.concat(pending))
-                pending = []
-        if pending:
-            yield summarise(pd.concat(pending))
-
-    summaries = (
-        sales.where(F.col(UNITS) > 0)
-        .select(*PAIR, UNITS)
-        .mapInPandas(summarise_chunks, f"{SHOP} bigint, {ITEM} bigint, is_heavy boolean, {UNITS} double")
-    )
-    merged = materialize(summaries.groupBy(*PAIR, "is_heavy").agg(F.sum(UNITS).alias("item_units")), "heavy-items")
-    shops = merged.groupBy(SHOP).agg(F.sum("item_units").alias("shop_units"))
-    reported = F.col("is_heavy") & (F.col("item_units") >= (share - error) * F.col("shop_units"))
-    return merged.join(shops, SHOP).where(reported).select(*PAIR, "item_units", "shop_units")
+    pairs = sales.where(F.col(UNITS) > 0).groupBy(*PAIR).agg(F.sum(UNITS).alias("item_units"))
+    shops = pairs.groupBy(SHOP).agg(F.sum("item_units").alias("shop_units"))
+    return lookup(pairs, shops, [SHOP]).where(F.col("item_units") / F.col("shop_units") >= share)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.domain import BLOCK, CATEGORY, ITEM, MONTH_UNITS, PAIR, PRICE, SHOP, TARGET
 from shelfcast.functions.dates import month_of_block
+from shelfcast.functions.history import MONTHS
 from shelfcast.functions.numeric import or_zero, revenue
 from shelfcast.operators import features
 from shelfcast.operators.cleaning import Variant, slice_blocks
@@ -14,7 +15,7 @@ from shelfcast.operators.columns import fill_by_prefix
 from shelfcast.operators.enrichment import attach_dimensions
 from shelfcast.operators.features import LABEL, LAG_DEPTH, STATS
 from shelfcast.operators.joins import lookup
-from shelfcast.operators.panel import attach_history, combine_lines, monthly_totals, requested_only, sales_lines
+from shelfcast.operators.panel import combine_lines, requested_only, sales_lines
 from shelfcast.sources.workspace import materialize
 
 _LAGS = range(1, LAG_DEPTH + 1)
@@ -109,21 +110,22 @@ def apply_cold_start(df: DataFrame) -> DataFrame:
 
 def assemble_features(lines: DataFrame, pairs: DataFrame, items: DataFrame, months: Sequence[int]) -> DataFrame:
     """Join the families at pair, item and shop grain onto one row per pair and target month."""
-    histories = attach_history(pairs, monthly_totals(lines), ["units", "max_price", "mean_price", "units_missing"])
-    n_prices = features.count_prices(lines)
+    measures = ["units", "max_price", "mean_price", "units_missing"]
+    summaries = materialize(features.pair_summaries(lines, pairs, measures), "pairs")
+    pair_prices, item_prices = features.most_lines(summaries, "n_lines")
     # Catalog and item prices meet first, so that the wide rows are exchanged by item once at most.
     by_item = features.for_targets(items, months).join(
-        features.item_price_stats(lines, months, n_prices), [TARGET, ITEM], "full"
+        features.item_price_stats(lines, months, item_prices), [TARGET, ITEM], "full"
     )
     return (
-        features.for_targets(histories, months)
+        features.for_targets(summaries.select(*PAIR, MONTHS), months)
         .transform(features.add_target_label)
         .transform(features.add_lags)
         .transform(features.add_sales_stats)
-        .join(features.pair_price_stats(lines, months, n_prices), [TARGET, *PAIR], "left")
+        .join(features.pair_price_stats(lines, months, pair_prices), [TARGET, *PAIR], "left")
         .transform(lookup, by_item, [TARGET, ITEM])
-        .transform(lookup, features.shop_features(lines, pairs, months), [TARGET, SHOP])
-        .transform(attach_launch_sales, features.launch_sales_max(lines, items, months))
+        .transform(lookup, features.shop_features(lines, summaries, summaries, months), [TARGET, SHOP])
+        .transform(attach_launch_sales, features.launch_sales_max(summaries, items, months))
     )
 
 

@@ -29,5 +29,5 @@ def approx_item_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the items with 1% or more of a shop's units; an estimate is short by under 0.2% of those units."""
+    """Find the items with 1% or more of a shop's units, returns aside."""
     return sketches.heavy_sellers(RetailData(spark, data_dir).sales)

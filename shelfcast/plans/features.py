@@ -6,15 +6,16 @@ the label looks at the target month or beyond.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.domain import CATEGORY, FORECAST_BLOCK, ITEM, LAST_BLOCK, PAIR, TARGET
+from shelfcast.domain import BLOCK, CATEGORY, FORECAST_BLOCK, ITEM, LAST_BLOCK, PAIR, TARGET
 from shelfcast.functions.history import MONTHS
 from shelfcast.models.design import NUMERIC_INPUTS, Design, profile_inputs
 from shelfcast.operators import encoding, features, snapshot
-from shelfcast.operators.cleaning import Variant
+from shelfcast.operators.cleaning import Variant, slice_blocks
 from shelfcast.operators.columns import fill_by_prefix, project
 from shelfcast.operators.enrichment import attach_category, attach_dimensions
 from shelfcast.operators.joins import lookup
@@ -65,40 +66,41 @@ def pair_sales_stats(spark: SparkSession, data_dir: str, *, target_month: int =
 
 def pair_price_stats(spark: SparkSession, data_dir: str, *, target_month: int = LAST_BLOCK) -> DataFrame:
     """Describe the prices at which each requested pair has sold; pairs that never sold have no row."""
-    data = RetailData(spark, data_dir)
-    lines = snapshot.requested_lines(data.sales, data.requests, target_month - 1)
-    return features.pair_price_stats(lines, [target_month], features.count_prices(data.sales)).drop(TARGET)
+    lines = _read_earlier_lines(RetailData(spark, data_dir), target_month)
+    pair_prices, _ = features.most_lines(lines)
+    return features.pair_price_stats(lines, [target_month], pair_prices).drop(TARGET)
 
 
 def item_price_stats(spark: SparkSession, data_dir: str, *, target_month: int = LAST_BLOCK) -> DataFrame:
     """Describe each item's prices across its requested shops, and give its first month on sale."""
-    data = RetailData(spark, data_dir)
-    lines = snapshot.requested_lines(data.sales, data.requests, target_month - 1)
-    return features.item_price_stats(lines, [target_month], features.count_prices(data.sales)).drop(TARGET)
+    lines = _read_earlier_lines(RetailData(spark, data_dir), target_month)
+    _, item_prices = features.most_lines(lines)
+    return features.item_price_stats(lines, [target_month], item_prices).drop(TARGET)
 
 
 def shop_history_stats(spark: SparkSession, data_dir: str, *, target_month: int = LAST_BLOCK) -> DataFrame:
     """Describe each requested shop's monthly revenue, and count the items that it has sold."""
     data = RetailData(spark, data_dir)
-    return features.shop_features(_read_earlier_lines(data, target_month), data.requests, [target_month]).drop(TARGET)
+    lines = _read_earlier_lines(data, target_month)
+    return features.shop_features(lines, features.pair_launches(lines), data.requests, [target_month]).drop(TARGET)
 
 
 def launch_sales_max(spark: SparkSession, data_dir: str, *, target_month: int = LAST_BLOCK) -> DataFrame:
     """Find the best first month of any item per shop and category, as a starting value for new items."""
     data = RetailData(spark, data_dir)
     lines = snapshot.requested_lines(data.sales, data.requests, target_month - 1)
-    return features.launch_sales_max(lines, data.items, [target_month]).drop(TARGET)
+    return features.launch_sales_max(features.pair_launches(lines), data.items, [target_month]).drop(TARGET)
 
 
 def imputed_price_features(spark: SparkSession, data_dir: str, *, target_month: int = LAST_BLOCK) -> DataFrame:
     """Fill each requested pair's price features from its own or its item's history, and add price trends."""
     data = RetailData(spark, data_dir)
     lines = _read_earlier_lines(data, target_month)
-    n_prices = features.count_prices(lines)
+    pair_prices, item_prices = features.most_lines(lines)
     return (
         features.add_lags(_histories_of(data, lines, ["units", "max_price"], target_month))
-        .join(features.pair_price_stats(lines, [target_month], n_prices), [TARGET, *PAIR], "left")
-        .transform(lookup, features.item_price_stats(lines, [target_month], n_prices), [TARGET, ITEM])
+        .join(features.pair_price_stats(lines, [target_month], pair_prices), [TARGET, *PAIR], "left")
+        .transform(lookup, features.item_price_stats(lines, [target_month], item_prices), [TARGET, ITEM])
         .transform(snapshot.impute_prices)
         .transform(snapshot.add_price_trends)
         .transform(project, [*PAIR, *(f"price_{stat}" for stat in features.STATS), "last_price*", "diff_price*"])
@@ -122,13 +124,14 @@ def sales_trend_features(spark: SparkSession, data_dir: str, *, target_month: in
     """Compare each requested pair's last month with its history, and give new items a cold-start value."""
     data = RetailData(spark, data_dir)
     lines = _read_earlier_lines(data, target_month)
+    best_launches = features.launch_sales_max(features.pair_launches(lines), data.items, [target_month])
     return (
         _histories_of(data, lines, ["units", "max_price", "units_missing"], target_month)
         .transform(features.add_lags)
         .transform(features.add_sales_stats)
         .transform(lookup, features.item_first_month(lines, [target_month]), [TARGET, ITEM])
         .transform(attach_category, data.items, "left")
-        .transform(snapshot.attach_launch_sales, features.launch_sales_max(lines, data.items, [target_month]))
+        .transform(snapshot.attach_launch_sales, best_launches)
         .transform(snapshot.add_item_age)
         .transform(snapshot.add_sales_trends)
         .transform(snapshot.apply_cold_start)
@@ -137,17 +140,23 @@ def sales_trend_features(spark: SparkSession, data_dir: str, *, target_month: in
     )
 
 
-def one_hot_indicators(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def one_hot_indicators(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    max_indicators: int = encoding.MAX_INDICATOR_COLUMNS,
+) -> DataFrame:
     """Encode each requested pair's category id, category name and shop name as 0/1 indicators.
 
     Writes ``indicator_levels``, which later snapshots in the same folder reuse, and ``pair_indicators``
-    with a column per level. Returns the indicators that are 1.
+    with a column per level, failing beyond ``max_indicators`` of them. Returns the indicators that are 1.
     """
     data, out = RetailData(spark, data_dir), OutputFolder(spark, output_dir)
     named = attach_dimensions(requested_pairs(data.requests), data.shops, data.items, data.categories)
     pairs = materialize(named.select(*PAIR, *ENCODED_COLUMNS), "pairs")
     levels = out.save("indicator_levels", encoding.fit_levels(pairs, ENCODED_COLUMNS))
-    out.table("pair_indicators").overwrite(encoding.one_hot(pairs, encoding.list_levels(levels)))
+    out.table("pair_indicators").overwrite(encoding.one_hot(pairs, encoding.list_levels(levels, max_indicators)))
     return encoding.active_indicators(pairs, PAIR, ENCODED_COLUMNS, levels)
 
 
@@ -158,11 +167,13 @@ def feature_snapshot(
     *,
     target_month: int = LAST_BLOCK,
     variant: Variant = Variant.FILTERED,
+    max_indicators: int = encoding.MAX_INDICATOR_COLUMNS,
 ) -> DataFrame:
     """Build the 56-column feature row of every requested pair for one target month.
 
     The rows go, with their indicators, into ``snapshots_<variant>``, where they replace that month
-    alone. The levels of the first snapshot are kept, so that all months have the same columns.
+    alone. The levels of the first snapshot are kept, so that all months have the same columns. More than
+    ``max_indicators`` levels make the job fail.
     """
     data, out = RetailData(spark, data_dir), OutputFolder(spark, output_dir)
     dimensions = {"shops": data.shops, "items": data.items, "categories": data.categories}
@@ -177,7 +188,7 @@ def feature_snapshot(
     )
     rows = snapshot.build_snapshot(lines, requested_pairs(data.requests), months=[target_month], **dimensions)
     table = out.table(f"snapshots_{variant}", TARGET)
-    table.replace(encoding.one_hot(rows, encoding.list_levels(levels.read())), [target_month])
+    table.replace(encoding.one_hot(rows, encoding.list_levels(levels.read(), max_indicators)), [target_month])
     return table.read([target_month]).select(*snapshot.SNAPSHOT_COLUMNS)
 
 
@@ -227,18 +238,23 @@ def feature_history_backfill(
 ) -> DataFrame:
     """Backfill features and labels for every target month from the first with five lags up to the given one.
 
-    Writes ``feature_history``, divided by target month, in instalments. Months that are already there
-    are left alone, so a stopped run resumes and a later target month only adds to the table. A month
-    that is built before its sales are in therefore keeps its label of 0.
+    Writes ``feature_history``, divided by target month, in instalments. Each month notes as ``n_source_rows``
+    how many sales had been booked up to and in it. It is left alone while that number holds, so a stopped run
+    resumes and a later target month only adds to the table, but a month is built again once its sales arrive.
     """
     data = RetailData(spark, data_dir)
     table = OutputFolder(spark, output_dir).table("feature_history", TARGET)
     wanted = range(features.LAG_DEPTH, target_month + 1)
-    if missing := sorted(set(wanted) - table.partitions()):
-        lines = snapshot.feature_lines(data.sales, data.requests, missing[-1])
-        histories = features.backfill_histories(lines, requested_pairs(data.requests), missing[-1])
+    booked = dict(slice_blocks(data.sales, 0, target_month).groupBy(BLOCK).count().collect())
+    booked_up_to = list(accumulate(booked.get(block, 0) for block in range(target_month + 1)))
+    built_from = dict(table.read().select(TARGET, "n_source_rows").distinct().collect()) if table.exists() else {}
+    if unfinished := [month for month in wanted if built_from.get(month) != booked_up_to[month]]:
+        lines = snapshot.feature_lines(data.sales, data.requests, unfinished[-1])
+        histories = features.backfill_histories(lines, requested_pairs(data.requests), unfinished[-1])
         histories = materialize(histories, "histories")
-        for start in range(0, len(missing), months_per_write):
-            months = missing[start : start + months_per_write]
-            table.replace(features.backfill_features(histories, months), months)
-    return table.read(wanted)
+        source_rows = F.get(F.lit(booked_up_to), F.col(TARGET)).cast("bigint")
+        for start in range(0, len(unfinished), months_per_write):
+            months = unfinished[start : start + months_per_write]
+            rows = features.backfill_features(histories, months)
+            table.replace(rows.withColumn("n_source_rows", source_rows), months)
+    return table.read(wanted).drop("n_source_rows")

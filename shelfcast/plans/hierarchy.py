@@ -21,7 +21,7 @@ def sales_hierarchy_series(spark: SparkSession, data_dir: str, output_dir: str |
     Writes them as ``hierarchy_series``, and ``hierarchy_nodes`` with each node's number of children.
     """
     out = OutputFolder(spark, output_dir)
-    leaves = series.monthly_series(read_report_sales(spark, data_dir), PAIR)
+    leaves = series.monthly_series(read_report_sales(spark, data_dir, [*PAIR, BLOCK]), PAIR)
     stored = out.save("hierarchy_series", hierarchy.hierarchy_rollup(leaves, PAIR, ["y"], by=[BLOCK, "ds"]))
     pairs = distinct_values(stored.where(F.col("level") == len(PAIR)), PAIR)
     out.save("hierarchy_nodes", hierarchy.hierarchy_rollup(pairs, PAIR))
@@ -33,7 +33,7 @@ def hierarchy_top_down_forecast(
 ) -> DataFrame:
     """Share the chain's additive forecast out to shops and pairs by their past units."""
     last = target_month - 1
-    sales = slice_blocks(read_report_sales(spark, data_dir), 0, last)
+    sales = slice_blocks(read_report_sales(spark, data_dir, [*PAIR, BLOCK]), 0, last)
     # One pass gives the chain's months and, in the rows without a block, the pairs' totals.
     both = sales.groupingSets([[BLOCK], PAIR], BLOCK, *PAIR).agg(F.sum(UNITS).alias(UNITS))
     totals = materialize(both, "totals")

@@ -5,26 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.design import model_rows
-from shelfcast.operators.cleaning import Variant
-from shelfcast.operators.enrichment import dated_sales, report_sales
+from shelfcast.operators.cleaning import Variant, drop_extremes
+from shelfcast.operators.enrichment import report_measures, report_sales
 from shelfcast.operators.panel import requested_pairs
 from shelfcast.operators.snapshot import build_snapshot, feature_lines
 from shelfcast.sources.dataset import RetailData
+from shelfcast.sources.outputs import Table
 
 
-def read_dated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All sales of catalog items, with category, parsed date and calendar parts."""
+def read_report_sales(
+    spark: SparkSession, data_dir: str, keys: Sequence[str], enriched: str | None = None
+) -> DataFrame:
+    """``report_sales`` by the given keys, from the raw tables or else from the stored ``enriched`` sales."""
+    if enriched:
+        return report_measures(drop_extremes(Table(spark, enriched).read()))
     data = RetailData(spark, data_dir)
-    return dated_sales(data.sales, data.items)
+    return report_sales(data.sales, data.items, keys)
 
 
-def read_report_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales of catalog items between the extreme prices, with category and without null units."""
-    data = RetailData(spark, data_dir)
-    return report_sales(data.sales, data.items)
-
-
-def read_model_rows(data: RetailData, months: Sequence[int], variant: Variant = Variant.FILTERED) -> DataFrame:
-    """Label and inputs of the boosted model for every requested pair and target month."""
-    lines = feature_lines(data.sales, data.requests, max(months), variant)
+def read_model_rows(
+    data: RetailData, months: Sequence[int], variant: Variant = Variant.FILTERED, sales: DataFrame | None = None
+) -> DataFrame:
+    """Label and inputs of the boosted model per requested pair and target month, by default from the daily sales."""
+    lines = feature_lines(data.sales if sales is None else sales, data.requests, max(months), variant)
     return model_rows(build_snapshot(lines, requested_pairs(data.requests), data.items, months))

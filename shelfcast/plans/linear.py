@@ -18,7 +18,7 @@ CHART_ROWS = 500
 
 def box_cox_lambda_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every Box-Cox parameter from -1 to 2 by how well it steadies the spread, and mark the best."""
-    spreads = spread_by_step(monthly_pair_sales(read_report_sales(spark, data_dir)))
+    spreads = spread_by_step(monthly_pair_sales(read_report_sales(spark, data_dir, [*PAIR, BLOCK])))
     best = best_step(spreads)
     rows = [(step, step / 100, spread, step == best) for step, spread in spreads.items()]
     return small_frame(spark, rows, "step int, box_cox_lambda double, cv double, is_best boolean")
@@ -29,7 +29,7 @@ def box_cox_linear_model(spark: SparkSession, data_dir: str, output_dir: str | N
 
     Writes ``linear_coefficients``, with the Box-Cox parameter and the shift, and ``linear_fit_summary``.
     """
-    monthly = training_rows(read_report_sales(spark, data_dir))
+    monthly = training_rows(read_report_sales(spark, data_dir, [*PAIR, BLOCK]))
     model = fit_linear(monthly)
     stored = OutputFolder(spark, output_dir).save_all(
         linear_coefficients=model.coefficients(spark), linear_fit_summary=lambda: model.summary(monthly)
@@ -39,13 +39,13 @@ def box_cox_linear_model(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def linear_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how well the linear model fits: residual quartiles, standard error, R squared and F."""
-    monthly = training_rows(read_report_sales(spark, data_dir))
+    monthly = training_rows(read_report_sales(spark, data_dir, [*PAIR, BLOCK]))
     return fit_linear(monthly).summary(monthly)
 
 
 def linear_fitted_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set the fitted values beside all transformed monthly units; write the first 500 for a chart."""
-    monthly = training_rows(read_report_sales(spark, data_dir))
+    monthly = training_rows(read_report_sales(spark, data_dir, [*PAIR, BLOCK]))
     fitted = fit_linear(monthly).fitted_values(monthly)
     OutputFolder(spark, output_dir).save("linear_fit_chart", head_rows(fitted, [BLOCK, *PAIR], CHART_ROWS))
     return fitted
@@ -53,6 +53,6 @@ def linear_fitted_values(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def linear_request_forecast(spark: SparkSession, data_dir: str, *, target_month: int = FORECAST_BLOCK) -> DataFrame:
     """Forecast every request with the linear model, on the transformed scale and as clipped units."""
-    model = fit_linear(training_rows(read_report_sales(spark, data_dir)))
+    model = fit_linear(training_rows(read_report_sales(spark, data_dir, [*PAIR, BLOCK])))
     scored = model.predict(RetailData(spark, data_dir).requests, target_month)
     return scored.select(REQUEST, "pred_transformed", as_forecast(F.col("pred")).alias(MONTH_UNITS))

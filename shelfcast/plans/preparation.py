@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.domain import BLOCK, CATEGORY, DATE, FORECAST_BLOCK, PAIR, PRICE, UNITS
+from shelfcast.domain import BLOCK, DATE, FORECAST_BLOCK, PAIR, PRICE, UNITS
 from shelfcast.operators import cleaning, panel
-from shelfcast.operators.enrichment import attach_category, enrich_sales, has_ordinary_price
+from shelfcast.operators.enrichment import CatalogMatch, enrich_sales
 from shelfcast.operators.evaluation import variant_impact
 from shelfcast.operators.ordering import number_rows
 from shelfcast.sources.dataset import RetailData
 from shelfcast.sources.outputs import OutputFolder
 
+# Spark pads the number in a file's name to five digits, so names sort by number only within this many.
+RANGES_PER_FOLDER = 100_000
+
 
 def enrich_daily_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``enriched_sales``: the sales of catalog items with category, calendar parts and monthly units."""
@@ -21,7 +24,8 @@ def enrich_daily_sales(spark: SparkSession, data_dir: str, output_dir: str | Non
 def trim_extreme_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sales of catalog items, less those without a price or at the overall lowest or highest."""
     data = RetailData(spark, data_dir)
-    return attach_category(data.sales, data.items).where(has_ordinary_price(data.sales, data.items)).drop(CATEGORY)
+    match = CatalogMatch.of(data.sales, data.items)
+    return match.known_only(data.sales.where(match.has_ordinary_price))
 
 
 def clean_model_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,13 +45,15 @@ def cleaning_variant_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def sorted_sales_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``sorted_sales``: all sales by shop, item and date, with a running ``position``.
 
-    Read in name order, the files give the rows in position order.
+    Read in the order of their paths, the files give the rows in position order.
     """
     sales = cleaning.parse_dates(RetailData(spark, data_dir).sales)
     # A row's place in the input files breaks ties, so that even a mass of copies is shared among tasks.
     distinct = sales.withColumn("origin", F.monotonically_increasing_id())
     numbered = number_rows(distinct, [*PAIR, DATE, BLOCK, PRICE, UNITS, "origin"])
-    return OutputFolder(spark, output_dir).save("sorted_sales", numbered.select("position", *sales.columns))
+    section = F.format_string("%05d", F.floor(F.spark_partition_id() / RANGES_PER_FOLDER)).alias("section")
+    rows = numbered.select("position", *sales.columns, section).sortWithinPartitions("section", "position")
+    return OutputFolder(spark, output_dir).save("sorted_sales", rows, "section").drop("section")
 
 
 def build_sales_panel(

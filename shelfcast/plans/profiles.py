@@ -3,19 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.domain import BLOCK, CATEGORY, DATE, ITEM, MONTH_UNITS, PRICE, SHOP, UNITS
+from shelfcast.domain import BLOCK, CATEGORY, DATE, ITEM, MONTH_UNITS, PAIR, PRICE, SHOP, UNITS
 from shelfcast.operators import profiling, reports
-from shelfcast.operators.cleaning import parse_dates
+from shelfcast.operators.cleaning import drop_extremes, parse_dates
 from shelfcast.operators.enrichment import (
+    CatalogMatch,
     attach_category,
     calendar_month_totals,
     calendar_parts,
+    dated_sales,
     enrich_sales,
-    has_ordinary_price,
+    item_totals,
 )
 from shelfcast.operators.quantiles import value_counts
-from shelfcast.plans.inputs import read_dated_sales, read_report_sales
+from shelfcast.plans.inputs import read_report_sales
+from shelfcast.plans.preparation import enrich_daily_sales
 from shelfcast.sources.dataset import RetailData
+from shelfcast.sources.outputs import Table
 from shelfcast.sources.workspace import materialize
 
 DAILY_MEASURES = [DATE, "day", BLOCK, SHOP, ITEM, CATEGORY, PRICE, UNITS]
@@ -25,56 +29,75 @@ CORRELATED_COLUMNS = [MONTH_UNITS, SHOP, ITEM, CATEGORY, PRICE, BLOCK]
 
 def missing_cell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the columns of the enriched sales with their types and missing cells."""
+    data = RetailData(spark, data_dir)
+    patterns = attach_category(profiling.missing_patterns(parse_dates(data.sales), ITEM), data.items)
     # The monthly total cannot be missing, so a constant takes its place and spares the join.
-    return profiling.missing_cells(read_dated_sales(spark, data_dir).withColumn(MONTH_UNITS, F.lit(0.0)))
+    return profiling.missing_cells(calendar_parts(patterns).withColumn(MONTH_UNITS, F.lit(0.0)), weight="n_rows")
 
 
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact extremes, quartiles and mean of each numeric and date column of the enriched sales."""
-    dated = read_dated_sales(spark, data_dir)
-    daily = profiling.column_value_counts(dated, DAILY_MEASURES)
-    # Weighing each monthly total by its rows equals putting it on each of them.
-    monthly = profiling.column_value_counts(calendar_month_totals(dated), [MONTH_UNITS], weight="n_rows")
+    data = RetailData(spark, data_dir)
+    known = CatalogMatch.of(data.sales, data.items).known_only(data.sales)
+    daily = profiling.column_value_counts(dated_sales(known), [DATE, "day", BLOCK, PRICE, UNITS])
+    # Weighing a pair's month by its rows equals putting its values on each of them.
+    totals = calendar_month_totals(data.sales, data.items)
+    monthly = profiling.column_value_counts(totals, [*PAIR, CATEGORY, MONTH_UNITS], weight="n_rows")
     return profiling.summarize_counts(daily.unionByName(monthly), [*DAILY_MEASURES, MONTH_UNITS])
 
 
 def calendar_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the years, months and weekdays that occur, with their codes and numbers of rows."""
     data = RetailData(spark, data_dir)
-    spellings = attach_category(data.sales, data.items).groupBy(DATE).count()
-    return profiling.level_counts(calendar_parts(parse_dates(spellings)), CALENDAR_FACTORS, weight="count")
+    known = CatalogMatch.of(data.sales, data.items).measures_by(data.sales, [DATE])
+    spellings = known.groupBy(DATE).agg(F.sum("n_rows").alias("count"))
+    return profiling.level_counts(dated_sales(spellings), CALENDAR_FACTORS, weight="count")
 
 
 def distinct_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count exactly the shops, items, categories, pairs and pair-months in the trimmed sales."""
-    return profiling.entity_counts(read_report_sales(spark, data_dir))
+    return profiling.entity_counts(read_report_sales(spark, data_dir, [*PAIR, CATEGORY, BLOCK]))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate ids, price, block and monthly units. The totals are taken before prices are trimmed."""
     data = RetailData(spark, data_dir)
-    trimmed = enrich_sales(data.sales, data.items).where(has_ordinary_price(data.sales, data.items))
+    trimmed = enrich_sales(data.sales, data.items).where(CatalogMatch.of(data.sales, data.items).has_ordinary_price)
     return profiling.correlation_matrix(trimmed, CORRELATED_COLUMNS)
 
 
 def price_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the density curve of prices before and after the extreme ones are removed."""
-    return profiling.density_before_and_after_trimming(read_dated_sales(spark, data_dir), PRICE)
+    data = RetailData(spark, data_dir)
+    return profiling.density_before_and_after_trimming(item_totals(data.sales, data.items, [PRICE]), PRICE, "n_rows")
 
 
 def monthly_units_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the density curve of the pairs' monthly units, each month weighing as much as it has rows."""
-    counts = value_counts(calendar_month_totals(read_dated_sales(spark, data_dir)), MONTH_UNITS, weight="n_rows")
+    data = RetailData(spark, data_dir)
+    counts = value_counts(calendar_month_totals(data.sales, data.items), MONTH_UNITS, weight="n_rows")
     return profiling.density_curve(materialize(counts, "value-counts"))
 
 
 def distribution_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how skewed and peaked prices and monthly units are, before and after trimming."""
     data = RetailData(spark, data_dir)
-    stages = {"all": F.lit(True), "trimmed": has_ordinary_price(data.sales, data.items)}
+    stages = {"all": F.lit(True), "trimmed": CatalogMatch.of(data.sales, data.items).has_ordinary_price}
     return profiling.distribution_shape(enrich_sales(data.sales, data.items), [PRICE, MONTH_UNITS], stages)
 
 
+def sales_variance_by_factor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, enriched: str | None = None
+) -> DataFrame:
+    """Measure how much of the variance of monthly units each categorical column of the trimmed sales explains.
+
+    Writes ``enriched_sales`` first, unless ``enriched`` is the location of that table. Then nothing else is read.
+    """
+    rows = Table(spark, enriched).read() if enriched else enrich_daily_sales(spark, data_dir, output_dir)
+    return profiling.variance_by_factor(drop_extremes(rows), MONTH_UNITS, [*PAIR, CATEGORY, *CALENDAR_FACTORS])
+
+
 def series_sparsity_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many pairs have how few months of sales, which limits what a model per pair can learn."""
-    return reports.sparsity_census(read_report_sales(spark, data_dir), RetailData(spark, data_dir).requests)
+    sales = read_report_sales(spark, data_dir, [*PAIR, BLOCK])
+    return reports.sparsity_census(sales, RetailData(spark, data_dir).requests)

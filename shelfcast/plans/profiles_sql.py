@@ -110,3 +110,20 @@ SELECT n_months, count(*) AS n_pairs, count(pairs.shop_id) AS n_requested, avg(s
        sum(units) AS units, count(*) / (SELECT count(*) FROM active) AS pair_share
 FROM active LEFT JOIN pairs ON active.shop_id = pairs.shop_id AND active.item_id = pairs.item_id GROUP BY 1
 """
+
+
+def _variance_by(factor: str) -> str:
+    return f"""
+SELECT '{factor}' AS factor, count(*) AS n_levels, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_rows,
+       coalesce(sum(n * (mean - (SELECT avg(y) FROM kept)) ^ 2), 0) AS between_ss
+FROM (SELECT count(*) AS n, avg(y) AS mean FROM kept GROUP BY {factor})
+"""
+
+
+_FACTORS = ("shop_id", "item_id", "item_category_id", "year", "month", "weekday")
+
+SALES_VARIANCE_BY_FACTOR = f"""
+WITH {ENRICHED}, kept AS (SELECT *, item_cnt_month AS y FROM enriched WHERE {INSIDE_EXTREMES})
+SELECT *, between_ss / (SELECT CASE WHEN min(y) < max(y) THEN var_pop(y) * count(*) END FROM kept) AS explained_share
+FROM ({"UNION ALL".join(map(_variance_by, _FACTORS))})
+"""

@@ -1,82 +1,98 @@
 """Sales reports.
 
 They cover the sales of catalog items, less those at the overall lowest and highest price. Repeated rows
-all count, returns subtract and null units count 0.
+all count, returns subtract and null units count 0. Given ``enriched``, the location of a table that
+``enrich_daily_sales`` wrote, a report reads that instead of the raw tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.domain import BLOCK, CATEGORY, DATE, MONTH_UNITS, PAIR, PRICE, UNITS
+from shelfcast.domain import BLOCK, CATEGORY, DATE, LAST_BLOCK, MONTH_UNITS, PAIR, PRICE, SHOP, UNITS
 from shelfcast.operators import profiling, reports
-from shelfcast.operators.cleaning import drop_extremes, parse_dates
+from shelfcast.operators.cleaning import drop_extremes, parse_dates, slice_blocks
+from shelfcast.operators.enrichment import report_measures
 from shelfcast.operators.ordering import head_rows
 from shelfcast.operators.quantiles import value_counts
 from shelfcast.plans.inputs import read_report_sales
-from shelfcast.plans.preparation import enrich_daily_sales
+from shelfcast.plans.preparation import dense_monthly_panel, enrich_daily_sales
 from shelfcast.plans.profiles import CALENDAR_FACTORS, CORRELATED_COLUMNS, DAILY_MEASURES
 from shelfcast.session import run_together
-from shelfcast.sources.outputs import OutputFolder
+from shelfcast.sources.dataset import RetailData
+from shelfcast.sources.outputs import OutputFolder, Table
 from shelfcast.sources.workspace import materialize
 
 
-def monthly_pair_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def monthly_pair_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, enriched: str | None = None
+) -> DataFrame:
     """Write ``monthly_pair_sales``, the units and top price per pair and month, and a six-row preview."""
-    out = OutputFolder(spark, output_dir)
-    monthly = out.save("monthly_pair_sales", reports.monthly_pair_sales(read_report_sales(spark, data_dir)))
+    out, sales = OutputFolder(spark, output_dir), read_report_sales(spark, data_dir, [*PAIR, BLOCK], enriched)
+    monthly = out.save("monthly_pair_sales", reports.monthly_pair_sales(sales))
     out.save("monthly_pair_sales_preview", head_rows(monthly, [*PAIR, BLOCK]))
     return monthly
 
 
-def units_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+def units_by_shop(spark: SparkSession, data_dir: str, *, enriched: str | None = None) -> DataFrame:
     """Rank the shops by units sold over the whole history."""
-    return reports.units_by_shop(read_report_sales(spark, data_dir))
+    return reports.units_by_shop(read_report_sales(spark, data_dir, [SHOP], enriched))
 
 
-def assortment_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+def assortment_by_shop(spark: SparkSession, data_dir: str, *, enriched: str | None = None) -> DataFrame:
     """Rank the shops by how many different items and categories they have sold."""
-    return reports.assortment_by_shop(read_report_sales(spark, data_dir))
+    return reports.assortment_by_shop(read_report_sales(spark, data_dir, [*PAIR, CATEGORY], enriched))
 
 
-def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_category(spark: SparkSession, data_dir: str, *, enriched: str | None = None) -> DataFrame:
     """Rank the categories by revenue, net of returns."""
-    return reports.revenue_by_category(read_report_sales(spark, data_dir))
+    return reports.revenue_by_category(read_report_sales(spark, data_dir, [CATEGORY], enriched))
 
 
-def units_by_month_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def units_by_month_day(spark: SparkSession, data_dir: str, *, enriched: str | None = None) -> DataFrame:
     """Show the units sold on each day of the year, with the years pooled."""
-    return reports.units_by_month_day(_read_days(spark, data_dir))
+    return reports.units_by_month_day(_read_days(spark, data_dir, enriched))
 
 
-def units_by_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def units_by_year_month(spark: SparkSession, data_dir: str, *, enriched: str | None = None) -> DataFrame:
     """Show the units sold in each calendar month, by date of sale, beside the year's total."""
-    return reports.units_by_year_month(_read_days(spark, data_dir))
+    return reports.units_by_year_month(_read_days(spark, data_dir, enriched))
 
 
-def units_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def units_by_weekday(spark: SparkSession, data_dir: str, *, enriched: str | None = None) -> DataFrame:
     """Rank the days of the week by units sold."""
-    return reports.units_by_weekday(_read_days(spark, data_dir))
+    return reports.units_by_weekday(_read_days(spark, data_dir, enriched))
 
 
-def _read_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def _read_days(spark: SparkSession, data_dir: str, enriched: str | None) -> DataFrame:
     """Sums are taken per spelling of a date first, so each spelling is parsed once and not on every row."""
-    spellings = read_report_sales(spark, data_dir).groupBy(DATE).agg(F.sum(UNITS).alias(UNITS))
-    return reports.units_by_day(parse_dates(spellings))
+    spellings = read_report_sales(spark, data_dir, [DATE], enriched).groupBy(DATE).agg(F.sum(UNITS).alias(UNITS))
+    return reports.units_by_day(spellings if enriched else parse_dates(spellings))
 
 
-def best_item_per_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_item_per_shop(spark: SparkSession, data_dir: str, *, enriched: str | None = None) -> DataFrame:
     """Find each shop's best-selling item, keeping all ties."""
-    return reports.best_item_per_shop(read_report_sales(spark, data_dir))
+    return reports.best_item_per_shop(read_report_sales(spark, data_dir, PAIR, enriched))
 
 
-def best_category_per_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_category_per_shop(spark: SparkSession, data_dir: str, *, enriched: str | None = None) -> DataFrame:
     """Find each shop's best-selling category, keeping all ties."""
-    return reports.best_category_per_shop(read_report_sales(spark, data_dir))
+    return reports.best_category_per_shop(read_report_sales(spark, data_dir, [SHOP, CATEGORY], enriched))
 
 
-def assortment_sales_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def assortment_sales_correlation(spark: SparkSession, data_dir: str, *, enriched: str | None = None) -> DataFrame:
     """Test whether shops that carry more items sell more units, month by month and overall."""
-    return reports.assortment_sales_correlation(read_report_sales(spark, data_dir))
+    return reports.assortment_sales_correlation(read_report_sales(spark, data_dir, [*PAIR, BLOCK], enriched))
+
+
+def item_life_cycle(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, panel: str | None = None
+) -> DataFrame:
+    """Show how each category's requested items sell in every month after their launch.
+
+    Writes the ``monthly_panel`` first, unless ``panel`` is the location of one. Then only the catalog is read.
+    """
+    months = Table(spark, panel).read() if panel else dense_monthly_panel(spark, data_dir, output_dir)
+    return reports.life_cycle(slice_blocks(months, 0, LAST_BLOCK), RetailData(spark, data_dir).items)
 
 
 def exploratory_sales_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -88,7 +104,7 @@ def exploratory_sales_report(spark: SparkSession, data_dir: str, output_dir: str
     """
     out = OutputFolder(spark, output_dir)
     enriched = enrich_daily_sales(spark, data_dir, out.path)
-    trimmed = drop_extremes(enriched).fillna(0, [UNITS])
+    trimmed = report_measures(drop_extremes(enriched))
     days, pairs = run_together(
         spark,
         [

@@ -1,6 +1,6 @@
 """The results of the sales reports, stated in DuckDB SQL."""
 
-from shelfcast.plans.inputs_sql import TRIMMED, correlation
+from shelfcast.plans.inputs_sql import PANEL, TRIMMED, correlation
 
 
 def _rank(measure: str) -> str:
@@ -87,3 +87,16 @@ SELECT finding,
        subject_id, value
 FROM findings QUALIFY position <= 5
 """
+
+ITEM_LIFE_CYCLE = f"""
+WITH {PANEL},
+launches AS (SELECT item_id, min(date_block_num) AS launch FROM panel WHERE n_rows > 0 GROUP BY item_id),
+aged AS (
+    SELECT *, date_block_num - launch AS age,
+           first(units) OVER (PARTITION BY shop_id, item_id ORDER BY date_block_num) AS launch_units
+    FROM panel JOIN launches USING (item_id) WHERE launch > 0 AND date_block_num BETWEEN launch AND 33)
+SELECT item_category_id, age, count(DISTINCT item_id) AS n_items, count(*) AS n_pairs, avg(units) AS mean_units,
+       avg(CAST(n_rows > 0 AS INT)) AS selling_share,
+       CASE WHEN sum(launch_units) > 0 THEN sum(units) / sum(launch_units) END AS launch_ratio
+FROM aged LEFT JOIN item_catalog USING (item_id) GROUP BY item_category_id, age
+"""

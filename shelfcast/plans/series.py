@@ -17,18 +17,22 @@ from shelfcast.sources.dataset import RetailData
 from shelfcast.sources.outputs import OutputFolder
 
 
+def _read_histories(spark: SparkSession, data_dir: str, keys: list[str], last: int) -> DataFrame:
+    return series.series_histories(read_report_sales(spark, data_dir, [*keys, BLOCK]), keys, last)
+
+
 def total_sales_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, target_month: int = FORECAST_BLOCK
 ) -> DataFrame:
     """Write ``total_forecast``: the chain's monthly units with trend, season, interval and next month."""
-    history = series.series_histories(read_report_sales(spark, data_dir), last=target_month - 1)
+    history = _read_histories(spark, data_dir, [], target_month - 1)
     forecast = additive.forecast_series(history, 0, target_month - 1)
     return OutputFolder(spark, output_dir).save("total_forecast", forecast)
 
 
 def shop_series_forecast(spark: SparkSession, data_dir: str, *, target_month: int = FORECAST_BLOCK) -> DataFrame:
     """Fit trend and season to each shop's units from its first month on, and forecast the next month."""
-    histories = series.series_histories(read_report_sales(spark, data_dir), [SHOP], target_month - 1)
+    histories = _read_histories(spark, data_dir, [SHOP], target_month - 1)
     return additive.forecast_series(histories, first_block(), target_month - 1)
 
 
@@ -40,7 +44,7 @@ def shop_forecast_backtest(
     Per month: the number of shops, the bias, the RMSE beside that of repeating the month before, and the
     share of shops whose units fell inside the 80% interval.
     """
-    histories = series.series_histories(read_report_sales(spark, data_dir), [SHOP], target_month)
+    histories = _read_histories(spark, data_dir, [SHOP], target_month)
     replayed = additive.backtest(histories, range(target_month - months + 1, target_month + 1))
     y = F.col("y")
     return replayed.groupBy(TARGET).agg(
@@ -54,7 +58,7 @@ def shop_forecast_backtest(
 
 def shop_trend_changes(spark: SparkSession, data_dir: str, *, target_month: int = FORECAST_BLOCK) -> DataFrame:
     """List the months in which each shop's fitted trend bends, with the slopes before and after."""
-    histories = series.series_histories(read_report_sales(spark, data_dir), [SHOP], target_month - 1)
+    histories = _read_histories(spark, data_dir, [SHOP], target_month - 1)
     return additive.trend_changes(histories, target_month - 1)
 
 
@@ -66,7 +70,7 @@ def pair_series_forecast(
     Writes ``pair_forecasts``, and ``pair_forecast_sums`` per shop and for the chain.
     """
     out, requests = OutputFolder(spark, output_dir), RetailData(spark, data_dir).requests
-    histories = series.requested_series(read_report_sales(spark, data_dir), requests, target_month - 1)
+    histories = series.requested_series(read_report_sales(spark, data_dir, [*PAIR, BLOCK]), requests, target_month - 1)
     forecasts = out.save("pair_forecasts", additive.forecast_next_month(histories, target_month - 1))
     sums = hierarchy_rollup(forecasts, PAIR, ["yhat", MONTH_UNITS]).where("level < 2")
     out.save("pair_forecast_sums", sums.select("level", SHOP, "yhat", MONTH_UNITS))
@@ -75,7 +79,7 @@ def pair_series_forecast(
 
 def pair_series_frame(spark: SparkSession, data_dir: str, *, target_month: int = FORECAST_BLOCK) -> DataFrame:
     """Turn each pair's sales into a gap-free dated series that ends with the month after its last sale."""
-    histories = series.series_histories(read_report_sales(spark, data_dir), PAIR, target_month - 1)
+    histories = _read_histories(spark, data_dir, PAIR, target_month - 1)
     return series.future_frame(histories, first_block(), last_block()).select(*PAIR, "ds", "y", "is_future")
 
 
@@ -83,11 +87,11 @@ def category_seasonal_decomposition(
     spark: SparkSession, data_dir: str, *, target_month: int = FORECAST_BLOCK
 ) -> DataFrame:
     """Split each category's monthly units into a straight trend and a month effect, and extend both."""
-    histories = series.series_histories(read_report_sales(spark, data_dir), [CATEGORY], target_month - 1)
+    histories = _read_histories(spark, data_dir, [CATEGORY], target_month - 1)
     parts = series.seasonal_decomposition(series.future_frame(histories, 0, target_month - 1), [CATEGORY])
     return parts.select(CATEGORY, BLOCK, "y", "trend", "seasonal", "yhat")
 
 
 def shop_category_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build monthly units, revenue and item counts for shops crossed with categories, with all subtotals."""
-    return series.shop_category_series(read_report_sales(spark, data_dir))
+    return series.shop_category_series(read_report_sales(spark, data_dir, [*PAIR, CATEGORY, BLOCK]))
