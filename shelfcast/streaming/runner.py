@@ -7,6 +7,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources.outputs import Table
+from shelfcast.sources.workspace import scratch_path
 
 # No report is ever too late, so state is never evicted and has to be able to outgrow the heap.
 STATE_SETTINGS = {
@@ -36,19 +37,19 @@ def catch_up(stream: DataFrame, table: Table, apply_batch: Callable[[DataFrame,
     """Hand each new micro-batch and its number to ``apply_batch``, and return when none is left.
 
     Progress is kept beside ``table``. After a stop the unfinished batch is offered again, so
-    ``apply_batch`` must be safe to repeat.
+    ``apply_batch`` must be safe to repeat. It gets the batch as a stored table of the caller's session.
+    That is the place for joins: unlike in a stream, Spark knows the sizes there and can split hot keys.
     """
+    spark = stream.sparkSession
 
-    def apply_cached(batch: DataFrame, number: int) -> None:
+    def apply_stored(batch: DataFrame, number: int) -> None:
         # Computing the batch commits the stream's state, which must happen even if its rows are not needed.
-        batch.persist().count()
-        try:
-            apply_batch(batch, number)
-        finally:
-            batch.unpersist()
-
-    writer = stream.writeStream.outputMode(mode).foreachBatch(apply_cached).trigger(availableNow=True)
-    with _starting, _state_on_disk(stream.sparkSession):
+        path = scratch_path(spark, "batch")
+        batch.write.parquet(path)
+        apply_batch(spark.read.schema(batch.schema).parquet(path), number)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(apply_stored).trigger(availableNow=True)
+    with _starting, _state_on_disk(spark):
         query = writer.option("checkpointLocation", f"{table.path}/_progress").start()
     query.awaitTermination()
 
