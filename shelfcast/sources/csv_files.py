@@ -1,13 +1,15 @@
 """Headed UTF-8 CSV files in which quotes are doubled inside quoted fields."""
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from shelfcast.domain import MONTH_UNITS, REQUEST
+from shelfcast.domain import BLOCK, CATEGORY, DATE, ITEM, MONTH_UNITS, PRICE, REQUEST, SHOP, UNITS
+from shelfcast.sources import files
 from shelfcast.sources.outputs import Output
 from shelfcast.sources.workspace import materialize
 
@@ -22,53 +24,83 @@ DIALECT = {
 SUBMISSION_SCHEMA = "ID bigint, item_cnt_month double"
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str | StructType | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read a CSV file or folder, inferring the types unless a schema is declared.
 
-    Reading fails on a malformed record and on any file whose header differs from the schema.
+    Reading fails on a malformed record and on any file whose header differs from the schema. ``multi_line``
+    allows line breaks in quoted fields, at the price that a file cannot be split among tasks.
     """
     reader = spark.read.options(
-        **DIALECT,
-        mode="FAILFAST",
-        enforceSchema=False,
-        inferSchema=schema is None,
-        multiLine=_has_quoted_line_breaks(spark, path),
+        **DIALECT, mode="FAILFAST", enforceSchema=False, inferSchema=schema is None, multiLine=multi_line
     )
     return reader.csv(path, schema=schema)
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Files read in multi-line mode cannot be split among tasks, so find out whether it is needed."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-
-
 @dataclass(frozen=True)
 class CsvLayout:
-    """How a table is delivered: its file or folder, and its header if that is not the table's own.
+    """How a table is delivered: its file or folder, its header, and whether fields may hold line breaks.
 
-    ``header`` maps the file's column names, in the file's order, to those of the table.
+    ``header`` maps the file's column names, in the file's order, to those of the table, if they differ.
     """
 
     file_name: str
     header: Mapping[str, str] | None = None
+    multi_line: bool = False
 
     def read(self, spark: SparkSession, folder: str, schema: str) -> DataFrame:
         """Read the delivery as a table with the given schema."""
         declared = StructType.fromDDL(schema)
         header = self.header or {name: name for name in declared.names}
         delivered = StructType([StructField(name, declared[column].dataType) for name, column in header.items()])
-        return read_csv(spark, f"{folder}/{self.file_name}", delivered).toDF(*header.values()).select(declared.names)
+        rows = read_csv(spark, f"{folder}/{self.file_name}", delivered, self.multi_line)
+        return rows.toDF(*header.values()).select(declared.names)
+
+
+def _same_names(*columns: str) -> dict[str, str]:
+    return {name: name for name in columns}
+
+
+# The six files under the names and headers with which they are usually delivered. Only names hold line breaks.
+DELIVERY_LAYOUTS = {
+    "daily_sales": CsvLayout("sales_train.csv", {"date": DATE, **_same_names(BLOCK, SHOP, ITEM, PRICE, UNITS)}),
+    "forecast_requests": CsvLayout("test.csv", {"ID": REQUEST, **_same_names(SHOP, ITEM)}),
+    "item_catalog": CsvLayout("items.csv", _same_names("item_name", ITEM, CATEGORY), multi_line=True),
+    "item_categories": CsvLayout("item_categories.csv", _same_names("item_category_name", CATEGORY), multi_line=True),
+    "shops": CsvLayout("shops.csv", _same_names("shop_name", SHOP), multi_line=True),
+    "submission_template": CsvLayout("sample_submission.csv", {"ID": REQUEST, **_same_names(MONTH_UNITS)}),
+}
+# The same files under the tables' own names and headers.
+TABLE_LAYOUTS = {name: CsvLayout(f"{name}.csv", None, usual.multi_line) for name, usual in DELIVERY_LAYOUTS.items()}
+
+
+def read_layouts(spark: SparkSession, path: str) -> dict[str, CsvLayout]:
+    """Read a JSON file that gives, by table, the fields of ``CsvLayout`` that differ from the usual delivery."""
+    changes = json.loads(files.read_text(spark, path))
+    if unknown := changes.keys() - DELIVERY_LAYOUTS.keys():
+        raise ValueError(f"{path} names unknown tables: {', '.join(sorted(unknown))}")
+    return {name: replace(usual, **changes.get(name, {})) for name, usual in DELIVERY_LAYOUTS.items()}
+
+
+def _relative_path(spark: SparkSession, folder: str) -> Column:
+    """The path of a row's file from within a folder, or its name if the file itself was given."""
+    depth = files.full_path(spark, folder).split("://")[-1].count("/")
+    below = F.regexp_extract("_metadata.file_path", rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.+)", 1)
+    decoded = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.nullif(decoded, F.lit("")), "_metadata.file_name")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as one row per line: ``line_id``, ``file_name``, ``line_no`` from 1 and ``line_text``.
 
-    A large file is read in pieces, each of which counts on from the pieces before it. The id is a hash
-    of file name and line number, so a line keeps it from one read to the next.
+    A file in a subfolder has that in its name. A large file is read in pieces, each of which counts on from
+    the pieces before it. The id is a hash of file name and line number, so a line keeps it from one read to
+    the next.
     """
-    text = spark.read.text(path, lineSep="\n").select(
-        "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("serial"), "value"
+    serial = F.monotonically_increasing_id().alias("serial")
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        _relative_path(spark, path).alias("file_name"), "_metadata.file_block_start", serial, "value"
     )
     lines, piece = materialize(text, "text-lines"), ["file_name", "file_block_start"]
     earlier_lines = F.sum("size").over(Window.partitionBy("file_name").orderBy("file_block_start")) - F.col("size")
