@@ -8,7 +8,7 @@ import pytest
 from shelfcast.operators import sketches
 from shelfcast.plans import estimates
 from shelfcast.sources.workspace import small_frame
-from tests.support import sample_dir, settings, sql_frame
+from tests.support import sample_dir, sql_frame
 
 
 @pytest.fixture(scope="module", params=["odd rows", "larger sample"])
@@ -80,10 +80,9 @@ def test_best_sellers(spark, data, sales):
     assert_are_best_sellers(estimates.approx_best_sellers(spark, data), sales)
 
 
-def test_a_best_seller_is_found_although_most_chunks_leave_it_out(spark):
+def test_a_best_seller_is_found_although_it_is_rare_in_most_of_the_input(spark):
     rows = [(1, 0, 30.0), (1, 5, None), (1, 5, -9.0)]
     for chunk in range(3):
         rows += [(1, 0, 1.0), *((1, 1000 * chunk + item, 1.0) for item in range(1, 1000))]
-    sales = small_frame(spark, rows, "shop_id bigint, item_id bigint, item_cnt_day double").coalesce(1)
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}):
-        assert_are_best_sellers(sketches.heavy_sellers(sales, chunk_rows=1000), sales.toPandas())
+    sales = small_frame(spark, rows, "shop_id bigint, item_id bigint, item_cnt_day double")
+    assert_are_best_sellers(sketches.heavy_sellers(sales), sales.toPandas())

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from shelfcast.functions import dates, history, numeric
 from shelfcast.functions.statistics import pearson, r_squared, rmse, sample_sd
 from shelfcast.operators import cleaning, columns
+from shelfcast.session import temporary_settings
 from shelfcast.sources.workspace import small_frame
 from tests.odd_rows import DATES
-from tests.support import rows_of, settings
+from tests.support import rows_of
 
 
 def evaluate(spark, expression, values, data_type="double"):
@@ -23,7 +24,7 @@ def evaluate(spark, expression, values, data_type="double"):
 
 @pytest.mark.parametrize("policy", ["CORRECTED", "LEGACY", "EXCEPTION"])
 def test_only_real_day_first_dates_are_parsed(spark, policy):
-    with settings(spark, {"spark.sql.legacy.timeParserPolicy": policy}):
+    with temporary_settings(spark, {"spark.sql.legacy.timeParserPolicy": policy}):
         parsed = dict(zip(DATES, evaluate(spark, dates.parse_day, DATES, "string"), strict=True))
     assert {text: day for text, day in parsed.items() if day} == {
         "5.1.2013": date(2013, 1, 5),

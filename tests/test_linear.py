@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from shelfcast.models.linear import fit_linear
-from shelfcast.plans import linear, linear_sql, reports_sql
+from shelfcast.plans import linear, reports_sql
 from shelfcast.sources.workspace import small_frame
 from tests.support import sql_frame
 
@@ -55,10 +55,23 @@ def assert_same_coefficients(table, expected):
     assert set(found.box_cox_lambda) == {expected.power}
 
 
+def spread_of(monthly, power):
+    x = monthly[monthly.item_sold > -30].sort_values(KEYS).item_sold.to_numpy() + 30
+    twos = x[len(x) % 2 :].reshape(-1, 2)
+    ratios = twos.std(axis=1, ddof=1) / twos.mean(axis=1) ** (1 - power)
+    return ratios.std(ddof=1) / ratios.mean()
+
+
 @pytest.fixture(scope="module")
 def expected(sample):
-    search = sql_frame(linear_sql.BOX_COX_LAMBDA_SEARCH, sample)
-    return BruteForce(sql_frame(reports_sql.MONTHLY_PAIR_SALES, sample), search[search.is_best].box_cox_lambda.item())
+    monthly = sql_frame(reports_sql.MONTHLY_PAIR_SALES, sample)
+    return BruteForce(monthly, min(np.arange(-100, 201) / 100, key=lambda power: spread_of(monthly, power)))
+
+
+def test_the_search_rates_every_power(spark, sample, expected):
+    found = linear.box_cox_lambda_search(spark, sample).toPandas()
+    np.testing.assert_allclose(found.cv, [spread_of(expected.rows, power) for power in found.box_cox_lambda])
+    assert found[found.is_best].box_cox_lambda.item() == expected.power
 
 
 def test_coefficients(spark, sample, out, expected):

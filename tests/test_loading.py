@@ -1,16 +1,19 @@
 """Loading whole CSV data sets, and raw files line by line."""
 
 import csv
+import json
 from pathlib import Path
 
 import pytest
 
+from shelfcast import cli
 from shelfcast.plans import loading, loading_sql, reports
+from shelfcast.session import temporary_settings
 from shelfcast.sources.csv_files import CsvLayout, read_csv, read_lines, write_csv
 from shelfcast.sources.dataset import RetailData
 from shelfcast.sources.schemas import SCHEMAS
 from shelfcast.sources.workspace import small_frame
-from tests.support import add_rows, assert_matches_sql, make_dataset, rows_of, sale, settings, stopped_at
+from tests.support import add_rows, assert_matches_sql, make_dataset, rows_of, sale, stopped_at
 
 # Names made up to hold everything that CSV finds hard.
 NAMES = [
@@ -83,12 +86,52 @@ def test_a_delivery_may_have_its_own_file_name_and_header(spark, tmp_path, out):
     assert rows_of(RetailData(spark, out.path).requests) == [(10, 20, 30)]
 
 
+def test_the_command_line_imports_the_usual_files_and_takes_a_layout(spark, tmp_path, out, monkeypatch, capsys):
+    delivery = {
+        "sales_train.csv": "date,date_block_num,shop_id,item_id,item_price,item_cnt_day\n2.1.2013,0,20,30,9.5,2\n",
+        "wanted.csv": "item_id,Nr,shop_id\n30,10,20\n",
+        "sample_submission.csv": "ID,item_cnt_month\n10,0.5\n",
+        "items.csv": 'item_name,item_id,item_category_id\n"big\nkite",30,4\n',
+        "item_categories.csv": "item_category_name,item_category_id\ntoys,4\n",
+        "shops.csv": "shop_name,shop_id\nnorth,20\n",
+    }
+    for name, text in delivery.items():
+        (tmp_path / name).write_text(text)
+    header = {"item_id": "item_id", "Nr": "request_id", "shop_id": "shop_id"}
+    layout = tmp_path / "layout.json"
+    layout.write_text(json.dumps({"forecast_requests": {"file_name": "wanted.csv", "header": header}}))
+    monkeypatch.setattr(cli, "start_session", lambda: spark)
+    command = ["import_file_delivery", "--input", str(tmp_path), "--output", out.path]
+    with pytest.raises(FileNotFoundError, match="test.csv"):
+        cli.main(command)
+
+    cli.main([*command, "--layout", str(layout)])
+    assert "|10|20|30|north|big\\nkite|4|toys|1|1|2.0|9.5|2013-01-02|" in capsys.readouterr().out.replace(" ", "")
+    assert rows_of(RetailData(spark, out.path).items) == [(30, "big\nkite", 4)]
+
+
+def test_a_grown_file_loses_no_line_and_namesakes_in_two_folders_both_load(spark, tmp_path, out):
+    paths = [tmp_path / "sales_csv" / folder / "sales.csv" for folder in ("shop=1", "shop 2+3")]
+    for path in paths:
+        path.parent.mkdir(parents=True)
+        path.write_text("header\n1.1.2013,0,1,1,2.5,1\n")
+
+    def load():
+        return rows_of(loading.ingest_sales_files(spark, str(tmp_path), out.path).select("file_name", "item_id"))
+
+    first = load()
+    assert first == [("shop 2+3/sales.csv", 1), ("shop=1/sales.csv", 1)]
+    # The last line is corrupted on purpose.
+    paths[0].write_text(paths[0].read_text() + "2.1.2013,0,1,2,2.5,1\nbroken\n")
+    assert load() == load() == [*first, ("shop=1/sales.csv", 2), ("shop=1/sales.csv", None)]
+
+
 def test_raw_files_become_numbered_lines_however_they_are_split(spark, tmp_path):
     texts = {"a.csv": ["header", *(f"1.1.2013,0,1,{item},2.5,1\r" for item in range(500))], "b.csv": ["header", ""]}
     (tmp_path / "sales_csv").mkdir()
     for name, lines in texts.items():
         (tmp_path / "sales_csv" / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
         found = rows_of(read_lines(spark, f"{tmp_path}/sales_csv").drop("line_id"))
     assert found == [(name, number, line) for name, lines in texts.items() for number, line in enumerate(lines, 1)]
     assert loading.ingest_sales_files(spark, str(tmp_path)).where("accepted").count() == 500
@@ -97,7 +140,8 @@ def test_raw_files_become_numbered_lines_however_they_are_split(spark, tmp_path)
 def test_text_survives_a_round_trip_but_empty_text_becomes_null(spark, tmp_path):
     schema = "name string, id int"
     write_csv(small_frame(spark, [(name, i) for i, name in enumerate([*NAMES, ""])], schema), f"{tmp_path}/t")
-    assert [row.name for row in read_csv(spark, f"{tmp_path}/t", schema).orderBy("id").collect()] == [*NAMES, None]
+    table = read_csv(spark, f"{tmp_path}/t", schema, multi_line=True)
+    assert [row.name for row in table.orderBy("id").collect()] == [*NAMES, None]
 
 
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
@@ -109,7 +153,7 @@ def test_types_are_inferred_without_a_schema(spark, tmp_path):
 
 def test_a_large_file_is_split_among_tasks(spark, tmp_path):
     (tmp_path / "t.csv").write_text("name,id\n" + '"a, b",1\n' * 1000)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         table = read_csv(spark, f"{tmp_path}/t.csv", "name string, id int")
         assert table.rdd.getNumPartitions() > 1
         assert rows_of(table) == [("a, b", 1)] * 1000

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import ordering, quantiles
 from shelfcast.plans.preparation import sorted_sales_history
+from shelfcast.session import temporary_settings
 from shelfcast.sources.workspace import small_frame
-from tests.support import make_dataset, rows_of, sale, settings
+from tests.support import make_dataset, rows_of, sale
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -26,7 +27,7 @@ def test_quartiles_equal_numpy(spark, monkeypatch, values_per_task):
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values.tolist(), None]]
     counts = quantiles.value_counts(small_frame(spark, rows, "key string, x double"), "x", ["key"])
-    with settings(spark, KEEP_PARTITIONS):
+    with temporary_settings(spark, KEEP_PARTITIONS):
         found = {row.key: row for row in quantiles.describe(counts, ["key"]).collect()}
 
     for key, values in groups.items():
@@ -40,7 +41,7 @@ def test_quartiles_equal_numpy(spark, monkeypatch, values_per_task):
 
 def test_rows_are_numbered_across_partitions(spark):
     values = spark.range(0, 5000, 1, 5).select((F.col("id") * 7919 % 5000).alias("x"))
-    with settings(spark, KEEP_PARTITIONS):
+    with temporary_settings(spark, KEEP_PARTITIONS):
         numbered = ordering.number_rows(values, ["-x"])
     assert numbered.rdd.getNumPartitions() > 1
     assert list(map(tuple, numbered.collect())) == [(4999 - index, index + 1) for index in range(5000)]
@@ -49,7 +50,7 @@ def test_rows_are_numbered_across_partitions(spark):
 def test_sorted_files_are_in_name_order_and_copies_are_shared_out(spark, tmp_path, out):
     copies = [sale(0, 1, 1, 5.0, 1.0)] * 3000
     data = make_dataset(tmp_path, daily_sales=[*copies, *(sale(0, 1, item, 5.0, 1.0) for item in range(1000))])
-    with settings(spark, KEEP_PARTITIONS):
+    with temporary_settings(spark, KEEP_PARTITIONS):
         paths = sorted(sorted_sales_history(spark, data, out.path).inputFiles())
     parts = [pq.read_table(path)["position"].to_pylist() for path in paths]
     assert sum(parts, []) == list(range(1, 4001))

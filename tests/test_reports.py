@@ -1,9 +1,11 @@
 """What the report and export jobs write."""
 
+import shutil
 from pathlib import Path
 
-from shelfcast.plans import baselines, profiles_sql, reports, reports_sql
+from shelfcast.plans import baselines, preparation, profiles, profiles_sql, reports, reports_sql
 from tests.support import assert_matches_sql, make_dataset, sale, stopped_at
+from tests.test_sql_agreement import statement_of
 
 
 def test_the_exploration_writes_every_profile_and_report(spark, sample, out):
@@ -30,6 +32,17 @@ def test_the_exploration_writes_every_profile_and_report(spark, sample, out):
         assert_matches_sql(out.table(name).read(), statement, sample)
 
 
+def test_reports_run_from_stored_tables_without_the_raw_sales(spark, sample, tmp_path, out):
+    preparation.enrich_daily_sales(spark, sample, out.path)
+    preparation.dense_monthly_panel(spark, sample, out.path)
+    catalog_only = str(shutil.copytree(f"{sample}/item_catalog.parquet", tmp_path / "item_catalog.parquet").parent)
+    for job in (reports.revenue_by_category, reports.units_by_weekday, profiles.sales_variance_by_factor):
+        result = job(spark, catalog_only, enriched=f"{out.path}/enriched_sales")
+        assert_matches_sql(result, statement_of(job.__name__), sample)
+    result = reports.item_life_cycle(spark, catalog_only, panel=f"{out.path}/monthly_panel")
+    assert_matches_sql(result, reports_sql.ITEM_LIFE_CYCLE, sample)
+
+
 def test_the_monthly_preview_holds_the_first_six_rows(spark, sample, out):
     rows = reports.monthly_pair_sales(spark, sample, out.path).collect()
     rows.sort(key=lambda row: (row.shop_id, row.item_id, row.date_block_num))

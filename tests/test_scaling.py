@@ -3,14 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from shelfcast.operators import panel, quantiles
-from shelfcast.operators.enrichment import enrich_sales, report_sales
-from shelfcast.operators.reports import monthly_pair_sales
+from shelfcast.operators import enrichment, panel, quantiles
+from shelfcast.operators.enrichment import enrich_sales
+from shelfcast.operators.sketches import heavy_sellers
 from shelfcast.operators.snapshot import requested_lines
 from shelfcast.plans import baselines, features, features_sql, hierarchy, profiles, reports, series
+from shelfcast.plans.inputs import read_model_rows
+from shelfcast.session import temporary_settings
 from shelfcast.sources.dataset import RetailData
-from tests.support import add_rows, assert_matches_sql, make_dataset, rows_of, sale, settings
+from shelfcast.streaming import sales as streaming
+from tests.support import add_rows, assert_matches_sql, make_dataset, rows_of, sale
+from tests.test_sql_agreement import statement_of
 
 # No table counts as small, and a few kilobytes count as a hot partition.
 AS_IF_HUGE = {
@@ -19,6 +25,7 @@ AS_IF_HUGE = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
     "spark.sql.files.maxPartitionBytes": "1m",
     "spark.sql.shuffle.partitions": "32",
+    "spark.sql.maxMetadataStringLength": "2000",
 }
 
 
@@ -26,6 +33,19 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that are written as Parquet during a test."""
+    frames, parquet = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        frames.append(writer._df)
+        parquet(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return frames
+
+
 @pytest.fixture(scope="module")
 def hot_pair(spark, tmp_path_factory):
     """Half of all sales are of one pair in one month. Their values vary, since Spark measures compressed bytes."""
@@ -36,17 +56,65 @@ def hot_pair(spark, tmp_path_factory):
     return RetailData(spark, folder)
 
 
+def shuffles_raw_sales(df) -> bool:
+    """Whether any exchange is fed by a scan of the daily sales without an aggregation in between."""
+
+    def is_raw(node) -> bool:
+        children = [is_raw(node.children().apply(index)) for index in range(node.children().size())]
+        if "Exchange" in node.nodeName() and any(children):
+            found.append(node)
+        if not children:
+            return "daily_sales" in node.toString()
+        return any(children) and not re.search("Aggregate|Exchange", node.nodeName())
+
+    found = []
+    is_raw(df._jdf.queryExecution().executedPlan().initialPlan())
+    return bool(found)
+
+
+def test_the_one_join_of_daily_rows_splits_a_hot_key_when_nothing_can_be_broadcast(spark, hot_pair):
+    reported = hot_pair.sales.withColumn("report_id", F.lit(1))
+    for build, sales in [(enrich_sales, hot_pair.sales), (streaming.validate_reports, reported)]:
+        expected = rows_of(build(sales, hot_pair.items))
+        with temporary_settings(spark, AS_IF_HUGE):
+            result = build(sales, hot_pair.items)
+            assert rows_of(result) == expected and shuffles_raw_sales(result)
+        assert plan_of(result).count("skew=true") == 1
+
+
+@pytest.mark.parametrize("listed_items", [0, enrichment.MAX_LISTED_ITEMS])
 @pytest.mark.parametrize(
-    ("build", "joins"),
-    [(enrich_sales, 3), (lambda sales, items: monthly_pair_sales(report_sales(sales, items)), 1)],
-    ids=["enriched", "monthly"],
+    "job",
+    [reports.units_by_shop, reports.revenue_by_category, reports.units_by_year_month, profiles.calendar_level_counts],
+    ids=lambda job: job.__name__,
 )
-def test_joins_split_a_hot_key_when_nothing_can_be_broadcast(spark, hot_pair, build, joins):
-    expected = rows_of(build(hot_pair.sales, hot_pair.items))
-    with settings(spark, AS_IF_HUGE):
-        result = build(hot_pair.sales, hot_pair.items)
-        assert rows_of(result) == expected
-    assert plan_of(result).count("skew=true") == joins
+def test_reports_combine_the_sales_before_any_shuffle(spark, sample, monkeypatch, job, listed_items):
+    monkeypatch.setattr(enrichment, "MAX_LISTED_ITEMS", listed_items)
+    with temporary_settings(spark, AS_IF_HUGE):
+        result = job(spark, sample)
+        assert not shuffles_raw_sales(result)
+        assert_matches_sql(result, statement_of(job.__name__), sample)
+
+
+@pytest.mark.parametrize("job", [profiles.price_density, series.total_sales_forecast], ids=lambda job: job.__name__)
+def test_jobs_that_store_a_step_combine_the_sales_before_any_shuffle(spark, sample, written, job):
+    with temporary_settings(spark, AS_IF_HUGE):
+        job(spark, sample)
+        assert written and not any(map(shuffles_raw_sales, written))
+
+
+def test_streamed_prices_and_best_sellers_combine_a_hot_pair_in_the_jvm(spark, sample, monkeypatch):
+    monkeypatch.setattr(panel, "MAX_BROADCAST_REQUESTS", 0)
+    data = RetailData(spark, sample)
+    with temporary_settings(spark, AS_IF_HUGE):
+        for result in (streaming.pair_price_moments(data.sales, data.requests), heavy_sellers(data.sales)):
+            assert not shuffles_raw_sales(result) and not re.search("Python|Pandas|Arrow", plan_of(result))
+
+
+def test_the_snapshot_reads_its_lines_four_times(spark, sample, written):
+    with temporary_settings(spark, AS_IF_HUGE):
+        rows = read_model_rows(RetailData(spark, sample), [33])
+        assert sum(plan_of(step).count("/lines-") for step in [*written, rows]) == 4
 
 
 @pytest.mark.parametrize(
@@ -64,7 +132,7 @@ def test_joins_split_a_hot_key_when_nothing_can_be_broadcast(spark, hot_pair, bu
 )
 def test_no_cross_join_unchecked_broadcast_or_row_wise_python(spark, sample, monkeypatch, job):
     monkeypatch.setattr(panel, "MAX_BROADCAST_REQUESTS", 0)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(job(spark, sample))
     assert not re.search("CartesianProduct|Broadcast|BatchEvalPython", plan)
 
@@ -79,12 +147,12 @@ def test_too_many_requests_meet_the_sales_only_after_these_are_aggregated(spark,
 def test_the_snapshot_is_the_same_on_the_paths_for_huge_inputs(spark, sample, monkeypatch):
     monkeypatch.setattr(panel, "MAX_BROADCAST_REQUESTS", 0)
     monkeypatch.setattr(quantiles, "MAX_VALUES_PER_TASK", 16)
-    with settings(spark, AS_IF_HUGE):
+    with temporary_settings(spark, AS_IF_HUGE):
         assert_matches_sql(features.feature_snapshot(spark, sample), features_sql.FEATURE_SNAPSHOT, sample)
 
 
 def test_lags_read_only_the_months_and_columns_they_need(spark, sample):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = plan_of(features.lag_features(spark, sample))
     assert "GreaterThanOrEqual(date_block_num,28), LessThanOrEqual(date_block_num,32)" in plan
     assert "sale_date" not in plan

@@ -43,6 +43,7 @@ def test_sample_with_odd_rows(results, sample, name):
         "ingest_sales_files",
         "input_integrity_audit",
         "price_density",
+        "sales_variance_by_factor",
         "sorted_sales_history",
     ],
 )
