@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,6 +24,9 @@ SETTINGS = {
 
 MAX_PARALLEL_ACTIONS = 8
 
+_changed_settings: dict[tuple[SparkSession, str], tuple[str | None, int]] = {}
+_changing_settings = Lock()
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. The jobs also run on any other session."""
@@ -32,18 +36,27 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def temporary_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
+    """Change session settings for the length of a block.
+
+    Blocks in other threads may ask for the same values meanwhile; the last one to end restores the old ones.
+    """
+    with _changing_settings:
+        for key, value in values.items():
+            before, users = _changed_settings.get((spark, key)) or (spark.conf.get(key, None), 0)
+            _changed_settings[spark, key] = before, users + 1
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _changing_settings:
+            for key in values:
+                before, users = _changed_settings.pop((spark, key))
+                if users > 1:
+                    _changed_settings[spark, key] = before, users - 1
+                elif before is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, before)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
