@@ -2,7 +2,8 @@
 
 Some operators need a global count for nearly every word of every document. A row for each would shuffle
 many times the corpus, and frequent words would be hot keys. Instead a block sends each of its hashes once,
-in one packed message for each range of hashes, and gets the totals back in the same order.
+in one packed message for each range of hashes, and gets the totals back in the same order. A frequent
+hash still comes once from every block, so where the blocks are very many, relays merge their messages first.
 """
 
 import math
@@ -13,11 +14,13 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.llm.arrays import equal_runs, from_binary, to_binary
+from shelfcast.functions.numeric import or_zero
+from shelfcast.llm.arrays import bounds_of, equal_runs, from_binary, to_binary
 from shelfcast.llm.tasks import Batches, byte_sizes, map_batches, store, text_slices
 
 BlockWork = Callable[[pa.RecordBatch, pa.StructScalar], Batches]
@@ -25,12 +28,18 @@ Tally = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 BLOCK_BYTES = 3 << 20
 
+_MESSAGES = "sender long, key_range long, keys binary, counts binary"
+_TOTALS = "totals binary, n_counted long, n_distinct long"
+_ANSWERS = f"sender long, key_range long, {_TOTALS}"
+
 _KEYS_PER_RANGE = 1 << 20
+_BLOCKS_PER_RELAY = 1 << 16
 # A message holds the low six bytes of each hash, as its range stands for the high ones. So a hash is taken
 # for another one about once in 2**28 times.
 _KEY_BYTES = 6
-# Rows are megabytes long, so the Parquet writer has to look at their size after each one.
+# Rows are compressed already and megabytes long, so the Parquet writer has to look at their size after each one.
 _LARGE_ROWS = {
+    "compression": "none",
     "parquet.block.size": str(8 << 20),
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "1",
@@ -60,12 +69,12 @@ class Blocks:
 
         packed = map_batches(docs, compress, "n_bytes long, rows binary")
         numbered = packed.withColumn("block_id", F.monotonically_increasing_id())
-        return cls(store(numbered, "blocks", {**_LARGE_ROWS, "compression": "none"}))
+        return cls(store(numbered, "blocks", _LARGE_ROWS))
 
     @cached_property
-    def n_bytes(self) -> int:
-        """The size of all texts together."""
-        return self.table.agg(F.sum("n_bytes")).first()[0] or 0
+    def size(self) -> tuple[int, int]:
+        """The number of blocks, and the bytes of all their texts."""
+        return tuple(self.table.agg(F.count("*"), or_zero(F.sum("n_bytes"))).first())
 
     def map(self, work: BlockWork, schema: str | StructType, *sides: DataFrame) -> DataFrame:
         """Call ``work`` with the documents of each block and its row of the ``sides``, joined on ``block_id``."""
@@ -90,30 +99,18 @@ class Blocks:
         rows, ``n_counted`` adds up to all counts, and ``n_distinct`` to the hashes with a count above zero.
         ``bytes_per_key`` is a rough amount of text for each hash, from which the number of ranges follows.
         """
-        n_ranges = max(1, math.ceil(self.n_bytes / bytes_per_key / _KEYS_PER_RANGE))
+        n_blocks, n_bytes = self.size
+        n_relays = max(1, math.ceil(n_blocks / _BLOCKS_PER_RELAY))
+        n_ranges = max(1, math.ceil(n_bytes / n_relays / bytes_per_key / _KEYS_PER_RANGE))
 
         def ask(rows: pa.RecordBatch, block: pa.StructScalar) -> Iterator[pa.RecordBatch]:
             keys, counts = tally(rows)
-            key_ranges = ((keys >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).astype(np.int64)
-            starts, _ = equal_runs(key_ranges)
-            bounds = np.append(starts, len(keys))
-            yield pa.record_batch(
-                {
-                    "block_id": np.full(len(starts), block["block_id"].as_py()),
-                    "key_range": key_ranges[starts],
-                    "keys": to_binary(keys.view("V8").astype(f"V{_KEY_BYTES}"), bounds),
-                    "counts": to_binary(counts.astype(np.uint32), bounds),
-                }
-            )
-
-        answers = (
-            self.map(ask, "block_id long, key_range long, keys binary, counts binary")
-            .groupBy("key_range")
-            .applyInArrow(_answer, "block_id long, key_range long, totals binary, n_counted long, n_distinct long")
-            .groupBy("block_id")
-            .applyInArrow(_gather, "block_id long, totals binary, n_counted long, n_distinct long")
-        )
-        return store(answers, "counts", {**_LARGE_ROWS, "compression": "none"})
+            yield _messages(block["block_id"].as_py(), _range_of(keys, 64, n_ranges), keys, counts.astype(np.uint32))
+
+        messages = self.map(ask, _MESSAGES)
+        answers = _answers(messages, np.uint32) if n_relays == 1 else _relayed_answers(messages, n_relays)
+        gathered = answers.groupBy("sender").applyInArrow(_gather, f"block_id long, {_TOTALS}")
+        return store(gathered, "counts", _LARGE_ROWS)
 
 
 def totals_of(totals: pa.BinaryScalar) -> np.ndarray:
@@ -125,26 +122,79 @@ def totals_of(totals: pa.BinaryScalar) -> np.ndarray:
     return planes[1:].reshape(width, -1).T.copy().view(f"<u{width}").ravel().astype(np.int64)
 
 
-def _answer(messages: pa.Table) -> pa.Table:
-    keys, bounds = from_binary(messages["keys"], f"V{_KEY_BYTES}")
-    codes, _ = pd.factorize(keys.astype("V8").view(np.uint64))
-    totals = np.bincount(codes, from_binary(messages["counts"], np.uint32)[0]).astype(np.int64)
-    once = np.arange(len(messages)) == 0
+def _range_of(keys: np.ndarray, key_bits: int, n_ranges: int) -> np.ndarray:
+    return ((keys >> np.uint64(key_bits - 32)) * np.uint64(n_ranges) >> np.uint64(32)).astype(np.int64)
+
+
+def _messages(sender: int, key_ranges: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    starts, _ = equal_runs(key_ranges)
+    bounds = np.append(starts, len(keys))
+    return pa.record_batch(
+        {
+            "sender": np.full(len(starts), sender),
+            "key_range": key_ranges[starts],
+            "keys": to_binary(keys.view("V8").astype(f"V{_KEY_BYTES}"), bounds),
+            "counts": to_binary(counts, bounds),
+        }
+    )
+
+
+def _keys_of(messages: pa.Table) -> np.ndarray:
+    return from_binary(messages["keys"], f"V{_KEY_BYTES}")[0].astype("V8").view(np.uint64)
+
+
+def _replies(messages: pa.Table, totals: np.ndarray, n_counted: int, n_distinct: int) -> pa.Table:
+    """Give each message the totals of its keys. The sums over the whole range go to the first one only."""
+    bounds = bounds_of(pc.binary_length(messages["keys"]).to_numpy() // _KEY_BYTES)
+    first = np.arange(len(messages)) == 0
     return pa.table(
         {
-            "block_id": messages["block_id"],
+            "sender": messages["sender"],
             "key_range": messages["key_range"],
-            "totals": to_binary(totals[codes], bounds),
-            "n_counted": once * totals.sum(),
-            "n_distinct": once * np.count_nonzero(totals),
+            "totals": to_binary(totals, bounds),
+            "n_counted": first * n_counted,
+            "n_distinct": first * n_distinct,
         }
     )
 
 
-def _gather(answers: pa.Table) -> pa.Table:
-    totals, _ = from_binary(answers.sort_by("key_range")["totals"], np.int64)
+def _join_replies(replies: pa.Table) -> tuple[np.ndarray, int, int]:
+    totals, _ = from_binary(replies.sort_by("key_range")["totals"], np.int64)
+    return totals, replies["n_counted"].to_numpy().sum(), replies["n_distinct"].to_numpy().sum()
+
+
+def _answers(messages: DataFrame, count_type: type) -> DataFrame:
+    def answer(received: pa.Table) -> pa.Table:
+        codes, _ = pd.factorize(_keys_of(received))
+        totals = np.bincount(codes, from_binary(received["counts"], count_type)[0]).astype(np.int64)
+        return _replies(received, totals[codes], totals.sum(), np.count_nonzero(totals))
+
+    return messages.groupBy("key_range").applyInArrow(answer, _ANSWERS)
+
+
+def _relayed_answers(messages: DataFrame, n_relays: int) -> DataFrame:
+    """Have several relays share each range's senders. They merge what they get and ask finer ranges in turn."""
+
+    def ask_on(received: pa.Table) -> pa.Table:
+        keys, codes = np.unique(_keys_of(received), return_inverse=True)
+        counts = np.bincount(codes, from_binary(received["counts"], np.uint32)[0]).astype(np.int64)
+        finer = received["key_range"][0].as_py() * n_relays + _range_of(keys, 8 * _KEY_BYTES, n_relays)
+        return pa.table(_messages(received["relay"][0].as_py(), finer, keys, counts))
+
+    def pass_back(received: pa.Table, replies: pa.Table) -> pa.Table:
+        totals, *sums = _join_replies(replies)
+        return _replies(received, totals[np.unique(_keys_of(received), return_inverse=True)[1]], *sums)
+
+    relay = F.col("key_range") * n_relays + F.pmod(F.xxhash64("sender"), F.lit(n_relays))
+    by_relay = store(messages.withColumn("relay", relay), "messages").groupBy("relay")
+    replies = store(_answers(by_relay.applyInArrow(ask_on, _MESSAGES), np.int64), "replies")
+    return by_relay.cogroup(replies.groupBy("sender")).applyInArrow(pass_back, _ANSWERS)
+
+
+def _gather(replies: pa.Table) -> pa.Table:
+    totals, n_counted, n_distinct = _join_replies(replies)
     # Most totals are tiny, so they compress best as the fewest whole bytes, stored byte plane by byte plane.
     narrow = totals.astype(np.min_scalar_type(totals.max()))
     planes = bytes([narrow.itemsize]) + narrow.view(np.uint8).reshape(len(narrow), -1).T.tobytes()
-    sums = {name: [answers[name].to_numpy().sum()] for name in ("n_counted", "n_distinct")}
-    return pa.table({"block_id": answers["block_id"][:1], "totals": [pa.compress(planes, "zstd", True)], **sums})
+    row = replies["sender"][:1], [pa.compress(planes, "zstd", asbytes=True)], [n_counted], [n_distinct]
+    return pa.table(list(row), ["block_id", "totals", "n_counted", "n_distinct"])

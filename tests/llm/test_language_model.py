@@ -47,9 +47,11 @@ def test_the_model_is_a_distribution_in_every_context():
         assert sum(model.probability(context, word) for word in [*model.vocabulary, "new"]) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("settings", [NgramSettings(block_bytes=3000), NgramSettings(order=1)])
-def test_scores_equal_those_of_the_direct_model(spark, monkeypatch, settings):
+@pytest.mark.parametrize(("order", "blocks_per_relay"), [(3, 1000), (1, 3)])
+def test_scores_equal_those_of_the_direct_model(spark, monkeypatch, order, blocks_per_relay):
     monkeypatch.setattr(blocks, "_KEYS_PER_RANGE", 2000)
+    monkeypatch.setattr(blocks, "_BLOCKS_PER_RELAY", blocks_per_relay)
+    settings = NgramSettings(order=order, block_bytes=3000)
     rows = [(number, f"{prose(number, 60)} The SAME old\tending {'again ' * number}") for number in range(40)]
     rows += ODD_DOCUMENTS
     held_out = [doc_id is None or doc_id % 4 == 0 for doc_id, _ in rows]
