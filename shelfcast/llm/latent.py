@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import bounds_of, equal_runs, owners_of, ranges
+from shelfcast.llm.arrays import bounds_of, owners_of, ranges
 from shelfcast.llm.tasks import Batches, sum_over_partitions, text_slices
 from shelfcast.llm.texts import DIGIT, Texts
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from shelfcast.llm.arrays import bounds_of, equal_runs, from_binary, hash_pairs, owners_of, ranges, to_binary
+from shelfcast.llm.arrays import bounds_of, equal_runs, from_binary, hash_pairs, owners_of, ranges, slices_of, to_binary
 
 # Kinds of characters. Those from DIGIT on make up terms, and those from MARK on make up the words of a language.
 SPACE, SYMBOL, DIGIT, MARK, LETTER = range(5)
@@ -18,6 +18,7 @@ WHITESPACE = " \t\n\x0b\x0c\r"
 
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _LONG_SPAN = 64
+_BYTES_COPIED_AT_ONCE = 1 << 16
 
 
 def _kind_of(code_point: int) -> int:
@@ -116,5 +117,8 @@ class Texts:
         return hashes
 
     def extract(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-        """Copy byte ranges into a binary column."""
-        return to_binary(self.data[ranges(starts, ends - starts)], bounds_of(ends - starts))
+        """Copy byte ranges into a binary column, a part at a time, as the indices take eight times their size."""
+        sizes = ends - starts
+        parts = (slice(first, first + count) for first, count in slices_of(sizes, _BYTES_COPIED_AT_ONCE))
+        copied = [self.data[ranges(starts[part], sizes[part])] for part in parts]
+        return to_binary(np.concatenate([self.data[:0], *copied]), bounds_of(sizes))
