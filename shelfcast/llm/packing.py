@@ -1,7 +1,7 @@
 """Packing tokenised documents into training sequences of fixed length, with little padding.
 
 ``cut_pieces`` tokenises, ``place_pieces`` gives every piece a sequence and an offset, and ``build_sequences``
-joins the ids. Only the histogram of piece sizes reaches the driver, where ``packing_plan`` solves for it.
+joins the ids. Only the histogram of piece sizes is collected, for ``packing_plan`` to solve.
 """
 
 from dataclasses import dataclass
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import bounds_of, owners_of, ranges, to_binary
 from shelfcast.llm.packing_plan import plan_sequences
-from shelfcast.llm.tasks import SLICE_BYTES, Batches, interval_of, map_batches, store, text_slices
+from shelfcast.llm.tasks import SLICE_BYTES, Batches, map_batches, step_function, store, text_slices
 from shelfcast.llm.tokens import encoder_for
 from shelfcast.operators.ordering import number_rows
 
@@ -39,7 +39,7 @@ class PackingSettings:
 def cut_pieces(docs: DataFrame, tokenizer_file: str, settings: PackingSettings = PackingSettings()) -> DataFrame:
     """Tokenise every text, add the end id, and cut it only where it exceeds a sequence.
 
-    ``tokenizer_file`` is a ``tokenizers`` JSON file that the driver can read. Returns ``doc_id``, ``start``
+    ``tokenizer_file`` is a ``tokenizers`` JSON file; it is sent to the tasks. Returns ``doc_id``, ``start``
     (the document's ids before the piece), ``length``, ``doc_tokens`` and the ``ids`` as little-endian unsigned
     32-bit integers. A null or empty text is its end id alone. Every row is a document, whether its id is null
     or repeated. Other columns are ignored, and no rows give no rows.
@@ -91,7 +91,7 @@ def place_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings(
 
     # The places are worked out on the lengths alone, so that the token ids are moved only once.
     numbered = number_rows(rows.drop("row"), ["size", "order", "serial"], "number")
-    sequence = F.col("number") + F.get(F.lit(sequences - firsts), interval_of("number", firsts))
+    sequence = F.col("number") + step_function("number", firsts, sequences - firsts)
     longest_first = Window.partitionBy("sequence").orderBy(F.desc("number"))
     offset = F.sum("length").over(longest_first) - F.col("length")
     places = numbered.withColumn("sequence", sequence).select("serial", "sequence", offset.alias("offset"))

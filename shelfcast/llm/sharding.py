@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import bounds_of
-from shelfcast.llm.tasks import interval_of, store
+from shelfcast.llm.tasks import step_function, store
 from shelfcast.operators.ordering import number_rows
 
 VIRTUAL_NODES = 256
@@ -42,7 +42,7 @@ class Ring:
 
     def node_after(self, position: Column | str) -> Column:
         """The index of the first point clockwise from a position."""
-        return (interval_of(position, self.points) + 1) % len(self.points)
+        return step_function(position, self.points, np.roll(np.arange(len(self.points)), -1))
 
     def walk(self, waves: np.ndarray) -> np.ndarray:
         """Place rows, given how many arrive at each point in each wave. Earlier waves choose first.
@@ -90,10 +90,10 @@ def assign_shards(
     numbered = number_rows(rows, ["wave", "node", "hash", "order", "serial"], "number")
 
     waves = np.zeros((2, len(ring.points)), np.int64)
-    for wave, node, count in numbered.groupBy("wave", "node").agg(F.count("*")).collect():
-        waves[wave, node] = count
+    wave, node, count = map(np.asarray, numbered.groupBy("wave", "node").agg(F.count("*")).toArrow().columns)
+    waves[wave, node] = count
     firsts, shards, slots = ring.walk(waves).T
-    placed = numbered.withColumn("run", interval_of("number", firsts + 1))
-    shard = F.get(F.lit(shards), F.col("run")).cast("int")
-    slot = F.col("number") - 1 + F.get(F.lit(slots - firsts), F.col("run"))
-    return placed.select(F.col("row").withField("shard", shard).withField("slot", slot).alias("row")).select("row.*")
+    number = F.col("number") - 1
+    shard = step_function(number, firsts, shards).cast("int")
+    slot = step_function(number, firsts, slots - firsts) + number
+    return numbered.select(F.col("row").withField("shard", shard).withField("slot", slot).alias("row")).select("row.*")

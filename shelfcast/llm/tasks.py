@@ -130,7 +130,7 @@ def map_whole_groups(
 def sum_over_partitions(df: DataFrame, work: Callable[[Batches], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """Add up the arrays of fixed shape that ``work`` makes of each partition.
 
-    The arrays are cut into stripes that different tasks add up, so the driver receives the total only.
+    The arrays are cut into stripes that different tasks add up, so only the total is collected.
     """
     schema = "stripe int, values binary"
 
@@ -156,11 +156,11 @@ def sum_over_partitions(df: DataFrame, work: Callable[[Batches], np.ndarray], sh
     return total.reshape(shape)
 
 
-def interval_of(value: Column | str, starts: np.ndarray) -> Column:
-    """The index of the last of the ascending ``starts`` that is at most ``value``, or -1 if there is none."""
+def step_function(position: Column | str, starts: np.ndarray, values: np.ndarray) -> Column:
+    """The value of the last of the ascending ``starts`` that is at most ``position``, or of the very last if none."""
 
-    @F.arrow_udf("int")
-    def search(values: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(starts, values.to_numpy(), "right") - 1, pa.int32())
+    @F.arrow_udf("long")
+    def look_up(positions: pa.Array) -> pa.Array:
+        return pa.array(values[np.searchsorted(starts, positions.to_numpy(), "right") - 1])
 
-    return search(value)
+    return look_up(position)
