@@ -94,8 +94,8 @@ class LatentSpace:
         """Find the leading right singular vectors of the passage matrix A by subspace iteration (Halko et al. 2011).
 
         A has a row for each passage of ``text``, scaled to the length ``weight``, and the given ``buckets`` as
-        columns. Each pass is one Spark job that applies A'A to a basis, so A is never assembled. The driver
-        holds only matrices of terms by rank.
+        columns. Each pass is one Spark job that applies A'A to a basis, so A is never assembled. Only
+        matrices of terms by rank are collected.
         """
         buckets = np.append(_BLANK, np.setdiff1d(buckets, _BLANK))
         rows = np.zeros(len(idf), np.int32)
