@@ -39,7 +39,10 @@ def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact extremes, quartiles and mean of each numeric and date column of the enriched sales."""
     data = RetailData(spark, data_dir)
     known = CatalogMatch.of(data.sales, data.items).known_only(data.sales)
-    daily = profiling.column_value_counts(dated_sales(known), [DATE, "day", BLOCK, PRICE, UNITS])
+    # Each column is counted on its own first, so every spelling of a date is parsed once.
+    plain = [DATE, BLOCK, PRICE, UNITS]
+    counted = known.groupingSets([[name] for name in plain], *plain).count()
+    daily = profiling.column_value_counts(dated_sales(counted), [*plain, "day"], weight="count")
     # Weighing a pair's month by its rows equals putting its values on each of them.
     totals = calendar_month_totals(data.sales, data.items)
     monthly = profiling.column_value_counts(totals, [*PAIR, CATEGORY, MONTH_UNITS], weight="n_rows")
