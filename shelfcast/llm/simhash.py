@@ -63,11 +63,13 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSet
     It is the row with the least ``doc_id``, nulls last. A tie goes to the lesser hash of the text, and any
     one stays of the rows that agree in both id and text.
     """
-    rank = F.struct(F.isnull("doc_id").alias("missing"), F.struct("doc_id", "text_hash").alias("identity"))
     identity, copy = unused_name(docs, "identity"), unused_name(docs, "copy")
-    chosen = _members(docs, settings).groupBy("root").agg(F.min(rank)["identity"].alias(identity))
+    rank = F.struct(F.isnull("doc_id"), "doc_id", "text_hash")
+    # One plain string serves as the key, so that the window and the join share a single shuffle of the texts.
+    first = F.min_by(F.concat_ws(" ", "doc_id", "text_hash"), rank).alias(identity)
+    chosen = _members(docs, settings).groupBy("root").agg(first)
     return (
-        docs.withColumn(identity, F.struct("doc_id", _text_hash()))
+        docs.withColumn(identity, F.concat_ws(" ", "doc_id", _text_hash()))
         .withColumn(copy, F.row_number().over(Window.partitionBy(identity).orderBy("doc_id")))
         .where(F.col(copy) == 1)
         .join(chosen, identity, "left_semi")
