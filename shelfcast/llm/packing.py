@@ -53,7 +53,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, settings: PackingSettings =
             n_pieces = -(-doc_tokens // settings.window)
             owners, starts = owners_of(n_pieces), ranges(0, n_pieces) * settings.window
             lengths = np.minimum(doc_tokens[owners] - starts, settings.window)
-            ended = np.insert(ids, bounds[1:], settings.end_id).astype(ID_TYPE, copy=False)
+            ended = np.insert(ids.astype(ID_TYPE), bounds[1:], settings.end_id)
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"].take(owners),

@@ -59,10 +59,21 @@ def unused_name(df: DataFrame, stem: str) -> str:
     return stem
 
 
+def _release_memory() -> None:
+    """Hand freed memory back. A worker outlives its task, and would otherwise keep the peak of every operator."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(df: DataFrame, work: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """Run library code on the Arrow batches of every partition."""
     supply_library(df.sparkSession)
-    return df.mapInArrow(work, schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from work(batches)
+        _release_memory()
+
+    return df.mapInArrow(run, schema)
 
 
 def byte_sizes(column: pa.Array) -> np.ndarray:
@@ -88,7 +99,9 @@ def text_function(spark: SparkSession, work: Callable[[pa.Array], pa.Array], res
     @F.arrow_udf(result_type)
     def over_slices(texts: pa.Array) -> pa.Array:
         parts = slices_of(byte_sizes(texts), SLICE_BYTES) or [(0, 0)]
-        return pa.concat_arrays([work(texts.slice(start, count)) for start, count in parts])
+        results = pa.concat_arrays([work(texts.slice(start, count)) for start, count in parts])
+        _release_memory()
+        return results
 
     return over_slices.asNondeterministic()
 

@@ -28,6 +28,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.id_type = np.min_scalar_type(max(self.tokenizer.get_vocab().values()))
         alone = self.tokenizer.encode(_PROBE, is_pretokenized=True, add_special_tokens=False).ids
         self.word_by_word = all(self._ids(gap + gap.join(_PROBE)) == alone for gap in [*WHITESPACE, WHITESPACE])
         self._forget()
@@ -35,7 +36,7 @@ class Encoder:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts in a row, and where those of each text begin. Null has none."""
         if not self.word_by_word:
-            encoded = [np.array(self._ids(text or ""), np.uint32) for text in column.to_pylist()]
+            encoded = [np.array(self._ids(text or ""), self.id_type) for text in column.to_pylist()]
             return np.concatenate(encoded), bounds_of(np.array([len(ids) for ids in encoded]))
         if len(self.ids) > MAX_REMEMBERED_IDS:
             self._forget()
@@ -56,7 +57,7 @@ class Encoder:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _forget(self) -> None:
-        self.hashes, self.ids = np.empty(0, np.uint64), np.empty(0, np.uint32)
+        self.hashes, self.ids = np.empty(0, np.uint64), np.empty(0, self.id_type)
         self.starts, self.sizes = np.empty(0, np.int32), np.empty(0, np.int32)
 
     def _remember(self, hashes: np.ndarray, words: list[str]) -> None:
@@ -64,7 +65,7 @@ class Encoder:
         for first in range(0, len(words), _WORDS_PER_CALL):
             part = words[first : first + _WORDS_PER_CALL]
             encoding = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
+            ids.append(np.array(encoding.ids, self.id_type))
             sizes[first : first + len(part)] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(part))
         places = np.searchsorted(self.hashes, hashes)
         self.hashes = np.insert(self.hashes, places, hashes)
