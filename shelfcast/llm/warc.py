@@ -1,7 +1,7 @@
 """Writing web pages as WARC archives, and reading archives back even where they are damaged.
 
 Tasks stream the files through Arrow's file systems, so a folder may be local and shared, or on HDFS, S3 or
-GCS, and a file may be of any size.
+GCS. A file may be of any size: a very large one is divided among tasks at the ends of records.
 """
 
 import io
@@ -15,7 +15,7 @@ from uuid import NAMESPACE_URL, uuid4, uuid5
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +25,8 @@ from shelfcast.llm.warc_format import MAX_RECORD_BYTES, Entry, format_record, sa
 from shelfcast.sources import files
 
 MIN_REVISIT_BYTES = 100
+# Dividing a file costs a second read of it, so archives of the customary gigabyte stay whole.
+PART_BYTES = 2 << 30
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -82,7 +84,9 @@ def write_warc(
     return written or 0
 
 
-def read_warc(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES, part_bytes: int = PART_BYTES
+) -> DataFrame:
     """Read all ``.warc`` and ``.warc.gz`` files under a path, with a row for every record and every gap.
 
     All rows have the ``path``, ``offset`` and ``length`` of their bytes. A record has ``headers`` by lower-cased
@@ -90,14 +94,16 @@ def read_warc(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD
     that fail a check of the gzip checksum, the header, the length or a digest are quarantined as a gap, whose
     ``problem`` is not null, and the records after them are recovered. An intact archive inside the payload of
     a damaged record is recovered too. Empty files and folders give no rows.
+
+    A file of more than ``part_bytes`` is read by several tasks, and gives the same rows as if one had read it.
     """
     schema = to_arrow_schema(StructType.fromDDL(_ENTRIES))
 
     def read(batches: Batches) -> Batches:
         rows, size = [], 0
-        for name in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            for entry in _entries(name, max_record_bytes):
-                rows.append({**vars(entry), "path": name})
+        for part in chain.from_iterable(batch.to_pylist() for batch in batches):
+            for entry in _entries(part, max_record_bytes):
+                rows.append({**vars(entry), "path": part["path"]})
                 size += len(entry.payload or b"") + _ENTRY_OVERHEAD_BYTES
                 if size >= 4 * SLICE_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)
@@ -106,7 +112,7 @@ def read_warc(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD
 
     listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
     headers = F.col("headers")
-    return map_batches(listing.select("path"), read, _ENTRIES).withColumns(
+    return map_batches(_parts(listing, part_bytes, max_record_bytes), read, _ENTRIES).withColumns(
         {
             "record_type": headers["warc-type"],
             "url": headers["warc-target-uri"],
@@ -153,10 +159,43 @@ def _open(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
 
 
-def _entries(path: str, max_record_bytes: int) -> Iterator[Entry]:
-    system, name = _open(path)
+def _parts(listing: DataFrame, part_bytes: int, max_record_bytes: int) -> DataFrame:
+    """Cover the files with ranges ``path``, ``start``, ``stop`` that cut through no record and no gap.
+
+    A large file is first cut blindly, and each piece reports where the last valid record that begins in it
+    ends. A piece may take an archive inside a payload for a record, but the record around it is then reported by
+    an earlier piece and ends later. So the running maximum of the reports holds only true ends of records.
+    """
+    whole = listing.select("path", F.lit(0).cast("long").alias("start"), F.col("length").alias("stop"))
+    large = listing.where(F.col("length") > part_bytes)
+    n_pieces = large.agg(F.sum(F.ceil(F.col("length") / part_bytes))).first()[0]
+    if not n_pieces:
+        return whole
+
+    def reach_of(piece: dict) -> int:
+        if piece["stop"] >= piece["length"]:
+            return piece["length"]
+        records = (entry for entry in _entries(piece, max_record_bytes) if not entry.problem)
+        return max((record.offset + record.length for record in records), default=0)
+
+    def probe(batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch.append_column("reach", pa.array(map(reach_of, batch.to_pylist()), pa.int64()))
+
+    cuts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(part_bytes))).alias("start")
+    pieces = large.select("path", "length", cuts).withColumn("stop", F.col("start") + part_bytes).repartition(n_pieces)
+    reports = store(map_batches(pieces, probe, "path string, length long, start long, stop long, reach long"), "pieces")
+    in_file = Window.partitionBy("path").orderBy("start")
+    start = F.coalesce(F.max("reach").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = reports.select("path", start.alias("start"), F.max("reach").over(in_file).alias("stop"))
+    return whole.where(F.col("stop") <= part_bytes).union(parts.where("start < stop").repartition(n_pieces))
+
+
+def _entries(part: dict, max_record_bytes: int) -> Iterator[Entry]:
+    system, name = _open(part["path"])
     with system.open_input_file(name) as file:
-        yield from salvage(io.BufferedReader(file, SLICE_BYTES), file.size(), max_record_bytes)
+        stream = io.BufferedReader(file, SLICE_BYTES)
+        yield from salvage(stream, file.size(), max_record_bytes, part=(part["start"], part["stop"]))
 
 
 def _page_record(page: dict, date: str, compress: bool) -> bytes:

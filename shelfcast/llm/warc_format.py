@@ -49,15 +49,20 @@ def format_record(headers: Mapping[str, object], block: bytes, compress: bool =
 
 
 def salvage(
-    stream: BinaryIO, size: int, max_record_bytes: int = MAX_RECORD_BYTES, unpack: bool = True
+    stream: BinaryIO,
+    size: int,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    unpack: bool = True,
+    part: tuple[int, int] | None = None,
 ) -> Iterator[Entry]:
     """Read plain and gzipped records, and account for every other byte as a gap.
 
     Wherever a check fails, reading resumes at the next gzip or version mark that passes all checks. A gap
     reaches up to there and is named after its first problem. What lies in a gzip member has the member's range.
+    Given a ``part`` (start, stop), only what begins in it is read; its last record may end beyond it.
     """
-    position, gap = 0, None
-    while position < size:
+    (position, stop), gap = part or (0, size), None
+    while position < stop:
         stream.seek(position)
         is_member = stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC and unpack
         stream.seek(position)
@@ -69,7 +74,7 @@ def salvage(
                 entries = [_read_record(stream, min(size - position, max_record_bytes))]
         except _Damage as damage:
             gap = gap or Entry(position, 0, problem=str(damage))
-            position = _next_start(stream, position + 1, size)
+            position = _next_start(stream, position + 1, stop)
             continue
         if gap:
             yield replace(gap, length=position - gap.offset)
@@ -77,15 +82,15 @@ def salvage(
         for entry in entries:
             yield Entry(start, position - start, entry.headers, entry.payload, entry.problem)
     if gap:
-        yield replace(gap, length=size - gap.offset)
+        yield replace(gap, length=stop - gap.offset)
 
 
-def _next_start(stream: BinaryIO, position: int, size: int) -> int:
-    for start in range(position, size, _CHUNK_BYTES):
+def _next_start(stream: BinaryIO, position: int, stop: int) -> int:
+    for start in range(position, stop, _CHUNK_BYTES):
         stream.seek(start)
         if mark := _ANY_START.search(stream.read(_CHUNK_BYTES + _VERSION_BYTES)):
             return start + mark.start()
-    return size
+    return stop
 
 
 def _inflate(stream: BinaryIO, limit: int) -> bytes:

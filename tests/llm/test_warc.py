@@ -11,6 +11,7 @@ import io
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfcast.llm import warc
 from shelfcast.llm.warc_format import format_record, salvage
@@ -101,6 +102,26 @@ def test_the_reader_logs_gaps_and_recovers_the_records_after_them(spark, tmp_pat
     ]
 
 
+@pytest.mark.parametrize("part_bytes", [450, 3001])
+def test_large_files_read_in_parts_give_the_same_records_and_gaps(spark, tmp_path, part_bytes):
+    plain, packed = ([format_record(HEADERS, payload, compress) for payload in PAYLOADS] for compress in (False, True))
+    nesting = format_record(HEADERS, b"".join(plain[:3] + packed[:3]), compress=False)
+    contents = {
+        "a.warc": b"".join([*plain[:2], nesting, plain[2][:-9], bytes(1500), *plain[3:], nesting[:-40]]),
+        "b.warc.gz": b"".join([b"noise" * 200, *packed[:3], gzip.compress(nesting, 0), packed[3][:50], packed[4]]),
+        "c.warc": format_record(HEADERS, b"small", compress=False),
+    }
+    expected = []
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+        expected += [(name, entry.offset, entry.length, entry.problem, entry.payload) for entry in entries_of(content)]
+    entries = warc.read_warc(spark, str(tmp_path), part_bytes=part_bytes)
+    name, task = F.substring_index("path", "/", -1), F.spark_partition_id()
+    rows = entries.select(name, "offset", "length", "problem", "payload", task).collect()
+    assert bag(row[:-1] for row in rows) == bag(expected)
+    assert len({row[-1] for row in rows if row[0] == "a.warc"}) > 1
+
+
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     assert warc.write_warc(documents(spark, [], PAGES), str(tmp_path)) == 0
     assert warc.read_warc(spark, str(tmp_path)).isEmpty()
