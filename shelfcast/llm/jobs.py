@@ -15,7 +15,7 @@ from shelfcast.llm.language_model import score_documents
 from shelfcast.llm.licenses import scan_licenses
 from shelfcast.llm.packing import cut_pieces, place_pieces
 from shelfcast.llm.quality import QualityModel
-from shelfcast.llm.sharding import assign_shards
+from shelfcast.llm.sharding import assign_shards, write_shards
 from shelfcast.llm.simhash import near_duplicate_groups
 from shelfcast.llm.substrings import find_repeats
 from shelfcast.llm.tables import default_tokenizer_file, read_table, trusted_ids
@@ -49,7 +49,7 @@ def shard_layout(spark: SparkSession, data_dir: str, n_shards: int = 16) -> Data
     ``law`` names the guarantee, here ``rows``: counts at most one apart. Bounded loads let a few rows move
     between old shards when one is added, so no ``grown_shard`` is promised. A null text counts as empty.
     """
-    text = F.coalesce("text", F.lit("")).cast("binary")
+    text = _text_bytes()
     rows = read_table(spark, data_dir, "documents").select(
         "doc_id",
         (F.length(text).cast("long") + 1).alias("size"),
@@ -61,6 +61,17 @@ def shard_layout(spark: SparkSession, data_dir: str, n_shards: int = 16) -> Data
     return placed.drop("text_hash").withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def export_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_shards: int = 16) -> DataFrame:
+    """Write the documents themselves in the layout of ``shard_layout``, and return the list of their files.
+
+    Writes the ``shards`` and their ``shard_manifest``.
+    """
+    out = OutputFolder(spark, output_dir)
+    placed = assign_shards(read_table(spark, data_dir, "documents"), F.xxhash64(_text_bytes()), n_shards)
+    out.output("shards").publish(lambda path: out.save("shard_manifest", write_shards(placed, path)))
+    return out.table("shard_manifest").read()
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log probability under a trigram model of six sevenths of the corpus."""
     return score_documents(read_table(spark, data_dir, "documents"), held_out=_fold(7) == 2)
@@ -103,5 +114,9 @@ def warc_archive(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return warc.resolve_revisits(index)
 
 
+def _text_bytes() -> Column:
+    return F.coalesce("text", F.lit("")).cast("binary")
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds

@@ -4,8 +4,8 @@ Every shard owns many points on a ring of hashes. A row belongs to the first poi
 of its key, and goes on to the next point while the shard is full. So the balance is guaranteed, and another
 shard or more rows move only a small part of the data.
 
-The rows between two points travel together, so the walk is made on their counts. Rows are then numbered in
-ring order, and each looks up the run that its number falls into.
+The rows between two points travel together, so the walk is made on their counts. Their hashes are then numbered
+in ring order, and each looks up the run that its number falls into. The rows themselves take no part in that.
 """
 
 from collections import deque
@@ -21,6 +21,7 @@ from shelfcast.llm.tasks import step_function, store
 from shelfcast.operators.ordering import number_rows
 
 VIRTUAL_NODES = 256
+ROWS_PER_FILE = 50_000
 
 
 @dataclass(frozen=True)
@@ -86,8 +87,8 @@ def assign_shards(
     rows = hashed.withColumns({"node": ring.node_after("hash"), "serial": F.monotonically_increasing_id()})
     rows = store(rows, "ring")
     shared = store(rows.groupBy("hash").count().where("count > 1"), "shared")
-    rows = rows.join(shared, "hash", "left").withColumn("wave", F.isnull("count").cast("int"))
-    numbered = number_rows(rows, ["wave", "node", "hash", "order", "serial"], "number")
+    keys = rows.drop("row").join(shared, "hash", "left").withColumn("wave", F.isnull("count").cast("int"))
+    numbered = number_rows(keys, ["wave", "node", "hash", "order", "serial"], "number")
 
     waves = np.zeros((2, len(ring.points)), np.int64)
     wave, node, count = map(np.asarray, numbered.groupBy("wave", "node").agg(F.count("*")).toArrow().columns)
@@ -96,4 +97,22 @@ def assign_shards(
     number = F.col("number") - 1
     shard = step_function(number, firsts, shards).cast("int")
     slot = step_function(number, firsts, slots - firsts) + number
-    return numbered.select(F.col("row").withField("shard", shard).withField("slot", slot).alias("row")).select("row.*")
+    places = numbered.select("serial", shard.alias("shard"), slot.alias("slot"))
+    row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
+    return rows.join(places, "serial").select(row.alias("row")).select("row.*")
+
+
+def write_shards(placed: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Write the rows of ``assign_shards`` as Parquet into a new folder, with a subfolder for each shard.
+
+    A file holds ``rows_per_file`` consecutive slots in order, or the last ones of its shard, so many tasks
+    share a large shard. Returns the manifest of what was written: ``shard``, ``first_slot``, ``n_rows``, ``path``
+    and ``file_bytes`` of every file. An empty shard has no file, and a folder that exists is an error.
+    """
+    by_file = placed.repartition("shard", F.floor(F.col("slot") / rows_per_file)).sortWithinPartitions("shard", "slot")
+    by_file.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, partitionBy="shard")
+    written = placed.sparkSession.read.schema("shard int, slot long").parquet(folder)
+    slots = written.selectExpr("shard", "slot", "_metadata.file_path AS path", "_metadata.file_size AS file_bytes")
+    counts = F.min("slot").alias("first_slot"), F.count("*").alias("n_rows")
+    manifest = slots.groupBy("shard", "path", "file_bytes").agg(*counts)
+    return manifest.select("shard", "first_slot", "n_rows", "path", "file_bytes")

@@ -95,6 +95,14 @@ def test_shard_layout(result, texts):
     assert_even_and_gapless(rows, 16)
 
 
+def test_export_shards(spark, result):
+    manifest = result("export_shards")
+    written = spark.read.parquet(*(entry.path for entry in manifest)).select("doc_id", "_metadata.file_path", "slot")
+    shard_of = {entry.path: entry.shard for entry in manifest}
+    expected = bag((row.doc_id, row.shard, row.slot) for row in result("shard_layout"))
+    assert bag((doc_id, shard_of[path], slot) for doc_id, path, slot in written.collect()) == expected
+
+
 def test_language_model_scores(result, texts):
     rows = result("language_model_scores")
     model = DirectModel([text for doc_id, text in texts.items() if fold_of(doc_id, 7) != 2], NgramSettings())

@@ -3,10 +3,11 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm.sharding import Ring, assign_shards
+from shelfcast.llm.sharding import Ring, assign_shards, write_shards
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, with_clashing
 
 ROWS = [(number, f"text {number if number % 10 else number % 300}") for number in range(3000)] + ODD_DOCUMENTS
@@ -57,3 +58,15 @@ def test_few_rows_and_a_hot_key_are_balanced_too(spark, rows):
     result = assign_shards(documents(spark, rows).withColumn("shard", F.lit("old")), "text", 16).collect()
     assert len(result) == len(rows)
     assert_even_and_gapless(result, 16)
+
+
+@pytest.mark.parametrize("rows", [[], ROWS[-230:]])
+def test_the_manifest_lists_files_of_consecutive_slots_that_hold_every_row(spark, tmp_path, rows):
+    assigned = assign_shards(documents(spark, rows), "text", 3)
+    read_back = []
+    for entry in write_shards(assigned, str(tmp_path / "shards"), rows_per_file=20).collect():
+        content = pq.ParquetFile(entry.path.removeprefix("file:")).read()
+        assert entry.first_slot % 20 == 0 and entry.n_rows <= 20
+        assert content["slot"].to_pylist() == list(range(entry.first_slot, entry.first_slot + entry.n_rows))
+        read_back += [row.values() for row in content.drop_columns("slot").to_pylist()]
+    assert bag(read_back) == with_clashing(rows)
