@@ -4,6 +4,9 @@ Two multinomials over hashed unigrams and bigrams are estimated, one from truste
 raw corpus (as in Xie et al. 2023). A document's score is its log-likelihood ratio between them, divided by
 its number of n-grams. Ordinary text scores near zero or above. What is common in the raw corpus but missing
 from trusted text, such as runs of symbols or menus, scores far below.
+
+A few insults in fluent prose hardly move that mean. So the same ratio is also taken for single words, and a
+document must not have too many *shunned* ones: words that the raw corpus uses far more than trusted text does.
 """
 
 from dataclasses import dataclass
@@ -11,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +26,7 @@ SYMBOLS = "#*$%&|<>"
 
 _VERDICT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "base_failed boolean, kept boolean, log_ratio double"
+    "base_failed boolean, kept boolean, log_ratio double, n_shunned long"
 )
 
 
@@ -33,6 +37,10 @@ class QualitySettings:
     At most ``max_trusted`` trusted documents are learned from, chosen by a hash of their id; the raw
     multinomial counts the whole corpus. ``smoothing`` is added to every bucket of both, once the raw counts
     are scaled to the size of the trusted ones, so a bucket with little evidence is neutral.
+
+    Words have finer buckets, so that a rare one is not hidden by others, and count once in a document, so that
+    no single text can discredit one. A word is shunned up to ``shunned_log_ratio``. A document may have
+    ``free_shunned_words`` of them, and ``max_shunned_share`` of its distinct words more; 1 turns this rule off.
     """
 
     min_words: int = 10
@@ -42,45 +50,53 @@ class QualitySettings:
     max_trusted: int = 100_000
     smoothing: float = 10.0
     min_log_ratio: float = -0.25
+    word_bucket_bits: int = 20
+    word_smoothing: float = 1.0
+    shunned_log_ratio: float = -2.0
+    free_shunned_words: int = 1
+    max_shunned_share: float = 0.002
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The natural logarithm of trusted over raw probability for each bucket of n-grams."""
+    """The natural logarithm of trusted over raw probability for each bucket of n-grams, and the shunned words."""
 
     log_ratios: np.ndarray
+    shunned: np.ndarray
     settings: QualitySettings
 
     @classmethod
     def fit(cls, docs: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()) -> "QualityModel":
         """Count both multinomials in one pass over ``docs``; ``trusted`` lists the ``doc_id`` of good ones.
 
-        Null, repeated and unknown trusted ids do no harm. Without any trusted text every score is 0, and only
-        the basic rules decide.
+        They should cover every language and subject that is to be kept. Null, repeated and unknown trusted ids
+        do no harm. Without any trusted text every score is 0, no word is shunned, and only the basic rules decide.
         """
         ids = trusted.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
         chosen = F.broadcast(ids.limit(settings.max_trusted).withColumn("trusted", F.lit(True)))
         marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left")
         marked = marked.select(F.make_valid_utf8("text").alias("text"), F.isnotnull("trusted").alias("trusted"))
-        n_buckets = 1 << settings.bucket_bits
+        first_word = 1 << settings.bucket_bits
+        n_buckets = first_word + (1 << settings.word_bucket_bits)
 
         def count(batches: Batches) -> np.ndarray:
-            counts = np.zeros(2 * n_buckets, np.int64)
+            counts = np.zeros(2 * n_buckets)
             for rows in text_slices(batches):
+                halves = rows["trusted"].to_numpy(zero_copy_only=False) * n_buckets
                 buckets, owners = _ngram_buckets(Texts(rows["text"]), settings.bucket_bits)
-                is_trusted = rows["trusted"].to_numpy(zero_copy_only=False)
-                counts += np.bincount(buckets + (is_trusted * n_buckets)[owners], minlength=len(counts))
+                np.add.at(counts, halves[owners] + buckets, 1.0)
+                buckets, owners = _word_buckets(rows["text"], settings.word_bucket_bits)
+                np.add.at(counts, halves[owners] + first_word + buckets, 1.0)
             return counts
 
-        others, target = sum_over_partitions(marked, count, (2, n_buckets))
-        raw = others + target
-        expected = raw * target.sum() / max(raw.sum(), 1)
-        return cls(np.log((target + settings.smoothing) / (expected + settings.smoothing)), settings)
+        ngrams, words = np.hsplit(sum_over_partitions(marked, count, (2, n_buckets)), [first_word])
+        shunned = _log_ratios(*words, settings.word_smoothing) <= settings.shunned_log_ratio
+        return cls(_log_ratios(*ngrams, settings.smoothing), shunned, settings)
 
     def verdict(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """The columns of ``assess`` as one struct."""
-        shared, settings = spark.sparkContext.broadcast(self.log_ratios), self.settings
-        judge = text_function(spark, lambda column: _judge(Texts(column), shared.value, settings), _VERDICT)
+        shared = spark.sparkContext.broadcast(self)
+        judge = text_function(spark, lambda column: _judge(column, shared.value), _VERDICT)
         return judge(F.make_valid_utf8(text))
 
     def assess(self, docs: DataFrame) -> DataFrame:
@@ -89,7 +105,8 @@ class QualityModel:
         Words are separated by ASCII white space. ``word_chars`` counts their code points, ``n_symbols`` the
         characters of ``SYMBOLS``, ``n_dup_lines`` the lines with a word that equal an earlier line, and
         ``n_repeat_words`` the words in any window that the text holds twice. ``base_failed`` means too few
-        words or too many repeated ones. ``kept`` also takes a ``log_ratio`` of at least ``min_log_ratio``.
+        words or too many repeated ones. ``kept`` also takes a ``log_ratio`` of at least ``min_log_ratio``, and no
+        more distinct shunned words, ``n_shunned``, than the settings allow.
 
         A null or blank text has all counts 0 and fails. A value exactly at a limit passes. Rows are judged
         one by one, whatever their ids, so repeated rows get the same verdict. Other columns are ignored, and
@@ -102,6 +119,13 @@ class QualityModel:
         return docs.where(self.verdict(docs.sparkSession)["kept"])
 
 
+def _log_ratios(others: np.ndarray, trusted: np.ndarray, smoothing: float) -> np.ndarray:
+    """Compare each bucket's trusted count with what the raw corpus, trusted text included, leads one to expect."""
+    raw = others + trusted
+    expected = raw * trusted.sum() / max(raw.sum(), 1)
+    return np.log((trusted + smoothing) / (expected + smoothing))
+
+
 def _ngram_buckets(texts: Texts, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The bucket and the text of every unigram and bigram. Tokens are runs of letters and digits, or of symbols."""
     tokens = texts.runs(np.minimum(texts.kinds(), DIGIT))
@@ -111,12 +135,26 @@ def _ngram_buckets(texts: Texts, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> np.uint64(64 - bits)).view(np.int64), np.concatenate([tokens.owners, tokens.owners[1:][paired]])
 
 
-def _judge(texts: Texts, log_ratios: np.ndarray, settings: QualitySettings) -> pa.Array:
+def _word_buckets(column: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket and the text of every lower-cased run of letters and digits, each bucket once for a text."""
+    texts = Texts(pc.utf8_lower(column))
+    words = texts.runs(texts.kinds() >= DIGIT)
+    buckets = (texts.hashes(words.starts, words.ends) >> np.uint64(64 - bits)).view(np.int64)
+    distinct = pd.unique(words.owners << bits | buckets)
+    return distinct & (1 << bits) - 1, distinct >> bits
+
+
+def _judge(column: pa.Array, model: QualityModel) -> pa.Array:
+    texts, settings = Texts(column), model.settings
     words = texts.words()
     repeated = _repeated_words(texts, words, settings.repeat_window)
     failed = (words.counts < settings.min_words) | (100 * repeated > settings.max_repeat_percent * words.counts)
     buckets, owners = _ngram_buckets(texts, settings.bucket_bits)
-    scores = np.bincount(owners, log_ratios[buckets], len(texts)) / np.bincount(owners, minlength=len(texts)).clip(1)
+    n_ngrams = np.bincount(owners, minlength=len(texts))
+    scores = np.bincount(owners, model.log_ratios[buckets], len(texts)) / n_ngrams.clip(1)
+    buckets, owners = _word_buckets(column, settings.word_bucket_bits)
+    n_shunned = np.bincount(owners[model.shunned[buckets]], minlength=len(texts))
+    allowed = settings.free_shunned_words + settings.max_shunned_share * np.bincount(owners, minlength=len(texts))
     return struct_of(
         n_words=words.counts,
         word_chars=np.diff(texts.offsets) - texts.count(texts.is_any_of(WHITESPACE) | ~texts.starts_character()),
@@ -124,8 +162,9 @@ def _judge(texts: Texts, log_ratios: np.ndarray, settings: QualitySettings) -> p
         n_dup_lines=_duplicate_lines(texts, words),
         n_repeat_words=repeated,
         base_failed=failed,
-        kept=~failed & (scores >= settings.min_log_ratio),
+        kept=~failed & (scores >= settings.min_log_ratio) & (n_shunned <= allowed),
         log_ratio=scores,
+        n_shunned=n_shunned,
     )
 
 

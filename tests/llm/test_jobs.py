@@ -114,11 +114,13 @@ def test_language_model_scores(result, texts):
 
 
 def test_quality_verdicts(result, texts):
-    rows, labels = result("quality_verdicts"), by_id("labels", "quality")
+    rows, quality, toxic = result("quality_verdicts"), by_id("labels", "quality"), by_id("labels", "toxic")
     assert bag(row[:7] for row in rows) == bag((doc_id, *counts_of(text)) for doc_id, text in texts.items())
-    for label in (0, 1):
-        kept = [row.kept for row in rows if labels.get(row.doc_id) == label and not row.base_failed]
-        assert np.mean(kept) == pytest.approx(label, abs=0.03)
+    judged = [row for row in rows if row.doc_id in quality and not row.base_failed]
+    assert np.mean([row.kept for row in judged if not quality[row.doc_id]]) <= 0.03
+    assert np.mean([row.kept for row in judged if quality[row.doc_id] and not toxic[row.doc_id]]) >= 0.99
+    # A thousand documents are too few to expose the rarer insults.
+    assert np.mean([row.kept for row in judged if quality[row.doc_id] and toxic[row.doc_id]]) <= 0.3
 
 
 def test_repeated_substrings(result, texts):

@@ -1,16 +1,23 @@
 """The quality counts equal their brute-force versions, and the model tells junk from unseen good text."""
 
+import re
 from collections import Counter
+from dataclasses import replace
+from math import log
 
 import pytest
 
-from shelfcast.llm.quality import QualityModel
+from shelfcast.llm.quality import QualityModel, QualitySettings
 from shelfcast.sources.workspace import small_frame
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, prose, with_clashing, words_of
 
 GOOD = [(number, prose(number, 150)) for number in range(200)]
 # Made up to look like menus and spam.
 JUNK = [(number, prose(number, 150).replace(" ", (" | ", "$$$ ", "!! ")[number % 3])) for number in range(200, 230)]
+# Made up for the test: good prose with two invented insults.
+INSULTS = ["gnarf", "blorp", "skuzz"]
+ABUSIVE = [(n, f"{INSULTS[n % 3].title()}, {prose(n, 150)} {INSULTS[n % 3 - 1]}") for n in range(300, 345)]
+CORPUS = GOOD + JUNK + ABUSIVE + ODD_DOCUMENTS
 
 
 def counts_of(text):
@@ -27,7 +34,7 @@ def counts_of(text):
 @pytest.fixture(scope="module")
 def model(spark):
     trusted = small_frame(spark, zip([*range(100), 5, None, 777]), "doc_id long")
-    return QualityModel.fit(documents(spark, GOOD + JUNK + ODD_DOCUMENTS), trusted)
+    return QualityModel.fit(documents(spark, CORPUS), trusted)
 
 
 def test_counts_equal_those_made_one_text_at_a_time(spark, model):
@@ -45,6 +52,30 @@ def test_junk_goes_and_good_text_stays_whether_trusted_or_not(spark, model):
     assert bag(model.keep(documents(spark, GOOD + JUNK + ODD_DOCUMENTS))) == with_clashing(GOOD + odd_but_good)
 
 
+def test_a_few_insults_reject_a_text_whose_mean_score_is_good(spark, model):
+    verdicts = model.assess(documents(spark, ABUSIVE)).collect()
+    assert all(row.log_ratio > model.settings.min_log_ratio and not row.base_failed for row in verdicts)
+    assert not any(row.kept for row in verdicts)
+    lenient = replace(model, settings=QualitySettings(max_shunned_share=1))
+    assert bag(lenient.keep(documents(spark, ABUSIVE))) == with_clashing(ABUSIVE)
+
+
+def test_shunned_words_equal_those_counted_without_hashes(spark, model):
+    vocabularies = [(doc_id, set(re.findall(r"\w+", (text or "").lower()))) for doc_id, text in CORPUS]
+    raw = Counter(word for _, words in vocabularies for word in words)
+    trusted = Counter(word for doc_id, words in vocabularies if doc_id in range(100) for word in words)
+    scale = trusted.total() / raw.total()
+    shunned = {word for word in raw if log((trusted[word] + 1) / (raw[word] * scale + 1)) <= -2}
+    assert shunned >= set(INSULTS)
+    expected = bag((doc_id, len(words & shunned)) for doc_id, words in vocabularies)
+    assert bag(model.assess(documents(spark, CORPUS)).select("doc_id", "n_shunned")) == expected
+
+
+def test_one_shunned_word_is_free_however_often_it_comes_and_a_long_text_may_have_more(spark, model):
+    rows = [(1, f"gnarf {prose(1, 150)} Gnarf GNARF"), (2, f"gnarf {prose(2, 5000)} blorp")]
+    assert bag(model.keep(documents(spark, rows))) == with_clashing(rows)
+
+
 def test_the_score_does_not_grow_with_length(spark, model):
     rows = [(1, JUNK[0][1]), (2, " ".join([JUNK[0][1]] * 2000))]
     short, long = model.assess(documents(spark, rows)).collect()
