@@ -11,7 +11,15 @@ MAX_BENDS = 25
 BEND_RANGE = 0.8
 BEND_PRIOR_SCALE = 0.05
 
+# A series has a break, as when a shop closes, if that prior leaves it errors of this many times its noise
+# variance. Its bends then get the wider prior.
+BREAK_ERROR_RATIO = 2.0
+BREAK_PRIOR_SCALE = 1.0
+# Units are counts, and often sold several at a time, so chance alone may give them this variance for each one.
+VARIANCE_PER_UNIT = 4.0
+
 MIN_MONTHS_FOR_TREND = 3
+MIN_MONTHS_FOR_BREAK = 12
 MIN_MONTHS_FOR_SEASON = 25
 
 # The 90th percentile of the normal distribution, for an 80% interval.
@@ -42,14 +50,15 @@ def fit_batch(y: np.ndarray, horizon: int) -> dict[str, np.ndarray]:
     varying = y.min(axis=1) < y.max(axis=1)
     if n >= MIN_MONTHS_FOR_TREND:
         scale = np.abs(y[varying]).max(axis=1, keepdims=True)
-        for name, values in _fit_scaled(y[varying] / scale, horizon).items():
+        counting_noise = VARIANCE_PER_UNIT * np.abs(y[varying]).mean(axis=1, keepdims=True) / scale**2
+        for name, values in _fit_scaled(y[varying] / scale, counting_noise, horizon).items():
             fit[name][varying] = values * scale
     elif n > 1:
         fit["margin"][:] = INTERVAL_Z * y.std(axis=1, ddof=1, keepdims=True) * np.sqrt(1 + 1 / n)
     return fit
 
 
-def _fit_scaled(y: np.ndarray, horizon: int) -> dict[str, np.ndarray]:
+def _fit_scaled(y: np.ndarray, counting_noise: np.ndarray, horizon: int) -> dict[str, np.ndarray]:
     n = y.shape[1]
     months = np.arange(n + horizon)
     last_knot = int(n * BEND_RANGE) - 1
@@ -62,7 +71,7 @@ def _fit_scaled(y: np.ndarray, horizon: int) -> dict[str, np.ndarray]:
     free = np.hstack([line, season])
     solve_free = np.linalg.pinv(free[:n])
     remove_free = np.eye(n) - free[:n] @ solve_free
-    bends = _sparse_bends(y, hinges[:n], remove_free)
+    bends = _sparse_bends(y, hinges[:n], remove_free, counting_noise)
     bent = _apply(hinges, bends)
     unbent = y - bent[:, :n]
     squared_error = (_apply(remove_free, unbent) ** 2).sum(axis=1)
@@ -102,20 +111,30 @@ def _shrink(weights: np.ndarray, columns: np.ndarray, variance: np.ndarray, slac
     return weights - _apply(basis, removed) * affordable[:, None]
 
 
-def _sparse_bends(y: np.ndarray, hinges: np.ndarray, remove_free: np.ndarray) -> np.ndarray:
-    """The most probable bends: a lasso whose penalty is the noise variance over the prior's scale.
-
-    Bends and noise are estimated in turns. Where no hinge correlates with the series by more than the
-    penalty the answer is known to be 0, which spares most sparse series all iteration.
-    """
+def _sparse_bends(y: np.ndarray, hinges: np.ndarray, remove_free: np.ndarray, counting_noise: np.ndarray) -> np.ndarray:
+    """The bends under the usual prior, or under the wider one for a series with a break."""
     y, hinges = _apply(remove_free, y), remove_free @ hinges
-    gram, pull = hinges.T @ hinges, _apply(hinges.T, y)
+    gram = hinges.T @ hinges
     # The noise is first measured around a freely curving trend. Around a straight one a strong bend
     # would pass for noise, and so raise the penalty that then rules it out.
     remove_curve = remove_free - hinges @ np.linalg.solve(gram + _CURVE_STIFFNESS * np.eye(len(gram)), hinges.T)
     noise = _mean_square(_apply(remove_curve, y)) * (remove_free**2).sum() / (remove_curve**2).sum()
+    bends = _likeliest_bends(y, hinges, noise, BEND_PRIOR_SCALE)
+    if y.shape[1] >= MIN_MONTHS_FOR_BREAK:
+        broken = (_mean_square(y - _apply(hinges, bends)) > BREAK_ERROR_RATIO * (noise + counting_noise))[:, 0]
+        bends[broken] = _likeliest_bends(y[broken], hinges, noise[broken], BREAK_PRIOR_SCALE)
+    return bends
+
+
+def _likeliest_bends(y: np.ndarray, hinges: np.ndarray, first_noise: np.ndarray, prior_scale: float) -> np.ndarray:
+    """A lasso whose penalty is the noise variance over the prior's scale.
+
+    Bends and noise are estimated in turns. Where no hinge correlates with the series by more than the
+    penalty the answer is known to be 0, which spares most sparse series all iteration.
+    """
+    gram, pull, noise = hinges.T @ hinges, _apply(hinges.T, y), first_noise.copy()
     for tolerance in _TOLERANCES:
-        bends, penalty = np.zeros_like(pull), noise / BEND_PRIOR_SCALE
+        bends, penalty = np.zeros_like(pull), noise / prior_scale
         active = (np.abs(pull) > penalty).any(axis=1)
         if not active.any():
             break

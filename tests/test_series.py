@@ -43,6 +43,20 @@ def test_a_planted_bend_is_found_in_noise():
     np.testing.assert_allclose(np.diff(fit["trend"], 2), fit["bend"][1:-1], atol=1e-9)
 
 
+def test_the_forecast_for_a_long_closed_shop_settles_near_zero(monkeypatch):
+    y = np.random.default_rng(5).poisson(2000, (20, 24)) * (MONTHS[:24] < 10.0)
+    missed_by = np.abs(fit_batch(y, 1)["trend"][:, -1]).mean()
+    monkeypatch.setattr(additive_fit, "BREAK_ERROR_RATIO", np.inf)
+    assert missed_by < 100 < np.abs(fit_batch(y, 1)["trend"][:, -1]).mean()
+
+
+def test_a_step_of_a_few_units_is_not_taken_for_a_break(monkeypatch):
+    few = 2.0 * (MONTHS[:24] < 10)
+    trend = fit_one(few)["trend"]
+    monkeypatch.setattr(additive_fit, "BREAK_ERROR_RATIO", np.inf)
+    np.testing.assert_array_equal(trend, fit_one(few)["trend"])
+
+
 def test_a_season_is_damped_where_it_is_only_noise(monkeypatch):
     y = 100 + np.random.default_rng(3).normal(0, 10, (500, 30))
     damped = fit_batch(y, 1)["yearly"]
@@ -71,6 +85,7 @@ def test_short_and_constant_series_forecast_their_mean(values, forecast):
 def test_no_fit_is_worse_than_a_straight_line_or_depends_on_its_batch(n):
     draw = np.random.default_rng(n)
     y = np.vstack([draw.poisson(0.3, (40, n)), draw.normal(0, 5, (40, n)).cumsum(axis=1)])
+    y = np.vstack([y, draw.poisson(900, (20, n)) * (np.arange(n) < draw.integers(1, n, (20, 1)))])
     fit = fit_batch(y, 1)
     line = np.column_stack([np.ones(n), np.arange(n)])
     line_errors = y - y @ line @ np.linalg.pinv(line)
@@ -80,7 +95,7 @@ def test_no_fit_is_worse_than_a_straight_line_or_depends_on_its_batch(n):
     assert not fit["bend"][:, int(0.8 * n) :].any()
     assert np.count_nonzero(fit["bend"], axis=1).max() <= additive_fit.MAX_BENDS
     assert fit["yearly"].any() == (n > 24)
-    for row in (0, 79):
+    for row in (0, 79, 99):
         assert all(np.array_equal(values, fit[name][row]) for name, values in fit_one(y[row]).items())
 
 
