@@ -38,9 +38,10 @@ class QualitySettings:
     multinomial counts the whole corpus. ``smoothing`` is added to every bucket of both, once the raw counts
     are scaled to the size of the trusted ones, so a bucket with little evidence is neutral.
 
-    Words have finer buckets, so that a rare one is not hidden by others, and count once in a document, so that
-    no single text can discredit one. A word is shunned up to ``shunned_log_ratio``. A document may have
-    ``free_shunned_words`` of them, and ``max_shunned_share`` of its distinct words more; 1 turns this rule off.
+    Words have finer buckets, so that a rare one is not hidden by others, and are learned once from a document, so
+    that no single text can discredit one. A word is shunned up to ``shunned_log_ratio``. The ``free_shunned_words``
+    that a document uses most are free. The others may make up ``max_shunned_share`` of its distinct words, and of
+    its running words too, since a long text repeats insults rather than finding new ones; 1 turns this rule off.
     """
 
     min_words: int = 10
@@ -85,7 +86,7 @@ class QualityModel:
                 halves = rows["trusted"].to_numpy(zero_copy_only=False) * n_buckets
                 buckets, owners = _ngram_buckets(Texts(rows["text"]), settings.bucket_bits)
                 np.add.at(counts, halves[owners] + buckets, 1.0)
-                buckets, owners = _word_buckets(rows["text"], settings.word_bucket_bits)
+                buckets, owners, _ = _word_buckets(rows["text"], settings.word_bucket_bits)
                 np.add.at(counts, halves[owners] + first_word + buckets, 1.0)
             return counts
 
@@ -106,7 +107,7 @@ class QualityModel:
         characters of ``SYMBOLS``, ``n_dup_lines`` the lines with a word that equal an earlier line, and
         ``n_repeat_words`` the words in any window that the text holds twice. ``base_failed`` means too few
         words or too many repeated ones. ``kept`` also takes a ``log_ratio`` of at least ``min_log_ratio``, and no
-        more distinct shunned words, ``n_shunned``, than the settings allow.
+        more distinct shunned words, ``n_shunned``, or uses of them than the settings allow.
 
         A null or blank text has all counts 0 and fails. A value exactly at a limit passes. Rows are judged
         one by one, whatever their ids, so repeated rows get the same verdict. Other columns are ignored, and
@@ -135,13 +136,26 @@ def _ngram_buckets(texts: Texts, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> np.uint64(64 - bits)).view(np.int64), np.concatenate([tokens.owners, tokens.owners[1:][paired]])
 
 
-def _word_buckets(column: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket and the text of every lower-cased run of letters and digits, each bucket once for a text."""
+def _word_buckets(column: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bucket, text and uses of every lower-cased run of letters and digits, each bucket once for a text."""
     texts = Texts(pc.utf8_lower(column))
     words = texts.runs(texts.kinds() >= DIGIT)
     buckets = (texts.hashes(words.starts, words.ends) >> np.uint64(64 - bits)).view(np.int64)
-    distinct = pd.unique(words.owners << bits | buckets)
-    return distinct & (1 << bits) - 1, distinct >> bits
+    codes, distinct = pd.factorize(words.owners << bits | buckets)
+    return distinct & (1 << bits) - 1, distinct >> bits, np.bincount(codes)
+
+
+def _shunned_words(column: pa.Array, model: QualityModel) -> tuple[np.ndarray, np.ndarray]:
+    """The number of distinct shunned words in each text, and whether they and their uses are within the limits."""
+    settings, n_texts = model.settings, len(column)
+    buckets, owners, uses = _word_buckets(column, settings.word_bucket_bits)
+    allowed = settings.free_shunned_words + settings.max_shunned_share * np.bincount(owners, minlength=n_texts)
+    allowed_uses = settings.max_shunned_share * np.bincount(owners, uses, n_texts)
+    shunned = np.flatnonzero(model.shunned[buckets])
+    n_shunned = np.bincount(owners[shunned], minlength=n_texts)
+    most_used_first = shunned[np.lexsort((-uses[shunned], owners[shunned]))]
+    charged = most_used_first[ranges(0, n_shunned) >= settings.free_shunned_words]
+    return n_shunned, (n_shunned <= allowed) & (np.bincount(owners[charged], uses[charged], n_texts) <= allowed_uses)
 
 
 def _judge(column: pa.Array, model: QualityModel) -> pa.Array:
@@ -152,9 +166,7 @@ def _judge(column: pa.Array, model: QualityModel) -> pa.Array:
     buckets, owners = _ngram_buckets(texts, settings.bucket_bits)
     n_ngrams = np.bincount(owners, minlength=len(texts))
     scores = np.bincount(owners, model.log_ratios[buckets], len(texts)) / n_ngrams.clip(1)
-    buckets, owners = _word_buckets(column, settings.word_bucket_bits)
-    n_shunned = np.bincount(owners[model.shunned[buckets]], minlength=len(texts))
-    allowed = settings.free_shunned_words + settings.max_shunned_share * np.bincount(owners, minlength=len(texts))
+    n_shunned, tolerable = _shunned_words(column, model)
     return struct_of(
         n_words=words.counts,
         word_chars=np.diff(texts.offsets) - texts.count(texts.is_any_of(WHITESPACE) | ~texts.starts_character()),
@@ -162,7 +174,7 @@ def _judge(column: pa.Array, model: QualityModel) -> pa.Array:
         n_dup_lines=_duplicate_lines(texts, words),
         n_repeat_words=repeated,
         base_failed=failed,
-        kept=~failed & (scores >= settings.min_log_ratio) & (n_shunned <= allowed),
+        kept=~failed & (scores >= settings.min_log_ratio) & tolerable,
         log_ratio=scores,
         n_shunned=n_shunned,
     )

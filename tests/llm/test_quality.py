@@ -76,6 +76,20 @@ def test_one_shunned_word_is_free_however_often_it_comes_and_a_long_text_may_hav
     assert bag(model.keep(documents(spark, rows))) == with_clashing(rows)
 
 
+def test_a_very_long_text_is_judged_by_how_often_it_uses_shunned_words(spark, model):
+    # Made up for the test: several hundred kilobytes, with an invented insult after every sixty words.
+    lines = [prose(1000 + number, 60) for number in range(1500)]
+    clean = " ".join(lines)
+    abusive = " ".join(f"{line} {INSULTS[number % 3]}" for number, line in enumerate(lines))
+    two_insults = " ".join(f"{line} {INSULTS[number % 2]}" for number, line in enumerate(lines))
+    one_subject = f"blorp {' gnarf '.join(lines)}"
+    assert len(clean) > 300_000
+    rows = list(enumerate([clean, f"{clean} {' '.join(INSULTS)}", one_subject, abusive, two_insults]))
+    verdicts = model.assess(documents(spark, rows)).collect()
+    assert all(row.log_ratio > model.settings.min_log_ratio and not row.base_failed for row in verdicts)
+    assert {row.doc_id for row in verdicts if row.kept} == {0, 1, 2}
+
+
 def test_the_score_does_not_grow_with_length(spark, model):
     rows = [(1, JUNK[0][1]), (2, " ".join([JUNK[0][1]] * 2000))]
     short, long = model.assess(documents(spark, rows)).collect()
