@@ -5,15 +5,15 @@ log frequency in each. Any other word scores the mean over its longest character
 knows. A language that lacks a known feature gets a penalty, and the best sum over all words wins.
 """
 
-from collections import defaultdict
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import bounds_of, equal_runs, hash_pairs, owners_of, ranges, struct_of
@@ -28,13 +28,15 @@ _WORD = 0
 # A missing feature counts as this many powers of ten rarer than the rarest one of its size in the model.
 _PENALTY = 0.5
 
+_PARTIAL_SCORES = "decided boolean, sums array<double>, others array<struct<word: long, spelled: binary, uses: long>>"
+
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """The longest character n-gram, and the most features that the model holds over all languages.
+    """The longest character n-gram, and the most features that are broadcast over all languages.
 
-    All training text is counted. Each language and size of feature then keeps an equal share of
-    ``max_features``, the most frequent first, which bounds what is broadcast. Rarer words back off to n-grams.
+    All training text is counted and every feature is kept. Each size of feature has an equal share of
+    ``max_features``, the most frequent first. The others are fetched by joins, so predictions do not depend on it.
     """
 
     max_ngram: int = 5
@@ -51,10 +53,9 @@ class _FeatureTable:
     gains: np.ndarray
 
     @classmethod
-    def of(cls, features: np.ndarray, languages: np.ndarray, log_frequencies: np.ndarray) -> "_FeatureTable":
+    def of(cls, features: np.ndarray, languages: np.ndarray, gains: np.ndarray) -> "_FeatureTable":
         order = np.argsort(features)
         heads, sizes = equal_runs(features[order])
-        gains = log_frequencies - log_frequencies.min(initial=0) + _PENALTY
         return cls(pd.Index(features[order][heads]), bounds_of(sizes), languages[order], gains[order])
 
     def mean_gains(self, hashes: np.ndarray, words: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
@@ -70,10 +71,14 @@ class _FeatureTable:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The learned languages, those with more training words first, and a table for each size of feature."""
+    """The learned languages, those with more training words first, and a table for each size of feature.
+
+    If the tables hold only the frequent features, ``all_features`` is the stored whole model.
+    """
 
     languages: list[str]
     tables: list[_FeatureTable]
+    all_features: DataFrame | None = None
 
     @classmethod
     def fit(cls, labelled: DataFrame, settings: LanguageSettings = LanguageSettings()) -> "LanguageIdentifier":
@@ -86,11 +91,13 @@ class LanguageIdentifier:
         features = map_batches(words, count_features, "lang string, size int, feature long, count long")
         counts = store(features.groupBy("lang", "size", "feature").agg(total), "features")
 
-        languages, kept = _most_frequent(counts, settings)
-        sizes, hashes, numbers, log_frequencies = (column.to_numpy() for column in kept.toArrow().columns)
+        languages, model = _gains(counts)
+        frequent, complete = _most_frequent(model, settings.max_features // (settings.max_ngram + 1))
+        entries = frequent.select("size", "feature", F.explode("gains")).toArrow()
+        sizes, hashes, numbers, gains = (column.to_numpy() for column in entries.columns)
         by_size = (sizes == size for size in range(settings.max_ngram + 1))
-        tables = [_FeatureTable.of(hashes[at].view(np.uint64), numbers[at], log_frequencies[at]) for at in by_size]
-        return cls(languages, tables)
+        tables = [_FeatureTable.of(hashes[at].view(np.uint64), numbers[at], gains[at]) for at in by_size]
+        return cls(languages, tables, None if complete else model)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Return ``doc_id``, ``lang_pred`` and as ``score`` that language's share of the likelihood, for every row.
@@ -99,13 +106,15 @@ class LanguageIdentifier:
         every text if nothing was learned. A tie goes to the language with more training words, and then to
         the first by name. Ids may be null or repeated, and no rows give no rows.
         """
+        if self.all_features is not None:
+            return self._predict_with_joins(docs)
         spark = docs.sparkSession
         shared = spark.sparkContext.broadcast(self)
         identify = text_function(spark, lambda column: shared.value.identify(column), "lang_pred string, score double")
         return docs.select("doc_id", identify(F.make_valid_utf8("text")).alias("found")).select("doc_id", "found.*")
 
     def identify(self, column: pa.Array) -> pa.Array:
-        """Predict for one slice of texts."""
+        """Predict for one slice of texts from ``tables`` alone. Only ``predict`` also consults ``all_features``."""
         texts = Texts(pc.utf8_lower(column))
         kinds = texts.kinds()
         words = texts.runs(kinds >= MARK)
@@ -126,6 +135,65 @@ class LanguageIdentifier:
         names = pa.array([UNDETERMINED, *self.languages])
         return struct_of(lang_pred=names.take((sums.argmax(axis=1) + 1) * decided), score=shares * decided)
 
+    def _predict_with_joins(self, docs: DataFrame) -> DataFrame:
+        """Score the frequent words in one scan, and shuffle only the other words of each text."""
+        spark = docs.sparkSession
+        shared = spark.sparkContext.broadcast(replace(self, all_features=None))
+        score = text_function(spark, lambda column: shared.value._score_frequent_words(column), _PARTIAL_SCORES)
+        rows = docs.select("doc_id", score(F.make_valid_utf8("text")).alias("found")).select("doc_id", "found.*")
+        rows = store(rows.withColumn("row", F.monotonically_increasing_id()), "scores")
+        others = rows.select("row", F.inline("others"))
+
+        seen = self.all_features.where(F.col("size") == _WORD).select(F.col("feature").alias("word"), "gains")
+        unseen = others.select("word", "spelled").distinct().join(seen, "word", "left_anti")
+        ngrams = map_batches(unseen, lambda words: shared.value._back_off(words), "word long, size int, feature long")
+        gains = store(seen.union(_ngram_gains(ngrams, self.all_features)), "gains")
+        # Gains are small on disk and yet large in memory, so they are never broadcast.
+        fetched = others.join(gains.hint("merge"), "word")
+        added = fetched.select("row", "uses", F.explode("gains").alias("number", "gain")).groupBy("row", "number")
+        added = added.agg(F.sum(F.col("uses") * F.col("gain")).alias("gain")).groupBy("row").agg(_gain_map())
+
+        sums = F.transform("sums", lambda own, number: own + F.coalesce(F.try_element_at("gains", number), F.lit(0.0)))
+        totals = rows.join(added.hint("merge"), "row", "left").select("doc_id", "decided", sums.alias("sums"))
+        name = F.get(F.lit(self.languages), F.array_position("sums", F.col("best")).cast("int") - 1)
+        share = 1 / F.aggregate("sums", F.lit(0.0), lambda total, own: total + F.pow(10.0, own - F.col("best")))
+        return totals.withColumn("best", F.array_max("sums")).select(
+            "doc_id",
+            F.when(F.col("decided"), name).otherwise(UNDETERMINED).alias("lang_pred"),
+            F.when(F.col("decided"), share).otherwise(0.0).alias("score"),
+        )
+
+    def _score_frequent_words(self, column: pa.Array) -> pa.Array:
+        """For each text, the sums by language over the words in the table, and its other words with their uses."""
+        texts = Texts(pc.utf8_lower(column))
+        kinds = texts.kinds()
+        words = texts.runs(kinds >= MARK)
+        codes, hashes = pd.factorize(texts.hashes(words.starts, words.ends))
+        gains = self.tables[_WORD].mean_gains(hashes, np.arange(len(hashes)), (len(hashes), len(self.languages)))
+        sums = np.stack([np.bincount(words.owners, gain[codes], len(texts)) for gain in gains.T.copy()], axis=1)
+
+        missing = np.flatnonzero(~gains.any(axis=1)[codes])
+        pairs = words.owners[missing] * len(hashes) + codes[missing]
+        _, firsts, uses = np.unique(pairs, return_index=True, return_counts=True)
+        at = missing[firsts]
+        spelled = texts.extract(words.starts[at], words.ends[at])
+        others = struct_of(word=hashes[codes[at]].view(np.int64), spelled=spelled, uses=uses)
+        return struct_of(
+            decided=np.logical_or.reduceat(kinds == LETTER, texts.starts),
+            sums=pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(self.languages), sums.ravel().astype(float)),
+            others=pa.ListArray.from_arrays(bounds_of(np.bincount(words.owners[at], minlength=len(texts))), others),
+        )
+
+    def _back_off(self, batches: Batches) -> Batches:
+        """The n-grams of each word, from the longest down to the first size at which the tables know one."""
+        for rows in text_slices(batches, "spelled"):
+            for size in range(len(self.tables) - 1, _WORD, -1):
+                hashes, owners = _ngrams(_padded(rows["spelled"]), size)
+                words, sizes = rows["word"].take(owners), np.full(len(owners), size, np.int32)
+                yield pa.record_batch({"word": words, "size": sizes, "feature": hashes.view(np.int64)})
+                known = owners[self.tables[size].features.get_indexer(hashes) >= 0]
+                rows = rows.filter(np.bincount(known, minlength=len(rows)) == 0)
+
 
 def _examples(codes: np.ndarray, n_distinct: int) -> np.ndarray:
     """One position of each code."""
@@ -182,25 +250,50 @@ def _count_features(batches: Batches, max_ngram: int) -> Batches:
             )
 
 
-def _most_frequent(counts: DataFrame, settings: LanguageSettings) -> tuple[list[str], DataFrame]:
-    """Order the languages, and keep the features above the counts at which their shares of the model are full.
+def _gain_map() -> Column:
+    """Gather a group's ``gain`` by the ``number`` of its language."""
+    return F.map_from_entries(F.collect_list(F.struct("number", "gain"))).alias("gains")
+
+
+def _gains(counts: DataFrame) -> tuple[list[str], DataFrame]:
+    """Order the languages, and store each feature's ``gains`` and the ``level`` of its count, eight to a doubling."""
+    groups = counts.groupBy("lang", "size").agg(F.sum("count").alias("total"), F.min("count").alias("least")).collect()
+    n_words = {row.lang: row.total for row in groups if row.size == _WORD}
+    languages = sorted(n_words, key=lambda lang: (-n_words[lang], lang))
+    rarest = {}
+    for row in groups:
+        rarest[row.size] = min(rarest.get(row.size, 1.0), row.least / row.total)
+
+    scales = [(row.lang, row.size, languages.index(row.lang), row.total * rarest[row.size]) for row in groups]
+    scales = small_frame(counts.sparkSession, scales, "lang string, size int, number int, scale double")
+    gain = (F.log10(F.col("count") / F.col("scale")) + _PENALTY).cast("float")
+    features = counts.join(F.broadcast(scales), ["lang", "size"]).withColumn("gain", gain).groupBy("size", "feature")
+    return languages, store(features.agg(F.floor(8 * F.log2(F.sum("count"))).alias("level"), _gain_map()), "model")
+
+
+def _most_frequent(model: DataFrame, share: int) -> tuple[DataFrame, bool]:
+    """The most frequent features of each size that fit ``share`` with all their languages, and whether all do.
 
-    Those counts are read off a histogram with eight levels for each doubling, so nothing large is ranked.
+    The least level that fits is read off a histogram, so nothing large is ranked.
     """
-    counts = counts.withColumn("level", F.floor(8 * F.log2("count")))
-    histograms = defaultdict(list)
-    by_level = counts.groupBy("lang", "size", "level").agg(F.count("*").alias("n"), F.sum("count").alias("mass"))
-    for row in by_level.collect():
-        histograms[row.lang, row.size].append(row)
-    totals = {group: sum(row.mass for row in levels) for group, levels in histograms.items()}
-    languages = sorted({lang for lang, _ in totals}, key=lambda lang: (-totals[lang, _WORD], lang))
-
-    cuts = []
-    for (lang, size), levels in histograms.items():
-        levels.sort(key=lambda row: -row.level)
-        fitting = np.count_nonzero(np.cumsum([row.n for row in levels]) <= settings.max_features // len(histograms))
-        if fitting:
-            cuts.append((lang, size, languages.index(lang), levels[fitting - 1].level, totals[lang, size]))
-    limits = small_frame(counts.sparkSession, cuts, "lang string, size int, number int, least_level long, total long")
-    kept = counts.join(limits, ["lang", "size"]).where("level >= least_level")
-    return languages, kept.select("size", "feature", "number", F.log10(F.col("count") / F.col("total")).cast("float"))
+    histogram = model.groupBy("size", "level").agg(F.sum(F.size("gains")).alias("n")).collect()
+    taken, first_left = Counter(), {}
+    for row in sorted(histogram, key=lambda row: -row.level):
+        taken[row.size] += row.n
+        if taken[row.size] > share:
+            first_left.setdefault(row.size, row.level)
+    for size, level in first_left.items():
+        model = model.where((F.col("size") != size) | (F.col("level") > level))
+    return model, not first_left
+
+
+def _ngram_gains(ngrams: DataFrame, model: DataFrame) -> DataFrame:
+    """The mean ``gains`` of each ``word`` over its longest n-grams that some language knows."""
+    known = ngrams.join(model.hint("merge"), ["size", "feature"])
+    known = known.select("word", "size", F.posexplode("gains").alias("place", "number", "gain"))
+    n_known = F.count_if(F.col("place") == 0).alias("n_known")
+    sums = known.groupBy("word", "size", "number").agg(F.sum("gain").alias("gain"), n_known)
+    longest_first = Window.partitionBy("word").orderBy(F.desc("size"))
+    mean = F.col("gain") / F.sum("n_known").over(longest_first)
+    ranked = sums.select("word", "number", mean.alias("gain"), F.rank().over(longest_first).alias("rank"))
+    return ranked.where("rank = 1").groupBy("word").agg(_gain_map())

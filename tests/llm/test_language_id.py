@@ -48,6 +48,21 @@ def test_only_texts_without_letters_are_undetermined(spark, identifier):
     assert all(row.score == 0 if row.lang_pred == "und" else 0 < row.score <= 1 for row in predicted)
 
 
+@pytest.mark.parametrize("max_features", [0, 900])
+def test_predictions_do_not_depend_on_how_much_is_broadcast(spark, max_features):
+    training = documents(spark, [*labelled(range(30), 200), (99, "schungkeitsch ка", "aa")], SCHEMA)
+    rows = [(1, "schungkeitsch"), (2, "ка qqыqq"), *(row[:2] for row in labelled(range(100, 190), 2)), *ODD_DOCUMENTS]
+
+    def predictions(settings):
+        found = LanguageIdentifier.fit(training, settings).predict(documents(spark, rows)).collect()
+        return sorted(found, key=lambda row: (row.doc_id or 0, row.lang_pred, row.score))
+
+    whole, joined = predictions(LanguageSettings()), predictions(LanguageSettings(max_features=max_features))
+    assert (1, "aa") in [row[:2] for row in joined]
+    assert [row[:2] for row in joined] == [row[:2] for row in whole]
+    assert [row.score for row in joined] == pytest.approx([row.score for row in whole], abs=1e-9)
+
+
 def test_nothing_is_predicted_when_nothing_was_learned(spark):
     nothing = documents(spark, [], SCHEMA)
     identifier = LanguageIdentifier.fit(nothing)
