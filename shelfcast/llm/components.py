@@ -19,10 +19,11 @@ def connected_components(links: DataFrame, links_per_batch: int = LINKS_PER_BATC
     their minimum, so any node may have any number of them.
     """
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
+    # Links are few bytes, so without a stated number Spark would merge their partitions into one task.
+    n_partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while True:
-        edges = store(edges.where("node != root").distinct(), "links")
-        gathered = edges.coalesce(edges.count() // links_per_batch + 1)
-        contracted = map_batches(gathered, lambda batches: _contract(batches, links_per_batch), "node long, root long")
+        spread = edges.where("node != root").repartition(n_partitions, "node", "root").distinct()
+        contracted = map_batches(spread, lambda batches: _contract(batches, links_per_batch), "node long, root long")
         edges = store(contracted, "stars")
         if _only_stars(edges):
             return edges

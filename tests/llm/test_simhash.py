@@ -2,10 +2,12 @@
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 import xxhash
 
+from shelfcast.llm import components
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.simhash import SimHashSettings, close_pairs, drop_near_duplicates, near_duplicate_groups
 from shelfcast.sources.workspace import small_frame
@@ -79,3 +81,11 @@ def test_components_are_found_when_no_task_sees_many_links(spark):
     links = [*chain, *star, *combinations(nodes[50:55], 2)]
     found = connected_components(small_frame(spark, links, "a long, b long"), links_per_batch=20)
     assert bag(found) == bag(pair for pair in roots_of(nodes, links).items() if pair[0] != pair[1])
+
+
+def test_even_a_small_graph_is_merged_by_joins_and_not_in_one_task(spark):
+    nodes = random.Random(3).sample(range(-500, 500), 16)
+    with patch.object(components, "_large_star", wraps=components._large_star) as large_star:
+        found = connected_components(small_frame(spark, zip(nodes, nodes[1:]), "a long, b long"))
+    assert large_star.called
+    assert bag(found) == bag((node, min(nodes)) for node in nodes if node != min(nodes))
