@@ -1,14 +1,17 @@
 """The corpus operators, applied with their default settings to a folder of Parquet tables.
 
 The folder holds ``documents`` (``doc_id``, ``text``, ``lang``), ``labels`` (``doc_id``, ``quality``, ``toxic``),
-``benchmark`` (``item_id``, ``text``) and ``pages`` (``page_id``, ``url``, ``html``), each as ``<name>.parquet``.
-A job needs only the tables that it reads.
+``benchmark`` (``item_id``, ``text``), ``pages`` (``page_id``, ``url``, ``html``) and ``embeddings`` (``vec_id``,
+``embedding``, ``label``), each as ``<name>.parquet``. A job needs only the tables that it reads.
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import warc
+from shelfcast.llm.alignment import TokenAligner
 from shelfcast.llm.decontamination import find_leaks
 from shelfcast.llm.language_id import LanguageIdentifier
 from shelfcast.llm.language_model import score_documents
@@ -19,7 +22,21 @@ from shelfcast.llm.sharding import assign_shards, write_shards
 from shelfcast.llm.simhash import near_duplicate_groups
 from shelfcast.llm.substrings import find_repeats
 from shelfcast.llm.tables import default_tokenizer_file, read_table, trusted_ids
+from shelfcast.llm.tasks import store
+from shelfcast.llm.url_filter import judge_urls, parse_rules
+from shelfcast.llm.vector_codes import ProductQuantizer
+from shelfcast.operators.joins import lookup
 from shelfcast.sources.outputs import OutputFolder
+from shelfcast.sources.workspace import small_frame
+
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+DEFAULT_URL_RULES = (
+    "allow com/",
+    "block example.com/en/",
+    "allow www.example.com/en/",
+    "block net/es/",
+    "block net/fr/",
+)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +131,44 @@ def warc_archive(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return warc.resolve_revisits(index)
 
 
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete embedding's product code in hex, its squared error, and the total error of its label.
+
+    Null labels count as one label. ``codebooks_sha256`` identifies the codebooks that the codes belong to.
+    """
+    vectors = read_table(spark, data_dir, "embeddings")
+    quantizer = ProductQuantizer.fit(vectors)
+    codes = store(quantizer.encode(vectors).select("vec_id", "label", "code", "error"), "codes")
+    totals = store(codes.groupBy("label").agg(F.try_sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, quantizer.codebooks.ravel().tolist())).encode()).hexdigest()
+    return lookup(codes, totals, ["label"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how usual its linked pairs are in the corpus.
+
+    ``groups_sha256`` is a digest of the aligned groups, and empty for a document without tokens.
+    """
+    aligner = TokenAligner(spark, *map(default_tokenizer_file, ALIGNED_TOKENIZERS))
+    tokens = aligner.tokenize(read_table(spark, data_dir, "documents"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    described = aligner.describe(tokens).withColumn("groups_sha256", digest)
+    return described.join(aligner.score(tokens, aligner.count_pairs(tokens)), "row_id").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, *, rules: str | None = None) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule.
+
+    ``rules`` is a text file or folder with lines like those of ``DEFAULT_URL_RULES``.
+    """
+    lines = spark.read.text(rules) if rules else small_frame(spark, zip(DEFAULT_URL_RULES), "line string")
+    return judge_urls(read_table(spark, data_dir, "pages"), parse_rules(lines))
+
+
 def _text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 

@@ -19,6 +19,6 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
 
 
-def default_tokenizer_file() -> str:
-    """The vocabulary for packing, in the folder that the environment variable ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+def default_tokenizer_file(name: str = TOKENIZER_NAME) -> str:
+    """A vocabulary, by default that for packing, in the folder that the environment's ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -10,16 +10,17 @@ import pytest
 from tokenizers import Tokenizer
 
 from shelfcast.cli import list_jobs
-from shelfcast.llm import jobs
+from shelfcast.llm import jobs, jobs_sql
 from shelfcast.llm.language_model import NgramSettings
 from shelfcast.llm.tables import default_tokenizer_file
 from tests.llm.corpus import bag
+from tests.llm.test_alignment import summaries
 from tests.llm.test_language_model import DirectModel
 from tests.llm.test_quality import counts_of
 from tests.llm.test_sharding import assert_even_and_gapless
 from tests.llm.test_simhash import all_close_pairs, fingerprint_of, roots_of
 from tests.llm.test_substrings import brute_force
-from tests.support import sample_dir, sample_table
+from tests.support import sample_dir, sample_table, sql_result
 
 SCALE = "sf0.01"
 
@@ -142,3 +143,14 @@ def test_warc_archive(result):
     payloads = {page_id: (html or "").encode() for page_id, html in by_id("pages", "html").items()}
     expected = ((page_id, len(payload), hashlib.sha256(payload).hexdigest()) for page_id, payload in payloads.items())
     assert bag(row[:3] for row in result("warc_archive")) == bag(expected)
+
+
+def test_token_alignment(result, texts):
+    assert bag(result("token_alignment")) == bag(summaries(texts.items()))
+
+
+@pytest.mark.parametrize("name", ["vector_codes", "url_verdicts"])
+def test_jobs_agree_with_their_sql(result, name):
+    expected = sql_result(getattr(jobs_sql, name.upper()), sample_dir(SCALE))
+    assert list(result(name)[0].asDict()) == expected.schema.names
+    assert bag(result(name)) == bag(row.values() for row in expected.to_pylist())
