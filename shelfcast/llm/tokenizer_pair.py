@@ -6,22 +6,24 @@ produced: their spellings in a text are ordinary text.
 
 import re
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from shelfcast.llm.arrays import from_binary, to_binary
+from shelfcast.llm.arrays import bounds_of, from_binary, to_binary
 from shelfcast.llm.texts import DIGIT, Texts
 
-# A worker forgets its words once they take about this much memory.
-MAX_REMEMBERED_BYTES = 64 << 20
+# A worker remembers words and their ids up to about this much memory.
+MAX_REMEMBERED_BYTES = 48 << 20
 
-_ENTRY_BYTES = 200
+_WORDS_PER_PHRASE = 16
+_WORDS_PER_CALL = 1024
 _INNER_SPACE = re.compile(rb"[!-~] ")
-_PROBE = "It's  a (b), 12 3\n\n c\t d \u00a0 é 語 -- !  "
+_PROBE = "It's  a (b), 12 3\n\n c\t d   é 語 -- !  "
 
 
 def _byte_level_alphabet() -> dict[int, int]:
@@ -44,68 +46,93 @@ class TokenizerPair:
         self.a.encode_special_tokens = True
         alphabet = _byte_level_alphabet()
         a_entries = (self.a.id_to_token(token) or "" for token in range(max(self.a.get_vocab().values()) + 1))
-        self.spellings = (
+        spellings = (
             [entry.translate(alphabet).encode("latin-1", "replace") for entry in a_entries],
             [self._piece_bytes(token) for token in range(self.b.get_piece_size())],
         )
-        self.sizes = tuple(np.array([len(token) for token in side], np.int32) for side in self.spellings)
+        self.spellings = tuple(pa.array(side, pa.large_binary()) for side in spellings)
+        self.sizes = tuple(np.array([len(token) for token in side], np.int32) for side in spellings)
         self.id_type = np.dtype("<u2" if max(map(len, self.sizes)) <= 1 << 16 else "<u4")
-        self._known: dict[str, tuple[bytes, bytes]] = {}
-        self._known_bytes = 0
+        self._known = pa.record_batch(dict.fromkeys(("a", "b", "word"), pa.array([], pa.binary())))
 
-        self.word_by_word = not any(_INNER_SPACE.search(token) for side in self.spellings for token in side)
-        in_words = tuple(ids[0].as_py() for ids in self.encode(pa.array([_PROBE])))
-        self.word_by_word &= all(in_words) and in_words == self._ids(_PROBE)
+        self.word_by_word = not any(_INNER_SPACE.search(token) for side in spellings for token in side)
+        in_words = [ids[0].as_py() for ids in self.encode(pa.array([_PROBE]))]
+        whole = [ids[0].as_py() for ids in self._encode_together([_PROBE.encode()]).columns]
+        self.word_by_word &= all(in_words) and in_words == whole
+        self._known = self._known.slice(0, 0)
 
     def encode(self, column: pa.Array) -> tuple[pa.Array, pa.Array]:
         """Return each side's ids as a binary column of ``id_type``, for valid UTF-8 texts.
 
         A text has no ids on either side if it is null or empty, or if one side's tokens do not spell it exactly.
         """
-        texts = Texts(column)
-        starts = np.union1d(texts.starts, self._gaps(texts) + 1) if self.word_by_word else texts.starts
-        # Every word takes along the byte after it, which is the space of the next or the end of its text.
-        words = to_binary(texts.data, np.append(starts, len(texts.data))).dictionary_encode()
-        firsts = np.searchsorted(starts, texts.offsets)
-        encoded = [self._remembered_ids(word[:-1].decode()) for word in words.dictionary.to_pylist()]
-
-        codes = words.indices.to_numpy()
-        failures = np.flatnonzero(np.array([not a_ids for a_ids, _ in encoded], bool)[codes])
+        words, firsts = self._words(Texts(column))
+        encoded, codes = self._look_up(words.dictionary), words.indices.to_numpy()
+        failures = np.flatnonzero((pc.binary_length(encoded["a"]).to_numpy() == 0)[codes])
         spoiled = np.diff(np.searchsorted(failures, firsts)) > 0
-        wanted = pa.array(codes, mask=np.repeat(spoiled, np.diff(firsts)))
+        wanted, firsts = codes[np.repeat(~spoiled, np.diff(firsts))], bounds_of(np.diff(firsts) * ~spoiled)
 
-        def ids_of(side: int) -> pa.Array:
-            by_word = pa.array([ids[side] for ids in encoded], pa.binary()).take(wanted).fill_null(b"")
-            ids, bounds = from_binary(by_word, self.id_type)
+        def ids_of(side: str) -> pa.Array:
+            ids, bounds = from_binary(encoded[side].take(wanted), self.id_type)
             return to_binary(ids, bounds[firsts])
 
-        return ids_of(0), ids_of(1)
+        return ids_of("a"), ids_of("b")
 
-    @staticmethod
-    def _gaps(texts: Texts) -> np.ndarray:
-        """The spaces that follow a visible character and do not end their text."""
-        spaces = np.setdiff1d(np.flatnonzero(texts.data == ord(" ")), texts.ends - 1, assume_unique=True)
-        before = texts.data[spaces - 1]
-        return spaces[(before > 0x20) & (before < 0x7F) | (texts.kinds()[spaces - 1] >= DIGIT)]
+    def _words(self, texts: Texts) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """Cut texts at the spaces that follow a visible character, and tell where the words of each text begin.
+
+        Every word takes one more byte along: a space if another word may be put after it, and else a line feed.
+        """
+        data, ends_word = texts.data.copy(), np.zeros(len(texts.data), bool)
+        if self.word_by_word:
+            visible = (data > 0x20) & (data < 0x7F) | (texts.kinds() >= DIGIT)
+            ends_word[1:] = (data[1:] == ord(" ")) & visible[:-1]
+            ends_word[texts.ends - 1] = False
+            data[texts.ends[visible[texts.ends - 1]]] = ord(" ")
+        ends_word[texts.ends] = True
+        bounds = np.append(0, np.flatnonzero(ends_word) + 1)
+        return to_binary(data, bounds).dictionary_encode(), np.searchsorted(bounds, texts.offsets)
+
+    def _look_up(self, words: pa.Array) -> pa.RecordBatch:
+        """The ids of distinct words. When memory is full the later half is forgotten, as it holds the rarer words."""
+        if self._known.nbytes > MAX_REMEMBERED_BYTES:
+            self._known = self._known.slice(0, len(self._known) // 2)
+        met = pc.index_in(self._known["word"], words)
+        places = np.full(len(words), -1)
+        places[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
+
+        joinable = pc.ends_with(words, " ").to_numpy(zero_copy_only=False)
+        together, alone = np.flatnonzero((places < 0) & joinable), np.flatnonzero((places < 0) & ~joinable)
+        calls = [together[at : at + _WORDS_PER_CALL] for at in range(0, len(together), _WORDS_PER_CALL)]
+        learned = [
+            self._encode_together([word[:-1] for word in part.to_pylist()]).append_column("word", part)
+            for part in map(words.take, [*calls, *alone[:, None]])
+        ]
+        places[np.append(together, alone)] = len(self._known) + np.arange(len(together) + len(alone))
+        self._known = pa.concat_batches([self._known, *learned])
+        return self._known.take(places)
+
+    def _encode_together(self, words: list[bytes]) -> pa.RecordBatch:
+        """Encode words as phrases, which is far cheaper than a call for each, and divide the ids among them again."""
+        starts = range(0, len(words), _WORDS_PER_PHRASE)
+        phrases = [b" ".join(words[at : at + _WORDS_PER_PHRASE]).decode() for at in starts]
+        text, bounds, columns = b" " + b" ".join(words), bounds_of(np.array([len(word) + 1 for word in words])), []
+        (a_encoding,) = self.a.encode_batch_fast([text.decode()], add_special_tokens=False)
+        both = [a_encoding.ids], self.b.encode(phrases, num_threads=1)
+        for spellings, by_phrase in zip(self.spellings, both, strict=True):
+            ids = np.fromiter(chain.from_iterable(by_phrase), self.id_type)
+            spelled, offsets = from_binary(spellings.take(ids), np.uint8)
+            if spelled.tobytes() == text:
+                columns.append(to_binary(ids, np.searchsorted(offsets, bounds)))
+        if len(columns) == len(both):
+            return pa.record_batch(columns, ["a", "b"])
+        if half := len(words) // 2:
+            return pa.concat_batches([self._encode_together(words[:half]), self._encode_together(words[half:])])
+        return pa.record_batch({"a": [b""], "b": [b""]})
 
     def _piece_bytes(self, token: int) -> bytes:
         piece = self.b.id_to_piece(token)
-        return bytes.fromhex(piece[3:-1]) if self.b.is_byte(token) else piece.replace("\u2581", " ").encode()
-
-    def _ids(self, text: str) -> tuple[bytes, bytes]:
-        both = self.a.encode(f" {text}", add_special_tokens=False).ids, self.b.encode(text)
-        spelled = (b"".join([side[token] for token in ids]) for side, ids in zip(self.spellings, both, strict=True))
-        if any(left != right for left, right in pairwise([f" {text}".encode(), *spelled])):
-            return b"", b""
-        return np.array(both[0], self.id_type).tobytes(), np.array(both[1], self.id_type).tobytes()
-
-    def _remembered_ids(self, text: str) -> tuple[bytes, bytes]:
-        if (ids := self._known.get(text)) is None:
-            if self._known_bytes > MAX_REMEMBERED_BYTES:
-                self._known, self._known_bytes = {}, 0
-            ids = self._known[text] = self._ids(text)
-            self._known_bytes += _ENTRY_BYTES + len(text) + len(ids[0]) + len(ids[1])
-        return ids
+        return bytes.fromhex(piece[3:-1]) if self.b.is_byte(token) else piece.replace("▁", " ").encode()
 
 
 @lru_cache(maxsize=1)
