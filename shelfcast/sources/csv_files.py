@@ -1,15 +1,19 @@
 """Headed UTF-8 CSV files in which quotes are doubled inside quoted fields."""
 
+import csv
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from itertools import zip_longest
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.domain import BLOCK, CATEGORY, DATE, ITEM, MONTH_UNITS, PRICE, REQUEST, SHOP, UNITS
 from shelfcast.sources import files
+from shelfcast.sources.csv_records import has_broken_records, read_records
 from shelfcast.sources.outputs import Output
 from shelfcast.sources.workspace import materialize
 
@@ -23,24 +27,45 @@ DIALECT = {
 
 SUBMISSION_SCHEMA = "ID bigint, item_cnt_month double"
 
+_RECORD_OPTIONS = {name: str(value) for name, value in (DIALECT | {"header": False, "mode": "FAILFAST"}).items()}
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: str | StructType | None = None, multi_line: bool = False
 ) -> DataFrame:
     """Read a CSV file or folder, inferring the types unless a schema is declared.
 
-    Reading fails on a malformed record and on any file whose header differs from the schema. ``multi_line``
-    allows line breaks in quoted fields, at the price that a file cannot be split among tasks.
+    Quoted fields may hold line breaks, and a large file is divided among tasks all the same (see ``csv_records``).
+    Reading fails on a malformed record, an unpaired quote, and any file whose header differs from the schema.
+    ``multi_line`` has one task parse each file from start to end instead, which tolerates unpaired quotes.
     """
-    reader = spark.read.options(
-        **DIALECT, mode="FAILFAST", enforceSchema=False, inferSchema=schema is None, multiLine=multi_line
-    )
-    return reader.csv(path, schema=schema)
+    if multi_line or not has_broken_records(spark, path):
+        reader = spark.read.options(
+            **DIALECT, mode="FAILFAST", enforceSchema=False, inferSchema=schema is None, multiLine=multi_line
+        )
+        return reader.csv(path, schema=schema)
+    headers, records = read_records(spark, path)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema or _infer_schema(headers, records)
+    expected = ",".join(schema.names).replace('"', "").lower()
+    if wrong := headers.where(F.lower(F.replace("record", F.lit('"'))) != expected).first():
+        raise ValueError(f"In {wrong.file}, the header does not conform to the schema: {wrong.record[:200]}")
+    return records.select(F.from_csv("record", schema.toDDL(), _RECORD_OPTIONS).alias("row")).select("row.*")
+
+
+def _infer_schema(headers: DataFrame, records: DataFrame) -> StructType:
+    """The names of a header with the types that Spark infers from all records. Only its JVM reader takes a table."""
+    spark = records.sparkSession
+    strings = getattr(records._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    reader = spark.read.options(**_RECORD_OPTIONS, inferSchema=True)._jreader
+    inferred = StructType.fromJson(json.loads(reader.csv(strings).schema().json()))
+    (names,) = csv.reader([headers.first().record])
+    types = [field.dataType for field in inferred][: len(names)]
+    return StructType([StructField(*column) for column in zip_longest(names, types, fillvalue=StringType())])
 
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """How a table is delivered: its file or folder, its header, and whether fields may hold line breaks.
+    """How a table is delivered: its file or folder, its header, and ``multi_line`` as for ``read_csv``.
 
     ``header`` maps the file's column names, in the file's order, to those of the table, if they differ.
     """
@@ -62,17 +87,17 @@ def _same_names(*columns: str) -> dict[str, str]:
     return {name: name for name in columns}
 
 
-# The six files under the names and headers with which they are usually delivered. Only names hold line breaks.
+# The six files under the names and headers with which they are usually delivered.
 DELIVERY_LAYOUTS = {
     "daily_sales": CsvLayout("sales_train.csv", {"date": DATE, **_same_names(BLOCK, SHOP, ITEM, PRICE, UNITS)}),
     "forecast_requests": CsvLayout("test.csv", {"ID": REQUEST, **_same_names(SHOP, ITEM)}),
-    "item_catalog": CsvLayout("items.csv", _same_names("item_name", ITEM, CATEGORY), multi_line=True),
-    "item_categories": CsvLayout("item_categories.csv", _same_names("item_category_name", CATEGORY), multi_line=True),
-    "shops": CsvLayout("shops.csv", _same_names("shop_name", SHOP), multi_line=True),
+    "item_catalog": CsvLayout("items.csv", _same_names("item_name", ITEM, CATEGORY)),
+    "item_categories": CsvLayout("item_categories.csv", _same_names("item_category_name", CATEGORY)),
+    "shops": CsvLayout("shops.csv", _same_names("shop_name", SHOP)),
     "submission_template": CsvLayout("sample_submission.csv", {"ID": REQUEST, **_same_names(MONTH_UNITS)}),
 }
 # The same files under the tables' own names and headers.
-TABLE_LAYOUTS = {name: CsvLayout(f"{name}.csv", None, usual.multi_line) for name, usual in DELIVERY_LAYOUTS.items()}
+TABLE_LAYOUTS = {name: CsvLayout(f"{name}.csv") for name in DELIVERY_LAYOUTS}
 
 
 def read_layouts(spark: SparkSession, path: str) -> dict[str, CsvLayout]:
@@ -114,17 +139,36 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select(line_id.alias("line_id"), "file_name", "line_no", F.col("value").alias("line_text"))
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write CSV files into a new folder, quoting only where needed.
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write CSV files into a new folder, quoting only where needed."""
+    df.write.options(**DIALECT, emptyValue="").csv(path)
+
 
-    ``single_file`` makes one task write everything, so it suits only results of moderate size.
+def write_csv_file(df: DataFrame, path: str) -> str:
+    """Write one CSV file that appears complete or not at all, and return its path.
+
+    One task writes it, so this suits only results of moderate size. A file that is already there is not deleted,
+    but moved into the folder ``_replaced`` beside it.
     """
-    (df.repartition(1) if single_file else df).write.options(**DIALECT, emptyValue="").csv(path)
+    spark, (folder, _, name) = df.sparkSession, path.rpartition("/")
+    draft = f"{folder}/_replaced/{uuid4().hex[:12]}"
+    write_csv(df.repartition(1), draft)
+    (part,) = (part for part in files.list_names(spark, draft) if part.endswith(".csv"))
+    if files.exists(spark, path):
+        files.move(spark, path, f"{draft}/{name}")
+    files.move(spark, f"{draft}/{part}", path)
+    return path
 
 
 def write_submission(forecasts: DataFrame, output: Output, single_file: bool = False) -> DataFrame:
-    """Publish forecasts as CSV with the header ``ID,item_cnt_month`` and return the rows read back."""
+    """Publish forecasts as CSV with the header ``ID,item_cnt_month`` and return the rows read back.
+
+    With ``single_file`` they go into one file, whose path is the output's with ``.csv`` added.
+    """
     sheet = forecasts.select(F.col(REQUEST).alias("ID"), MONTH_UNITS)
-    folder = output.publish(lambda path: write_csv(sheet, path, single_file))
-    stored = output.spark.read.options(**DIALECT).csv(folder, schema=SUBMISSION_SCHEMA)
+    if single_file:
+        path = write_csv_file(sheet, f"{output.path}.csv")
+    else:
+        path = output.publish(lambda folder: write_csv(sheet, folder))
+    stored = output.spark.read.options(**DIALECT).csv(path, schema=SUBMISSION_SCHEMA)
     return stored.withColumnRenamed("ID", REQUEST)

@@ -54,8 +54,14 @@ def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    move(spark, draft.toString(), path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new path, which must not exist yet, on the same file system."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if system.exists(new) or not system.rename(old, new):
+        raise FileExistsError(target)
 
 
 def create_temporary_folder(spark: SparkSession, parent: str) -> str:

@@ -35,7 +35,11 @@ NAMES = [
 ]
 
 TABLES = {
-    "daily_sales": [*(sale(0, 1, 1, price, 2.0) for price in (1.0, 2.5, 2.5, 1e7)), (None, 0, 1, 1, None, None)],
+    "daily_sales": [
+        *(sale(0, 1, 1, price, 2.0) for price in (1.0, 2.5, 2.5, 1e7)),
+        ("not\na date", 1, 1, 1, None, None),
+        (None, 0, 1, 1, None, None),
+    ],
     "forecast_requests": [(1, 1, 1), (2, 1, 1)],
     "item_catalog": [(number, name, None) for number, name in enumerate(NAMES)],
     "item_categories": [(0, "toys")],
@@ -137,10 +141,11 @@ def test_raw_files_become_numbered_lines_however_they_are_split(spark, tmp_path)
     assert loading.ingest_sales_files(spark, str(tmp_path)).where("accepted").count() == 500
 
 
-def test_text_survives_a_round_trip_but_empty_text_becomes_null(spark, tmp_path):
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_text_survives_a_round_trip_but_empty_text_becomes_null(spark, tmp_path, multi_line):
     schema = "name string, id int"
     write_csv(small_frame(spark, [(name, i) for i, name in enumerate([*NAMES, ""])], schema), f"{tmp_path}/t")
-    table = read_csv(spark, f"{tmp_path}/t", schema, multi_line=True)
+    table = read_csv(spark, f"{tmp_path}/t", schema, multi_line)
     assert [row.name for row in table.orderBy("id").collect()] == [*NAMES, None]
 
 

@@ -57,10 +57,12 @@ def test_the_fallback_submission_is_one_plain_csv_file_on_request(spark, tmp_pat
     )
     with stopped_at("baseline_submission"):
         baselines.export_baseline_submission(spark, data, out.path)
+    Path(out.path, "baseline_submission.csv").write_text("an earlier sheet")
     baselines.export_baseline_submission(spark, data, out.path, single_file=True)
 
-    (folder,) = out.output("baseline_submission").folders()
-    (file,) = Path(folder).glob("*.csv")
+    (file,) = Path(out.path).glob("*.csv")
     header, *lines = file.read_text().splitlines()
+    assert file.name == "baseline_submission.csv"
+    assert [earlier.read_text() for earlier in Path(out.path).glob("_replaced/*/*.csv")] == ["an earlier sheet"]
     assert header == "ID,item_cnt_month"
     assert sorted(lines) == ["0,2.0", "1,2.0", "2,20.0", "3,0.0", "4,0.0"]
