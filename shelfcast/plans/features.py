@@ -6,20 +6,20 @@ the label looks at the target month or beyond.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.domain import BLOCK, CATEGORY, FORECAST_BLOCK, ITEM, LAST_BLOCK, PAIR, TARGET
+from shelfcast.domain import CATEGORY, FORECAST_BLOCK, ITEM, LAST_BLOCK, PAIR, TARGET
 from shelfcast.functions.history import MONTHS
 from shelfcast.models.design import NUMERIC_INPUTS, Design, profile_inputs
 from shelfcast.operators import encoding, features, snapshot
-from shelfcast.operators.cleaning import Variant, slice_blocks
+from shelfcast.operators.cleaning import Variant
 from shelfcast.operators.columns import fill_by_prefix, project
 from shelfcast.operators.enrichment import attach_category, attach_dimensions
 from shelfcast.operators.joins import lookup
 from shelfcast.operators.panel import attach_history, monthly_totals, pair_histories, requested_pairs
+from shelfcast.plans.feature_history import MONTHS_PER_WRITE, FeatureHistory
 from shelfcast.plans.inputs import read_model_rows
 from shelfcast.session import run_together
 from shelfcast.sources.dataset import RetailData
@@ -193,10 +193,17 @@ def feature_snapshot(
 
 
 def feature_snapshot_clamped(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, target_month: int = LAST_BLOCK
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    target_month: int = LAST_BLOCK,
+    max_indicators: int = encoding.MAX_INDICATOR_COLUMNS,
 ) -> DataFrame:
     """Build the feature snapshot with price outliers kept and returns set to zero."""
-    return feature_snapshot(spark, data_dir, output_dir, target_month=target_month, variant=Variant.CLAMPED)
+    return feature_snapshot(
+        spark, data_dir, output_dir, target_month=target_month, variant=Variant.CLAMPED, max_indicators=max_indicators
+    )
 
 
 def _split_months(forecast_month: int) -> range:
@@ -234,27 +241,13 @@ def feature_history_backfill(
     output_dir: str | None = None,
     *,
     target_month: int = FORECAST_BLOCK,
-    months_per_write: int = 10,
+    months_per_write: int = MONTHS_PER_WRITE,
 ) -> DataFrame:
     """Backfill features and labels for every target month from the first with five lags up to the given one.
 
-    Writes ``feature_history``, divided by target month, in instalments. Each month notes as ``n_source_rows``
-    how many sales had been booked up to and in it. It is left alone while that number holds, so a stopped run
-    resumes and a later target month only adds to the table, but a month is built again once its sales arrive.
+    Writes ``feature_history``, divided by target month. A month is left alone while the checksums of its inputs
+    hold, so a stopped run resumes, a later target month only adds to the table, and the result always equals
+    that of a fresh run.
     """
-    data = RetailData(spark, data_dir)
-    table = OutputFolder(spark, output_dir).table("feature_history", TARGET)
-    wanted = range(features.LAG_DEPTH, target_month + 1)
-    booked = dict(slice_blocks(data.sales, 0, target_month).groupBy(BLOCK).count().collect())
-    booked_up_to = list(accumulate(booked.get(block, 0) for block in range(target_month + 1)))
-    built_from = dict(table.read().select(TARGET, "n_source_rows").distinct().collect()) if table.exists() else {}
-    if unfinished := [month for month in wanted if built_from.get(month) != booked_up_to[month]]:
-        lines = snapshot.feature_lines(data.sales, data.requests, unfinished[-1])
-        histories = features.backfill_histories(lines, requested_pairs(data.requests), unfinished[-1])
-        histories = materialize(histories, "histories")
-        source_rows = F.get(F.lit(booked_up_to), F.col(TARGET)).cast("bigint")
-        for start in range(0, len(unfinished), months_per_write):
-            months = unfinished[start : start + months_per_write]
-            rows = features.backfill_features(histories, months)
-            table.replace(rows.withColumn("n_source_rows", source_rows), months)
-    return table.read(wanted).drop("n_source_rows")
+    history = FeatureHistory(RetailData(spark, data_dir), OutputFolder(spark, output_dir), target_month)
+    return history.update(months_per_write)

@@ -9,13 +9,14 @@ old writes with new, so it is made to fail: readers skip ``_data`` and find only
 
 import json
 import math
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.text import quote_name
@@ -26,6 +27,8 @@ from shelfcast.sources.workspace import scratch_path, small_frame
 MIN_BUCKETS = 8
 ROWS_PER_BUCKET = 1_000_000
 
+Notes = Mapping[str, str] | None
+
 _NOTE = "The current content is in those folders of _data that the last file in _commits lists.\n"
 
 
@@ -35,6 +38,8 @@ class _Commit:
     folders: list[str] = field(default_factory=list)
     schema: dict | None = None
     batch: int = -1
+    edition: int = 0
+    notes: dict[str, str] = field(default_factory=dict)
 
 
 class Output:
@@ -94,7 +99,7 @@ class Table(Output):
 
     def partitions(self) -> set[int]:
         """Return the partition values that hold rows."""
-        return {_partition_of(folder) for folder in self._current().folders}
+        return {partition_of(folder) for folder in self._current().folders}
 
     def partitions_in(self, df: DataFrame) -> set[int]:
         """Return the partition values that the given rows fall into."""
@@ -111,6 +116,14 @@ class Table(Output):
         """Return the latest batch number that a write has recorded, or -1."""
         return self._current().batch
 
+    def edition(self) -> int:
+        """Return how often rows have been replaced. Within one edition the table only grows."""
+        return self._current().edition
+
+    def notes(self) -> dict[str, str]:
+        """Return what the writes have noted along with their rows, the latest value for each key."""
+        return self._current().notes
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """Return the current rows, of all partitions or of some. Later writes do not affect the result."""
         commit = self._current()
@@ -120,13 +133,20 @@ class Table(Output):
         paths = [
             f"{self._data}/{folder}"
             for folder in commit.folders
-            if partitions is None or _partition_of(folder) in partitions
+            if partitions is None or partition_of(folder) in partitions
         ]
         if not paths:
             return small_frame(self.spark, [], schema)
         rows = self.spark.read.schema(schema).option("basePath", self._data).parquet(*paths)
         return rows.selectExpr(*map(quote_name, schema.names))
 
+    def stream(self, reader: DataStreamReader) -> DataFrame:
+        """Stream the files of the current folders, so never a superseded or unfinished write."""
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been written at {self.path}")
+        alternatives = ",".join(self._current().folders) or "none"
+        return reader.option("basePath", self._data).parquet(f"{self._data}/{{{alternatives}}}")
+
     def create(self, schema: StructType) -> "Table":
         """Start the table off empty, unless it exists."""
         if not self.exists():
@@ -137,19 +157,21 @@ class Table(Output):
         """Start the table off with the given rows, unless it exists."""
         return self if self.exists() else self.overwrite(self.clustered(df))
 
-    def overwrite(self, df: DataFrame) -> "Table":
-        """Replace all rows."""
-        return self._write(df, keep=lambda folder: False)
+    def overwrite(self, df: DataFrame, notes: Notes = None) -> "Table":
+        """Replace all rows, and with them the record of the batches that they came from."""
+        return self._write(df, lambda folder: False, -1, notes)
 
     def append(self, df: DataFrame, batch: int | None = None) -> "Table":
         """Add rows. A numbered batch is added once, however often it is offered."""
         if batch is not None and batch <= self.last_batch():
             return self
-        return self._write(df, keep=lambda folder: True, batch=batch)
+        return self._write(df, lambda folder: True, batch, None)
 
-    def replace(self, df: DataFrame, partitions: Collection[int], batch: int | None = None) -> "Table":
+    def replace(
+        self, df: DataFrame, partitions: Collection[int], batch: int | None = None, notes: Notes = None
+    ) -> "Table":
         """Make ``df`` the whole content of the given partitions and leave the others' files alone."""
-        return self._write(df, keep=lambda folder: _partition_of(folder) not in partitions, batch=batch)
+        return self._write(df, lambda folder: partition_of(folder) not in partitions, batch, notes)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> "Table":
         """Insert rows or replace those with the same keys, rewriting only the partitions they fall into.
@@ -165,7 +187,7 @@ class Table(Output):
         """Arrange rows for files of even size: small partitions are gathered and hot ones split."""
         return df.hint("rebalance", self.partition_by) if self.partition_by else df.hint("rebalance")
 
-    def _write(self, df: DataFrame, keep: Callable[[str], bool], batch: int | None = None) -> "Table":
+    def _write(self, df: DataFrame, keep: Callable[[str], bool], batch: int | None, notes: Notes) -> "Table":
         base = self._current()
         kept = list(filter(keep, base.folders))
         if kept and (changed := _columns(df.schema) ^ _columns(StructType.fromJson(base.schema))):
@@ -181,6 +203,8 @@ class Table(Output):
             folders=kept + written,
             schema=df.schema.jsonValue(),
             batch=base.batch if batch is None else batch,
+            edition=base.edition + (kept != base.folders),
+            notes={**base.notes, **(notes or {})},
         )
         return self
 
@@ -189,7 +213,8 @@ def _columns(schema: StructType) -> set[str]:
     return {column.simpleString() for column in schema}
 
 
-def _partition_of(folder: str) -> int:
+def partition_of(folder: str) -> int:
+    """The partition value of one of a divided table's folders."""
     return int(folder.rpartition("=")[2])
 
 
