@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfcast.sources import files
 from shelfcast.sources.csv_files import read_lines
@@ -26,10 +27,8 @@ class RetailData:
 
     def table(self, name: str) -> DataFrame:
         """Read a table with its declared schema."""
-        parquet = f"{self.path}/{name}.parquet"
-        if files.exists(self.spark, parquet):
-            return self.spark.read.schema(SCHEMAS[name]).parquet(parquet)
-        return Table(self.spark, f"{self.path}/{name}").read()
+        loaded = self._loaded(name)
+        return loaded.read() if loaded else self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
 
     def lines(self, name: str) -> DataFrame:
         """Read raw lines from the text files in the folder ``<name>``, or else from the table ``<name>_lines``."""
@@ -37,18 +36,30 @@ class RetailData:
         return read_lines(self.spark, folder) if files.exists(self.spark, folder) else self.table(f"{name}_lines")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Read ``<name>.parquet`` as a stream with its declared schema; new files in it are new rows."""
-        parquet = f"{self.path}/{name}.parquet"
-        if not files.exists(self.spark, parquet):
-            raise FileNotFoundError(parquet)
-        reader = self.spark.readStream.schema(SCHEMAS[name]).options(
+        """Read a table as a stream with its declared schema; new files in it are new rows.
+
+        A stream's progress holds for one ``edition`` of the table, since the next has all its rows in new files.
+        """
+        schema = StructType.fromDDL(SCHEMAS[name])
+        reader = self.spark.readStream.schema(schema).options(
             maxFilesPerTrigger=files_per_batch or DEFAULT_FILES_PER_BATCH,
             # By default Spark skips a new file whose time stamp is a week older than the newest.
             maxFileAge="36500d",
         )
+        if loaded := self._loaded(name):
+            return loaded.stream(reader).select(schema.names)
         # A plain path would have to be a folder, while a pattern may also match a single file.
         return reader.parquet(f"{self.path}/{{{name}.parquet}}")
 
+    def edition(self, name: str) -> int:
+        """How often a delivery has restated or withdrawn rows of a table. Plain Parquet only ever gains files."""
+        loaded = self._loaded(name)
+        return loaded.edition() if loaded else 0
+
+    def _loaded(self, name: str) -> Table | None:
+        is_plain = files.exists(self.spark, f"{self.path}/{name}.parquet")
+        return None if is_plain else Table(self.spark, f"{self.path}/{name}")
+
     @cached_property
     def sales(self) -> DataFrame:
         """The daily sales history."""

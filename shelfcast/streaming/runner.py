@@ -6,6 +6,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.sources.dataset import RetailData
 from shelfcast.sources.outputs import Table
 from shelfcast.sources.workspace import scratch_path
 
@@ -17,6 +18,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+ApplyBatch = Callable[[DataFrame, int], None]
+Condense = Callable[[DataFrame], DataFrame] | None
+
 _starting = Lock()
 
 
@@ -33,27 +37,53 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def catch_up(stream: DataFrame, table: Table, apply_batch: Callable[[DataFrame, int], None], mode: str) -> None:
+def catch_up(stream: DataFrame, table: Table, apply_batch: ApplyBatch, mode: str, condense: Condense = None) -> None:
     """Hand each new micro-batch and its number to ``apply_batch``, and return when none is left.
 
     Progress is kept beside ``table``. After a stop the unfinished batch is offered again, so
     ``apply_batch`` must be safe to repeat. It gets the batch as a stored table of the caller's session.
     That is the place for joins: unlike in a stream, Spark knows the sizes there and can split hot keys.
+    ``condense`` reduces a batch before it is stored.
     """
     spark = stream.sparkSession
 
     def apply_stored(batch: DataFrame, number: int) -> None:
         # Computing the batch commits the stream's state, which must happen even if its rows are not needed.
-        path = scratch_path(spark, "batch")
+        path, batch = scratch_path(spark, "batch"), condense(batch) if condense else batch
         batch.write.parquet(path)
         apply_batch(spark.read.schema(batch.schema).parquet(path), number)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(apply_stored).trigger(availableNow=True)
+    progress = f"{table.path}/_progress{table.notes().get('source_edition', '')}"
     with _starting, _state_on_disk(spark):
-        query = writer.option("checkpointLocation", f"{table.path}/_progress").start()
+        query = writer.option("checkpointLocation", progress).start()
     query.awaitTermination()
 
 
+def follow(
+    data: RetailData,
+    name: str,
+    table: Table,
+    apply_batch: ApplyBatch,
+    files_per_batch: int | None = None,
+    condense: Condense = None,
+) -> None:
+    """Bring every current row of an input table into ``table`` exactly once, as with ``catch_up``.
+
+    ``apply_batch`` must record the batch's number with its write. Once a delivery has restated the input, what was
+    taken from its earlier edition no longer holds, so ``table`` is emptied and the stream starts afresh.
+    """
+    edition = str(data.edition(name))
+    if table.notes().get("source_edition", "0") != edition:
+        table.overwrite(table.read().limit(0), {"source_edition": edition})
+
+    def apply_once(batch: DataFrame, number: int) -> None:
+        if number > table.last_batch():
+            apply_batch(batch, number)
+
+    catch_up(data.stream(name, files_per_batch), table, apply_once, "append", condense)
+
+
 def keep_current(
     totals: DataFrame, table: Table, keys: Sequence[str], then: Callable[[DataFrame], None] | None = None
 ) -> DataFrame:

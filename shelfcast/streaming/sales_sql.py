@@ -37,3 +37,15 @@ SELECT item_id, count(*) AS n_rows, min(price) AS price_min_all, avg(price) AS p
        max(price) AS price_max_all, stddev_samp(price) AS price_sd_all, min(date_block_num) AS first_month
 FROM sold WHERE sale_date IS NOT NULL GROUP BY 1
 """
+
+STREAM_REQUEST_COVERAGE = f"""
+WITH {PANEL},
+dated AS (SELECT * FROM sold WHERE sale_date IS NOT NULL),
+own AS (
+    SELECT shop_id, item_id, count(*) AS n, sum(units) AS total, max(date_block_num) AS last_month
+    FROM dated GROUP BY ALL),
+launches AS (SELECT item_id, min(date_block_num) AS first_month FROM dated GROUP BY ALL)
+SELECT request_id, shop_id, item_id, coalesce(n, 0) AS n_rows, coalesce(total, 0) AS units, last_month, first_month,
+       CASE WHEN n > 0 THEN 'sold_here' WHEN first_month IS NULL THEN 'new_item' ELSE 'sold_elsewhere' END AS status
+FROM forecast_requests LEFT JOIN own USING (shop_id, item_id) LEFT JOIN launches USING (item_id)
+"""

@@ -15,6 +15,7 @@ from shelfcast.plans.inputs import read_model_rows
 from shelfcast.session import temporary_settings
 from shelfcast.sources.dataset import RetailData
 from shelfcast.streaming import sales as streaming
+from shelfcast.streaming.ledger import pair_totals
 from tests.support import add_rows, assert_matches_sql, make_dataset, rows_of, sale
 from tests.test_sql_agreement import statement_of
 
@@ -107,7 +108,7 @@ def test_streamed_prices_and_best_sellers_combine_a_hot_pair_in_the_jvm(spark, s
     monkeypatch.setattr(panel, "MAX_BROADCAST_REQUESTS", 0)
     data = RetailData(spark, sample)
     with temporary_settings(spark, AS_IF_HUGE):
-        for result in (streaming.pair_price_moments(data.sales, data.requests), heavy_sellers(data.sales)):
+        for result in (streaming.item_prices(data.requests, pair_totals(data.sales)), heavy_sellers(data.sales)):
             assert not shuffles_raw_sales(result) and not re.search("Python|Pandas|Arrow", plan_of(result))
 
 
