@@ -2,11 +2,12 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from shelfcast.models.boosting import BoostingSettings
 from shelfcast.plans import (
     baselines,
     boosted,
@@ -22,6 +23,7 @@ from shelfcast.plans import (
     series,
 )
 from shelfcast.session import start_session
+from shelfcast.sources import files
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.streaming import forecasts, sales
 
@@ -41,7 +43,29 @@ JOB_MODULES = (
     sales,
     forecasts,
 )
-JOB_OPTIONS = ("target_month", "single_file", "files_per_batch", "layout", "model", "enriched", "panel")
+# How each option is parsed. It is passed to the job as the keyword of its name.
+JOB_OPTIONS = {
+    "target_month": {"type": int, "help": "block to forecast, evaluate or build features for"},
+    "single_file": {"action": "store_true", "default": None, "help": "write one CSV file, such as submission.csv"},
+    "files_per_batch": {"type": int, "help": "input files in each micro-batch of a stream"},
+    "layout": {"help": "JSON file with the file and column names of a delivery"},
+    "model": {"help": "location of a saved model, to use instead of training one"},
+    "enriched": {"help": "location of stored enriched sales, to read instead of the raw ones"},
+    "panel": {"help": "location of a stored monthly panel, to read instead of the raw sales"},
+    "max_indicators": {"type": int, "help": "most indicator columns that a snapshot may have"},
+    "depths": {"type": int, "nargs": "+", "help": "tree depths to compare"},
+    "learning_rates": {"type": float, "nargs": "+", "help": "learning rates to compare"},
+}
+# These change the ``settings`` of a job with boosted trees.
+SETTING_OPTIONS = {
+    "depth": {"dest": "max_depth", "type": int, "help": "levels of a tree"},
+    "learning_rate": {"dest": "learning_rate", "type": float, "help": "weight of each tree after the first"},
+    "rounds": {"dest": "max_rounds", "type": int, "help": "most trees to grow"},
+    "folds": {"dest": "folds", "type": int, "help": "folds of the cross-validation"},
+    "min_rows_per_leaf": {"dest": "min_rows_per_leaf", "type": int, "help": "fewest rows in a leaf"},
+    "row_share": {"dest": "row_share", "type": float, "help": "share of the rows that each tree sees"},
+    "seed": {"dest": "seed", "type": int, "help": "seed of the folds and the row samples"},
+}
 
 
 def list_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
@@ -56,7 +80,11 @@ def list_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable
     }
 
 
-def _build_parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
+def _build_parser(jobs: dict[str, Callable[..., DataFrame]], options: Mapping[str, dict]) -> argparse.ArgumentParser:
     summaries = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="shelfcast",
@@ -67,26 +95,33 @@ def _build_parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.Argumen
     parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("--input", required=True, help="folder of the input tables")
     parser.add_argument("--output", help="folder for the results; without it they are only shown")
-    parser.add_argument("--target-month", type=int, help="block to forecast, evaluate or build features for")
-    parser.add_argument("--single-file", action="store_true", default=None, help="write one CSV file")
-    parser.add_argument("--files-per-batch", type=int, help="input files in each micro-batch of a stream")
-    parser.add_argument("--layout", help="JSON file with the file and column names of a delivery")
-    parser.add_argument("--model", help="location of a saved model, to use instead of training one")
-    parser.add_argument("--enriched", help="location of stored enriched sales, to read instead of the raw ones")
-    parser.add_argument("--panel", help="location of a stored monthly panel, to read instead of the raw sales")
+    for name, parsing in options.items():
+        parser.add_argument(_flag(name), **parsing)
     parser.add_argument("--show", type=int, default=20, help="number of result rows to print")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
-    """Run one job of the modules, print its first rows, and say where the outputs are."""
+def main(
+    arguments: Sequence[str] | None = None,
+    modules: Sequence[ModuleType] = JOB_MODULES,
+    offered: Mapping[str, dict] = JOB_OPTIONS | SETTING_OPTIONS,
+) -> None:
+    """Run one job of the modules with any of the offered options, print its first rows, and say where it wrote."""
     jobs = list_jobs(modules)
-    parser = _build_parser(jobs)
+    parser = _build_parser(jobs, offered)
     args = parser.parse_args(arguments)
-    accepted = inspect.signature(jobs[args.job]).parameters
-    options = {name: getattr(args, name) for name in JOB_OPTIONS if getattr(args, name) is not None}
-    for name in options.keys() - accepted.keys():
-        parser.error(f"{args.job} does not take --{name.replace('_', '-')}")
+    accepted, options, settings = inspect.signature(jobs[args.job]).parameters, {}, {}
+    for name, parsing in offered.items():
+        key, is_setting = parsing.get("dest", name), name in SETTING_OPTIONS
+        if (value := getattr(args, key)) is not None:
+            if ("settings" if is_setting else key) not in accepted:
+                parser.error(f"{args.job} does not take {_flag(name)}")
+            (settings if is_setting else options)[key] = value
+    if settings:
+        try:
+            options["settings"] = BoostingSettings(**settings)
+        except ValueError as error:
+            parser.error(str(error))
 
     spark = start_session()
     out = OutputFolder(spark, args.output)
@@ -99,3 +134,6 @@ def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] =
         for name in out.names():
             folders = out.output(name).folders()
             print(f"{name}: {folders[0] if len(folders) == 1 else f'{len(folders)} folders'}")
+        for name in files.list_names(spark, out.path):
+            if name.endswith(".csv"):
+                print(f"{name}: {out.path}/{name}")
