@@ -84,6 +84,23 @@ EXACT = {
         (5, 0, "missing"),
         (7, 1, "unknown_id"),
     ],
+    "trim_extreme_prices": sorted(SALES[row] for row in TRIMMED),
+    "clean_model_sales": [
+        *[(date(2013, 1, 7), 0, 1, 10, 4, 2, 8, 0, 2)] * 2,
+        (date(2013, 1, 8), 2, 1, 10, 6, -1, 0, 0, 0),
+        (date(2014, 1, 7), 12, 9, 99, 900, 7, 6300, 0, 7),
+        (date(2015, 9, 7), 32, 2, 20, 10, 6, 60, 0, 6),
+        (date(2015, 10, 6), 33, 2, 20, 8, 30, 240, 0, 30),
+        (date(2015, 10, 7), 33, 1, 20, 50, 3, 150, 0, 3),
+        (date(2015, 10, 8), 33, 1, 20, 0, 1, 0, 0, 1),
+        (None, 33, 2, 20, 9, 0, 0, 1, None),
+    ],
+    "calendar_level_counts": [
+        *(("month", *level) for level in [("1", 1, 4), ("10", 3, 3), ("9", 2, 1), ("NA", None, 1)]),
+        *(("weekday", *level) for level in [("Monday", 1, 3), ("NA", None, 1), ("Thursday", 2, 1)]),
+        *(("weekday", *level) for level in [("Tuesday", 3, 2), ("Wednesday", 4, 2)]),
+        *(("year", *level) for level in [("2013", 1, 4), ("2015", 2, 4), ("NA", None, 1)]),
+    ],
     "units_by_shop": [(1, 3, 2), (2, 36, 1)],
     "revenue_by_category": [(1, 10, 2), (3, 300, 1)],
     "units_by_month_day": [(1, 7, 4), (1, 8, -1), (9, 7, 6), (10, 6, 30)],
@@ -115,6 +132,28 @@ def test_enriched_rows_follow_their_date_and_not_their_block(run):
     assert sorted(row[-1] for row in rows) == sorted(MONTH_UNITS)
 
 
+def test_one_bad_date_is_five_missing_cells(run):
+    rows = run("missing_cell_profile").collect()
+    missing = {row.column_name: row.n_missing for row in rows if row.n_missing}
+    assert missing == dict.fromkeys(["sale_date", "year", "month", "day", "weekday", "item_price", "item_cnt_day"], 1)
+    assert [(row.n_rows, row.total_missing) for row in rows] == [(9, 7)] * 12
+
+
+def test_summaries_skip_nulls_and_interpolate_quartiles(run):
+    rows = {row[0]: row[1:] for row in rows_of(run("column_summary"))}
+    assert rows["item_price"] == pytest.approx((8, -1, 4, 7, 11.25, 9.25, 50))
+    assert rows["item_cnt_day"] == pytest.approx((8, -1, 1.75, 2.5, 6, 5.25, 30))
+    assert rows["item_cnt_month"] == pytest.approx((9, 0, 4, 8, 76 / 9, 8, 30))
+    assert rows["day"] == pytest.approx((8, 6, 7, 7, 7.375, 8, 9))
+
+
+def test_an_input_is_profiled_over_all_pairs_and_related_to_known_labels_only(run):
+    rows = {row[:2]: row[2:] for row in rows_of(run("model_input_profile"))}
+    assert rows[33, "last_sales1_3_mean"] == pytest.approx((0, 2 / 3, 2, (4 / 3) ** 0.5, 1))
+    assert rows[34, "last_sales1_3_mean"] == pytest.approx((0, 4, 12, 48**0.5, None))
+    assert rows[33, "month"] == (8, 8, 8, 0, None)
+
+
 def test_the_panel_has_a_placeholder_for_each_empty_month(run):
     rows = rows_of(run("build_sales_panel"))
     assert len(rows) == 6 + 3 * 35 - 4
