@@ -30,7 +30,10 @@ PART_BYTES = 2 << 30
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-_ENTRIES = "path string, offset long, length long, problem string, headers map<string, string>, payload binary"
+_ENTRIES = (
+    "path string, offset long, length long, problem string, in_damaged_member boolean, "
+    "headers map<string, string>, payload binary"
+)
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 _ENTRY_OVERHEAD_BYTES = 1000
 
@@ -46,8 +49,8 @@ def write_warc(
 
     Among equal payloads of at least ``min_revisit_bytes``, the least ``page_id`` is a response and the others
     revisit it. Rows that tie for the least id are all responses; null ids come last. Null html is empty, a null
-    url is ``about:blank``, and spaces and control characters in a url are percent-encoded. Other columns are
-    ignored, and no rows give a folder without archives.
+    url is ``about:blank``, and spaces and control characters in a url are percent-encoded. Urls and pages of
+    any length are written whole. Other columns are ignored, and no rows give a folder without archives.
 
     Each partition becomes one file, which is written under a hidden name and then renamed, so a retried
     task replaces its own file. ``_SUCCESS`` marks the folder as complete.
@@ -93,7 +96,9 @@ def read_warc(
     name, ``payload`` (without the HTTP head), and for convenience ``record_type``, ``url`` and ``page_id``. Bytes
     that fail a check of the gzip checksum, the header, the length or a digest are quarantined as a gap, whose
     ``problem`` is not null, and the records after them are recovered. An intact archive inside the payload of
-    a damaged record is recovered too. Empty files and folders give no rows.
+    a damaged record is recovered too. So are the records of a damaged gzip member that pass their own checks;
+    ``in_damaged_member`` marks them, as no checksum covers their headers. ``max_record_bytes`` bounds each record
+    with its header, and a member may hold any number of them. Empty files and folders give no rows.
 
     A file of more than ``part_bytes`` is read by several tasks, and gives the same rows as if one had read it.
     """
@@ -175,8 +180,8 @@ def _parts(listing: DataFrame, part_bytes: int, max_record_bytes: int) -> DataFr
     def reach_of(piece: dict) -> int:
         if piece["stop"] >= piece["length"]:
             return piece["length"]
-        records = (entry for entry in _entries(piece, max_record_bytes) if not entry.problem)
-        return max((record.offset + record.length for record in records), default=0)
+        ended = (entry for entry in _entries(piece, max_record_bytes) if entry.in_damaged_member or not entry.problem)
+        return max((entry.offset + entry.length for entry in ended), default=0)
 
     def probe(batches: Batches) -> Batches:
         for batch in batches:

@@ -2,14 +2,16 @@
 
 import base64
 import hashlib
-import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field, replace
+from itertools import takewhile
+from math import inf
 from typing import BinaryIO
 
-# A record or gzip member that is larger when unpacked is quarantined, which guards against decompression bombs.
+# A record that is larger when unpacked is quarantined. No more than one is held, whatever the size of its member.
 MAX_RECORD_BYTES = 1 << 30
 
 _BLANK_LINE = b"\r\n\r\n"
@@ -20,8 +22,10 @@ _VERSION_BYTES = 10
 _FIELD = re.compile(r"([\w!#$%&'*+.^`|~-]+):(.*)\r\n")
 _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _DIGEST_ALGORITHMS = {"md5", "sha1", "sha256", "sha512"}
-_MAX_HEADER_BYTES = 1 << 22
 _CHUNK_BYTES = 1 << 13
+# A member is inflated once to check it and find its end. A larger content than this is not kept, but inflated again.
+_KEPT_BYTES = 1 << 22
+_CORRUPT, _TRUNCATED = "corrupt gzip member", "truncated gzip member"
 
 
 class _Damage(Exception):
@@ -37,6 +41,52 @@ class Entry:
     headers: dict[str, str] = field(default_factory=dict)
     payload: bytes | None = None
     problem: str | None = None
+    in_damaged_member: bool = False
+
+
+class _Content:
+    """What a gzip member holds, readable like a file while it is being inflated. It starts at the current record."""
+
+    def __init__(self, chunks: Iterator[bytes]):
+        self._chunks, self._held, self._read, self.start = filter(None, chunks), bytearray(), 0, 0
+
+    def tell(self) -> int:
+        return self.start + self._read
+
+    def read(self, size: int) -> bytes:
+        while len(self._held) < self._read + size and self._grow():
+            pass
+        data = bytes(self._held[self._read : self._read + size])
+        self._read += len(data)
+        return data
+
+    def readline(self, size: int) -> bytes:
+        searched = self._read
+        while (end := self._held.find(b"\n", searched)) < 0:
+            if (searched := len(self._held)) >= self._read + size or not self._grow():
+                return self.read(size)
+        return self.read(min(end + 1 - self._read, size))
+
+    def advance(self) -> bool:
+        """Forget what has been read, and tell whether anything is left."""
+        self._forget(self._read)
+        return bool(self._held) or self._grow()
+
+    def skip_to_next_version_line(self) -> None:
+        self._forget(1)
+        while not (mark := _VERSION_LINE.search(self._held)):
+            self._forget(max(len(self._held) - _VERSION_BYTES, 0))
+            if not self._grow():
+                break
+        self._forget(mark.start() if mark else len(self._held))
+
+    def _forget(self, size: int) -> None:
+        del self._held[:size]
+        self._read, self.start = 0, self.start + size
+
+    def _grow(self) -> bool:
+        self._held += (chunk := next(self._chunks, b""))
+        return bool(chunk)
 
 
 def format_record(headers: Mapping[str, object], block: bytes, compress: bool = True) -> bytes:
@@ -49,40 +99,74 @@ def format_record(headers: Mapping[str, object], block: bytes, compress: bool =
 
 
 def salvage(
-    stream: BinaryIO,
-    size: int,
-    max_record_bytes: int = MAX_RECORD_BYTES,
-    unpack: bool = True,
-    part: tuple[int, int] | None = None,
+    stream: BinaryIO, size: int, max_record_bytes: int = MAX_RECORD_BYTES, part: tuple[int, int] | None = None
 ) -> Iterator[Entry]:
     """Read plain and gzipped records, and account for every other byte as a gap.
 
-    Wherever a check fails, reading resumes at the next gzip or version mark that passes all checks. A gap
-    reaches up to there and is named after its first problem. What lies in a gzip member has the member's range.
-    Given a ``part`` (start, stop), only what begins in it is read; its last record may end beyond it.
+    Wherever a check fails, reading resumes at the next gzip or version mark that yields a record. A gap reaches
+    up to there and is named after its first problem. What lies in a gzip member has the member's range. A damaged
+    member gives the records before the damage, and its gap begins where the last of them ends.
+
+    Given a ``part`` (start, stop), only what begins in it is read, each record and damaged member to its end.
     """
     (position, stop), gap = part or (0, size), None
-    while position < stop:
-        stream.seek(position)
-        is_member = stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC and unpack
-        stream.seek(position)
+    horizon = stop
+    while position < horizon:
         try:
-            if is_member:
-                content = _inflate(stream, max_record_bytes)
-                entries = salvage(io.BytesIO(content), len(content), max_record_bytes, unpack=False)
-            else:
-                entries = [_read_record(stream, min(size - position, max_record_bytes))]
+            end, entries, trouble = _read_at(stream, position, size, max_record_bytes)
         except _Damage as damage:
             gap = gap or Entry(position, 0, problem=str(damage))
-            position = _next_start(stream, position + 1, stop)
+            position = _next_start(stream, position + 1, horizon)
             continue
         if gap:
             yield replace(gap, length=position - gap.offset)
-        start, position, gap = position, stream.tell(), None
+        if position >= stop:
+            return
         for entry in entries:
-            yield Entry(start, position - start, entry.headers, entry.payload, entry.problem)
+            yield Entry(position, end - position, entry.headers, entry.payload, entry.problem, bool(trouble))
+        gap = Entry(end, 0, problem=trouble, in_damaged_member=True) if trouble else None
+        position, horizon = end, size if trouble else stop
     if gap:
-        yield replace(gap, length=stop - gap.offset)
+        yield replace(gap, length=horizon - gap.offset)
+
+
+def _read_at(stream: BinaryIO, start: int, size: int, limit: int) -> tuple[int, Iterable[Entry], str | None]:
+    """Where the usable bytes from ``start`` on end, what they hold, and what is wrong with the rest of their member."""
+    stream.seek(start)
+    if stream.read(len(_GZIP_MAGIC)) != _GZIP_MAGIC:
+        stream.seek(start)
+        record = _read_record(stream, limit, available=size - start)
+        return stream.tell(), [record], None
+    kept, total = [], 0
+    try:
+        for chunk in _inflate(stream, start):
+            if (total := total + len(chunk)) <= _KEPT_BYTES:
+                kept.append(chunk)
+    except _Damage as damage:
+        return *_rescue(stream, start, limit, damage), str(damage)
+    return stream.tell(), _entries_in(iter(kept) if total <= _KEPT_BYTES else _inflate(stream, start), limit), None
+
+
+def _rescue(stream: BinaryIO, start: int, limit: int, damage: _Damage) -> tuple[int, Iterable[Entry]]:
+    """Read a member that has just failed up to its last valid record. In a corrupt one, that takes a digest."""
+    last_chunk = stream.tell() - _CHUNK_BYTES
+
+    def chunks() -> Iterator[bytes]:
+        with suppress(_Damage):
+            yield from _inflate(stream, start, last_chunk)
+
+    def entries() -> Iterator[Entry]:
+        return _entries_in(chunks(), limit, needs_digest=str(damage) == _CORRUPT)
+
+    reach = max((entry.offset + entry.length for entry in entries() if not entry.problem), default=0)
+    if not reach:
+        raise damage
+    # Stopping one byte short keeps zlib from reading on into the damage.
+    stream.seek(start)
+    member, left = zlib.decompressobj(wbits=31), reach - 1
+    while left:
+        left -= len(member.decompress(stream.read(_CHUNK_BYTES), left))
+    return stream.tell() - len(member.unconsumed_tail), takewhile(lambda entry: entry.offset < reach, entries())
 
 
 def _next_start(stream: BinaryIO, position: int, stop: int) -> int:
@@ -93,65 +177,84 @@ def _next_start(stream: BinaryIO, position: int, stop: int) -> int:
     return stop
 
 
-def _inflate(stream: BinaryIO, limit: int) -> bytes:
-    member, content = zlib.decompressobj(wbits=31), bytearray()
+def _inflate(stream: BinaryIO, start: int, bytewise_from: float = inf) -> Iterator[bytes]:
+    """Yield a member's content and stop the stream at its end. A chunk that fails yields nothing, hence bytewise."""
+    stream.seek(start)
+    member = zlib.decompressobj(wbits=31)
     while not member.eof:
-        chunk = stream.read(_CHUNK_BYTES)
+        chunk = stream.read(1 if stream.tell() >= bytewise_from else _CHUNK_BYTES)
         if not chunk:
-            raise _Damage("truncated gzip member")
+            raise _Damage(_TRUNCATED)
         try:
-            content += member.decompress(chunk)
+            yield member.decompress(chunk)
         except zlib.error as error:
-            raise _Damage("corrupt gzip member") from error
-        if len(content) > limit:
-            raise _Damage("gzip member too large")
-    stream.seek(-len(member.unused_data), io.SEEK_CUR)
-    return bytes(content)
+            raise _Damage(_CORRUPT) from error
+    stream.seek(stream.tell() - len(member.unused_data))
+
+
+def _entries_in(chunks: Iterator[bytes], limit: int, needs_digest: bool = False) -> Iterator[Entry]:
+    """The records in a member's content with their ranges there, and the start of every gap between them."""
+    content, in_gap = _Content(chunks), False
+    while content.advance():
+        try:
+            yield _read_record(content, limit, needs_digest)
+            in_gap = False
+        except _Damage as damage:
+            if not in_gap:
+                yield Entry(content.start, 0, problem=str(damage))
+            in_gap = True
+            content.skip_to_next_version_line()
 
 
-def _read_record(stream: BinaryIO, limit: int) -> Entry:
+def _read_record(stream: BinaryIO | _Content, limit: int, needs_digest: bool = False, available: float = inf) -> Entry:
     start = stream.tell()
-    headers = _read_headers(stream)
-    if not re.fullmatch("[0-9]{1,18}", headers["content-length"]) or int(headers["content-length"]) > limit:
+    headers = _read_headers(stream, limit)
+    if not re.fullmatch("[0-9]{1,18}", headers["content-length"]) or int(headers["content-length"]) > available:
         raise _Damage("impossible content length")
+    if stream.tell() - start + int(headers["content-length"]) > limit:
+        raise _Damage("record too large")
     block = stream.read(int(headers["content-length"]))
     if stream.read(len(_BLANK_LINE)) != _BLANK_LINE:
         raise _Damage("record does not end at its content length")
-    if not _digest_holds(headers.get("warc-block-digest"), block):
-        raise _Damage("wrong block digest")
     is_http = headers.get("content-type", "").startswith("application/http")
     payload = block.partition(_BLANK_LINE)[2] if is_http else block
     # A payload digest may describe a decoded or absent payload, so it is the check of last resort.
-    unchecked = headers["warc-type"] == "response" and not {"warc-block-digest", "warc-truncated"} & headers.keys()
-    if unchecked and not _digest_holds(headers.get("warc-payload-digest"), payload):
-        raise _Damage("wrong payload digest")
+    by_payload = headers["warc-type"] == "response" and not {"warc-block-digest", "warc-truncated"} & headers.keys()
+    kind, digested = ("payload", payload) if by_payload else ("block", block)
+    holds = _digest_holds(headers.get(f"warc-{kind}-digest"), digested)
+    if holds is False:
+        raise _Damage(f"wrong {kind} digest")
+    if holds is None and needs_digest:
+        raise _Damage(_CORRUPT)
     return Entry(start, stream.tell() - start, headers, payload)
 
 
-def _read_headers(stream: BinaryIO) -> dict[str, str]:
+def _read_headers(stream: BinaryIO | _Content, limit: int) -> dict[str, str]:
     if not _VERSION_LINE.fullmatch(stream.read(_VERSION_BYTES)):
         raise _Damage("no version line")
-    headers, name, room = {}, None, _MAX_HEADER_BYTES
+    lines, name, room = {}, None, limit
     while (raw := stream.readline(room)) != b"\r\n":
         line, room = raw.decode(errors="replace"), room - len(raw)
+        if not room:
+            raise _Damage("record too large")
         if name and line.startswith((" ", "\t")):
-            headers[name] += " " + line.strip()
+            lines[name].append(line.strip())
         elif match := _FIELD.fullmatch(line):
             name = match[1].lower()
-            if name in headers and name in _MANDATORY_FIELDS:
+            if name in lines and name in _MANDATORY_FIELDS:
                 raise _Damage("header runs into the next record")
-            headers[name] = match[2].strip(" \t")
+            lines[name] = [match[2].strip(" \t")]
         else:
             raise _Damage("malformed header")
-    if not _MANDATORY_FIELDS <= headers.keys():
+    if not _MANDATORY_FIELDS <= lines.keys():
         raise _Damage("mandatory field missing")
-    return headers
+    return {name: " ".join(folded) for name, folded in lines.items()}
 
 
-def _digest_holds(stated: str | None, content: bytes) -> bool:
-    """Check a digest in hex or base 32. One that is absent or of an unknown algorithm holds."""
+def _digest_holds(stated: str | None, content: bytes) -> bool | None:
+    """Check a digest in hex or base 32, unless it is absent or of an unknown algorithm."""
     algorithm, _, value = (stated or "").lower().partition(":")
     if algorithm not in _DIGEST_ALGORITHMS:
-        return True
+        return None
     digest = hashlib.new(algorithm, content).digest()
     return value == digest.hex() or value.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")

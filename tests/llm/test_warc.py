@@ -7,13 +7,14 @@ import base64
 import gzip
 import hashlib
 import io
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfcast.llm import warc
+from shelfcast.llm import jobs, warc, warc_format
 from shelfcast.llm.warc_format import format_record, salvage
 from tests.llm.corpus import bag, documents, prose
 
@@ -68,7 +69,47 @@ def test_other_writers_habits_are_understood_and_bombs_are_not_unpacked():
     whole_file = gzip.compress(record + record.replace(b"body", b"bony") + record)
     first, gap, last = entries_of(whole_file)
     assert (first.headers["note"], gap.problem, last.payload) == ("folded line", "wrong payload digest", b"body")
-    assert [entry.problem for entry in entries_of(whole_file, max_record_bytes=100)] == ["gzip member too large"]
+    assert [entry.problem for entry in entries_of(whole_file, max_record_bytes=100)] == ["record too large"]
+
+
+def test_a_member_of_any_size_gives_its_records_while_only_one_is_held(monkeypatch):
+    monkeypatch.setattr(warc_format, "_KEPT_BYTES", 1000)
+    payloads = [prose(number, 300).encode() for number in range(3000)]
+    member = gzip.compress(b"".join(format_record(HEADERS, payload, compress=False) for payload in payloads), 1)
+    tracemalloc.start()
+    entries = salvage(io.BytesIO(member), len(member), max_record_bytes=5000)
+    assert all(entry.payload == payload for entry, payload in zip(entries, payloads, strict=True))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < sum(map(len, payloads)) / 10
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("following", [[], [b"next"]])
+def test_a_cut_member_gives_each_record_before_the_damage_once(level, following):
+    payloads = [prose(number, 20).encode() for number in range(1000)]
+    cut = gzip.compress(b"".join(format_record(HEADERS, payload, compress=False) for payload in payloads), level)[:-20]
+    entries = entries_of(cut + b"".join(format_record(HEADERS, payload) for payload in following))
+    assert [entry.payload for entry in entries] == [*payloads[:-1], None, *following]
+    assert [entry.in_damaged_member for entry in entries] == [True] * 1000 + [False] * len(following)
+    gap = entries[999]
+    assert (gap.offset, gap.offset + gap.length) == (entries[0].length, len(cut)) and gap.length < 500
+
+
+def test_a_record_without_a_digest_is_not_taken_from_a_member_whose_checksum_fails():
+    vouched = format_record(HEADERS, b"payload", compress=False)
+    for record, expected in ((vouched, [b"payload", None]), (vouched.replace(b"WARC-Block", b"Other"), [None])):
+        entries = entries_of(gzip.compress(record)[:-8] + bytes(8))
+        assert [entry.payload for entry in entries] == expected and entries[-1].problem == "corrupt gzip member"
+
+
+def test_a_very_long_url_makes_the_round_trip_and_a_lost_record_fails_the_job(spark, tmp_path):
+    rows = [(1, f"http://a.example/{'u' * (5 << 20)}", "x" * 100), (2, "u", "x" * 100)]
+    documents(spark, rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    found = jobs.warc_archive(spark, str(tmp_path)).drop("payload_digest")
+    assert bag(found) == bag([(1, 100, "response", None), (2, 100, "revisit", 1)])
+    with pytest.raises(ValueError, match="2 records were written but 1 read back"):
+        jobs.warc_archive(spark, str(tmp_path), max_record_bytes=1 << 20)
 
 
 @pytest.mark.parametrize("compress", [True, False])
@@ -92,13 +133,13 @@ def test_pages_make_the_round_trip_with_copies_as_revisits(spark, tmp_path, comp
 
 def test_the_reader_logs_gaps_and_recovers_the_records_after_them(spark, tmp_path):
     records = [format_record(HEADERS, payload) for payload in PAYLOADS]
-    (tmp_path / "a.warc.gz").write_bytes(records[0] + records[1][:-6] + records[2] + records[3][:30])
+    (tmp_path / "a.warc.gz").write_bytes(records[0] + records[1][:-60] + records[2] + records[3][:30])
     (tmp_path / "empty.warc").touch()
     entries = warc.read_warc(spark, str(tmp_path))
     assert [row.payload for row in entries.where("problem is null").collect()] == [PAYLOADS[0], PAYLOADS[2]]
     assert [row[1:] for row in warc.quarantined_gaps(entries).collect()] == [
-        (len(records[0]), len(records[1]) - 6, "corrupt gzip member"),
-        (sum(map(len, records[:3])) - 6, 30, "truncated gzip member"),
+        (len(records[0]), len(records[1]) - 60, "truncated gzip member"),
+        (sum(map(len, records[:3])) - 60, 30, "truncated gzip member"),
     ]
 
 
@@ -109,6 +150,7 @@ def test_large_files_read_in_parts_give_the_same_records_and_gaps(spark, tmp_pat
     contents = {
         "a.warc": b"".join([*plain[:2], nesting, plain[2][:-9], bytes(1500), *plain[3:], nesting[:-40]]),
         "b.warc.gz": b"".join([b"noise" * 200, *packed[:3], gzip.compress(nesting, 0), packed[3][:50], packed[4]]),
+        "cut.warc.gz": b"".join([gzip.compress(b"".join(plain), 0)[:-300], bytes(2000), packed[0][:-3], packed[1]]),
         "c.warc": format_record(HEADERS, b"small", compress=False),
     }
     expected = []
