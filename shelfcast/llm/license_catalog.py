@@ -9,18 +9,42 @@ from typing import NamedTuple
 # A sentence is compared with the patterns only if it holds one of these, in lower case.
 CUES = "licen copyright reserved permission redistribut warrant liable public software under governed terms".split()
 
-# From the least to the most restrictive.
-CATEGORIES = ("public-domain", "permissive", "weak-copyleft", "copyleft", "restricted", "proprietary")
+# From the least to the most restrictive. An unknown licence may forbid anything, so it outranks all open ones.
+CATEGORIES = ("public-domain", "permissive", "weak-copyleft", "copyleft", "unknown", "restricted", "proprietary")
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+UNKNOWN_LICENSE = "LicenseRef-Unknown"
+
+# Further licences by category, which are known by their SPDX ids alone.
+TAGGED_LICENSES = {
+    "permissive": "0BSD AFL-3.0 Apache-1.1 Artistic-2.0 MIT-0 NCSA PostgreSQL PSF-2.0 Python-2.0 UPL-1.0 WTFPL X11",
+    "weak-copyleft": "CDDL-1.0 CDDL-1.1 MPL-1.1 MS-PL OFL-1.1",
+    "copyleft": "GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-1.0-or-later ODbL-1.0 OSL-3.0",
+    "restricted": "PolyForm-Noncommercial-1.0.0",
+}
+
+# The words by which a sentence grants a licence.
+_VERB = (
+    r"(?:(?:licensed|released|distributed|published|available|provided|shared|offered|modify it) under"
+    r"|governed by|subject to the terms of)"
+)
+# A grant reaches twelve words, or up to a contrast that does not go on to put something else under a licence.
+_CONTRAST = (
+    r"(?:not|unlike|instead|rather|than|versus|formerly|previously|(?:in)?compatible"
+    r"|(?:but|whereas|while|although|though|except)(?!(?: \S+){0,5} under\b))\b"
+)
+_REACH = rf"(?: (?!{_CONTRAST})\S+){{0,12}}? "
+_GRANT = rf"(?:{_VERB}|^license){_REACH}"
 
-# Words by which a sentence grants a licence, unless they are denied, and up to twelve more before its name.
-_GRANT = (
-    r"(?:(?<!not )(?<!never )(?<!no longer )(?<!not be )(?<!n t )"
-    r"(?:licensed|released|distributed|published|available|provided|shared|offered|modify it) under"
-    r"|governed by|subject to the terms of|spdx license identifier|^license)(?: \S+){0,12}? (?<!not )(?<!not the )"
+# A grant whose verb or subject is negated. It is taken out of a sentence before the patterns are matched.
+DENIED_GRANT = (
+    r"\b(?:(?:not|never|no longer|cannot|\w{2,6}n t|neither|nor)(?: (?:be|been|being|yet|(?!only)\w+ly)){0,3}"
+    rf"|(?:no (?:part|portion|content|file)s?|none|nothing)(?: (?!(?:and|but|it)\b)\S+){{0,10}}?) {_VERB}"
 )
+
 _PUBLISHER = r"(?: as published by the free software foundation)?(?: either)?"
+# What must follow a version at once to offer the later ones too.
+_LATER = rf"(?=\+|(?: of the license)?{_PUBLISHER} or(?: at your option)?(?: any)? (?:later|newer|higher)\b)"
 _GNU = {
     "GPL": r"(?:(?<!lesser )(?<!library )(?<!affero )general public license(?: gpl)?|gpl)",
     "LGPL": r"(?:(?:lesser|library) general public license(?: lgpl)?|lgpl)",
@@ -62,6 +86,7 @@ def _named_licenses() -> dict[str, tuple[str, str]]:
         "MIT": ("permissive", r"(?:mit|expat)(?= (?:style )?licenses?| or | and |$)"),
         "ISC": ("permissive", r"isc(?= licenses?| or | and |$)"),
         "Apache-2.0": ("permissive", r"apache(?: software)?(?: license)?" + _version("2.0")),
+        "Apache": ("permissive", r"apache(?: software)? license(?! ?(?:version |v ?)?2)"),
         "BSD-2-Clause": ("permissive", r"(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
         "BSD-3-Clause": ("permissive", r"(?:bsd 3 clause|3 clause bsd|(?:new|modified) bsd)"),
         "BSL-1.0": ("permissive", r"(?:boost software license|bsl 1 0)"),
@@ -70,6 +95,11 @@ def _named_licenses() -> dict[str, tuple[str, str]]:
         "EPL-1.0": ("weak-copyleft", r"(?:eclipse public license|epl)" + _version("1.0")),
         "EPL-2.0": ("weak-copyleft", r"(?:eclipse public license|epl)" + _version("2.0")),
         "GFDL": ("copyleft", r"(?:gnu free documentation license|gfdl)"),
+        "EUPL-1.1": ("copyleft", r"(?:european union public license|eupl)" + _version("1.1")),
+        "EUPL-1.2": ("copyleft", r"(?:european union public license|eupl)" + _version("1.2")),
+        "BUSL-1.1": ("restricted", r"(?:business source license|busl)"),
+        "SSPL-1.0": ("restricted", r"(?:server side public license|sspl)"),
+        "Elastic-2.0": ("restricted", r"elastic(?: license)?" + _version("2.0")),
         "CC0-1.0": ("public-domain", r"(?:cc0|creative commons zero)"),
         "Unlicense": ("public-domain", r"unlicense"),
     }
@@ -77,7 +107,9 @@ def _named_licenses() -> dict[str, tuple[str, str]]:
         category = "weak-copyleft" if family == "LGPL" else "copyleft"
         named[family] = (category, rf"{name}(?!(?: \w?gpl)?{_PUBLISHER} ?(?:version |v ?)?\d)")
         for number in _GNU_VERSIONS[family]:
-            named[f"{family}-{number}"] = (category, name + _PUBLISHER + _version(number))
+            versioned = name + _PUBLISHER + _version(number)
+            named[f"{family}-{number}"] = (category, f"{versioned}(?!{_LATER})")
+            named[f"{family}-{number}-or-later"] = (category, versioned + _LATER)
     for terms, category in _COMMONS.items():
         name = _commons_name(terms)
         named[f"CC-{terms}"] = (category, rf"{name}(?!(?: license)? ?(?:version |v ?)?[34])")
@@ -87,11 +119,16 @@ def _named_licenses() -> dict[str, tuple[str, str]]:
 
 
 _NAMED = _named_licenses()
+_NO_KNOWN_NAME = rf"(?!{_REACH}(?:{'|'.join(pattern for _, pattern in _NAMED.values())})\b)"
+# A grant that names no known licence, or adds an unknown one. People and firms are licensed under laws.
+_UNKNOWN_GRANT = (
+    rf"(?:(?:licensed under(?!{_REACH}(?:act|laws?|statutes?|section|regulations?)\b)|{_VERB}(?={_REACH}license\b)"
+    rf"|{_VERB}{_REACH}and(?= the(?: \S+){{1,4}} license\b)){_NO_KNOWN_NAME})"
+)
 
 SENTENCES = {
     "copyright": r"copyright (?:c )?\d{4}",
     "rights-reserved": r"all rights reserved",
-    "or-later": r"(?:any later version|\d or later|\w*\d(?=\+))",
     "as-is": r"(?:software is provided (?:by .{1,80} )?as is|distributed on an as is basis|without any warranty)",
     "no-liability": r"in no event (?:shall|will) .{1,80} be (?:held )?liable",
     "mit-permission": r"permission is hereby granted free of charge to any person obtaining a copy of this software",
@@ -110,6 +147,7 @@ SENTENCES = {
     "unlicense-release": r"this is free and unencumbered software",
     "public-domain": r"(?<!not )(?:released|dedicated|placed) (?:in|into|to) the public domain",
     **{f"grant:{name}": _GRANT + pattern for name, (_, pattern) in _NAMED.items()},
+    "grant:unknown": _UNKNOWN_GRANT,
 }
 
 _BSD = ("bsd-permission", "bsd-source", "bsd-binary")
@@ -123,12 +161,8 @@ RULES = (
     Rule("ISC", "permissive", ("isc-permission", "as-is")),
     Rule("Zlib", "permissive", ("zlib-permission", "zlib-origin", "zlib-altered")),
     Rule("Unlicense", "public-domain", ("unlicense-release", "public-domain")),
-    *(
-        Rule(f"{name}-or-later", category, (f"grant:{name}", "or-later"))
-        for name, (category, _) in _NAMED.items()
-        if "GPL-" in name
-    ),
     *(Rule(name, category, (f"grant:{name}",)) for name, (category, _) in _NAMED.items()),
+    Rule(UNKNOWN_LICENSE, "unknown", ("grant:unknown",)),
     Rule("LicenseRef-Public-Domain", "public-domain", ("public-domain",)),
     Rule(ALL_RIGHTS_RESERVED, "proprietary", ("rights-reserved",)),
 )

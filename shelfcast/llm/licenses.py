@@ -2,7 +2,8 @@
 
 A text is split into sentences. Each is normalised and replaced by the identifiers of the known licence
 sentences that it holds. Ordered rules then read licences off that sequence, so a licence that is merely
-mentioned, or whose clauses are incomplete or out of order, is not reported.
+mentioned, or whose clauses are incomplete or out of order, is not reported. An SPDX tag is a sentence of
+its own, whose identifier carries its expression (see ``spdx``).
 """
 
 import re
@@ -13,11 +14,22 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.license_catalog import ALL_RIGHTS_RESERVED, CATEGORIES, CUES, RULES, SENTENCES, Rule
+from shelfcast.llm import spdx
+from shelfcast.llm.license_catalog import (
+    ALL_RIGHTS_RESERVED,
+    CATEGORIES,
+    CUES,
+    DENIED_GRANT,
+    RULES,
+    SENTENCES,
+    TAGGED_LICENSES,
+    Rule,
+)
 
 # A sentence ends at a stop before white space (but not at "v. 2"), or at a line with only comment marks.
 _SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[ \t\r*#/;%-]*\n"
-_TAG_LINE = r"(spdx-license-identifier:[^\n]*)"
+_TAG_LINE = rf"({spdx.TAG}[^\n]*)"
+_TAGGED = "spdx:"
 _UNKNOWN = "?"
 # The sentences of a rule may have up to two unknown ones between them.
 _GAP = rf"(?:<{re.escape(_UNKNOWN)}>){{0,2}}"
@@ -31,10 +43,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Return ``doc_id``, ``licenses``, ``category`` and ``sentence_ids`` for every row.
 
-    ``licenses`` are distinct and in text order. "All rights reserved" counts only where nothing is granted,
-    as it also opens many permissive notices. ``category`` is the most restrictive of theirs; it is ``unknown``
-    if there are licence sentences that fit no rule, and ``none`` if there are none, as in a null or empty
-    text. Rows are scanned one by one and whole, whatever their ids. Other columns are ignored, and no rows
+    ``licenses`` are distinct and in text order. A grant of an unknown licence is ``LicenseRef-Unknown``, and an
+    unknown SPDX id is given in lower case. "All rights reserved" counts unless it opens a notice that grants a
+    licence. ``category`` is the most restrictive of theirs, but of an SPDX choice the least. It is ``unknown`` for
+    an unknown licence and for licence sentences that fit no rule, and ``none`` if there are none, as in a null or
+    empty text. Rows are scanned one by one and whole, whatever their ids. Other columns are ignored, and no rows
     give no rows.
     """
     lowered = docs.select("doc_id", F.lower("text").alias("text"))
@@ -49,12 +62,26 @@ def scan_licenses(
     stated = F.when(F.size(known) > 0, _apply_rules(F.col("ids"), rules)).otherwise(F.array())
     matched = sequences.select("doc_id", stated.alias("stated"), known.alias("sentence_ids"))
 
-    licenses = F.when(F.size("stated") > 1, F.array_remove("stated", ALL_RIGHTS_RESERVED)).otherwise(F.col("stated"))
-    strictness = {rule.license: CATEGORIES.index(rule.category) for rule in rules}
-    strictness_of = F.map_from_arrays(F.lit(list(strictness)), F.lit(list(strictness.values())))
-    strictest = F.get(F.lit(list(CATEGORIES)), F.array_max(F.transform(licenses, lambda name: strictness_of[name])))
-    category = F.coalesce(strictest, F.when(F.size("sentence_ids") > 0, "unknown").otherwise("none"))
-    return matched.select("doc_id", licenses.alias("licenses"), category.alias("category"), "sentence_ids")
+    categories = {name: category for category, names in TAGGED_LICENSES.items() for name in names.split()}
+    categories |= {rule.license: rule.category for rule in rules}
+    lower_ids = F.lit([name.lower() for name in categories])
+    spellings = F.map_from_arrays(lower_ids, F.lit(list(categories)))
+    ranks = F.map_from_arrays(lower_ids, F.lit(list(map(CATEGORIES.index, categories.values()))))
+
+    def rank_of(name: Column) -> Column:
+        return F.coalesce(ranks[name], F.lit(CATEGORIES.index("unknown")))
+
+    parsed = matched.withColumn("stated", F.transform("stated", _tokens))
+    licenses = F.transform(spdx.license_ids(F.flatten("stated")), lambda name: F.coalesce(spellings[name], name))
+    rank = F.array_max(F.transform("stated", lambda tokens: spdx.strictness(tokens, rank_of)))
+    unmatched = F.when(F.size("sentence_ids") > 0, "unknown").otherwise("none")
+    category = F.coalesce(F.get(F.lit(list(CATEGORIES)), rank), unmatched).alias("category")
+    return parsed.select("doc_id", F.array_distinct(licenses).alias("licenses"), category, "sentence_ids")
+
+
+def _tokens(stated: Column) -> Column:
+    expression = F.substr(stated, F.lit(len(_TAGGED) + 1))
+    return F.when(stated.startswith(_TAGGED), spdx.tokens_of(expression)).otherwise(F.array(F.lower(stated)))
 
 
 def _has_any(text: Column, cues: Sequence[str]) -> Column:
@@ -62,7 +89,10 @@ def _has_any(text: Column, cues: Sequence[str]) -> Column:
 
 
 def _normalise(sentence: Column) -> Column:
-    return F.replace(F.trim(F.regexp_replace(sentence, r"[^\p{L}\p{N}+]+", " ")), F.lit("licenc"), F.lit("licens"))
+    """The words of a sentence without its denied grants, or the identifier of its SPDX expression."""
+    words = F.replace(F.trim(F.regexp_replace(sentence, r"[^\p{L}\p{N}+]+", " ")), F.lit("licenc"), F.lit("licens"))
+    tagged = F.concat(F.lit(_TAGGED), F.nullif(spdx.expression_of(sentence), F.lit("")))
+    return F.coalesce(tagged, F.regexp_replace(words, DENIED_GRANT, "denied"))
 
 
 def _identifiers(sentence: Column, sentences: Mapping[str, str]) -> Column:
@@ -72,7 +102,7 @@ def _identifiers(sentence: Column, sentences: Mapping[str, str]) -> Column:
         for name, pattern in sentences.items()
     ]
     found = F.sort_array(F.filter(F.array(*places), lambda match: match["place"] > 0))["name"]
-    names = F.when(sentence.isNotNull(), found).otherwise(F.array())
+    names = F.when(sentence.isNull(), F.array()).when(sentence.startswith(_TAGGED), F.array(sentence)).otherwise(found)
     return F.filter(F.array_append(names, _UNKNOWN), lambda name, index: (name != _UNKNOWN) | (index == 0))
 
 
@@ -82,4 +112,8 @@ def _apply_rules(ids: Column, rules: Sequence[Rule]) -> Column:
     for rule in rules:
         pattern = _GAP.join(f"<{re.escape(name)}>" for name in rule.sentences)
         sequence = F.regexp_replace(sequence, pattern, f"[{rule.license}]")
+    sequence = F.regexp_replace(sequence, f"<({_TAGGED}[^>]*)>", "[$1]")
+    reserved = re.escape(f"[{ALL_RIGHTS_RESERVED}]")
+    opens_notice = rf"{reserved}(?=(?:<copyright>|{reserved}){{0,20}}{_GAP}(?!{reserved})\[)"
+    sequence = F.regexp_replace(sequence, opens_notice, "")
     return F.array_distinct(F.regexp_extract_all(sequence, F.lit(r"\[([^\]]+)\]"), 1))

@@ -1,8 +1,11 @@
 """Licences are read from whole, ordered sentences. The notices are abridged and their holders made up."""
 
+import random
+
 import pytest
+import regex
 
-from shelfcast.llm.license_catalog import ALL_RIGHTS_RESERVED, CATEGORIES, RULES, SENTENCES
+from shelfcast.llm.license_catalog import ALL_RIGHTS_RESERVED, CATEGORIES, DENIED_GRANT, RULES, SENTENCES
 from shelfcast.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, prose
 
@@ -20,6 +23,7 @@ shall be included in all copies."""
 GPL = """# This program is free software; you can redistribute it and/or modify
 # it under the terms of the GNU {}General Public License as published by
 # the Free Software Foundation; either version {} of the License, or (at your option) any later version."""
+GPL_2 = "Licensed under the GNU General Public License version 2"
 
 CASES = [
     ("Released under the MIT License.", ["MIT"], "permissive"),
@@ -46,6 +50,25 @@ CASES = [
     (MIT.replace("in it.", "in it. One more. Two more. Three more."), [], "unknown"),
     ("This is not licensed under the MIT License.", [], "none"),
     ("We compared the MIT License with the Apache License 2.0.", [], "none"),
+    ("SPDX-License-Identifier: MIT AND BUSL-1.1", ["MIT", "BUSL-1.1"], "restricted"),
+    ("<!-- SPDX-License-Identifier: SSPL-1.0-->", ["SSPL-1.0"], "restricted"),
+    ("/* SPDX-License-Identifier: GPL-2.0+ WITH Font-exception OR MIT */", ["GPL-2.0-or-later", "MIT"], "permissive"),
+    ("SPDX-License-Identifier: (GPL-3.0-only OR MIT) AND Home-1", ["GPL-3.0", "MIT", "home-1"], "unknown"),
+    ("SPDX-License-Identifier: (MIT OR SSPL-1.0", ["MIT", "SSPL-1.0"], "restricted"),
+    ("Licensed under the EUPL, Version 1.2.", ["EUPL-1.2"], "copyleft"),
+    ("Licensed under the Apache License.", ["Apache"], "permissive"),
+    ("Licensed under the XYZ, Version 4.", ["LicenseRef-Unknown"], "unknown"),
+    ("Released under the MIT License and the Example Research License.", ["MIT", "LicenseRef-Unknown"], "unknown"),
+    ("We are licensed under the Example Trading Act.", [], "none"),
+    (f"{GPL_2} only, and not any later version.", ["GPL-2.0"], "copyleft"),
+    (f"{GPL_2}. This software needs Python 3 or later.", ["GPL-2.0"], "copyleft"),
+    (f"{GPL_2} or later.", ["GPL-2.0-or-later"], "copyleft"),
+    ("No part of this book is licensed under CC BY 4.0. All rights reserved.", [ALL_RIGHTS_RESERVED], "proprietary"),
+    ("It isn't currently released under the MIT License.", [], "none"),
+    (f"All rights reserved. {'Some more. ' * 5}{MIT}", [ALL_RIGHTS_RESERVED, "MIT"], "proprietary"),
+    (f"All rights reserved. Copyright 2020 Example. All rights reserved. {MIT}", ["MIT"], "permissive"),
+    ("Released under the MIT License, unlike its GPL v3 predecessor.", ["MIT"], "permissive"),
+    ("Released under the MIT License, but its maps under CC BY-NC 4.0.", ["CC-BY-NC-4.0", "MIT"], "restricted"),
     (f"{prose(1, 200_000)}\nReleased under the ISC license.", ["ISC"], "permissive"),
 ]
 
@@ -71,3 +94,62 @@ def test_other_rows_have_no_license(spark, scanned):
 
 def test_rules_use_known_sentences_and_categories():
     assert all(set(rule.sentences) <= SENTENCES.keys() and rule.category in CATEGORIES for rule in RULES)
+
+
+def identifiers_of(text):
+    for sentence in regex.split(r"(?<!\bv)\.\s|[!?]\s|\n[ \t\r*#/;%-]*\n", text.lower()):
+        if regex.search(r"\p{L}{2}", sentence):
+            words = " ".join(regex.findall(r"[\p{L}\p{N}+]+", sentence)).replace("licenc", "licens")
+            words = regex.sub(DENIED_GRANT, "denied", words)
+            matches = ((regex.search(rf"\b{pattern}\b", words), name) for name, pattern in SENTENCES.items())
+            yield from [name for _, name in sorted((match.start(), name) for match, name in matches if match)] or ["?"]
+
+
+def licenses_of(text):
+    """Walk the list of identifiers with each rule in turn, and put the rule in place of the sentences it takes."""
+    sequence = list(identifiers_of(text))
+
+    def past_gap(at):
+        return next((end for end in (at, at + 1) if sequence[end : end + 1] != ["?"]), at + 2)
+
+    for rule in RULES:
+        for start in range(len(sequence)):
+            places = [start]
+            for _ in rule.sentences[1:]:
+                places.append(past_gap(places[-1] + 1))
+            if all(sequence[at : at + 1] == [name] for at, name in zip(places, rule.sentences, strict=True)):
+                sequence[start : places[-1] + 1] = [rule]
+
+    stated, reserved = [], RULES[-1]
+    for at, rule in enumerate(sequence):
+        end = at + 1
+        while sequence[end : end + 1] in (["copyright"], [reserved]):
+            end += 1
+        opens_grant = rule == reserved and any(other in RULES[:-1] for other in sequence[past_gap(end) :][:1])
+        stated += [rule] * (rule in RULES and not opens_grant)
+    unmatched = "unknown" if set(sequence) - {"?"} else "none"
+    category = max((rule.category for rule in stated), key=CATEGORIES.index, default=unmatched)
+    return list(dict.fromkeys(rule.license for rule in stated)), category
+
+
+def random_expression(draw, depth):
+    """An SPDX expression with the rank that it comes to, and whether OR is its outermost operator."""
+    if not depth or draw.random() < 0.2:
+        rule = draw.choice(RULES)
+        return rule.license, CATEGORIES.index(rule.category), False
+    is_choice, sides = draw.random() < 0.5, [random_expression(draw, depth - 1) for _ in range(2)]
+    texts = [f"({text})" if inner and not is_choice or draw.random() < 0.2 else text for text, _, inner in sides]
+    operator, combine = (" OR ", min) if is_choice else (" AND ", max)
+    return operator.join(texts), combine(rank for _, rank, _ in sides), is_choice
+
+
+def test_generated_notices_and_expressions_agree_with_plain_python(spark):
+    draw = random.Random(5)
+    parts = [text for text, *_ in CASES if len(text) < 300 and "SPDX" not in text]
+    parts += [BSD, SOURCE, BINARY, ENDORSE, SOURCE + BINARY, "All rights reserved.", "Some more.", "One. Two."] * 4
+    notices = ["\n\n".join(draw.choices(parts, k=draw.randint(1, 6))) for _ in range(300)]
+    expressions = [random_expression(draw, 3) for _ in range(200)]
+    texts = notices + [f"# SPDX-License-Identifier: {text}" for text, *_ in expressions]
+    rows = sorted(scan_licenses(documents(spark, enumerate(texts))).collect())
+    assert [(row.licenses, row.category) for row in rows[:300]] == list(map(licenses_of, notices))
+    assert [row.category for row in rows[300:]] == [CATEGORIES[rank] for _, rank, _ in expressions]
