@@ -6,7 +6,8 @@ its number of n-grams. Ordinary text scores near zero or above. What is common i
 from trusted text, such as runs of symbols or menus, scores far below.
 
 A few insults in fluent prose hardly move that mean. So the same ratio is also taken for single words, and a
-document must not have too many *shunned* ones: words that the raw corpus uses far more than trusted text does.
+document is marked ``abusive``, beside its verdict, if it has too many *shunned* ones: words that the raw corpus
+uses far more than trusted text does.
 """
 
 from dataclasses import dataclass
@@ -19,14 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import hash_pairs, ranges, struct_of
-from shelfcast.llm.tasks import Batches, sum_over_partitions, text_function, text_slices
+from shelfcast.llm.tasks import Batches, sum_over_partitions, text_function, text_slices, unused_name
 from shelfcast.llm.texts import DIGIT, WHITESPACE, Spans, Texts
 
 SYMBOLS = "#*$%&|<>"
 
 _VERDICT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "base_failed boolean, kept boolean, log_ratio double, n_shunned long"
+    "base_failed boolean, kept boolean, log_ratio double, n_shunned long, abusive boolean"
 )
 
 
@@ -106,8 +107,8 @@ class QualityModel:
         Words are separated by ASCII white space. ``word_chars`` counts their code points, ``n_symbols`` the
         characters of ``SYMBOLS``, ``n_dup_lines`` the lines with a word that equal an earlier line, and
         ``n_repeat_words`` the words in any window that the text holds twice. ``base_failed`` means too few
-        words or too many repeated ones. ``kept`` also takes a ``log_ratio`` of at least ``min_log_ratio``, and no
-        more distinct shunned words, ``n_shunned``, or uses of them than the settings allow.
+        words or too many repeated ones. Any other text is ``kept`` if its ``log_ratio`` reaches ``min_log_ratio``.
+        ``abusive`` means more distinct shunned words, ``n_shunned``, or more uses of them than the settings allow.
 
         A null or blank text has all counts 0 and fails. A value exactly at a limit passes. Rows are judged
         one by one, whatever their ids, so repeated rows get the same verdict. Other columns are ignored, and
@@ -116,8 +117,10 @@ class QualityModel:
         return docs.select("doc_id", self.verdict(docs.sparkSession).alias("verdict")).select("doc_id", "verdict.*")
 
     def keep(self, docs: DataFrame) -> DataFrame:
-        """Return the rows that ``assess`` keeps, with all their columns."""
-        return docs.where(self.verdict(docs.sparkSession)["kept"])
+        """Return the rows that ``assess`` keeps and does not find abusive, with all their columns."""
+        name = unused_name(docs, "verdict")
+        judged = docs.withColumn(name, self.verdict(docs.sparkSession))
+        return judged.where(F.col(name)["kept"] & ~F.col(name)["abusive"]).drop(name)
 
 
 def _log_ratios(others: np.ndarray, trusted: np.ndarray, smoothing: float) -> np.ndarray:
@@ -174,9 +177,10 @@ def _judge(column: pa.Array, model: QualityModel) -> pa.Array:
         n_dup_lines=_duplicate_lines(texts, words),
         n_repeat_words=repeated,
         base_failed=failed,
-        kept=~failed & (scores >= settings.min_log_ratio) & tolerable,
+        kept=~failed & (scores >= settings.min_log_ratio),
         log_ratio=scores,
         n_shunned=n_shunned,
+        abusive=~tolerable,
     )
 
 

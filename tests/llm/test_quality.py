@@ -1,11 +1,14 @@
 """The quality counts equal their brute-force versions, and the model tells junk from unseen good text."""
 
 import re
+import unicodedata
 from collections import Counter
 from dataclasses import replace
+from itertools import groupby, pairwise
 from math import log
 
 import pytest
+import xxhash
 
 from shelfcast.llm.quality import QualityModel, QualitySettings
 from shelfcast.sources.workspace import small_frame
@@ -31,6 +34,25 @@ def counts_of(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def mixed(first, second):
+    value = (first * 0x9E3779B97F4A7C15 + second) % 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+def buckets_of(text):
+    """The buckets of the unigrams and bigrams, where a token is a run of letters and digits or one of symbols."""
+    hashes = []
+    for word in words_of(text):
+        for _, run in groupby(word, lambda character: unicodedata.category(character)[0] in "LMN"):
+            value = len(token := "".join(run).encode())
+            for at in range(0, len(token), 8):
+                value = mixed(value, int.from_bytes(token[at : at + 8], "little"))
+            hashes.append(value if len(token) <= 64 else xxhash.xxh64_intdigest(token))
+    return [value >> 48 for value in hashes + [mixed(*pair) for pair in pairwise(hashes)]]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     trusted = small_frame(spark, zip([*range(100), 5, None, 777]), "doc_id long")
@@ -46,6 +68,17 @@ def test_counts_equal_those_made_one_text_at_a_time(spark, model):
     assert not any(row.kept and row.base_failed for row in verdicts)
 
 
+def test_every_score_and_verdict_equals_that_of_two_dictionaries(spark, model):
+    buckets = [buckets_of(text) for _, text in CORPUS]
+    raw, trusted = (Counter(bucket for found in part for bucket in found) for part in (buckets, buckets[:100]))
+    scale = trusted.total() / raw.total()
+    for row in model.assess(documents(spark, enumerate(text for _, text in CORPUS))).collect():
+        ratios = [log((trusted[bucket] + 10) / (raw[bucket] * scale + 10)) for bucket in buckets[row.doc_id]]
+        score = sum(ratios) / max(len(ratios), 1)
+        assert row.log_ratio == pytest.approx(score)
+        assert row.kept == (score >= -0.25 and not counts_of(CORPUS[row.doc_id][1])[-1])
+
+
 def test_junk_goes_and_good_text_stays_whether_trusted_or_not(spark, model):
     assert not any(counts_of(text)[-1] for _, text in JUNK)
     odd_but_good = [row for row in ODD_DOCUMENTS if not counts_of(row[1])[-1]]
@@ -55,7 +88,7 @@ def test_junk_goes_and_good_text_stays_whether_trusted_or_not(spark, model):
 def test_a_few_insults_reject_a_text_whose_mean_score_is_good(spark, model):
     verdicts = model.assess(documents(spark, ABUSIVE)).collect()
     assert all(row.log_ratio > model.settings.min_log_ratio and not row.base_failed for row in verdicts)
-    assert not any(row.kept for row in verdicts)
+    assert all(row.abusive for row in verdicts) and model.keep(documents(spark, ABUSIVE)).isEmpty()
     lenient = replace(model, settings=QualitySettings(max_shunned_share=1))
     assert bag(lenient.keep(documents(spark, ABUSIVE))) == with_clashing(ABUSIVE)
 
@@ -87,7 +120,8 @@ def test_a_very_long_text_is_judged_by_how_often_it_uses_shunned_words(spark, mo
     rows = list(enumerate([clean, f"{clean} {' '.join(INSULTS)}", one_subject, abusive, two_insults]))
     verdicts = model.assess(documents(spark, rows)).collect()
     assert all(row.log_ratio > model.settings.min_log_ratio and not row.base_failed for row in verdicts)
-    assert {row.doc_id for row in verdicts if row.kept} == {0, 1, 2}
+    assert {row.doc_id for row in verdicts if not row.abusive} == {0, 1, 2}
+    assert bag(model.keep(documents(spark, rows))) == with_clashing(rows[:3])
 
 
 def test_the_score_does_not_grow_with_length(spark, model):
