@@ -3,5 +3,12 @@
 from shelfcast.cli import main
 from shelfcast.llm import jobs
 
+OPTIONS = {
+    "rules": {"help": "text file or folder of URL rules, such as 'block example.com/ads/'"},
+    "tokenizer_file": {"help": "vocabulary to pack with"},
+    "n_shards": {"type": int, "help": "number of shards"},
+    "max_record_bytes": {"type": int, "help": "largest WARC record that is read"},
+}
+
 if __name__ == "__main__":
-    main(modules=[jobs])
+    main(modules=[jobs], offered=OPTIONS)

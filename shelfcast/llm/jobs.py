@@ -52,7 +52,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_layout(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum of its token ids."""
     pieces = cut_pieces(read_table(spark, data_dir, "documents"), tokenizer_file or default_tokenizer_file())
-    return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return place_pieces(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality counts, its likeness to the documents labelled good, and whether it is kept."""
+    """Every document's quality counts, its likeness to the documents labelled good, its verdict, and abuse."""
     docs = read_table(spark, data_dir, "documents")
     return QualityModel.fit(docs, trusted_ids(spark, data_dir)).assess(docs)
 
@@ -119,15 +119,20 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def warc_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def warc_archive(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_record_bytes: int = warc.MAX_RECORD_BYTES
+) -> DataFrame:
     """Archive the pages, read the archives back, and return what they hold for each page.
 
-    Writes the ``archives``, the ``archive_index`` of their records, and the ``quarantined_gaps`` in them.
+    Writes the ``archives``, the ``archive_index`` of their records, and the ``quarantined_gaps`` in them. The job
+    fails unless every record is read back, as when one exceeds ``max_record_bytes``.
     """
-    out, pages = OutputFolder(spark, output_dir), read_table(spark, data_dir, "pages")
-    folder = out.output("archives").publish(lambda path: warc.write_warc(pages, path))
-    index = out.save("archive_index", warc.index_entries(warc.read_warc(spark, folder)))
+    out, pages, written = OutputFolder(spark, output_dir), read_table(spark, data_dir, "pages"), []
+    folder = out.output("archives").publish(lambda path: written.append(warc.write_warc(pages, path)))
+    index = out.save("archive_index", warc.index_entries(warc.read_warc(spark, folder, max_record_bytes)))
     out.save("quarantined_gaps", warc.quarantined_gaps(index))
+    if (n_read := index.where(F.isnull("problem")).count()) != written[0]:
+        raise ValueError(f"{written[0]} records were written but {n_read} read back; see {out.path}/quarantined_gaps")
     return warc.resolve_revisits(index)
 
 

@@ -9,11 +9,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import bounds_of, owners_of, ranges, to_binary
-from shelfcast.llm.packing_plan import plan_sequences
+from shelfcast.llm.packing_plan import plan_layout
 from shelfcast.llm.tasks import SLICE_BYTES, Batches, map_batches, step_function, store, text_slices
 from shelfcast.llm.tokens import encoder_for
 from shelfcast.operators.ordering import number_rows
@@ -25,8 +25,9 @@ ID_TYPE = np.dtype("<u4")
 class PackingSettings:
     """The tokens in a sequence, the ids that end a document and pad, and the size of the planning problem.
 
-    Lengths are rounded up to one of at most ``size_classes`` for planning, which costs a piece half a class
-    in padding. The solved recipes have at most ``depth`` pieces; greedily packed ones may have any number.
+    For the least-squares step, lengths are rounded up to one of at most ``size_classes``, and a recipe has at most
+    ``depth`` pieces, so by default its sequence has at most 21 tokens of padding. The other pieces are packed
+    by their true lengths, and are cut rather than leave more than ``max_padding`` tokens of a sequence free.
     """
 
     window: int = 2048
@@ -34,15 +35,16 @@ class PackingSettings:
     pad_id: int = 0
     size_classes: int = 256
     depth: int = 3
+    max_padding: int = 20
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, settings: PackingSettings = PackingSettings()) -> DataFrame:
     """Tokenise every text, add the end id, and cut it only where it exceeds a sequence.
 
     ``tokenizer_file`` is a ``tokenizers`` JSON file; it is sent to the tasks. Returns ``doc_id``, ``start``
-    (the document's ids before the piece), ``length``, ``doc_tokens`` and the ``ids`` as little-endian unsigned
-    32-bit integers. A null or empty text is its end id alone. Every row is a document, whether its id is null
-    or repeated. Other columns are ignored, and no rows give no rows.
+    (the document's ids before the piece), ``length``, ``doc_tokens``, the ``ids`` as little-endian unsigned
+    32-bit integers and their ``ids_crc32``. A null or empty text is its end id alone. Every row is a document,
+    whether its id is null or repeated. Other columns are ignored, and no rows give no rows.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
@@ -66,44 +68,46 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, settings: PackingSettings =
 
     rows = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     id_type = rows.schema[0].dataType.simpleString()
-    return map_batches(rows, cut, f"doc_id {id_type}, start long, length long, doc_tokens long, ids binary")
+    pieces = map_batches(rows, cut, f"doc_id {id_type}, start long, length long, doc_tokens long, ids binary")
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def place_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings()) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, both from 0 without gaps, to pieces with a ``length`` up to the window.
 
-    Pieces of one size class are dealt in the order of a hash of ``doc_id`` and ``start``; those that tie in
+    Whatever the mix of lengths, only the last sequence has more padding than the settings allow. A piece that is
+    cut to that end becomes two rows, each with its own ``start``, ``length`` and, if it has them, ``ids`` and
+    ``ids_crc32``. Equally long pieces are dealt in the order of a hash of ``doc_id`` and ``start``; those that tie in
     it, as of repeated rows, in any order. Columns of the two new names are replaced, all others are carried
     along, and no rows give no rows. A length that is null or out of range raises ``ValueError``.
     """
-    capacity = min(settings.size_classes, settings.window)
-    size = F.ceil(F.col("length") * capacity / settings.window).alias("size")
     order = F.xxhash64("doc_id", "start").alias("order")
     serial = F.monotonically_increasing_id().alias("serial")
-    rows = store(pieces.select(F.struct("*").alias("row"), "length", size, order, serial), "pieces")
+    rows = store(pieces.select(F.struct("*").alias("row"), "length", order, serial), "pieces")
+    # The places are worked out on the lengths alone, so that the token ids are moved at most once.
+    places = store(_places(rows.drop("row"), settings), "places")
+    rows, cuts = rows.select("row", "serial"), store(places.where("is_cut"), "cuts")
 
-    histogram = np.zeros(capacity + 1, np.int64)
-    for size_class, count in rows.groupBy(F.when(F.col("size").between(1, capacity), F.col("size"))).count().collect():
-        if size_class is None:
-            raise ValueError(f"{count} pieces do not have a length from 1 to {settings.window}")
-        histogram[size_class] = count
-    firsts, sequences = _runs(histogram, settings.depth).T
+    whole = {name: F.col("row")[name] for name in pieces.columns}
+    whole |= {name: F.col(name) for name in ("sequence_id", "offset")}
+    cut = whole | {"start": whole["start"] + F.col("skipped"), "length": F.col("length")}
+    if "ids" in pieces.columns and pieces.schema["ids"].dataType.simpleString() == "binary":
+        first_byte, n_bytes = F.col("skipped") * ID_TYPE.itemsize + 1, F.col("length") * ID_TYPE.itemsize
+        cut["ids"] = F.substring(whole["ids"], first_byte.cast("int"), n_bytes.cast("int"))
+        cut["ids_crc32"] = F.crc32(cut["ids"])
 
-    # The places are worked out on the lengths alone, so that the token ids are moved only once.
-    numbered = number_rows(rows.drop("row"), ["size", "order", "serial"], "number")
-    sequence = F.col("number") + step_function("number", firsts, sequences - firsts)
-    longest_first = Window.partitionBy("sequence").orderBy(F.desc("number"))
-    offset = F.sum("length").over(longest_first) - F.col("length")
-    places = numbered.withColumn("sequence", sequence).select("serial", "sequence", offset.alias("offset"))
-    row = F.col("row").withField("sequence_id", F.col("sequence")).withField("offset", F.col("offset"))
-    return rows.join(places, "serial").select(row.alias("row")).select("row.*")
+    def placed(parts: DataFrame, columns: dict[str, Column]) -> DataFrame:
+        return rows.join(parts, "serial").select(*(columns[name].alias(name) for name in whole))
+
+    return placed(places.where("NOT is_cut"), whole).union(placed(cuts, cut))
 
 
 def build_sequences(placed: DataFrame, settings: PackingSettings = PackingSettings()) -> DataFrame:
     """Join placed pieces into one row for each ``sequence_id``.
 
     It has the padded ``ids``, the ``n_tokens`` before the padding, and the ``doc_ids`` and ``offsets`` of
-    its pieces, from which attention masks follow.
+    its pieces, from which attention masks follow. Null and repeated document ids are listed like any others, the
+    other columns are ignored, and no pieces give no sequences.
     """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
@@ -118,12 +122,29 @@ def build_sequences(placed: DataFrame, settings: PackingSettings = PackingSettin
     )
 
 
-def _runs(histogram: np.ndarray, depth: int) -> np.ndarray:
-    """Ascending runs of (first piece, first sequence), for pieces that are numbered from 1 in order of size."""
-    next_piece, next_sequence, runs = bounds_of(histogram) + 1, 0, []
-    for recipe, count in sorted(plan_sequences(histogram, depth).items(), reverse=True):
-        for size in recipe:
-            runs.append((next_piece[size], next_sequence))
-            next_piece[size] += count
-        next_sequence += count
-    return np.array(sorted(runs) or [(1, 0)], np.int64)
+def _places(pieces: DataFrame, settings: PackingSettings) -> DataFrame:
+    """By ``serial``, the one or two parts of each piece: the tokens ``skipped`` before it, its length and its place."""
+    window, length = settings.window, F.col("length")
+    histogram = np.zeros(window + 1, np.int64)
+    for size, count in pieces.groupBy(F.when(length.between(1, window), length)).count().collect():
+        if size is None:
+            raise ValueError(f"{count} pieces do not have a length from 1 to {window}")
+        histogram[size] = count
+    n_classes = min(settings.size_classes, window)
+    firsts, positions, steps = plan_layout(histogram, n_classes, settings.depth, settings.max_padding).T
+
+    number = F.col("number") - 1
+    position = step_function(number, firsts, positions - firsts * steps) + number * step_function(number, firsts, steps)
+    laid = number_rows(pieces, ["length", "order", "serial"], "number").withColumn("position", position)
+    head = F.least(length, window - F.col("position") % window)
+    parts = laid.withColumns({"head": head, "is_cut": head < length}).select(
+        "*", F.explode(F.when(F.col("is_cut"), F.array(F.lit(0), "head")).otherwise(F.array(F.lit(0)))).alias("skipped")
+    )
+    sized = parts.withColumns(
+        {
+            "length": F.when(F.col("skipped") == 0, F.col("head")).otherwise(length - F.col("head")),
+            "sequence_id": F.expr(f"(position + skipped) DIV {window}"),
+        }
+    )
+    offset = F.sum(length).over(Window.partitionBy("sequence_id").orderBy("position", F.desc("number"))) - length
+    return sized.select("serial", "is_cut", "skipped", length, "sequence_id", offset.alias("offset"))

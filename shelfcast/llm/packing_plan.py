@@ -4,19 +4,56 @@ A recipe is a tuple of sizes that fit one sequence, and a plan says how often ea
 depends on the capacity of a sequence and not on the number of pieces.
 """
 
+from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 
+from shelfcast.llm.arrays import bounds_of
+
 Recipe = tuple[int, ...]
 
 
-def plan_sequences(histogram: np.ndarray, depth: int) -> Counter[Recipe]:
-    """Use up exactly ``histogram[size]`` pieces of each size, in sequences of capacity ``len(histogram) - 1``.
+def plan_layout(lengths: np.ndarray, n_classes: int, depth: int, max_padding: int) -> np.ndarray:
+    """Place ``lengths[n]`` pieces of every length n in sequences of ``len(lengths) - 1`` tokens, in three steps.
+
+    ``least_squares_plan`` takes the longest pieces of each class of lengths. The residual pieces are packed by best
+    fit on their true lengths. Those whose sequence would then have over ``max_padding`` free tokens are laid end
+    to end instead, so the piece that reaches the end of a sequence is cut there.
+
+    Pieces are numbered from 0 by length, and positions count tokens through all sequences. Returns ascending runs
+    of (first piece, its position, the step to the next). Pieces that stay whole have their sequence's position.
+    """
+    window, firsts = len(lengths) - 1, bounds_of(lengths)
+    classes = -(-np.arange(window + 1) * n_classes // window)
+    class_bounds = firsts[np.searchsorted(classes, np.arange(n_classes + 2))]
+    unplanned_until, position, runs = class_bounds[1:].copy(), 0, []
+    for recipe, count in sorted(least_squares_plan(np.diff(class_bounds), depth).items(), reverse=True):
+        for size in recipe:
+            unplanned_until[size] -= count
+            runs.append((unplanned_until[size], position, window))
+        position += count * window
+
+    next_piece, ends = firsts[:-1].copy(), np.clip(unplanned_until[classes], firsts[:-1], firsts[1:])
+    for recipe, count in sorted(best_fit_decreasing(ends - next_piece).items(), reverse=True):
+        if window - sum(recipe) <= max_padding:
+            for length in recipe:
+                runs.append((next_piece[length], position, window))
+                next_piece[length] += count
+            position += count * window
+
+    for length in np.flatnonzero(ends - next_piece)[::-1]:
+        runs.append((next_piece[length], position, length))
+        position += (ends[length] - next_piece[length]) * length
+    return np.array(sorted(runs) or [(0, 0, window)], np.int64)
+
+
+def least_squares_plan(histogram: np.ndarray, depth: int) -> Counter[Recipe]:
+    """Fill sequences of capacity ``len(histogram) - 1`` exactly, from at most ``histogram[size]`` pieces of each size.
 
     The recipes of at most ``depth`` pieces that fill a sequence get repeat counts by non-negative least
-    squares. These are rounded and used as far as the pieces last, and the rest is packed greedily.
+    squares. These are rounded and used as far as the pieces last.
     """
     capacity, left = len(histogram) - 1, histogram.copy()
     recipes = list(exact_recipes(np.flatnonzero(histogram)[::-1].tolist(), capacity, depth))
@@ -30,7 +67,7 @@ def plan_sequences(histogram: np.ndarray, depth: int) -> Counter[Recipe]:
         count = int(min(round(repeats[index]), *(left[size] // usage[index, size] for size in recipes[index])))
         plan[recipes[index]] = count
         left -= count * usage[index]
-    return plan + best_fit_decreasing(left)
+    return +plan
 
 
 def exact_recipes(sizes: Sequence[int], capacity: int, depth: int) -> Iterator[Recipe]:
@@ -73,15 +110,19 @@ def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.nda
 
 def best_fit_decreasing(histogram: np.ndarray) -> Counter[Recipe]:
     """Put pieces, largest first, into the fullest sequence that has room. Like sequences are filled in bulk."""
-    capacity = len(histogram) - 1
-    plan: Counter[Recipe] = Counter()
-    for size in range(capacity, 0, -1):
+    by_room: list[tuple[int, Recipe, int]] = []
+    for size in np.flatnonzero(histogram)[::-1].tolist():
         left = int(histogram[size])
         while left:
-            recipe = max((recipe for recipe in plan if sum(recipe) + size <= capacity), key=sum, default=())
-            added = min((capacity - sum(recipe)) // size, left)
-            count = min(left // added, plan[recipe]) if recipe else left // added
-            plan[recipe] -= count
-            plan[(*recipe, *[size] * added)] += count
-            plan, left = +plan, left - count * added
+            at = bisect_left(by_room, (size,))
+            room, recipe, available = by_room.pop(at) if at < len(by_room) else (len(histogram) - 1, (), left)
+            added = min(room // size, left)
+            count = min(left // added, available)
+            if recipe and count < available:
+                insort(by_room, (room, recipe, available - count))
+            insort(by_room, (room - added * size, recipe + (size,) * added, count))
+            left -= count * added
+    plan: Counter[Recipe] = Counter()
+    for _, recipe, count in by_room:
+        plan[recipe] += count
     return plan

@@ -72,7 +72,8 @@ def test_packing_layout(result, texts):
     rows, tokenizer, expected = result("packing_layout"), Tokenizer.from_file(default_tokenizer_file()), []
     for doc_id, text in texts.items():
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4")
-        pieces = {start: ids[start : start + 2048] for start in range(0, len(ids), 2048)}
+        starts = sorted({0} | {row.start for row in rows if row[0] == doc_id})
+        pieces = dict(zip(starts, np.split(ids, starts[1:]), strict=True))
         expected += [(doc_id, start, len(piece), zlib.crc32(piece), len(ids)) for start, piece in pieces.items()]
     assert bag(row[:5] for row in rows) == bag(expected)
     assert max(row.offset + row.length for row in rows) == 2048
@@ -117,11 +118,12 @@ def test_language_model_scores(result, texts):
 def test_quality_verdicts(result, texts):
     rows, quality, toxic = result("quality_verdicts"), by_id("labels", "quality"), by_id("labels", "toxic")
     assert bag(row[:7] for row in rows) == bag((doc_id, *counts_of(text)) for doc_id, text in texts.items())
-    judged = [row for row in rows if row.doc_id in quality and not row.base_failed]
-    assert np.mean([row.kept for row in judged if not quality[row.doc_id]]) <= 0.03
-    assert np.mean([row.kept for row in judged if quality[row.doc_id] and not toxic[row.doc_id]]) >= 0.99
+    stays = {row.doc_id: row.kept and not row.abusive for row in rows if row.doc_id in quality and not row.base_failed}
+    assert np.mean([stays[doc_id] for doc_id in stays if not quality[doc_id]]) <= 0.03
+    assert np.mean([stays[doc_id] for doc_id in stays if quality[doc_id] and not toxic[doc_id]]) >= 0.99
     # A thousand documents are too few to expose the rarer insults.
-    assert np.mean([row.kept for row in judged if quality[row.doc_id] and toxic[row.doc_id]]) <= 0.3
+    assert np.mean([stays[doc_id] for doc_id in stays if quality[doc_id] and toxic[doc_id]]) <= 0.3
+    assert all(row.kept == (row.log_ratio >= -0.25 and not row.base_failed) for row in rows)
 
 
 def test_repeated_substrings(result, texts):

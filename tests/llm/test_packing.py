@@ -1,6 +1,7 @@
 """Packed sequences hold every token once, and the plan solves its least-squares problem."""
 
 import os
+import zlib
 from collections import Counter, defaultdict
 from itertools import combinations_with_replacement
 from pathlib import Path
@@ -14,7 +15,13 @@ from tokenizers import Tokenizer
 
 from shelfcast.llm import tokens
 from shelfcast.llm.packing import ID_TYPE, build_sequences, cut_pieces, place_pieces
-from shelfcast.llm.packing_plan import best_fit_decreasing, exact_recipes, non_negative_least_squares, plan_sequences
+from shelfcast.llm.packing_plan import (
+    best_fit_decreasing,
+    exact_recipes,
+    least_squares_plan,
+    non_negative_least_squares,
+    plan_layout,
+)
 from shelfcast.llm.tables import default_tokenizer_file
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, prose, with_clashing
 
@@ -57,17 +64,47 @@ def test_least_squares_meets_the_conditions_of_an_optimum(shape):
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 9) | st.integers(0, 10**11), min_size=1, max_size=24))
 def test_a_plan_uses_every_piece_once(counts):
-    plan, used = plan_sequences(np.array([0, *counts]), 3), Counter()
-    for recipe, repeats in plan.items():
+    solved, left, used = least_squares_plan(np.array([0, *counts]), 3), np.array([0, *counts]), Counter()
+    for recipe, repeats in solved.items():
+        np.subtract.at(left, list(recipe), repeats)
+    for recipe, repeats in (solved + best_fit_decreasing(left)).items():
         assert 0 < sum(recipe) <= len(counts) and repeats > 0
         for size in recipe:
             used[size] += repeats
     assert used == Counter(dict(enumerate(counts, 1)))
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 12), min_size=8, max_size=40), st.integers(1, 8), st.integers(0, 3))
+def test_a_layout_overfills_no_sequence_and_pads_only_the_last_by_much(counts, n_classes, max_padding):
+    window, lengths = len(counts), np.repeat(np.arange(1, len(counts) + 1), counts)
+    firsts, positions, steps = plan_layout(np.array([0, *counts]), n_classes, 3, max_padding).T
+    filled = Counter()
+    for number, length in enumerate(lengths):
+        run = np.searchsorted(firsts, number, "right") - 1
+        position = positions[run] + (number - firsts[run]) * steps[run]
+        filled.update(token // window for token in range(position, position + length))
+    assert sorted(filled) == list(range(len(filled))) and max(filled.values(), default=0) <= window
+    allowed = max(max_padding, 3 * -(-window // n_classes))
+    assert all(window - filled[sequence] <= allowed for sequence in range(len(filled) - 1))
+
+
+@pytest.mark.parametrize(("shortest", "longest"), [(1030, 1200), (3, 20)])
+def test_any_mix_of_lengths_is_packed_with_little_padding(spark, shortest, longest):
+    lengths = np.random.default_rng(1).integers(shortest, longest + 1, 10_000)
+    placed = place_pieces(documents(spark, [(n, 0, length) for n, length in enumerate(lengths)], PIECES))
+    parts = placed.select("doc_id", "start", "length", "sequence_id", "offset").toPandas()
+    for group, place in (("doc_id", "start"), ("sequence_id", "offset")):
+        ordered = parts.sort_values([group, place])
+        assert (ordered.groupby(group).length.cumsum() - ordered.length == ordered[place]).all()
+    filled = parts.groupby("sequence_id").length.sum()
+    assert list(parts.groupby("doc_id").length.sum()) == list(lengths)
+    assert filled.max() == 2048 and filled.mean() > 0.98 * 2048 and len(parts) < len(lengths) + len(filled)
+
+
 def test_least_squares_finds_the_perfect_packing_that_greed_misses():
     histogram = np.bincount([4, 3, 3], minlength=11) * 600
-    assert plan_sequences(histogram, 3) == {(4, 3, 3): 600}
+    assert least_squares_plan(histogram, 3) == {(4, 3, 3): 600}
     assert best_fit_decreasing(histogram).total() == 700
 
 
@@ -84,11 +121,13 @@ def test_documents_can_be_read_back_from_the_sequences(spark):
         ids = np.frombuffer(sequences[piece.sequence_id].ids, ID_TYPE)
         assert len(ids) == 2048 and piece.offset == filled[piece.sequence_id]
         filled[piece.sequence_id] += piece.length
-        found.append((piece.doc_id, piece.start, piece.doc_tokens, *ids[piece.offset : piece.offset + piece.length]))
+        own = ids[piece.offset : piece.offset + piece.length]
+        assert zlib.crc32(own) == piece.ids_crc32
+        found += [(piece.doc_id, piece.doc_tokens, *token) for token in enumerate(own.tolist(), piece.start)]
     tokenizer, expected = Tokenizer.from_file(default_tokenizer_file()), []
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
-        expected += [(doc_id, start, len(ids), *ids[start : start + 2048]) for start in range(0, len(ids), 2048)]
+        expected += [(doc_id, len(ids), *token) for token in enumerate(ids)]
     assert bag(found) == bag(expected)
 
 
@@ -100,6 +139,7 @@ def test_tied_pieces_fill_sequences_and_keep_their_columns(spark):
 
 
 def test_no_documents_give_no_pieces_and_impossible_pieces_are_refused(spark):
-    assert place_pieces(cut_pieces(documents(spark, []), default_tokenizer_file())).isEmpty()
+    nothing = place_pieces(cut_pieces(documents(spark, []), default_tokenizer_file()))
+    assert nothing.isEmpty() and build_sequences(nothing).isEmpty()
     with pytest.raises(ValueError, match="3 pieces"):
         place_pieces(documents(spark, [(1, 0, None), (2, 0, 0), (3, 0, 2049), (4, 0, 2048)], PIECES))
