@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import bounds_of, owners_of, ranges
+from shelfcast.llm.arrays import bounds_of, hash_pairs, owners_of, ranges
 from shelfcast.llm.tasks import Batches, sum_over_partitions, text_slices
 from shelfcast.llm.texts import DIGIT, Texts
 
@@ -25,6 +25,8 @@ _BUCKET_BITS = 20
 _BLANK = 1 << _BUCKET_BITS
 _OVERSAMPLING = 16
 _PASSAGES_AT_ONCE = 512
+# Beyond this many terms the rarer ones share columns, which keeps a basis of rank 128 below 20 MB.
+MAX_COLUMNS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -56,9 +58,35 @@ class Passages:
         offsets = ranges(0, n_passages) * STRIP_TERMS
         return cls(terms, spans.bounds, strips, first_strips, owners_of(n_passages), offsets)
 
-    def terms_of(self, text: int) -> np.ndarray:
-        """The hashed terms of one text."""
-        return self.terms[self.bounds[text] : self.bounds[text + 1]]
+    def runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of every ``size`` terms in a row within a text, and the place of the first among all terms."""
+        hashes, width = self.terms, 1
+        while step := min(width, size - width):
+            hashes, width = hash_pairs(hashes[:-step], hashes[step:]), width + step
+        firsts = ranges(self.bounds[:-1], np.maximum(np.diff(self.bounds) - size + 1, 0))
+        return hashes[firsts], firsts
+
+    def texts_of(self, places: np.ndarray) -> np.ndarray:
+        """The text that each of some terms lies in."""
+        return np.searchsorted(self.bounds, places, "right") - 1
+
+    def passages_of(self, places: np.ndarray) -> np.ndarray:
+        """The last passage that each of some terms lies in."""
+        return np.searchsorted(self.bounds[self.owners] + self.offsets, places, "right") - 1
+
+    def surprisals(self, idf: np.ndarray) -> np.ndarray:
+        """Minus the natural logarithm of each term's share of the corpus, from its IDF among strips."""
+        return idf[self.strips[self.strips != _BLANK]] + np.float32(np.log(STRIP_TERMS) - 1)
+
+    def in_strips(self, values: np.ndarray) -> np.ndarray:
+        """Lay out a value for each term like ``strips``, with zeros for the blanks."""
+        laid = np.zeros(self.strips.shape, values.dtype)
+        laid[self.strips != _BLANK] = values
+        return laid
+
+    def add_strips(self, values: np.ndarray) -> np.ndarray:
+        """Turn a value for each strip into a sum for each passage."""
+        return values[self.first_strips] + values[self.first_strips + 1]
 
     @cached_property
     def parts(self) -> list[slice]:
@@ -97,22 +125,30 @@ class LatentSpace:
         columns. Each pass is one Spark job that applies A'A to a basis, so A is never assembled. Only
         matrices of terms by rank are collected.
         """
-        buckets = np.append(_BLANK, np.setdiff1d(buckets, _BLANK))
-        rows = np.zeros(len(idf), np.int32)
-        rows[buckets] = np.arange(len(buckets))
-        basis = np.random.default_rng(seed).standard_normal((len(buckets), rank + _OVERSAMPLING), np.float32)
+        buckets = np.union1d(buckets, _BLANK)
+        buckets, places = buckets[np.argsort(idf[buckets], kind="stable")], np.arange(len(buckets))
+        # Terms that share a column are neighbours by IDF, so one weight serves them all.
+        own = MAX_COLUMNS // 2
+        rows, weights = np.zeros(len(idf), np.int32), np.zeros(min(len(buckets), MAX_COLUMNS), np.float32)
+        rows[buckets] = np.minimum(places, own + (places - own) * own // max(len(buckets) - own, own))
+        weights[rows[buckets]] = idf[buckets]
+        basis = np.random.default_rng(seed).standard_normal((len(weights), rank + _OVERSAMPLING), np.float32)
         for _ in range(passes):
             basis = _singular_vectors(_gram_product(texts, idf, rows, basis))
-        return cls(rows, basis[:, :rank] * idf[buckets, None])
-
-    def embed(self, passages: Passages, part: slice) -> np.ndarray:
-        """Project the TF-IDF vectors of some consecutive passages."""
-        firsts = passages.first_strips[part]
-        rows = self.rows[passages.strips[firsts[0] : firsts[-1] + 2]]
-        strips = np.zeros((len(rows), self.vectors.shape[1]), np.float32)
-        for column in rows.T:
-            strips += self.vectors.take(column, axis=0)
-        return strips[firsts - firsts[0]] + strips[firsts - firsts[0] + 1]
+        return cls(rows, basis[:, :rank] * weights[:, None])
+
+    def embed(self, passages: Passages, weights: np.ndarray | None = None) -> np.ndarray:
+        """Project the TF-IDF vectors of all passages, with any further ``weights`` laid out like their strips."""
+        vectors = np.empty((len(passages.owners), self.vectors.shape[1]), np.float32)
+        for part in passages.parts:
+            firsts = passages.first_strips[part]
+            spanned = slice(firsts[0], firsts[-1] + 2)
+            strips = np.zeros((spanned.stop - spanned.start, vectors.shape[1]), np.float32)
+            for place, rows in enumerate(self.rows[passages.strips[spanned]].T):
+                terms = self.vectors.take(rows, axis=0)
+                strips += terms if weights is None else terms * weights[spanned, place, None]
+            vectors[part] = strips[firsts - firsts[0]] + strips[firsts - firsts[0] + 1]
+        return vectors
 
 
 def _singular_vectors(tall: np.ndarray) -> np.ndarray:
@@ -140,7 +176,7 @@ def _gram_product(texts: DataFrame, idf: np.ndarray, rows: np.ndarray, basis: np
                 scales = batch["weight"].to_numpy()[passages.owners[part]] / np.sqrt(np.bincount(passage, values**2))
                 present, columns = np.unique(row_of[bucket], return_inverse=True)
                 matrix = np.zeros((len(firsts), len(present)), np.float32)
-                matrix[passage, columns] = values * scales[passage] * (row_of[bucket] > 0)
+                np.add.at(matrix, (passage, columns), values * scales[passage] * (row_of[bucket] > 0))
                 product[present] += matrix.T @ (matrix @ vectors[present])
         return product
 
