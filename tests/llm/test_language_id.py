@@ -1,5 +1,9 @@
 """Languages are told on held-out text, by words first and by ever shorter n-grams otherwise."""
 
+from collections import Counter, defaultdict
+from math import log10
+
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -68,3 +72,35 @@ def test_nothing_is_predicted_when_nothing_was_learned(spark):
     identifier = LanguageIdentifier.fit(nothing)
     assert identifier.predict(nothing).isEmpty()
     assert bag(identifier.predict(documents(spark, [(1, "word")]))) == bag([(1, "und", 0)])
+
+
+def features_of(word):
+    """By size, in the order of backing off: the word itself as size 0, then its n-grams from 5 characters down."""
+    grams = {size: [f" {word} "[at : at + size] for at in range(len(word) + 3 - size)] for size in range(5, 1, -1)}
+    return {0: [word], **grams, 1: list(word)}
+
+
+def test_predictions_equal_those_of_a_model_in_dictionaries(spark, identifier):
+    counts = defaultdict(Counter)
+    for _, text, lang in [*labelled(range(60), 200), (99, "schschschsch " * 4, "aa")]:
+        for word in text.split():
+            for size, features in features_of(word).items():
+                counts[size, lang].update(features)
+    totals = {key: found.total() for key, found in counts.items()}
+    least = {key: min(found.values()) / totals[key] for key, found in counts.items()}
+
+    def scores(size, feature):
+        missing = log10(min(least[size, lang] for lang in LANGUAGES)) - 0.5
+        shares = [counts[size, lang][feature] / totals[size, lang] for lang in LANGUAGES]
+        return [log10(share) if share else missing for share in shares] if any(shares) else None
+
+    def word_scores(word):
+        by_size = features_of(word).items()
+        known = ([found for part in parts if (found := scores(size, part))] for size, parts in by_size)
+        return np.mean(next(filter(None, known), [[0] * 3]), axis=0)
+
+    texts = [f"{prose(number, 1)} {prose(number, 1, 'bb')[::-1]} q{prose(number, 1, 'bb')}" for number in range(200)]
+    for row in identifier.predict(documents(spark, enumerate(texts))).collect():
+        sums = sum(map(word_scores, texts[row.doc_id].split()))
+        assert row.lang_pred == LANGUAGES[sums.argmax()]
+        assert row.score == pytest.approx(1 / (10 ** (sums - sums.max())).sum(), rel=1e-4)

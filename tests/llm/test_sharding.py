@@ -1,6 +1,7 @@
 """Shards are evenly full, follow the ring, and change little when one is added."""
 
-from collections import Counter, defaultdict
+from bisect import bisect_right
+from collections import Counter, defaultdict, deque
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -41,6 +42,25 @@ def test_rows_leave_their_own_shard_only_when_it_is_full(placed):
     assert at_home == Counter(homes.tolist()) & Counter(row.shard for row in placed)
 
 
+def test_every_place_equals_that_of_a_walk_round_the_ring_row_by_row(placed):
+    ring, copies = Ring.of(16), Counter(row.position for row in placed)
+    points, owners = ring.points.tolist(), ring.shards.tolist()
+    arrivals = [(bisect_right(points, row.position) % len(points), row) for row in placed]
+    arrivals.sort(key=lambda pair: (pair[0], pair[1].position, pair[1].doc_id is not None, pair[1].doc_id))
+    demand, (share, spare) = Counter(owners[node] for node, _ in arrivals), divmod(len(placed), 16)
+    larger, loads, expected = sorted(range(16), key=lambda shard: -demand[shard])[:spare], Counter(), []
+    for shares_key in (True, False):
+        walking = deque(pair for pair in arrivals if (copies[pair[1].position] > 1) == shares_key)
+        while walking:
+            node, row = walking.popleft()
+            if loads[shard := owners[node]] < share + (shard in larger):
+                expected.append((row.doc_id, row.text, shard, loads[shard]))
+                loads[shard] += 1
+            else:
+                walking.append(((node + 1) % len(points), row))
+    assert bag((row.doc_id, row.text, row.shard, row.slot) for row in placed) == bag(expected)
+
+
 def test_overflow_continues_clockwise():
     ring = Ring(np.array([10, 20, 30, 40]), np.array([1, 2, 0, 0]))
     assert ring.walk(np.array([[1, 0, 8, 0]])).tolist() == [[0, 1, 0], [1, 0, 0], [4, 1, 1], [6, 2, 0]]
