@@ -17,26 +17,21 @@ _ROWS_AT_ONCE = 512
 
 
 class Cells:
-    """Lists each of some unit vectors in its own number of ``copies`` of cells, of which a query ``probes`` some.
+    """Lists each of some unit vectors in ``copies`` cells, and has a query look into ``probes`` cells.
 
     Up to ``single_cell`` vectors share one cell, as comparing with them all is then cheaper than choosing.
     """
 
-    def __init__(self, vectors: np.ndarray, copies: np.ndarray, probes: int, single_cell: int, seed: int):
+    def __init__(self, vectors: np.ndarray, copies: int, probes: int, single_cell: int, seed: int):
         self.probes, self.centres = probes, None
         self.members, self.bounds = np.arange(len(vectors)), np.array([0, len(vectors)])
         # With this many cells, choosing among them costs as much as reading the chosen lists.
-        n_cells = min(math.isqrt(probes * int(copies.sum())), len(vectors) // 4)
-        if len(vectors) <= single_cell or n_cells <= probes:
+        n_cells = min(math.isqrt(probes * copies * len(vectors)), len(vectors) // 4)
+        if len(vectors) <= single_cell or n_cells <= max(probes, copies):
             return
         self.centres = _fit_centres(vectors, n_cells, np.random.default_rng(seed))
-        members, cells = [], []
-        for count in np.unique(copies).tolist():
-            chosen = np.flatnonzero(copies == count).astype(np.int32)
-            cells.append(_nearest(vectors[chosen], self.centres, min(count, n_cells)).ravel())
-            members.append(np.repeat(chosen, min(count, n_cells)))
-        cells = np.concatenate(cells)
-        self.members = np.concatenate(members)[np.argsort(cells, kind="stable")]
+        cells = _nearest(vectors, self.centres, copies).ravel()
+        self.members = np.argsort(cells, kind="stable") // copies
         self.bounds = bounds_of(np.bincount(cells, minlength=n_cells))
 
     def meetings(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -4,7 +4,7 @@ Terms are lower-cased runs of letters and digits. Texts are cut into strips of `
 is a strip together with the next one, so passages overlap by half.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
@@ -137,6 +137,17 @@ class LatentSpace:
             basis = _singular_vectors(_gram_product(texts, idf, rows, basis))
         return cls(rows, basis[:, :rank] * weights[:, None])
 
+    def with_residuals(self, idf: np.ndarray, weight: float, seed: int) -> Self:
+        """Give the part of each term that the leading vectors miss a random direction, scaled by ``weight``.
+
+        In a large matrix those vectors are taken up by frequent terms, and rare ones would not count at all.
+        """
+        full = np.zeros(len(self.vectors), np.float32)
+        full[self.rows] = idf * (self.rows > 0)
+        missed = np.sqrt((full**2 - np.square(self.vectors).sum(axis=1)).clip(0) / self.vectors.shape[1])
+        directions = np.random.default_rng(seed).standard_normal(self.vectors.shape, np.float32)
+        return replace(self, vectors=self.vectors + weight * missed[:, None] * directions)
+
     def embed(self, passages: Passages, weights: np.ndarray | None = None) -> np.ndarray:
         """Project the TF-IDF vectors of all passages, with any further ``weights`` laid out like their strips."""
         vectors = np.empty((len(passages.owners), self.vectors.shape[1]), np.float32)

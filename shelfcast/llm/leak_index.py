@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from shelfcast.llm.arrays import bounds_of, equal_runs, hash_pairs, owners_of, ranges, struct_of
+from shelfcast.llm.arrays import bounds_of, equal_runs, hash_pairs, owners_of, ranges, slices_of, struct_of
 from shelfcast.llm.cells import Cells
 from shelfcast.llm.latent import STRIP_TERMS, LatentSpace, Passages
 
@@ -21,12 +21,14 @@ class LeakSettings:
 
     **Space.** IDF comes from the whole corpus. The SVD is fitted to a block of about ``block_bytes`` of the
     benchmark and at most ``sample_documents`` documents, over the block's terms and the ``common_terms`` of the
-    corpus. A task holds ``blocks_per_scan`` blocks, each some fifteen times its size.
+    corpus; what it misses of a term counts with ``residual_weight``. A task holds ``blocks_per_scan`` blocks, each
+    some fifteen times its size.
 
     **Candidates.** An item's passage is listed in ``copies`` cells and a corpus passage ``probes`` some, unless
-    the block has no more passages than a ``single_cell`` holds. Two that meet are a candidate if they have
-    ``min_cosine``, and the corpus passage reaches ``min_share`` of the other's length in its direction. A short
-    item is diluted by the words around it, so it is listed in more cells and needs a lower cosine.
+    the block has no more passages than a ``single_cell`` holds. Cells often part passages that are only loosely
+    alike, so two also meet if they share one of the ``anchors``, the rarest pairs of neighbouring terms in each
+    strip. Two that meet are a candidate if they have ``min_cosine``, and the corpus passage reaches ``min_share`` of
+    the other's length in its direction. A short item is diluted by the words around it, and needs a lower cosine.
 
     **Weights.** A term in a run of ``template_terms`` that k different items share, such as an instruction,
     weighs 1/k in all that follows, and any other term 1.
@@ -48,10 +50,12 @@ class LeakSettings:
     blocks_per_scan: int = 1
     sample_documents: int = 1000
     common_terms: int = 2048
+    residual_weight: float = 0.5
     copies: int = 4
     probes: int = 8
     single_cell: int = 4096
-    min_cosine: float = 0.5
+    anchors: int = 6
+    min_cosine: float = 0.4
     min_share: float = 0.3
     template_terms: int = 8
     min_overlap: float = 0.7
@@ -162,34 +166,62 @@ class LeakChecks:
         return np.where(answered, self.overlaps_with_answer[items], self.settings.min_overlap)
 
 
+class _Postings:
+    """The passages of items that are listed under the hashes of some runs of ``size`` terms."""
+
+    def __init__(self, items: Passages, size: int, hashes: np.ndarray, firsts: np.ndarray):
+        _, once = np.unique(hash_pairs(hashes, items.texts_of(firsts).view(np.uint64)), return_index=True)
+        order = once[np.argsort(hashes[once])]
+        heads, counts = equal_runs(hashes[order])
+        self.size, self.hashes, self.bounds = size, pd.Index(hashes[order][heads]), bounds_of(counts).astype(np.int32)
+        self.passages = items.passages_of(firsts[order]).astype(np.int32)
+
+    def meetings(self, corpus: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ordered batches of the two corpus passages around each listed run, paired with the passages under it."""
+        if self.hashes.empty:
+            return
+        hashes, firsts = corpus.runs(self.size)
+        lists = self.hashes.get_indexer(hashes)
+        later, lists = corpus.passages_of(firsts[lists >= 0]), lists[lists >= 0]
+        around, counts = np.array([later - (corpus.offsets[later] > 0), later]), np.diff(self.bounds)[lists]
+        for first, count in slices_of(counts, _CANDIDATES_AT_ONCE):
+            part = slice(first, first + count)
+            queries = self.passages[ranges(self.bounds[lists[part]], counts[part])]
+            pairs = np.sort((np.repeat(around[:, part], counts[part], axis=1) << 32 | queries).ravel())
+            yield np.divmod(pairs[equal_runs(pairs)[0]], 1 << 32)
+
+
 class LeakIndex:
-    """The passages of some items, by cell and by the hashes of their long runs. ``names`` has a row for each item."""
+    """The passages of some items, by cell, by anchor and by their long runs. ``names`` has a row for each item."""
 
     def __init__(self, names: pa.RecordBatch, items: Passages, checks: LeakChecks, space: LatentSpace):
         self.names, self.checks, self.space, self.settings = names, checks, space, checks.settings
         self.owners, self.offsets, settings = items.owners, items.offsets, checks.settings
         weights = items.in_strips(checks.weights)
         vectors = space.embed(items, weights)
-        self.lengths = np.linalg.norm(vectors, axis=1).clip(1e-12)
-        self.directions = vectors / self.lengths[:, None]
+        lengths = np.linalg.norm(vectors, axis=1).clip(1e-12)
+        self.directions, self.min_reaches = vectors / lengths[:, None], settings.min_share * lengths
 
         masses, squares = (items.add_strips(values.sum(axis=1)) for values in (weights, weights**2))
         fullness = np.minimum(masses**2 / squares / STRIP_TERMS, 1)
         self.min_cosines = settings.min_cosine * np.sqrt(fullness)
         # Passages with little but a template in them would crowd one cell, and could decide nothing.
         self.listed = np.flatnonzero(4 * masses >= _heaviest(masses, items))
-        copies = np.round(settings.copies / fullness[self.listed] ** 2).astype(np.int64)
-        self.cells = Cells(self.directions[self.listed], copies, settings.probes, settings.single_cell, settings.seed)
+        self.cells = Cells(
+            self.directions[self.listed], settings.copies, settings.probes, settings.single_cell, settings.seed
+        )
+
+        hashes, firsts = items.runs(2)
+        gains = np.zeros_like(checks.gains)
+        gains[firsts] = (checks.gains[firsts] + checks.gains[firsts + 1]) * _is_own(checks.weights, firsts, 2)
+        laid = items.in_strips(gains)
+        is_rarest = (laid > 0) & (laid >= np.sort(laid, axis=1)[:, -settings.anchors, None])
+        chosen = is_rarest[weights > 0][firsts] & (self.cells.centres is not None)
+        self.anchors = _Postings(items, 2, hashes[chosen], firsts[chosen])
 
         hashes, firsts = items.runs(settings.copied_terms)
-        running = np.append(0, np.cumsum(checks.weights, dtype=float))
-        telling = 2 * (running[firsts + settings.copied_terms] - running[firsts]) >= settings.copied_terms
-        hashes, passages = hashes[telling], items.passages_of(firsts[telling])
-        _, once = np.unique(hash_pairs(hashes, items.owners[passages].view(np.uint64)), return_index=True)
-        order = once[np.argsort(hashes[once])]
-        heads, counts = equal_runs(hashes[order])
-        self.runs, self.run_bounds = pd.Index(hashes[order][heads]), bounds_of(counts).astype(np.int32)
-        self.run_passages = passages[order].astype(np.int32)
+        chosen = _is_own(checks.weights, firsts, settings.copied_terms)
+        self.long_runs = _Postings(items, settings.copied_terms, hashes[chosen], firsts[chosen])
 
     def search(self, corpus: Passages) -> tuple[np.ndarray, pa.Array]:
         """The text of every leak among some passages, and its item's names with the best evidence for it."""
@@ -210,7 +242,12 @@ class LeakIndex:
 
         for found, queries in self._candidates(vectors, lengths):
             check(found, queries, copied=False)
-        check(*self._copies(corpus), copied=True)
+        for found, queries in self.anchors.meetings(corpus):
+            along = np.einsum("ij,ij->i", vectors[found], self.directions[queries])
+            close = (along >= self.min_reaches[queries]) & (along >= self.min_cosines[queries] * lengths[found])
+            check(found[close], queries[close], copied=False)
+        for found, queries in self.long_runs.meetings(corpus):
+            check(found, queries, copied=True)
 
         pairs = sorted(best)
         texts, items = np.array(pairs, np.int64).reshape(-1, 2).T
@@ -224,7 +261,7 @@ class LeakIndex:
         for rows, members in self.cells.meetings(vectors):
             queries = self.listed[members]
             along = vectors[rows] @ self.directions[queries].T
-            reached = np.flatnonzero(along >= self.settings.min_share * self.lengths[queries])
+            reached = np.flatnonzero(along >= self.min_reaches[queries])
             found, queries = rows[reached // len(queries)], queries[reached % len(queries)]
             close = along.ravel()[reached] >= self.min_cosines[queries] * lengths[found]
             waiting.append(np.array([found[close], queries[close]]))
@@ -234,15 +271,6 @@ class LeakIndex:
         if n_waiting:
             yield from _in_order(waiting)
 
-    def _copies(self, corpus: Passages) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a corpus passage and an item's passage in which the same long run begins."""
-        hashes, firsts = corpus.runs(self.settings.copied_terms)
-        runs = self.runs.get_indexer(hashes)
-        found, runs = corpus.passages_of(firsts[runs >= 0]), runs[runs >= 0]
-        counts = self.run_bounds[runs + 1] - self.run_bounds[runs]
-        queries = self.run_passages[ranges(self.run_bounds[runs], counts)]
-        return np.divmod(np.unique(np.repeat(found, counts) * len(self.owners) + queries), max(len(self.owners), 1))
-
     def _regions(self, corpus: Passages, found: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The terms among which each item would lie, with room for a paraphrase that is half as long again."""
         texts, items, before = corpus.owners[found], self.owners[queries], self.offsets[queries]
@@ -252,6 +280,12 @@ class LeakIndex:
         return np.maximum(starts, corpus.bounds[texts]), np.minimum(ends, corpus.bounds[texts + 1])
 
 
+def _is_own(weights: np.ndarray, firsts: np.ndarray, size: int) -> np.ndarray:
+    """Whether each run has at least half of its full weight."""
+    running = np.append(0, np.cumsum(weights, dtype=float))
+    return 2 * (running[firsts + size] - running[firsts]) >= size
+
+
 def _heaviest(masses: np.ndarray, items: Passages) -> np.ndarray:
     """For each passage, the greatest mass among those of its item."""
     heads, counts = equal_runs(items.owners)
