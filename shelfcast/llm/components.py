@@ -22,7 +22,8 @@ def connected_components(links: DataFrame, links_per_batch: int = LINKS_PER_BATC
     # Links are few bytes, so without a stated number Spark would merge their partitions into one task.
     n_partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while True:
-        spread = edges.where("node != root").repartition(n_partitions, "node", "root").distinct()
+        # Every member of a star may repeat the same link, so links are combined before they are shuffled.
+        spread = edges.where("node != root").distinct().repartition(n_partitions, "node", "root")
         contracted = map_batches(spread, lambda batches: _contract(batches, links_per_batch), "node long, root long")
         edges = store(contracted, "stars")
         if _only_stars(edges):
