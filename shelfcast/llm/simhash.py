@@ -35,11 +35,15 @@ _VARIANTS_AT_ONCE = 1 << 16
 
 @dataclass(frozen=True)
 class SimHashSettings:
-    """Words in a shingle, the bits in which linked fingerprints may differ, and the variants held at once."""
+    """Words in a shingle, the bits in which linked fingerprints may differ, and two sizes that change only the plan.
+
+    ``variants_per_group`` are held at once, and the keys of ``max_broadcast_copies`` rows take about 80 MB.
+    """
 
     shingle_words: int = 4
     max_distance: int = 4
     variants_per_group: int = 2_000_000
+    max_broadcast_copies: int = 1_000_000
 
 
 def near_duplicate_groups(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
@@ -61,20 +65,27 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSet
     """Keep exactly one row of each group of ``near_duplicate_groups``, with all its columns.
 
     It is the row with the least ``doc_id``, nulls last. A tie goes to the lesser hash of the text, and any
-    one stays of the rows that agree in both id and text.
+    one stays of the rows that agree in both id and text. The losers are worked out on hashes, and the texts are
+    shuffled only if those are too many to broadcast.
     """
     identity, copy = unused_name(docs, "identity"), unused_name(docs, "copy")
-    rank = F.struct(F.isnull("doc_id"), "doc_id", "text_hash")
-    # One plain string serves as the key, so that the window and the join share a single shuffle of the texts.
-    first = F.min_by(F.concat_ws(" ", "doc_id", "text_hash"), rank).alias(identity)
-    chosen = _members(docs, settings).groupBy("root").agg(first)
-    return (
-        docs.withColumn(identity, F.concat_ws(" ", "doc_id", _text_hash()))
-        .withColumn(copy, F.row_number().over(Window.partitionBy(identity).orderBy("doc_id")))
-        .where(F.col(copy) == 1)
-        .join(chosen, identity, "left_semi")
-        .drop(identity, copy)
-    )
+    members = _members(docs, settings).withColumn(identity, F.concat_ws(" ", "doc_id", "text_hash"))
+    first = F.min_by(identity, F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first")
+    groups = store(members.groupBy("root").agg(first, F.count("*").alias("size")).where("size > 1"), "groups")
+    stays = (F.col(identity) == F.col("first")).alias("stays")
+    counted = members.join(groups, "root").groupBy(identity, stays).count()
+    contested = store(counted.where("count > 1 OR NOT stays"), "contested")
+
+    sizes = dict(contested.groupBy("stays").count().collect())
+    if sum(sizes.values()) <= settings.max_broadcast_copies:
+        contested = F.broadcast(contested)
+    is_listed = F.concat_ws(" ", "doc_id", _text_hash()) == F.col(identity)
+    uncontested = docs.join(contested.select(identity), is_listed, "left_anti")
+    if True not in sizes:
+        return uncontested
+    repeated = docs.join(contested.where("stays").select(identity), is_listed)
+    numbered = repeated.withColumn(copy, F.row_number().over(Window.partitionBy(identity).orderBy("doc_id")))
+    return uncontested.union(numbered.where(F.col(copy) == 1).drop(identity, copy))
 
 
 def close_pairs(fingerprints: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:

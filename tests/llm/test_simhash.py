@@ -64,10 +64,11 @@ def test_links_connect_exactly_what_is_close_even_in_a_crowd(spark, settings):
     assert roots_of(values, links) == roots_of(values, all_close_pairs(values, settings.max_distance))
 
 
-def test_one_row_of_each_group_stays_with_its_columns(spark):
+@pytest.mark.parametrize("settings", [SimHashSettings(), SimHashSettings(max_broadcast_copies=0)])
+def test_one_row_of_each_group_stays_with_its_columns(spark, settings):
     text, other, alone = prose(1, 2000), prose(2, 50), prose(3, 50)
     rows = [(4, text), (3, text + " more"), (None, text), (7, other), (7, other), (7, prose(4, 50)), (None, alone)]
-    kept = drop_near_duplicates(documents(spark, [*rows, (8, None), (9, "")]))
+    kept = drop_near_duplicates(documents(spark, [*rows, (8, None), (9, "")]), settings)
     assert bag(kept) == with_clashing([rows[1], (7, other), rows[5], (None, alone), (8, None)])
 
 
@@ -89,3 +90,11 @@ def test_even_a_small_graph_is_merged_by_joins_and_not_in_one_task(spark):
         found = connected_components(small_frame(spark, zip(nodes, nodes[1:]), "a long, b long"))
     assert large_star.called
     assert bag(found) == bag((node, min(nodes)) for node in nodes if node != min(nodes))
+
+
+def test_repeated_links_are_combined_before_they_are_shuffled(spark):
+    with patch.object(components, "map_batches", wraps=components.map_batches) as contract:
+        found = connected_components(spark.range(100_000).selectExpr("id % 2 + 1 AS a", "id * 0 AS b"))
+    plan = contract.call_args_list[0].args[0]._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan.rpartition("Exchange")[2]
+    assert bag(found) == bag([(1, 0), (2, 0)])
