@@ -99,7 +99,8 @@ def place_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings(
     def placed(parts: DataFrame, columns: dict[str, Column]) -> DataFrame:
         return rows.join(parts, "serial").select(*(columns[name].alias(name) for name in whole))
 
-    return placed(places.where("NOT is_cut"), whole).union(placed(cuts, cut))
+    # There is a place for every piece of the corpus, so those are never broadcast.
+    return placed(places.where("NOT is_cut").hint("merge"), whole).union(placed(cuts, cut))
 
 
 def build_sequences(placed: DataFrame, settings: PackingSettings = PackingSettings()) -> DataFrame:
