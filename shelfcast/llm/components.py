@@ -23,7 +23,8 @@ def connected_components(links: DataFrame, links_per_batch: int = LINKS_PER_BATC
     n_partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while True:
         # Every member of a star may repeat the same link, so links are combined before they are shuffled.
-        spread = edges.where("node != root").distinct().repartition(n_partitions, "node", "root")
+        # With the keys in the order of that step, Spark would drop the repartition and its stated number.
+        spread = edges.where("node != root").distinct().repartition(n_partitions, "root", "node")
         contracted = map_batches(spread, lambda batches: _contract(batches, links_per_batch), "node long, root long")
         edges = store(contracted, "stars")
         if _only_stars(edges):
