@@ -36,8 +36,9 @@ def read_csv(
     """Read a CSV file or folder, inferring the types unless a schema is declared.
 
     Quoted fields may hold line breaks, and a large file is divided among tasks all the same (see ``csv_records``).
-    Reading fails on a malformed record, an unpaired quote, and any file whose header differs from the schema.
-    ``multi_line`` has one task parse each file from start to end instead, which tolerates unpaired quotes.
+    A quote within an unquoted field is plain text. Reading fails on a malformed record, a field without its closing
+    quote, and any file whose header differs from the schema. ``multi_line`` has one task parse each file from start
+    to end instead, which does not look for missing quotes.
     """
     if multi_line or not has_broken_records(spark, path):
         reader = spark.read.options(

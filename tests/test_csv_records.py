@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.session import temporary_settings
 from shelfcast.sources.csv_files import read_csv
+from shelfcast.sources.csv_records import has_broken_records
 from tests.support import rows_of
 from tests.test_loading import NAMES
 
@@ -39,6 +40,33 @@ def test_one_large_file_is_divided_among_tasks_and_loses_nothing(spark, tmp_path
         assert rows_of(read_csv(spark, f"{tmp_path}/t.csv", SCHEMA, multi_line=True)) == rows
 
 
+@pytest.mark.parametrize("piece_bytes", [257, 4099])
+def test_quotes_in_unquoted_fields_are_text_wherever_the_file_is_cut(spark, tmp_path, piece_bytes):
+    draw = random.Random(piece_bytes)
+
+    def field():
+        if draw.random() < 0.5:
+            return "a" + "".join(draw.choices('b" ', k=draw.randrange(4)))
+        return '"' + "".join(draw.choices(["c", '""', ",", "\n"], k=draw.randrange(1, 7))) + '"'
+
+    records = [f"{number},{field()},{field()}" for number in range(500)]
+    records[250] = '250,7" reel,"' + "no quote here\n" * 700 + '"'
+    text = "\n".join(["id,name,note", *records])
+    (tmp_path / "t.csv").write_text(text)
+    expected = [(int(number), *rest) for number, *rest in list(csv.reader(io.StringIO(text)))[1:]]
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": str(piece_bytes)}):
+        found = rows_of(read_csv(spark, f"{tmp_path}/t.csv", SCHEMA).select("*", F.spark_partition_id()))
+    assert [row[:3] for row in found] == expected
+    assert len({row[3] for row in found}) > 2
+    assert rows_of(read_csv(spark, f"{tmp_path}/t.csv", SCHEMA, multi_line=True)) == expected
+
+
+def test_quotes_in_unquoted_fields_alone_break_no_record(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('id,name,note\n1,5" disk,x\n2,a,b\n3,3" disk,x\n')
+    assert not has_broken_records(spark, str(tmp_path))
+    assert rows_of(read_csv(spark, str(tmp_path), SCHEMA)) == [(1, '5" disk', "x"), (2, "a", "b"), (3, '3" disk', "x")]
+
+
 def test_every_file_of_a_folder_has_its_own_header_and_count_of_quotes(spark, tmp_path):
     (tmp_path / "marked.csv").write_bytes("﻿".encode() + as_csv([(1, "a\nb", "c")]).rstrip())
     (tmp_path / "spaced.csv").write_bytes(b"\n" + as_csv([(2, "d", "e\n")], header=("ID", "name", "note")) + b"\r\n\n")
@@ -64,9 +92,10 @@ def test_types_are_inferred_and_a_header_may_be_broken_too(spark, tmp_path):
 @pytest.mark.parametrize(
     ("lines", "message"),
     [
-        # All three are corrupted on purpose.
+        # All of these are corrupted on purpose.
         ('1,"never closed,x\n2,a,b\n', 'Unpaired quote.*1,"never closed'),
-        ('1,5" disk,x\n2,a,b\n3,3" disk,x\n', 'Unpaired quote.*1,5" disk'),
+        ('1,"never closed,x\n2,"a",b\n', 'Unpaired quote.*1,"never closed'),
+        ('1,"never closed,x\n2,a,b\n3,3" disk,x\n', 'Unpaired quote.*1,"never closed'),
         ('1,"a\nb",c,too many\n', "MALFORMED_RECORD"),
     ],
 )
