@@ -10,10 +10,13 @@ from shelfcast.sources import files
 from shelfcast.sources.csv_files import read_lines
 from shelfcast.sources.outputs import Table
 from shelfcast.sources.schemas import SCHEMAS
+from shelfcast.sources.workspace import small_frame
 
 # A backlog is worked off in steps of this many files, so a stop costs at most one step.
 DEFAULT_FILES_PER_BATCH = 1000
 
+_LISTING = "path string, length bigint, modificationTime timestamp"
+
 
 @dataclass(frozen=True)
 class RetailData:
@@ -38,7 +41,7 @@ class RetailData:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table as a stream with its declared schema; new files in it are new rows.
 
-        A stream's progress holds for one ``edition`` of the table, since the next has all its rows in new files.
+        A stream's progress holds only as long as the table's ``listing`` does nothing but grow.
         """
         schema = StructType.fromDDL(SCHEMAS[name])
         reader = self.spark.readStream.schema(schema).options(
@@ -51,10 +54,13 @@ class RetailData:
         # A plain path would have to be a folder, while a pattern may also match a single file.
         return reader.parquet(f"{self.path}/{{{name}.parquet}}")
 
-    def edition(self, name: str) -> int:
-        """How often a delivery has restated or withdrawn rows of a table. Plain Parquet only ever gains files."""
-        loaded = self._loaded(name)
-        return loaded.edition() if loaded else 0
+    def listing(self, name: str) -> DataFrame:
+        """The path, length and time of change of each current file of a table. No file is opened."""
+        loaded, no_files = self._loaded(name), small_frame(self.spark, [], _LISTING)
+        paths = loaded.folders() if loaded else [f"{self.path}/{name}.parquet"]
+        if not paths:
+            return no_files
+        return self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True).select(no_files.columns)
 
     def _loaded(self, name: str) -> Table | None:
         is_plain = files.exists(self.spark, f"{self.path}/{name}.parquet")

@@ -6,6 +6,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.sources.changes import plan_update
 from shelfcast.sources.dataset import RetailData
 from shelfcast.sources.outputs import Table
 from shelfcast.sources.workspace import scratch_path
@@ -70,10 +71,13 @@ def follow(
 ) -> None:
     """Bring every current row of an input table into ``table`` exactly once, as with ``catch_up``.
 
-    ``apply_batch`` must record the batch's number with its write. Once a delivery has restated the input, what was
-    taken from its earlier edition no longer holds, so ``table`` is emptied and the stream starts afresh.
+    ``apply_batch`` must record the batch's number with its write. Spark knows a file by its path alone, so it would
+    miss one that is rewritten and go on counting one that is gone. Hence the input's files are listed beside
+    ``table``, and once any of them has changed or gone, ``table`` is emptied and the stream starts afresh.
     """
-    edition = str(data.edition(name))
+    sources = Table(data.spark, f"{table.path}/_sources")
+    record_sources = plan_update(sources, sources.clustered(data.listing(name)))
+    edition = str(record_sources().edition())
     if table.notes().get("source_edition", "0") != edition:
         table.overwrite(table.read().limit(0), {"source_edition": edition})
 
