@@ -31,42 +31,50 @@ _RECORD_OPTIONS = {name: str(value) for name, value in (DIALECT | {"header": Fal
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | StructType | None = None, multi_line: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: str | StructType | None = None,
+    multi_line: bool = False,
+    separator: str = ",",
 ) -> DataFrame:
     """Read a CSV file or folder, inferring the types unless a schema is declared.
 
     Quoted fields may hold line breaks, and a large file is divided among tasks all the same (see ``csv_records``).
     A quote within an unquoted field is plain text. Reading fails on a malformed record, a field without its closing
     quote, and any file whose header differs from the schema. ``multi_line`` has one task parse each file from start
-    to end instead, which does not look for missing quotes.
+    to end instead, which does not look for missing quotes. ``separator`` is the one character between the fields.
     """
-    if multi_line or not has_broken_records(spark, path):
+    if len(separator) != 1 or separator in '"\\\r\n':
+        raise ValueError(f"{separator!r} cannot separate the fields of {path}")
+    if multi_line or not has_broken_records(spark, path, separator):
         reader = spark.read.options(
             **DIALECT, mode="FAILFAST", enforceSchema=False, inferSchema=schema is None, multiLine=multi_line
         )
-        return reader.csv(path, schema=schema)
-    headers, records = read_records(spark, path)
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema or _infer_schema(headers, records)
-    expected = ",".join(schema.names).replace('"', "").lower()
+        return reader.csv(path, schema=schema, sep=separator)
+    headers, records = read_records(spark, path, separator)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = schema or _infer_schema(headers, records, separator)
+    expected = separator.join(schema.names).replace('"', "").lower()
     if wrong := headers.where(F.lower(F.replace("record", F.lit('"'))) != expected).first():
         raise ValueError(f"In {wrong.file}, the header does not conform to the schema: {wrong.record[:200]}")
-    return records.select(F.from_csv("record", schema.toDDL(), _RECORD_OPTIONS).alias("row")).select("row.*")
+    row = F.from_csv("record", schema.toDDL(), _RECORD_OPTIONS | {"sep": separator})
+    return records.select(row.alias("row")).select("row.*")
 
 
-def _infer_schema(headers: DataFrame, records: DataFrame) -> StructType:
+def _infer_schema(headers: DataFrame, records: DataFrame, separator: str) -> StructType:
     """The names of a header with the types that Spark infers from all records. Only its JVM reader takes a table."""
     spark = records.sparkSession
     strings = getattr(records._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    reader = spark.read.options(**_RECORD_OPTIONS, inferSchema=True)._jreader
+    reader = spark.read.options(**_RECORD_OPTIONS, sep=separator, inferSchema=True)._jreader
     inferred = StructType.fromJson(json.loads(reader.csv(strings).schema().json()))
-    (names,) = csv.reader([headers.first().record])
+    (names,) = csv.reader([headers.first().record], delimiter=separator)
     types = [field.dataType for field in inferred][: len(names)]
     return StructType([StructField(*column) for column in zip_longest(names, types, fillvalue=StringType())])
 
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """How a table is delivered: its file or folder, its header, and ``multi_line`` as for ``read_csv``.
+    """How a table is delivered: its file or folder, its header, and the last two options of ``read_csv``.
 
     ``header`` maps the file's column names, in the file's order, to those of the table, if they differ.
     """
@@ -74,13 +82,14 @@ class CsvLayout:
     file_name: str
     header: Mapping[str, str] | None = None
     multi_line: bool = False
+    separator: str = ","
 
     def read(self, spark: SparkSession, folder: str, schema: str) -> DataFrame:
         """Read the delivery as a table with the given schema."""
         declared = StructType.fromDDL(schema)
         header = self.header or {name: name for name in declared.names}
         delivered = StructType([StructField(name, declared[column].dataType) for name, column in header.items()])
-        rows = read_csv(spark, f"{folder}/{self.file_name}", delivered, self.multi_line)
+        rows = read_csv(spark, f"{folder}/{self.file_name}", delivered, self.multi_line, self.separator)
         return rows.toDF(*header.values()).select(declared.names)
 
 

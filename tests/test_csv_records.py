@@ -3,13 +3,14 @@
 import csv
 import gzip
 import io
+import json
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.session import temporary_settings
-from shelfcast.sources.csv_files import read_csv
+from shelfcast.sources.csv_files import read_csv, read_layouts
 from shelfcast.sources.csv_records import has_broken_records
 from tests.support import rows_of
 from tests.test_loading import NAMES
@@ -19,9 +20,9 @@ SCHEMA = "id int, name string, note string"
 LOOKALIKES = ['",1\n2,"', "id,name,note\n7,a,b", "\r\n\r\n", "\n".join(["3,a,b"] * 2000), '"\n"', "a\r"]
 
 
-def as_csv(rows, ending="\n", header=("id", "name", "note")):
+def as_csv(rows, ending="\n", header=("id", "name", "note"), separator=","):
     text = io.StringIO()
-    csv.writer(text, lineterminator=ending).writerows([header, *rows])
+    csv.writer(text, lineterminator=ending, delimiter=separator).writerows([header, *rows])
     return text.getvalue().encode()
 
 
@@ -61,6 +62,25 @@ def test_quotes_in_unquoted_fields_are_text_wherever_the_file_is_cut(spark, tmp_
     assert rows_of(read_csv(spark, f"{tmp_path}/t.csv", SCHEMA, multi_line=True)) == expected
 
 
+@pytest.mark.parametrize(("separator", "schema"), [("\t", SCHEMA), ("|", None)])
+def test_other_separators_are_divided_among_tasks_too(spark, tmp_path, separator, schema):
+    draw = random.Random(separator)
+    rows = [(n, *("a" + "".join(draw.choices(f'b,"\n{separator}', k=4)) for _ in range(2))) for n in range(200)]
+    (tmp_path / "t.csv").write_bytes(as_csv(rows, separator=separator))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "997"}):
+        assert rows_of(read_csv(spark, f"{tmp_path}/t.csv", schema, separator=separator)) == rows
+
+
+def test_a_layout_names_the_separator(spark, tmp_path):
+    (tmp_path / "shops.csv").write_text('shop_name;shop_id\nNorth,"Gate;1\n"a;b";2\n')
+    (tmp_path / "layout.json").write_text(json.dumps({"shops": {"separator": ";"}}))
+    layout = read_layouts(spark, f"{tmp_path}/layout.json")["shops"]
+    shops = layout.read(spark, str(tmp_path), "shop_id bigint, shop_name string")
+    assert rows_of(shops) == [(1, 'North,"Gate'), (2, "a;b")]
+    with pytest.raises(ValueError, match="cannot separate"):
+        read_csv(spark, f"{tmp_path}/shops.csv", separator='"')
+
+
 def test_quotes_in_unquoted_fields_alone_break_no_record(spark, tmp_path):
     (tmp_path / "t.csv").write_text('id,name,note\n1,5" disk,x\n2,a,b\n3,3" disk,x\n')
     assert not has_broken_records(spark, str(tmp_path))
