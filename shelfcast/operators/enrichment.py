@@ -50,10 +50,35 @@ def dated_sales(sales: DataFrame) -> DataFrame:
     return calendar_parts(parse_dates(sales))
 
 
-def calendar_month_totals(sales: DataFrame, items: DataFrame) -> DataFrame:
-    """Units, rows and category per pair and calendar month, for catalog items. Undated rows form one month."""
+def calendar_months(sales: DataFrame) -> DataFrame:
+    """Units and rows per pair and calendar month. Undated rows form one month."""
     measures = F.sum(or_zero(UNITS)).alias(MONTH_UNITS), F.count("*").alias("n_rows")
-    return attach_category(dated_sales(sales).groupBy(*CALENDAR_MONTH).agg(*measures), items)
+    return dated_sales(sales).groupBy(*CALENDAR_MONTH).agg(*measures)
+
+
+def calendar_month_totals(sales: DataFrame, items: DataFrame) -> DataFrame:
+    """The ``calendar_months`` of catalog items, with their category."""
+    return attach_category(calendar_months(sales), items)
+
+
+def mark_unknown_items(df: DataFrame, items: DataFrame) -> DataFrame:
+    """Add the category and ``unknown``, which is the item's id if the catalog lacks it and else null."""
+    matched = lookup(df, items.select(ITEM, CATEGORY, F.lit(True).alias("found")), [ITEM])
+    return matched.withColumn("unknown", F.when(F.isnull("found"), F.col(ITEM))).drop("found")
+
+
+def list_unknown_items(marked: DataFrame) -> list[int] | None:
+    """The different ``unknown`` items, or None if they are too many to list."""
+    rows = marked.select("unknown").dropna().distinct().take(MAX_LISTED_ITEMS + 1)
+    return [row.unknown for row in rows] if len(rows) <= MAX_LISTED_ITEMS else None
+
+
+def drop_unknown_items(sales: DataFrame, items: DataFrame, unknown_items: list[int] | None) -> DataFrame:
+    """Keep the rows of catalog items: by a filter if the other items are listed, and else by a join."""
+    if unknown_items is None:
+        return lookup(sales, items.select(ITEM), [ITEM], "inner")
+    listed = ", ".join(f"{item}L" for item in unknown_items)
+    return sales.where(f"{ITEM} NOT IN ({listed})") if listed else sales
 
 
 def enrich_sales(sales: DataFrame, items: DataFrame) -> DataFrame:
@@ -110,10 +135,7 @@ class CatalogMatch:
 
     def known_only(self, sales: DataFrame) -> DataFrame:
         """Keep the rows of catalog items."""
-        if self.unknown_items is None:
-            return lookup(sales, self.items.select(ITEM), [ITEM], "inner")
-        listed = ", ".join(f"{item}L" for item in self.unknown_items)
-        return sales.where(f"{ITEM} NOT IN ({listed})") if listed else sales
+        return drop_unknown_items(sales, self.items, self.unknown_items)
 
     def measures_by(self, sales: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The keys and ``report_measures`` of catalog items. Daily rows are filtered or combined, never joined."""

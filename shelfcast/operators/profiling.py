@@ -82,13 +82,15 @@ def missing_cells(df: DataFrame, weight: str | None = None) -> DataFrame:
     return df.agg(as_rows(records), total.alias("total_missing"))
 
 
-def column_value_counts(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
-    """``value_counts`` of several numeric columns in one pass. Dates count as days since 1970."""
+def column_value_counts(
+    df: DataFrame, columns: Sequence[str], weight: str | None = None, keys: Sequence[str] = ()
+) -> DataFrame:
+    """``value_counts`` of several numeric columns in one pass, by any ``keys``. Dates count as days since 1970."""
     types = dict(df.dtypes)
     numbers = [(F.unix_date(name) if types[name] == "date" else F.col(name)).cast("double") for name in columns]
     cells = df.select("*", F.posexplode(F.array(*numbers)).alias("slot", "cell"))
-    return value_counts(cells, "cell", ["slot"], weight).select(
-        F.get(F.lit(list(columns)), "slot").alias("column_name"), "value", "weight"
+    return value_counts(cells, "cell", [*keys, "slot"], weight).select(
+        *keys, F.get(F.lit(list(columns)), "slot").alias("column_name"), "value", "weight"
     )
 
 

@@ -10,10 +10,14 @@ from shelfcast.operators.enrichment import (
     CatalogMatch,
     attach_category,
     calendar_month_totals,
+    calendar_months,
     calendar_parts,
     dated_sales,
+    drop_unknown_items,
     enrich_sales,
     item_totals,
+    list_unknown_items,
+    mark_unknown_items,
 )
 from shelfcast.operators.quantiles import value_counts
 from shelfcast.plans.inputs import read_report_sales
@@ -38,15 +42,17 @@ def missing_cell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact extremes, quartiles and mean of each numeric and date column of the enriched sales."""
     data = RetailData(spark, data_dir)
-    known = CatalogMatch.of(data.sales, data.items).known_only(data.sales)
+    # Weighing a pair's month by its rows equals putting its values on each of them.
+    months = mark_unknown_items(calendar_months(data.sales), data.items)
+    monthly = profiling.column_value_counts(months, [*PAIR, CATEGORY, MONTH_UNITS], weight="n_rows", keys=["unknown"])
+    monthly = materialize(monthly, "monthly-counts")
+    known = drop_unknown_items(data.sales, data.items, list_unknown_items(monthly))
     # Each column is counted on its own first, so every spelling of a date is parsed once.
     plain = [DATE, BLOCK, PRICE, UNITS]
     counted = known.groupingSets([[name] for name in plain], *plain).count()
     daily = profiling.column_value_counts(dated_sales(counted), [*plain, "day"], weight="count")
-    # Weighing a pair's month by its rows equals putting its values on each of them.
-    totals = calendar_month_totals(data.sales, data.items)
-    monthly = profiling.column_value_counts(totals, [*PAIR, CATEGORY, MONTH_UNITS], weight="n_rows")
-    return profiling.summarize_counts(daily.unionByName(monthly), [*DAILY_MEASURES, MONTH_UNITS])
+    counts = daily.unionByName(monthly.where(F.isnull("unknown")).drop("unknown"))
+    return profiling.summarize_counts(counts, [*DAILY_MEASURES, MONTH_UNITS])
 
 
 def calendar_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,6 +104,16 @@ def test_jobs_that_store_a_step_combine_the_sales_before_any_shuffle(spark, samp
         assert written and not any(map(shuffles_raw_sales, written))
 
 
+@pytest.mark.parametrize("listed_items", [0, enrichment.MAX_LISTED_ITEMS])
+def test_the_column_summary_reads_the_sales_twice(spark, sample, written, monkeypatch, listed_items):
+    monkeypatch.setattr(enrichment, "MAX_LISTED_ITEMS", listed_items)
+    monkeypatch.delattr(enrichment.CatalogMatch, "of")
+    with temporary_settings(spark, AS_IF_HUGE):
+        result = profiles.column_summary(spark, sample)
+        assert sum(plan_of(step).count("daily_sales.parquet") for step in [*written, result]) == 2
+        assert_matches_sql(result, statement_of("column_summary"), sample)
+
+
 def test_streamed_prices_and_best_sellers_combine_a_hot_pair_in_the_jvm(spark, sample, monkeypatch):
     monkeypatch.setattr(panel, "MAX_BROADCAST_REQUESTS", 0)
     data = RetailData(spark, sample)
