@@ -16,6 +16,7 @@ from shelfcast.operators.enrichment import attach_dimensions
 from shelfcast.operators.features import LABEL, LAG_DEPTH, STATS
 from shelfcast.operators.joins import lookup
 from shelfcast.operators.panel import combine_lines, requested_only, sales_lines
+from shelfcast.session import run_together
 from shelfcast.sources.workspace import materialize
 
 _LAGS = range(1, LAG_DEPTH + 1)
@@ -109,23 +110,34 @@ def apply_cold_start(df: DataFrame) -> DataFrame:
 
 
 def assemble_features(lines: DataFrame, pairs: DataFrame, items: DataFrame, months: Sequence[int]) -> DataFrame:
-    """Join the families at pair, item and shop grain onto one row per pair and target month."""
+    """Join the families at pair, item and shop grain onto one row per pair and target month.
+
+    The plans of the prices wait for a count of the lines, so the other families are planned meanwhile.
+    """
     measures = ["units", "max_price", "mean_price", "units_missing"]
     summaries = materialize(features.pair_summaries(lines, pairs, measures), "pairs")
-    pair_prices, item_prices = features.most_lines(summaries, "n_lines")
+
+    def plan_prices() -> tuple[DataFrame, DataFrame]:
+        of_pair, of_item = features.most_lines(summaries, "n_lines")
+        return features.pair_price_stats(lines, months, of_pair), features.item_price_stats(lines, months, of_item)
+
+    def plan_units() -> DataFrame:
+        histories = features.for_targets(summaries.select(*PAIR, MONTHS), months)
+        return features.add_sales_stats(features.add_lags(features.add_target_label(histories)))
+
+    def plan_shops() -> tuple[DataFrame, DataFrame]:
+        launches = features.launch_sales_max(summaries, items, months)
+        return features.shop_features(lines, summaries, summaries, months), launches
+
+    planned = run_together(lines.sparkSession, [plan_prices, plan_units, plan_shops])
+    (pair_prices, item_prices), units, (by_shop, launches) = planned
     # Catalog and item prices meet first, so that the wide rows are exchanged by item once at most.
-    by_item = features.for_targets(items, months).join(
-        features.item_price_stats(lines, months, item_prices), [TARGET, ITEM], "full"
-    )
+    by_item = features.for_targets(items, months).join(item_prices, [TARGET, ITEM], "full")
     return (
-        features.for_targets(summaries.select(*PAIR, MONTHS), months)
-        .transform(features.add_target_label)
-        .transform(features.add_lags)
-        .transform(features.add_sales_stats)
-        .join(features.pair_price_stats(lines, months, pair_prices), [TARGET, *PAIR], "left")
+        units.join(pair_prices, [TARGET, *PAIR], "left")
         .transform(lookup, by_item, [TARGET, ITEM])
-        .transform(lookup, features.shop_features(lines, summaries, summaries, months), [TARGET, SHOP])
-        .transform(attach_launch_sales, features.launch_sales_max(summaries, items, months))
+        .transform(lookup, by_shop, [TARGET, SHOP])
+        .transform(attach_launch_sales, launches)
     )
 
 
