@@ -5,17 +5,21 @@ intervals are either nested or apart. So keys and prefixes are sorted together,
 open intervals finds every match. Neither side is broadcast, and a task holds only its stack.
 
 The order is cut into ranges of about equal size, and a prefix is sent to every range that its interval reaches.
-Equal keys are ordered by a hash of their rows, so a frequent key is spread over as many ranges as it fills.
+Only the *head* of a key, its first bytes, decides on its range, so the borders stay small however long keys are.
+Equal heads are ordered by a hash of their rows, so a frequent key is spread over as many ranges as it fills. The
+sweep compares whole keys.
 """
 
 from bisect import bisect_left, bisect_right
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.tasks import Batches, map_batches, unused_name
 
+HEAD_BYTES = 512
+
 _SAMPLES_PER_RANGE = 30
 _DRAWS = 1 << 40
 
@@ -31,19 +35,19 @@ def join_prefixes(rows: DataFrame, prefixes: DataFrame) -> DataFrame:
     borders = rows.sparkSession.sparkContext.broadcast(_borders(events, n_ranges))
 
     @F.arrow_udf("array<int>")
-    def reach(keys: pa.Array, draws: pa.Array, are_rows: pa.Array) -> pa.Array:
+    def reach(heads: pa.Array, draws: pa.Array, are_rows: pa.Array) -> pa.Array:
         cuts = borders.value
 
-        def ranges_of(key: bytes, draw: int, is_row: bool) -> list[int]:
+        def ranges_of(head: bytes, draw: int, is_row: bool) -> list[int]:
             if is_row:
-                return [bisect_left(cuts, (key, draw))]
-            last = bisect_right(cuts, key, key=lambda cut: cut[0][: len(key)])
-            return list(range(bisect_left(cuts, (key,)), last + 1))
+                return [bisect_left(cuts, (head, draw))]
+            last = bisect_right(cuts, head, key=lambda cut: cut[0][: len(head)])
+            return list(range(bisect_left(cuts, (head,)), last + 1))
 
-        found = map(ranges_of, keys.to_pylist(), draws.to_pylist(), are_rows.to_pylist())
+        found = map(ranges_of, heads.to_pylist(), draws.to_pylist(), are_rows.to_pylist())
         return pa.array(found, pa.list_(pa.int32()))
 
-    ranged = events.withColumn("range", F.explode(reach.asNondeterministic()("key", "draw", F.isnull("prefix"))))
+    ranged = events.withColumn("range", F.explode(reach.asNondeterministic()(_head(), "draw", F.isnull("prefix"))))
     ordered = ranged.drop("draw").repartitionById(n_ranges, "range").sortWithinPartitions("key", F.isnull("prefix"))
     schema = events.select("row", F.array("prefix").alias("matches")).schema.toNullable()
     return map_batches(ordered.drop("range"), _sweep, schema).select("row.*", "matches")
@@ -56,11 +60,15 @@ def _events(side: DataFrame, name: str) -> DataFrame:
     return packed.select("key", draw, F.col(whole).dropFields("key").alias(name))
 
 
+def _head() -> Column:
+    return F.substring("key", 1, HEAD_BYTES)
+
+
 def _borders(events: DataFrame, n_ranges: int) -> list[tuple[bytes, int]]:
-    """The last key and draw of every range but the last, from a sample whose size depends on the ranges alone."""
+    """The last head and draw of every range but the last, from a sample whose size depends on the ranges alone."""
     share = _SAMPLES_PER_RANGE * n_ranges / max(events.count(), 1)
-    sampled = events.where(F.pmod(F.xxhash64("draw"), F.lit(_DRAWS)) < share * _DRAWS).select("key", "draw")
-    sample = sorted((bytes(key), draw) for key, draw in sampled.distinct().collect())
+    sampled = events.where(F.pmod(F.xxhash64("draw"), F.lit(_DRAWS)) < share * _DRAWS).select(_head(), "draw")
+    sample = sorted((bytes(head), draw) for head, draw in sampled.distinct().collect())
     return [sample[len(sample) * number // n_ranges] for number in range(1, n_ranges)] if sample else []
 
 

@@ -9,11 +9,13 @@ those domains, the innermost rule around the path. Only addresses are shuffled,
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.prefix_join import join_prefixes
-from shelfcast.llm.tasks import store, unused_name
+from shelfcast.llm.tasks import store, text_function, unused_name
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -26,13 +28,26 @@ class UrlSettings:
     """The verdict where no rule fits, and whether addresses are taken as they stand.
 
     ``normalize`` keeps a page from slipping past a rule by its spelling: the host loses user, port and final
-    dots, and an empty path becomes ``/``.
+    dots. Percent escapes in paths are decoded once, also in those of the rules. Then the ``.``, ``..`` and empty
+    segments of a page's path are resolved, and an empty path becomes ``/``.
     """
 
     default_verdict: str = ALLOW
     normalize: bool = False
 
 
+@dataclass(frozen=True)
+class ScreenedPages:
+    """The pages that are ``kept``, and the ``usage`` of the rules.
+
+    That is every distinct ``rule`` with its ``verdict`` and the ``n_pages`` that it decided, which is 0 for one that
+    is dead or always overruled. The pages that no rule fits count under a null rule.
+    """
+
+    kept: DataFrame
+    usage: DataFrame
+
+
 def parse_rules(lines: DataFrame) -> DataFrame:
     """Turn one column of lines such as ``block example.com/ads/`` into ``host``, ``path`` and ``verdict``.
 
@@ -58,9 +73,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, settings: UrlSettings = UrlSe
     Rows are judged one by one, whether their ids are null or repeated. Other columns are ignored, no pages give
     no rows, and without rules every page gets the default verdict.
     """
-    rules = store(_distinct_rules(rules), "rules")
+    rules = store(_distinct_rules(rules, settings), "rules")
     serial = F.monotonically_increasing_id().alias("serial")
-    addresses = store(pages.select(serial, "page_id", *_host_and_path(settings)), "addresses")
+    addresses = store(pages.select(serial, "page_id", *_host_and_path(pages.sparkSession, settings)), "addresses")
 
     hosts = store(addresses.select("host").distinct(), "hosts").withColumn("key", _key(_reversed(F.col("host"))))
     domains = rules.select("domain").distinct().withColumn("key", _key(F.col("domain")))
@@ -76,27 +91,59 @@ def judge_urls(pages: DataFrame, rules: DataFrame, settings: UrlSettings = UrlSe
     return decided.select("page_id", "host", "path", "winner.rule", verdict)
 
 
-def drop_blocked(pages: DataFrame, rules: DataFrame, settings: UrlSettings = UrlSettings()) -> DataFrame:
-    """Return the rows whose ``url`` is not blocked by ``judge_urls``, with all their columns."""
+def screen_pages(pages: DataFrame, rules: DataFrame, settings: UrlSettings = UrlSettings()) -> ScreenedPages:
+    """Judge every row once by ``judge_urls``, keep those not blocked with all their columns, and count by rule."""
     name = unused_name(pages, "blocked")
     digest = F.unhex(F.sha2(F.coalesce("url", F.lit("")), 256))
     judged = judge_urls(pages.select(digest.alias("page_id"), "url"), rules, settings)
-    blocked = judged.where(F.col("verdict") == BLOCK).select(F.col("page_id").alias(name)).distinct()
-    return pages.join(store(blocked, "blocked"), digest == F.col(name), "left_anti")
+    judged = store(judged.select(F.col("page_id").alias(name), "rule", "verdict"), "verdicts")
+    blocked = store(judged.where(F.col("verdict") == BLOCK).select(name).distinct(), "blocked")
+    stated = _distinct_rules(rules, settings).select("rule", "verdict")
+    usage = judged.unionByName(stated, allowMissingColumns=True).groupBy("rule", "verdict")
+    kept = pages.join(blocked, digest == F.col(name), "left_anti")
+    return ScreenedPages(kept, usage.agg(F.count(name).alias("n_pages")))
+
+
+def drop_blocked(pages: DataFrame, rules: DataFrame, settings: UrlSettings = UrlSettings()) -> DataFrame:
+    """Return the rows whose ``url`` is not blocked by ``judge_urls``, with all their columns."""
+    return screen_pages(pages, rules, settings).kept
 
 
 def _lower_ascii(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def _host_and_path(settings: UrlSettings) -> tuple[Column, Column]:
+def _host_and_path(spark: SparkSession, settings: UrlSettings) -> tuple[Column, Column]:
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _ADDRESS, group) for group in (1, 2))
     if settings.normalize:
         host = F.rtrim(F.regexp_replace(F.substring_index(host, "@", -1), r":[0-9]*\z", ""), F.lit("."))
-        path = F.when(path == "", "/").otherwise(path)
+        path = text_function(spark, _resolve_paths, "string")(_unescaped(path))
     return _lower_ascii(host).alias("host"), path.alias("path")
 
 
+def _unescaped(path: Column) -> Column:
+    """Decode percent escapes. A plus sign, and a percent sign that starts no escape, stand for themselves."""
+    strict = F.regexp_replace(path, "%(?![0-9A-Fa-f]{2})", "%25")
+    return F.url_decode(F.replace(strict, F.lit("+"), F.lit("%2B")))
+
+
+def _resolve_paths(paths: pa.Array) -> pa.Array:
+    is_unusual = pc.match_substring_regex(paths, r"^$|//|/\.\.?(/|$)")
+    resolved = pa.array(map(_resolved, paths.filter(is_unusual).to_pylist()), paths.type)
+    return pc.replace_with_mask(paths, is_unusual, resolved)
+
+
+def _resolved(path: str) -> str:
+    segments, kept = path.split("/"), []
+    for segment in segments:
+        if segment == "..":
+            del kept[-1:]
+        elif segment not in ("", "."):
+            kept.append(segment)
+    is_folder = segments[-1] in ("", ".", "..")
+    return "/".join(["", *kept, ""] if is_folder else ["", *kept])
+
+
 def _reversed(host: Column) -> Column:
     """The labels from the last to the first, each with a dot, so that no label is the prefix of a longer one."""
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
@@ -106,11 +153,12 @@ def _key(text: Column) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def _distinct_rules(rules: DataFrame) -> DataFrame:
+def _distinct_rules(rules: DataFrame, settings: UrlSettings) -> DataFrame:
     host, path = F.col("host"), F.col("path")
+    stated_path = F.coalesce(F.make_valid_utf8(path), F.lit(""))
     usable = rules.where(host.isNotNull() & F.col("verdict").isin(ALLOW, BLOCK)).select(
         _lower_ascii(F.make_valid_utf8(host)).alias("host"),
-        F.coalesce(F.make_valid_utf8(path), F.lit("")).alias("path"),
+        (_unescaped(stated_path) if settings.normalize else stated_path).alias("path"),
         (F.col("verdict") == BLOCK).alias("blocks"),
     )
     return usable.groupBy("host", "path").agg(

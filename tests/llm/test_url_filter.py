@@ -3,12 +3,13 @@
 import random
 import re
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm.prefix_join import join_prefixes
-from shelfcast.llm.url_filter import UrlSettings, drop_blocked, judge_urls, parse_rules
+from shelfcast.llm.prefix_join import HEAD_BYTES, join_prefixes
+from shelfcast.llm.url_filter import UrlSettings, drop_blocked, judge_urls, parse_rules, screen_pages
 from shelfcast.session import temporary_settings
 from shelfcast.sources.workspace import small_frame
 from tests.llm.corpus import bag, documents, lower_ascii, with_clashing
@@ -67,6 +68,45 @@ def test_a_frequent_key_is_spread_over_tasks_and_meets_its_prefix_in_each(spark)
     assert max(Counter(task for task, _ in found).values()) < 2000
 
 
+def test_long_keys_are_spread_and_matched_whole_but_never_broadcast(spark):
+    stem = "x" * 2 * HEAD_BYTES
+    rows = spark.range(2000).withColumn("key", F.concat(F.lit(stem), "id").cast("binary"))
+    starts = ["x", stem, f"{stem}1", f"{stem}19", f"{stem}7"]
+    prefixes = small_frame(spark, [(start.encode(), n) for n, start in enumerate(starts)], "key binary, number int")
+    with patch.object(spark.sparkContext, "broadcast", wraps=spark.sparkContext.broadcast) as broadcast:
+        found = join_prefixes(rows, prefixes).select("id", "matches.number", F.spark_partition_id()).collect()
+    expected = [(row, [n for n, start in enumerate(starts) if f"{stem}{row}".startswith(start)]) for row in range(2000)]
+    assert sorted(row[:2] for row in found) == expected
+    assert max(Counter(row[2] for row in found).values()) < 600
+    assert {len(head) for head, _ in broadcast.call_args.args[0]} == {HEAD_BYTES}
+
+
+def test_escapes_and_detours_do_not_get_a_path_past_a_rule(spark):
+    rules = documents(spark, [("a.com", "/%C3%A9/", "block"), ("a.com", "/.", "block")], RULES)
+    cases = {
+        "/é/x": ("/é/x", "block"),
+        "/%c3%a9/%78": ("/é/x", "block"),
+        "/open/%2E%2e//é/./": ("/é/", "block"),
+        "/../../é/x/..": ("/é/", "block"),
+        "/x/.." * 50_000 + "/.git": ("/.git", "block"),
+        "/é/../open": ("/open", "allow"),
+        "/a+b%/100%25%zz%2541%ff": ("/a+b%/100%%zz%41\ufffd", "allow"),
+        "": ("/", "allow"),
+    }
+    pages = documents(spark, enumerate(f"http://a.com{path}" for path in cases), PAGES)
+    found = judge_urls(pages, rules, UrlSettings(normalize=True)).select("page_id", "path", "verdict")
+    assert bag(found) == bag((number, *outcome) for number, outcome in enumerate(cases.values()))
+
+
+def test_usage_counts_repeated_pages_and_shows_rules_that_decide_nothing(spark):
+    rules = [("com", "/", "allow"), ("a.com", "/", "block"), ("A.com", "/", "allow"), ("org", "/", "block")]
+    pages = [(1, "http://a.com/x"), (1, "http://a.com/x"), (2, "http://b.net/"), (None, None)]
+    screened = screen_pages(documents(spark, pages, PAGES), documents(spark, rules, RULES))
+    assert bag(screened.kept) == with_clashing(pages[2:])
+    expected = [("a.com/", "block", 2), ("com/", "allow", 0), ("org/", "block", 0), (None, "allow", 2)]
+    assert bag(screened.usage) == bag(expected)
+
+
 def test_blocked_pages_go_however_their_host_is_spelled(spark):
     lines = ["# a comment", "", None, "block a.com/", "  allow b.a.com/open  "]
     rules = parse_rules(small_frame(spark, zip(lines), "value string"))
