@@ -38,7 +38,7 @@ class TokenAligner:
         vocabularies = Path(a_file).read_text(encoding="utf-8"), Path(b_file).read_bytes()
         self._vocabularies = spark.sparkContext.broadcast(vocabularies)
         pair = tokenizer_pair(*vocabularies)
-        self.id_type, self._sizes = pair.id_type, pair.sizes
+        self.id_type, self._sizes, self._spellings = pair.id_type, pair.sizes, pair.spellings
 
     def tokenize(self, docs: DataFrame) -> DataFrame:
         """Store and return the *tokens*: a unique ``row_id``, ``doc_id``, and ``a_ids`` and ``b_ids`` as ``id_type``.
@@ -96,6 +96,24 @@ class TokenAligner:
         fields = "a_position long, b_position long, a_id int, b_id int"
         return self._map(tokens, list_links, f"row_id long, {_id_field(tokens)}, {fields}")
 
+    def examples(self, tokens: DataFrame) -> DataFrame:
+        """One row for each document, as a trainer loads it: its ``a_ids`` and ``b_ids``, and the group of each token.
+
+        ``a_groups`` and ``b_groups`` count from 0, so they can index a sum of token losses by group. A document
+        without tokens has empty lists.
+        """
+
+        def list_sides(aligned: Aligned) -> Batches:
+            for rows, groups in aligned:
+                numbers, columns = ranges(0, np.diff(groups.bounds)).astype(np.int32), {}
+                for name, side, cuts in (("a", groups.a, groups.a_cuts), ("b", groups.b, groups.b_cuts)):
+                    columns[f"{name}_ids"] = pa.ListArray.from_arrays(side.bounds, side.ids.astype(np.int32))
+                    columns[f"{name}_groups"] = pa.ListArray.from_arrays(side.bounds, numbers.repeat(np.diff(cuts)))
+                yield _beside(rows, **columns)
+
+        fields = "a_ids array<int>, a_groups array<int>, b_ids array<int>, b_groups array<int>"
+        return self._map(tokens, list_sides, f"row_id long, {_id_field(tokens)}, {fields}")
+
     def describe(self, tokens: DataFrame) -> DataFrame:
         """Each document's ``n_a`` and ``n_b`` tokens, ``n_groups``, and the ``groups`` spelled as ``1,2|7;3|8,9``.
 
@@ -135,6 +153,26 @@ class TokenAligner:
         is_best = F.col("count") == F.max("count").over(Window.partitionBy("b_id"))
         return store(counts.withColumn("is_best", is_best), "pair-counts")
 
+    def map_vocabulary(self, counts: DataFrame) -> DataFrame:
+        """Give every ``b_id`` the ``a_id`` that it is most often linked with in ``counts``, the lower of equals.
+
+        Also returns the bytes of both, the ``n_links`` of the B id, and the ``share`` of those that lead to that
+        A id. A B id that the corpus lacks has no links, and nulls for the A id and the share.
+        """
+        a_entries, b_entries = (
+            counts.sparkSession.createDataFrame(
+                pa.table({f"{name}_id": np.arange(len(side), dtype=np.int32), f"{name}_bytes": side.cast(pa.binary())})
+            )
+            for name, side in zip("ab", self._spellings, strict=True)
+        )
+        best = counts.groupBy("b_id").agg(
+            F.max_by("a_id", F.struct("count", -F.col("a_id"))).alias("a_id"),
+            F.sum("count").alias("n_links"),
+            (F.max("count") / F.sum("count")).alias("share"),
+        )
+        mapped = b_entries.join(best.join(a_entries, "a_id"), "b_id", "left").fillna(0, ["n_links"])
+        return mapped.select("b_id", "b_bytes", "a_id", "a_bytes", "n_links", "share")
+
     def score(self, tokens: DataFrame, counts: DataFrame, max_broadcast_pairs: int = MAX_BROADCAST_PAIRS) -> DataFrame:
         """By ``row_id``, each document's ``n_links``, the ``n_best`` among them, and the ``count_sum`` of their pairs.
 

@@ -5,8 +5,6 @@ The folder holds ``documents`` (``doc_id``, ``text``, ``lang``), ``labels`` (``d
 ``embedding``, ``label``), each as ``<name>.parquet``. A job needs only the tables that it reads.
 """
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +21,10 @@ from shelfcast.llm.simhash import near_duplicate_groups
 from shelfcast.llm.substrings import find_repeats
 from shelfcast.llm.tables import default_tokenizer_file, read_table, trusted_ids
 from shelfcast.llm.tasks import store
-from shelfcast.llm.url_filter import judge_urls, parse_rules
+from shelfcast.llm.url_filter import ALLOW, UrlSettings, judge_urls, parse_rules, screen_pages
 from shelfcast.llm.vector_codes import ProductQuantizer
 from shelfcast.operators.joins import lookup
-from shelfcast.sources.outputs import OutputFolder
+from shelfcast.sources.outputs import Output, OutputFolder
 from shelfcast.sources.workspace import small_frame
 
 ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
@@ -145,12 +143,25 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     quantizer = ProductQuantizer.fit(vectors)
     codes = store(quantizer.encode(vectors).select("vec_id", "label", "code", "error"), "codes")
     totals = store(codes.groupBy("label").agg(F.try_sum("error").alias("label_error")), "label-errors")
-    digest = hashlib.sha256(",".join(map(str, quantizer.codebooks.ravel().tolist())).encode()).hexdigest()
     return lookup(codes, totals, ["label"]).select(
-        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", _codebooks_digest(quantizer)
     )
 
 
+def export_vector_codes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, codebooks: str | None = None
+) -> DataFrame:
+    """Write the embeddings in compressed form, as ``codes`` with the ``codebooks`` that decode them; return the codes.
+
+    Given the location of saved ``codebooks``, nothing is trained, and the codes go with those made from them before.
+    """
+    out, vectors = OutputFolder(spark, output_dir), read_table(spark, data_dir, "embeddings")
+    quantizer = ProductQuantizer.load(Output(spark, codebooks)) if codebooks else ProductQuantizer.fit(vectors)
+    codes = out.save("codes", quantizer.encode(vectors).select("vec_id", "code", "error", _codebooks_digest(quantizer)))
+    quantizer.save(out.output("codebooks"))
+    return codes
+
+
 def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two vocabularies line up in each document, and how usual its linked pairs are in the corpus.
 
@@ -165,13 +176,50 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_alignment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the documents as aligned token ids, and return the map from the second vocabulary to the first.
+
+    Writes ``aligned_documents``, the ``token_pairs`` with their counts, and the ``vocabulary_map``.
+    """
+    out = OutputFolder(spark, output_dir)
+    aligner = TokenAligner(spark, *map(default_tokenizer_file, ALIGNED_TOKENIZERS))
+    tokens = aligner.tokenize(read_table(spark, data_dir, "documents"))
+    out.save("aligned_documents", aligner.examples(tokens).drop("row_id"))
+    return out.save("vocabulary_map", aligner.map_vocabulary(out.save("token_pairs", aligner.count_pairs(tokens))))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str, *, rules: str | None = None) -> DataFrame:
     """Whether each page's address is allowed or blocked, and by which rule.
 
     ``rules`` is a text file or folder with lines like those of ``DEFAULT_URL_RULES``.
     """
-    lines = spark.read.text(rules) if rules else small_frame(spark, zip(DEFAULT_URL_RULES), "line string")
-    return judge_urls(read_table(spark, data_dir, "pages"), parse_rules(lines))
+    return judge_urls(read_table(spark, data_dir, "pages"), _url_rules(spark, rules))
+
+
+def export_allowed_pages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: str | None = None,
+    default_verdict: str = ALLOW,
+) -> DataFrame:
+    """Write the pages that the rules allow, and return how many pages each rule decided.
+
+    Writes ``allowed_pages`` and ``rule_usage``. Unlike in ``url_verdicts``, addresses are normalised first, so that
+    a port, an escape or a detour through ``..`` does not get a page past a rule.
+    """
+    out, settings = OutputFolder(spark, output_dir), UrlSettings(default_verdict, normalize=True)
+    screened = screen_pages(read_table(spark, data_dir, "pages"), _url_rules(spark, rules), settings)
+    return out.save_all(allowed_pages=screened.kept, rule_usage=screened.usage)["rule_usage"]
+
+
+def _url_rules(spark: SparkSession, path: str | None) -> DataFrame:
+    return parse_rules(spark.read.text(path) if path else small_frame(spark, zip(DEFAULT_URL_RULES), "line string"))
+
+
+def _codebooks_digest(quantizer: ProductQuantizer) -> Column:
+    return F.lit(quantizer.sha256).alias("codebooks_sha256")
 
 
 def _text_bytes() -> Column:

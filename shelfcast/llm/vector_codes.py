@@ -8,8 +8,10 @@ A training round is one scan of all vectors. Each task adds up the parts that fa
 sums are shuffled and collected, so the vectors never move and an entry may attract any share of them.
 """
 
+import hashlib
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 from typing import Self
 
@@ -22,8 +24,11 @@ from pyspark.sql import functions as F
 from shelfcast.llm.arrays import bounds_of, from_binary, struct_of, to_binary
 from shelfcast.llm.orchard import Codebook, Matches
 from shelfcast.llm.tasks import Batches, map_batches, supply_library, unused_name
+from shelfcast.sources import files
+from shelfcast.sources.outputs import Output
 
 _CODE = "code binary, error long, n_distances long"
+_FILE_NAME = "codebooks.json"
 
 
 @dataclass(frozen=True)
@@ -73,6 +78,30 @@ class ProductQuantizer:
             quantizer = quantizer._refined(rows.select("embedding"))
         return quantizer
 
+    @classmethod
+    def load(cls, source: Output) -> Self:
+        """Read what ``save`` wrote, to decode stored codes or to give new vectors codes that go with them."""
+        if not source.exists():
+            raise FileNotFoundError(f"No codebooks have been saved at {source.path}")
+        saved = json.loads(files.read_text(source.spark, f"{source.folders()[0]}/{_FILE_NAME}"))
+        codebooks = np.array(saved["components"], np.int64).reshape(saved["shape"])
+        return cls(codebooks, saved["dimension"], QuantizerSettings(**saved["settings"]))
+
+    def save(self, target: Output) -> None:
+        """Publish the codebooks and their settings as one JSON file."""
+        saved = {
+            "dimension": self.dimension,
+            "settings": asdict(self.settings),
+            "shape": self.codebooks.shape,
+            "components": self.codebooks.ravel().tolist(),
+        }
+        target.publish(lambda folder: files.create_text(target.spark, f"{folder}/{_FILE_NAME}", json.dumps(saved)))
+
+    @property
+    def sha256(self) -> str:
+        """A digest in hex of all components, in decimal and joined by commas, that identifies the codebooks."""
+        return hashlib.sha256(",".join(map(str, self.codebooks.ravel().tolist())).encode()).hexdigest()
+
     def encode(self, vectors: DataFrame) -> DataFrame:
         """Add ``code``, a byte for each part, its squared ``error`` in integer steps, and ``n_distances`` computed.
 

@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import cache
 from itertools import accumulate, pairwise
 from pathlib import Path
@@ -17,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from shelfcast.llm.alignment import TokenAligner
-from shelfcast.llm.jobs import ALIGNED_TOKENIZERS
+from shelfcast.llm.jobs import ALIGNED_TOKENIZERS, export_alignment
 from shelfcast.llm.tables import default_tokenizer_file
 from shelfcast.llm.tokenizer_pair import TokenizerPair
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, prose
@@ -116,3 +116,27 @@ def test_invalid_bytes_have_no_tokens_and_no_rows_give_no_rows(spark, aligner):
     assert bag(aligner.describe(aligner.tokenize(invalid)).drop("row_id")) == bag([(0, 0, 0, 0, "")])
     nothing = aligner.tokenize(documents(spark, []))
     assert aligner.score(nothing, aligner.count_pairs(nothing)).isEmpty() and aligner.groups(nothing).isEmpty()
+
+
+def test_exported_documents_and_the_vocabulary_map_equal_brute_force(spark, tmp_path, out):
+    documents(spark, ROWS).write.parquet(f"{tmp_path}/documents.parquet")
+    mapped = {row.b_id: row for row in export_alignment(spark, str(tmp_path), out.path).collect()}
+
+    expected, partners = [], defaultdict(Counter)
+    for doc_id, text in ROWS:
+        groups, links = align(text)
+        sides = [[(token, number) for number, group in enumerate(groups) for token in group[at]] for at in (2, 3)]
+        expected.append((doc_id, *(tuple(token[at] for token in side) for side in sides for at in (0, 1))))
+        for *_, a_id, b_id in links:
+            partners[b_id][a_id] += 1
+    stored = out.table("aligned_documents").read().collect()
+    assert bag((doc_id, *map(tuple, lists)) for doc_id, *lists in stored) == bag(expected)
+
+    assert len(mapped) == tokenizers()[1].get_piece_size()
+    for b_id, row in mapped.items():
+        counts = partners[b_id]
+        a_id = max(sorted(counts), key=counts.get, default=None)
+        assert (row.a_id, row.n_links) == (a_id, counts.total())
+        assert row.share == (counts[a_id] / counts.total() if counts else None)
+    word = mapped[tokenizers()[1].piece_to_id("\u2581One")]
+    assert word.a_bytes == word.b_bytes == b" One"

@@ -151,6 +151,11 @@ def test_token_alignment(result, texts):
     assert bag(result("token_alignment")) == bag(summaries(texts.items()))
 
 
+def test_export_allowed_pages(result):
+    decided = {(row.rule, row.verdict): row.n_pages for row in result("export_allowed_pages") if row.n_pages}
+    assert decided == bag((row.rule, row.verdict) for row in result("url_verdicts"))
+
+
 @pytest.mark.parametrize("name", ["vector_codes", "url_verdicts"])
 def test_jobs_agree_with_their_sql(result, name):
     expected = sql_result(getattr(jobs_sql, name.upper()), sample_dir(SCALE))

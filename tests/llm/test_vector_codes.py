@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from shelfcast.llm.jobs import export_vector_codes
 from shelfcast.llm.orchard import Codebook
 from shelfcast.llm.vector_codes import ProductQuantizer, QuantizerSettings
 from tests.llm.corpus import CLASHING, bag, documents
@@ -90,6 +91,22 @@ def test_fewer_vectors_than_entries_make_the_round_trip(spark):
     assert decoded == {vec_id: pytest.approx(vector, abs=0.51 / 4096) for vec_id, vector in rows} | {9: None}
 
 
+def test_later_vectors_get_their_codes_from_the_saved_codebooks(spark, tmp_path, out):
+    rows = random_rows(60, 16)
+    for name, part in (("first", rows), ("later", rows[:7])):
+        documents(spark, part, VECTORS).write.parquet(f"{tmp_path}/{name}/embeddings.parquet")
+    saved, (books, expected) = out.output("codebooks"), brute_force(rows, QuantizerSettings())
+    with pytest.raises(FileNotFoundError, match="No codebooks"):
+        ProductQuantizer.load(saved)
+
+    first = bag(export_vector_codes(spark, f"{tmp_path}/first", out.path))
+    later = bag(export_vector_codes(spark, f"{tmp_path}/later", codebooks=saved.path))
+    quantizer = ProductQuantizer.load(saved)
+    assert quantizer.codebooks.tolist() == books
+    assert first == bag((*row, quantizer.sha256) for row in expected)
+    assert later.total() == 7 and later < first
+
+
 def test_no_vectors_give_empty_codebooks_that_encode_nothing(spark):
     nothing = documents(spark, [], VECTORS)
     quantizer = ProductQuantizer.fit(nothing)
