@@ -223,7 +223,7 @@ def model_design_matrix(
     rows = rows.withColumn("split", F.get(F.lit(list(SPLITS)), F.col(TARGET) - months[0]))
     design = Design.fit(rows)
     head = [TARGET, *PAIR, "split", "label"]
-    out.table("design_matrix", TARGET).overwrite(design.with_vectors(rows).select(*head, "features"))
+    out.table("design_matrix", TARGET).overwrite(design.with_vectors(rows, compact=True).select(*head, "features"))
     names = small_frame(spark, enumerate(design.inputs, start=1), "position int, feature string")
     out.table("design_inputs").overwrite(names)
     return design.with_category_slot(rows).select(*head, *NUMERIC_INPUTS, "category_slot")
