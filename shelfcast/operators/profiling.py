@@ -1,22 +1,24 @@
 """Describing a table: its shape, summaries, levels, correlations and distributions."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial, reduce
 from itertools import combinations_with_replacement, product
 from operator import add
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.domain import BLOCK, CATEGORY, ITEM, PAIR, SHOP
 from shelfcast.functions.numeric import or_zero
-from shelfcast.functions.statistics import pearson, row_count, sample_sd, varies
+from shelfcast.functions.statistics import row_count, sample_sd, varies
 from shelfcast.functions.text import quote_name
 from shelfcast.operators.cleaning import drop_extremes
 from shelfcast.operators.quantiles import describe, value_counts
 from shelfcast.session import run_together
-from shelfcast.sources.workspace import materialize, small_frame
+from shelfcast.sources.workspace import materialize, small_frame, supply_library
 
 DENSITY_POINTS = 512
 SMALLEST_DENSITY = 1e-15
@@ -24,6 +26,8 @@ SMALLEST_DENSITY = 1e-15
 # Beyond this many bandwidths a Gaussian kernel is below 1e-42, too little to change a reported density.
 _KERNEL_REACH = 14
 
+_MOMENTS = ["min_a", "max_a", "mean_a", "aa", "min_b", "max_b", "mean_b", "bb", "ab"]
+
 
 def as_rows(records: Sequence[Mapping[str, Column | str | int]]) -> Column:
     """Lay out like-shaped records as rows, so that one aggregation can answer for many columns."""
@@ -144,21 +148,43 @@ def entity_counts(sales: DataFrame) -> DataFrame:
     )
 
 
+def _batch_moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each batch and every two columns, the ``_MOMENTS`` of the rows that have both."""
+
+    def centre(values: np.ndarray) -> tuple[np.ndarray, list[float]]:
+        gaps = values - (mean := values.mean())
+        return gaps, [np.fmin.reduce(values), values.max(), mean, (gaps * gaps).sum()]
+
+    for batch in batches:
+        values = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+        known, cells = [column.is_valid().to_numpy(zero_copy_only=False) for column in batch.columns], []
+        for low, high in combinations_with_replacement(range(len(values)), 2):
+            if (both := known[low] & known[high]).any():
+                (a, of_a), (b, of_b) = centre(values[low][both]), centre(values[high][both])
+                cells.append([low, high, len(a), *of_a, *of_b, (a * b).sum()])
+        if cells:
+            yield pa.record_batch(list(map(list, zip(*cells, strict=True))), names=["low", "high", "n", *_MOMENTS])
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's ``r`` for every two columns, over the ``n`` rows that have both, in a single pass.
 
-    Each cell is a group of its own, combined before the shuffle. One aggregation with the moments of
-    all cells side by side would be too large for the JVM to compile, and ten times slower.
+    Each batch of rows gives centred sums for every cell. A cell's sums are those within its batches plus
+    those between the batches' means.
     """
-    places = list(enumerate(columns))
-    triangle = [{"low": i, "high": j} for (i, _), (j, _) in combinations_with_replacement(places, 2)]
-    values = df.select(F.array(*(F.col(name).cast("double") for name in columns)).alias("values"))
-    a, b = F.get("values", "low"), F.get("values", "high")
+    supply_library(df.sparkSession)
+    places, n, cell = list(enumerate(columns)), F.col("n"), Window.partitionBy("low", "high")
+    values = df.select(*(F.col(name).cast("double").alias(f"value{place}") for place, name in places))
+    schema = ", ".join(["low long, high long, n long", *(f"{name} double" for name in _MOMENTS)])
+    centres = {side: F.sum(n * F.col(f"mean_{side}")).over(cell) / F.sum(n).over(cell) for side in "ab"}
+    gaps = {side: F.col(f"mean_{side}") - centre for side, centre in centres.items()}
+    aa, bb, ab = (F.sum(F.col(one + other) + n * F.col(one) * F.col(other)) for one, other in ("aa", "bb", "ab"))
+    both_vary = (F.min("min_a") < F.max("max_a")) & (F.min("min_b") < F.max("max_b"))
     cells = (
-        values.select("values", as_rows(triangle))
-        .where(a.isNotNull() & b.isNotNull())
+        values.mapInArrow(_batch_moments, schema)
+        .withColumns(gaps)
         .groupBy("low", "high")
-        .agg(F.count("*").alias("n"), pearson(a, b).alias("r"))
+        .agg(F.sum(n).alias("n"), F.when(both_vary, F.try_divide(ab, F.sqrt(aa) * F.sqrt(bb))).alias("r"))
     )
     names = small_frame(
         df.sparkSession,
