@@ -94,15 +94,26 @@ def assortment_sales_correlation(sales: DataFrame) -> DataFrame:
 
 
 def sparsity_census(sales: DataFrame, requests: DataFrame) -> DataFrame:
-    """Group the pairs by their number of active months: how many, how many requested, how long, how much."""
-    pairs = sales.groupBy(*PAIR).agg(
-        F.count_distinct(BLOCK).cast("int").alias("n_months"),
-        (F.max(BLOCK) - F.min(BLOCK) + 1).alias("span"),
+    """Group the pairs by their number of active months: how many, how many requested, how long, how much.
+
+    Active months are the bits of one word per 64 blocks, so a task holds an entry per pair and not per month.
+    """
+    block, word = F.col(BLOCK), F.shiftright(BLOCK, 6)
+    words = sales.groupBy(*PAIR, word.alias("word")).agg(
+        F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, {BLOCK} & 63)"))).alias("n_months"),
+        F.min(block).alias("first"),
+        F.max(block).alias("last"),
         F.sum(UNITS).alias("units"),
     )
-    requested = distinct_values(requests, PAIR).withColumn("requested", F.lit(True))
+    marked = words.unionByName(requests.select(*PAIR, F.lit(True).alias("requested")), allowMissingColumns=True)
+    pairs = marked.groupBy(*PAIR).agg(
+        F.sum("n_months").cast("int").alias("n_months"),
+        (F.max("last") - F.min("first") + 1).alias("span"),
+        F.sum("units").alias("units"),
+        F.max("requested").alias("requested"),
+    )
     census = (
-        pairs.join(requested, PAIR, "left")
+        pairs.where(F.isnotnull("n_months"))
         .groupBy("n_months")
         .agg(
             F.count("*").alias("n_pairs"),
