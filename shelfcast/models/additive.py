@@ -1,10 +1,10 @@
 """An additive forecast, piecewise-linear trend plus yearly season, for any number of monthly series.
 
 Each series is one row with a packed history of ``y``. Spark spreads the rows over the cluster, and a
-task fits all series of equal length in an Arrow batch at once.
+task fits all series of equal length in several Arrow batches at once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +24,14 @@ cloudpickle.register_pickle_by_value(additive_fit)
 
 FORECAST_COLUMNS = ["trend", "yearly", "yhat", "yhat_lower", "yhat_upper"]
 
+# The solver's steps cost nearly as much for a few series as for a thousand, and a batch has few of each length.
+_MONTHS_PER_FIT = 500_000
+
 
 def _fit(values: Column, horizon: int, with_history: bool) -> Column:
     """A struct of arrays: the components of each series in the months ahead, or in all its months."""
     names = additive_fit.COMPONENTS
 
-    @F.arrow_udf(f"struct<{', '.join(f'{name}: array<double>' for name in names)}>")
     def fit(series: pa.Array) -> pa.Array:
         lengths, observed = series.value_lengths().to_numpy(), series.flatten().to_numpy()
         starts = np.cumsum(lengths) - lengths
@@ -45,7 +47,19 @@ def _fit(values: Column, horizon: int, with_history: bool) -> Column:
         arrays = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat[name]) for name in names]
         return pa.StructArray.from_arrays(arrays, names)
 
-    return fit(values)
+    @F.arrow_udf(f"struct<{', '.join(f'{name}: array<double>' for name in names)}>")
+    def fit_pooled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pool, n_months = [], 0
+        for series in batches:
+            pool.append(series)
+            n_months += len(series.flatten()) + len(series) * horizon
+            if n_months >= _MONTHS_PER_FIT:
+                yield fit(pa.concat_arrays(pool))
+                pool, n_months = [], 0
+        if pool:
+            yield fit(pa.concat_arrays(pool))
+
+    return fit_pooled(values)
 
 
 def _forecast_columns(index: Column | int) -> dict[str, Column]:
